@@ -13,8 +13,12 @@ def round_half_away(value: Column, places: int = 2, tolerance: float = 1e-10) ->
 
 
 def exact_sum(whole_numbers: Column) -> Column:
-    """The sum of a bigint column, as a decimal that has room for any number of rows."""
-    return F.sum(whole_numbers.cast("decimal(20,0)"))
+    """The sum of a bigint column as a decimal, with room for a million times a bigint's range.
+
+    High and low bits are added up apart, which keeps decimal arithmetic out of the loop over rows.
+    """
+    high, low = F.shiftright(whole_numbers, 20), whole_numbers.bitwiseAND(2**20 - 1)
+    return F.sum(high).cast("decimal(19,0)") * 2**20 + F.sum(low)
 
 
 def ceil_mean(counts: Column) -> Column:

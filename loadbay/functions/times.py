@@ -32,7 +32,11 @@ def interval_seconds(interval: Column) -> Column:
 
 def interval_micros(interval: Column) -> Column:
     """The microseconds in a day-time interval, the form in which the run log keeps durations."""
-    return (interval_seconds(interval) * MICROS_PER_SECOND).cast("long")
+    # A cast gives only whole seconds. Taking the rest apart is much faster than decimal arithmetic.
+    interval = interval.cast("interval day to second")
+    whole = interval.cast("long")
+    rest = interval - whole.cast("interval second")
+    return whole * MICROS_PER_SECOND + (rest * MICROS_PER_SECOND).cast("long")
 
 
 def epoch_micros(time: Column) -> Column:

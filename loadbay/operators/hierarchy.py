@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.joins import lookup
-from loadbay.operators.traversal import PathFold, all_walks, rooted_paths
+from loadbay.operators.traversal import CYCLIC, PathFold, all_walks, own_value, rooted_paths
 from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import BATCH_ORDER, CONF_KEY
 
@@ -49,21 +49,22 @@ def ancestors(
     nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, start: DataFrame | None = None
 ) -> DataFrame:
     """Each node, or each ``id`` of ``start``, paired once with itself and with every ancestor."""
-    visited = PathFold(F.array("id"), lambda upper, lower: F.array_union(lower, upper))
-    walks = all_walks(columns.edges(nodes), visited=visited)
+    walks = all_walks(columns.edges(nodes), path=PathFold(F.array("id"), F.concat))
     if start is not None:
         walks = walks.join(start, "id", "left_semi")
-    pairs = walks.select("id", F.posexplode("visited").alias("distance", "ancestor_id"))
+    upwards = F.reverse("path")
+    visited = F.when(F.col("status") == CYCLIC, F.array_distinct(upwards)).otherwise(upwards)
+    pairs = walks.select("id", F.posexplode(visited).alias("distance", "ancestor_id"))
     return pairs.select("id", "ancestor_id", "distance")
 
 
 def _cycle_members(walks: DataFrame) -> DataFrame:
-    return walks.where(F.col("cycle_id").isNotNull()).select(F.col("next").alias("id"), "cycle_id").distinct()
+    return walks.where(F.col("status") == CYCLIC).select(F.col("next").alias("id"), "cycle_id").distinct()
 
 
 def find_cycles(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The nodes that are their own ancestors, with the smallest id on their cycle and its length."""
-    members = _cycle_members(all_walks(columns.edges(nodes)))
+    members = _cycle_members(all_walks(columns.edges(nodes), keep_circling=True))
     lengths = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_length"))
     return lookup(members, lengths, "cycle_id").select("id", "cycle_id", "cycle_length")
 
@@ -78,7 +79,7 @@ def _cut_loose(nodes: DataFrame, members: DataFrame, columns: NodeColumns) -> Da
 
 def break_cycles(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The nodes with every member of a cycle made a root and marked ``was_on_cycle``."""
-    return _cut_loose(nodes, _cycle_members(all_walks(columns.edges(nodes))), columns)
+    return _cut_loose(nodes, _cycle_members(all_walks(columns.edges(nodes), keep_circling=True)), columns)
 
 
 def health(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -86,11 +87,10 @@ def health(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFram
 
     The status is ``rooted``, ``orphaned``, ``on_cycle`` or ``below_cycle``.
     """
-    edges = columns.edges(nodes)
-    walks = all_walks(edges, parent=PathFold(F.col("parent"), lambda upper, lower: lower))
-    finite = walks.where(F.col("cycle_id").isNull()).select("id", "status", "top", "lvl")
+    walks = all_walks(columns.edges(nodes), keep_circling=True, parent=own_value(F.col("parent")))
+    finite = walks.where(F.col("status") != CYCLIC).select("id", "status", "top", "lvl")
     # Only the nodes caught by a cycle are walked a second time, with the cycle's members as roots.
-    caught = walks.where(F.col("cycle_id").isNotNull()).select("id", "parent")
+    caught = walks.where(F.col("status") == CYCLIC).select("id", "parent")
     opened = materialize(_cut_loose(caught, _cycle_members(walks), NodeColumns("id", "parent")))
     status = F.when(F.col("lvl") == 1, "on_cycle").otherwise("below_cycle")
     endless = rooted_paths(opened).select("id", status, "root_id", "lvl")

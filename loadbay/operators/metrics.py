@@ -83,20 +83,25 @@ def metric_spikes(metrics: DataFrame, hours: int = 24, ratio: float = 2, deviati
     values = metric_values(metrics).withColumn("at", epoch_micros(F.col("begin_time")))
     own, reached = (period_number(F.col("at") + ahead, span * BASELINES_PER_BLOCK) for ahead in (0, span))
     baseline = Window.partitionBy(*SERIES_KEY, "block").orderBy("at").rangeBetween(-span, -1)
-    mean = F.avg("value").over(baseline)
-    judged = values.withColumn("block", F.explode(F.sequence(own, reached))).select(
+    value, size = F.col("value"), F.col("size")
+    blocked = values.withColumn("block", F.explode(F.sequence(own, reached)))
+    sums = {"size": F.count("*"), "total": F.sum(value), "squares": F.sum(value * value)}
+    summed = blocked.withColumns({name: aggregate.over(baseline) for name, aggregate in sums.items()})
+    # Plain sums lose digits only of a deviation far below the mean, and then the ratio sets the limit.
+    mean = F.try_divide("total", size)
+    variance = F.greatest(F.try_divide(F.col("squares") - F.col("total") * mean, size - 1), F.lit(0.0))
+    judged = summed.where(F.col("block") == own).select(
         *SERIES_KEY,
         "begin_time",
-        F.col("value").alias("metric_value"),
-        F.count("value").over(baseline).alias("baseline_count"),
+        value.alias("metric_value"),
+        size.alias("baseline_count"),
         mean.alias("baseline_mean"),
-        F.greatest(ratio * mean, mean + deviations * F.stddev_samp("value").over(baseline)).alias("spike_limit"),
-        (F.col("block") == own).alias("is_own"),
+        F.greatest(ratio * mean, mean + deviations * F.sqrt(variance)).alias("spike_limit"),
     )
     # The margin keeps a value that merely equals its limit from being flagged by rounding error.
     exceeds = F.col("metric_value") - F.col("spike_limit") > F.col("spike_limit") * 1e-6
     has_baseline = (F.col("baseline_count") >= 2) & (F.col("baseline_mean") > 0)
-    return judged.where(F.col("is_own") & has_baseline & exceeds).drop("is_own")
+    return judged.where(has_baseline & exceeds)
 
 
 def hourly_fill(metrics: DataFrame, max_gap_hours: int = 6) -> DataFrame:

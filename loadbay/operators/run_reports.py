@@ -37,13 +37,14 @@ def by_conf_key(runs: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed(dict(zip(RUN_TARGET, CONF_KEY, strict=True)))
 
 
-def _age_micros(as_of: datetime) -> Column:
-    return interval_micros(instant(as_of) - F.col("load_inst")).cast("double")
+def with_age(log: DataFrame, as_of: datetime) -> DataFrame:
+    """Add each run's ``age_us``. As an expression, a regression would compute it dozens of times per row."""
+    return log.withColumn("age_us", interval_micros(instant(as_of) - F.col("load_inst")).cast("double"))
 
 
-def trend_seconds(elapsed_us: Column, as_of: datetime) -> Column:
-    """The value at ``as_of`` of a group's least-squares line of duration on time."""
-    return seconds(F.regr_intercept(elapsed_us.cast("double"), _age_micros(as_of)))
+def trend_seconds(elapsed_us: Column) -> Column:
+    """The value at age 0 of a group's least-squares line of duration on ``age_us``."""
+    return seconds(F.regr_intercept(elapsed_us.cast("double"), "age_us"))
 
 
 def _two_places(micros: Column) -> Column:
@@ -51,11 +52,12 @@ def _two_places(micros: Column) -> Column:
     return seconds(F.round(micros, -4))
 
 
-def _figures(as_of: datetime | None, *names: str) -> list[Column]:
+def _figures(*names: str) -> list[Column]:
     """The named aggregates, which all reports define alike."""
     elapsed = F.col("elapsed_us")
     mean = _two_places(F.try_divide(exact_sum(elapsed), F.count(elapsed)))
     speed = F.try_divide(F.col("num_inserted") + F.col("num_deleted"), seconds(elapsed))
+    trend = round_half_away(trend_seconds(elapsed))
     figures = {
         "num_entries": F.count("*"),
         "last_successful_load": F.max("load_inst"),
@@ -66,10 +68,8 @@ def _figures(as_of: datetime | None, *names: str) -> list[Column]:
         "max_elapsed_time_sec": _two_places(F.max(elapsed)),
         "std_elapsed_time_sec": round_half_away(seconds(sample_deviation(elapsed))),
         "avg_rows_per_sec": round_half_away(F.avg(speed)),
+        "pred_exec_time_sec": F.when(trend > 0, trend).otherwise(mean),
     }
-    if as_of is not None:
-        trend = round_half_away(trend_seconds(elapsed, as_of))
-        figures["pred_exec_time_sec"] = F.when(trend > 0, trend).otherwise(mean)
     return [figures[name].alias(name) for name in names]
 
 
@@ -86,7 +86,7 @@ _SIZE_AND_DURATION = (
 
 def run_stats(log: DataFrame) -> DataFrame:
     """Number, size, duration and speed of the runs, per target and outcome."""
-    return log.groupBy(RUN_GROUP).agg(*_figures(None, *_SIZE_AND_DURATION, "avg_rows_per_sec"))
+    return log.groupBy(RUN_GROUP).agg(*_figures(*_SIZE_AND_DURATION, "avg_rows_per_sec"))
 
 
 def run_forecast(log: DataFrame, as_of: datetime) -> DataFrame:
@@ -94,24 +94,24 @@ def run_forecast(log: DataFrame, as_of: datetime) -> DataFrame:
 
     The forecast follows the trend of the durations, or their mean where the trend is not positive.
     """
-    figures = _figures(as_of, *_SIZE_AND_DURATION, "pred_exec_time_sec", "avg_rows_per_sec")
-    stats = log.groupBy(RUN_GROUP).agg(*figures)
+    figures = _figures(*_SIZE_AND_DURATION, "pred_exec_time_sec", "avg_rows_per_sec")
+    stats = with_age(log, as_of).groupBy(RUN_GROUP).agg(*figures)
     return stats.withColumn("pred_exec_time_sec", F.when(succeeded(), F.col("pred_exec_time_sec")))
 
 
 def run_trend(log: DataFrame, as_of: datetime) -> DataFrame:
     """The least-squares line of seconds on a run's age in days. A negative slope means slowing down."""
-    elapsed, age = F.col("elapsed_us").cast("double"), _age_micros(as_of)
-    return log.groupBy(RUN_GROUP).agg(
+    elapsed, age = F.col("elapsed_us").cast("double"), F.col("age_us")
+    return with_age(log, as_of).groupBy(RUN_GROUP).agg(
         F.count(elapsed).alias("num_timed"),
         round_half_away(seconds(F.regr_slope(elapsed, age) * MICROS_PER_DAY)).alias("slope_sec_per_day"),
-        round_half_away(trend_seconds(elapsed, as_of)).alias("intercept_sec"),
+        round_half_away(trend_seconds(elapsed)).alias("intercept_sec"),
         round_half_away(F.regr_r2(elapsed, age)).alias("r2"),
     )
 
 
 def _success_figures(log: DataFrame, as_of: datetime, *names: str) -> DataFrame:
-    return by_conf_key(log.where(succeeded())).groupBy(CONF_KEY).agg(*_figures(as_of, *names))
+    return by_conf_key(with_age(log.where(succeeded()), as_of)).groupBy(CONF_KEY).agg(*_figures(*names))
 
 
 def run_history(conf: DataFrame, log: DataFrame, changes: DataFrame, as_of: datetime) -> DataFrame:

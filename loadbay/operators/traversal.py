@@ -1,10 +1,10 @@
 """Aggregates along parent links at any depth, by pointer jumping.
 
-Every node keeps a summary of the walk from itself upwards and a pointer to where that walk has
+Every node keeps a summary of the walk from itself upwards, and a pointer to where that walk has
 got to. A pass extends each unfinished walk with the walks of the nodes it points at, which
-multiplies its length by ``STRIDE``: depth 4,000 takes four passes and depth 2,000,000 seven.
-Finished walks are written once and never moved again. Where many walks meet in one node,
-adaptive execution splits the join, whose two sides both come straight from a shuffle.
+multiplies its length, so the number of passes grows with the logarithm of the depth. Each pass
+is written to scratch space, and finished walks never move again. Where many walks meet in one
+node, adaptive execution splits the join, whose two sides both come straight from a shuffle.
 
 All functions take ``edges`` with a unique ``id`` and a ``parent`` that is null for roots.
 """
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from loadbay.sources.scratch import materialize_measured
 
-STRIDE = 8
-
 ROOTED = "rooted"
 ORPHANED = "orphaned"
+CYCLIC = "cyclic"
+
+# A pass multiplies a walk's length by its stride, at one join for each step of the stride. Against
+# a small table, which Spark broadcasts, the joins are nearly free; against a large one each shuffles.
+SMALL_TABLE_SETTING = "spark.loadbay.smallHierarchyRows"
+DEFAULT_SMALL_TABLE = 250_000
+LONG_STRIDE = 8
+SHORT_STRIDE = 3
 
 
 @dataclass(frozen=True)
@@ -37,125 +43,146 @@ class PathFold:
     shrink: Callable[[Column], Column] | None = None
 
 
-def _start(edges: DataFrame, folds: Mapping[str, PathFold], watch_cycles: bool) -> DataFrame:
+def own_value(value: Column) -> PathFold:
+    """A fold that just carries a value of the path's lowest node along."""
+    return PathFold(value, lambda upper, lower: lower)
+
+
+def _is_open() -> Column:
+    return F.col("next").isNotNull()
+
+
+def _up(name: str) -> Column:
+    return F.col(f"up_{name}")
+
+
+def _stops(table: DataFrame, size: int, pointers: DataFrame) -> tuple[DataFrame, int, int]:
+    """The table to join a pass against, its size, and the stride that suits it.
+
+    A large table is first cut down to the rows that something points at. That drops every leaf at
+    once and ever more nodes later, and a row that is dropped is never needed again.
+    """
+    small = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE)))
+    if size > small:
+        wanted = pointers.select(F.col("next").alias("id")).distinct()
+        table, seen = materialize_measured(table.join(wanted, "id", "left_semi"), size=F.count("*"))
+        size = seen["size"]
+    return table, size, LONG_STRIDE if size <= small else SHORT_STRIDE
+
+
+def _hop(rows: DataFrame, stops: DataFrame, columns: list[Column], times: int) -> DataFrame:
+    """Join rows to the stop they point at and select ``columns``, some ``times`` over.
+
+    Rows without a pointer are shuffled by their own id; as nulls they would all meet in one task.
+    """
+    above = stops.toDF(*(f"up_{name}" for name in stops.columns))
+    points_at = (F.coalesce("next", "id") == _up("id")) & _is_open()
+    for _ in range(times):
+        rows = rows.join(above, points_at, "left").select(columns)
+    return rows
+
+
+def _one_node_walks(edges: DataFrame, folds: Mapping[str, PathFold]) -> DataFrame:
     columns = {
         "id": F.col("id"),
         "next": F.col("parent"),
         "top": F.col("id"),
         "lvl": F.lit(1).cast("long"),
         "status": F.when(F.col("parent").isNull(), ROOTED),
+        "low": F.col("id"),
+        "last_low": F.col("id"),
+        "cycle_id": F.lit(None).cast(edges.schema["id"].dataType),
         **{name: fold.start for name, fold in folds.items()},
     }
-    if watch_cycles:
-        no_id = F.lit(None).cast(edges.schema["id"].dataType)
-        columns |= {"low": F.col("id"), "last_low": F.col("id"), "cycle_id": no_id}
     return edges.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _joined_walk(folds: Mapping[str, PathFold], watch_cycles: bool) -> list[Column]:
-    """The columns of walk ``own`` continued by walk ``up``, which is null if there is none."""
-
-    def own(name: str) -> Column:
-        return F.col(f"own.{name}")
-
-    def up(name: str) -> Column:
-        return F.col(f"up.{name}")
-
-    found = up("id").isNotNull()
+def _continued_walk(folds: Mapping[str, PathFold]) -> list[Column]:
+    """The columns of a walk continued by the walk above it, if there is one."""
+    found = _up("id").isNotNull()
+    # Two stretches of a walk with the same smallest id both hold that node. The walk has then been
+    # all the way around a cycle, and the id is the smallest on it.
+    repeated = F.when((_up("low") == F.col("low")) | (_up("low") == F.col("last_low")), _up("low"))
     columns = {
-        "id": own("id"),
-        "next": up("next"),
-        "top": F.coalesce(up("top"), own("top")),
-        "lvl": own("lvl") + F.coalesce(up("lvl"), F.lit(0)),
-        "status": F.when(found, up("status")).otherwise(F.coalesce(own("status"), F.lit(ORPHANED))),
+        "id": F.col("id"),
+        "next": _up("next"),
+        "top": F.coalesce(_up("top"), "top"),
+        "lvl": F.col("lvl") + F.coalesce(_up("lvl"), F.lit(0)),
+        "status": F.when(found, _up("status")).otherwise(F.coalesce("status", F.lit(ORPHANED))),
+        "low": F.least("low", _up("low")),
+        "last_low": _up("low"),
+        "cycle_id": F.coalesce("cycle_id", _up("cycle_id"), repeated),
     }
     for name, fold in folds.items():
-        columns[name] = F.when(found, fold.join(up(name), own(name))).otherwise(own(name))
-    if watch_cycles:
-        # Two stretches of a walk with the same smallest id both hold that node. The walk has then
-        # been all the way around a cycle, and the id is the smallest on it.
-        repeated = F.when((up("low") == own("low")) | (up("low") == own("last_low")), up("low"))
-        columns |= {
-            "low": F.least(own("low"), up("low")),
-            "last_low": up("low"),
-            "cycle_id": F.coalesce(own("cycle_id"), up("cycle_id"), repeated),
-        }
+        columns[name] = F.when(found, fold.join(_up(name), F.col(name))).otherwise(F.col(name))
     return [value.alias(name) for name, value in columns.items()]
 
 
-def _follow(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Join ``own`` rows to the ``up`` row they point at.
+def _climb(
+    edges: DataFrame, folds: Mapping[str, PathFold], rooted_only: bool = False, keep_circling: bool = False
+) -> DataFrame:
+    continued = _continued_walk(folds)
+    is_cyclic = F.col("cycle_id").isNotNull()
+    tidied = {name: fold.shrink(F.col(name)) for name, fold in folds.items() if fold.shrink}
+    tidied["status"] = F.when(is_cyclic, CYCLIC).otherwise(F.col("status"))
+    if not keep_circling:
+        tidied["next"] = F.when(~is_cyclic, F.col("next"))
 
-    Rows without a pointer are shuffled by their own id; as nulls they would all meet in one task.
-    """
-    points_at = (F.coalesce("own.next", "own.id") == F.col("up.id")) & F.col("own.next").isNotNull()
-    return rows.alias("own").join(table.alias("up"), points_at, "left")
-
-
-def _climb(edges: DataFrame, folds: Mapping[str, PathFold], watch_cycles: bool) -> DataFrame:
-    joined = _joined_walk(folds, watch_cycles)
-    shrunk = {name: fold.shrink(F.col(name)) for name, fold in folds.items() if fold.shrink}
-    is_open = F.col("next").isNotNull()
-    latest = _start(edges, folds, watch_cycles)
-    finished: list[DataFrame] = []
-    reach = 1
+    latest = candidates = _one_node_walks(edges, folds)
+    size, reach, finished = edges.count(), 1, []
     while True:
-        walks = reduce(DataFrame.union, finished, latest)
-        finished.append(latest.where(~is_open))
-        extended = latest.where(is_open)
-        for _ in range(STRIDE - 1):
-            extended = _follow(extended, walks).select(joined)
-        reach *= STRIDE
-        if watch_cycles:
-            unsettled = is_open & F.col("cycle_id").isNull()
-        else:
-            # Levels have no gaps: unless a rooted walk is as long as walks now get, none is longer.
-            unsettled = (F.col("status") == ROOTED) & (F.col("lvl") == reach)
+        finished.append(latest.where(~_is_open()))
+        stops, size, stride = _stops(candidates, size, latest.where(_is_open()))
+        reach *= stride
         latest, seen = materialize_measured(
-            extended.withColumns(shrunk), open=F.count_if(is_open), unsettled=F.count_if(unsettled)
+            _hop(latest.where(_is_open()), stops, continued, stride - 1).withColumns(tidied),
+            size=F.count("*"),
+            undecided=F.count_if(F.col("status").isNull()),
+            longest_rooted=F.max(F.when(F.col("status") == ROOTED, F.col("lvl"))),
         )
-        if not (seen["open"] and seen["unsettled"]):
-            return reduce(DataFrame.union, finished, latest)
+        # Levels have no gaps: unless a rooted walk is as long as walks now get, none is longer.
+        if not seen["undecided"] or (rooted_only and seen["longest_rooted"] != reach):
+            return reduce(DataFrame.union, finished, latest).drop("low", "last_low")
+        candidates, size = stops.where(~_is_open()).union(latest), size + seen["size"]
 
 
 def rooted_paths(edges: DataFrame, **folds: PathFold) -> DataFrame:
     """``id``, ``lvl`` (1 for a root), ``root_id`` and each fold, for the nodes that a root reaches."""
-    rooted = _climb(edges, folds, watch_cycles=False).where(F.col("status") == ROOTED)
+    rooted = _climb(edges, folds, rooted_only=True).where(F.col("status") == ROOTED)
     return rooted.select("id", F.col("lvl").cast("int"), F.col("top").alias("root_id"), *folds)
 
 
-def all_walks(edges: DataFrame, **folds: PathFold) -> DataFrame:
-    """Where every node's upward walk ends.
+def all_walks(edges: DataFrame, keep_circling: bool = False, **folds: PathFold) -> DataFrame:
+    """How every node's upward walk ends: its ``status`` is ``rooted``, ``orphaned`` or ``cyclic``.
 
-    A finite walk has a ``status``, ``rooted`` or ``orphaned``, its last node ``top`` and its number
-    of nodes ``lvl``. An endless walk instead has ``cycle_id``, the smallest id on the cycle that it
-    runs into, and has been around that cycle at least once. Endless walks all stop after equally
-    many steps, so their ``next`` nodes are exactly the nodes on cycles.
+    A finite walk has its last node ``top`` and its number of nodes ``lvl``. A cyclic one has been
+    around its cycle at least once, and has the smallest id on that cycle as ``cycle_id``. With
+    ``keep_circling`` all cyclic walks take equally many steps, so that their ``next`` nodes are
+    exactly the nodes on cycles.
     """
-    return _climb(edges, folds, watch_cycles=True).drop("low", "last_low")
+    return _climb(edges, folds, keep_circling=keep_circling)
 
 
 def roll_up(forest: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
     """Aggregate columns over every node's subtree. ``forest`` has no cycles or missing parents.
 
     Each aggregate must merge its own results, as ``sum``, ``min`` and ``max`` do. In a pass, a node
-    hands its totals to ``STRIDE - 1`` evenly spaced ancestors, so the work grows with the logarithm
-    of the depth, and map-side aggregation absorbs a node with very many descendants.
+    hands its totals to a few evenly spaced ancestors, so nodes are never paired with all their
+    ancestors, and map-side aggregation absorbs a node with very many descendants.
     """
     merged = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-    is_open = F.col("next").isNotNull()
-    latest = forest.select("id", F.col("parent").alias("next"), *aggregates)
-    finished: list[DataFrame] = []
+    receivers = F.array_append("receivers", F.col("next")).alias("receivers")
+    handed_on = [F.col("id"), _up("next").alias("next"), *map(F.col, aggregates), receivers]
+    own_pointer = F.max(F.when(F.col("hop") == 0, F.col("next"))).alias("next")
+
+    totals, finished = forest.select("id", F.col("parent").alias("next"), *aggregates), []
     while True:
-        finished.append(latest.where(~is_open))
-        pointers = latest.where(is_open).select("id", "next")
-        senders = latest.where(is_open).withColumn("receivers", F.array("id"))
-        for _ in range(STRIDE - 1):
-            receivers = F.array_append("own.receivers", F.col("own.next")).alias("receivers")
-            senders = _follow(senders, pointers).select("own.id", "up.next", *aggregates, receivers)
-        messages = senders.select(F.posexplode("receivers").alias("hop", "id"), "next", *aggregates)
-        own_pointer = F.max(F.when(F.col("hop") == 0, F.col("next"))).alias("next")
-        totals = messages.where(F.col("id").isNotNull()).groupBy("id").agg(own_pointer, *merged)
-        latest, seen = materialize_measured(totals, open=F.count_if(is_open))
-        if not seen["open"]:
+        latest, seen = materialize_measured(totals, senders=F.count_if(_is_open()))
+        if not seen["senders"]:
             return reduce(DataFrame.union, finished, latest).groupBy("id").agg(*merged)
+        finished.append(latest.where(~_is_open()))
+        senders = latest.where(_is_open())
+        stops, _, stride = _stops(senders.select("id", "next"), seen["senders"], senders)
+        addressed = _hop(senders.withColumn("receivers", F.array("id")), stops, handed_on, stride - 1)
+        messages = addressed.select(F.posexplode_outer("receivers").alias("hop", "id"), "next", *aggregates)
+        totals = messages.where(F.col("id").isNotNull()).groupBy("id").agg(own_pointer, *merged)

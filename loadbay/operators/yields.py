@@ -15,7 +15,7 @@ from loadbay.errors import InvalidArgument
 from loadbay.functions.numbers import round_half_away
 from loadbay.operators.hierarchy import DEFAULT_COLUMNS, NodeColumns
 from loadbay.operators.loads import overwrite_keys
-from loadbay.operators.traversal import PathFold, roll_up, rooted_paths
+from loadbay.operators.traversal import PathFold, own_value, roll_up, rooted_paths
 from loadbay.sources.scratch import materialize
 from loadbay.sources.store import StoredTable
 
@@ -153,8 +153,7 @@ def path_product_summary(
 def subtree_rollup(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Per node: the size and height of its subtree, and the worst and mean product at its leaves."""
     edges = columns.weighted_edges(nodes)
-    own_parent = PathFold(F.col("parent"), lambda upper, lower: lower)
-    paths = rooted_paths(edges, product=_product(F.col("weight")), parent=own_parent)
+    paths = rooted_paths(edges, product=_product(F.col("weight")), parent=own_value(F.col("parent")))
     inner = paths.select(F.col("parent").alias("id"), F.lit(True).alias("has_children")).distinct()
     is_leaf = F.col("has_children").isNull()
     end_yield = F.when(is_leaf, F.col("product"))
@@ -170,7 +169,7 @@ def subtree_rollup(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) ->
         end_yield.isNotNull().cast("long").alias("num_end_yields"),
     )
     subtrees = roll_up(
-        materialize(forest),
+        forest,
         num_nodes=F.sum,
         num_leaves=F.sum,
         own_lvl=F.min,

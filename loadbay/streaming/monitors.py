@@ -13,7 +13,7 @@ from loadbay.operators import loads
 from loadbay.operators.error_reports import ERROR_LAG, ERROR_LEAD, LOAD_ERROR_PREFIX, load_errors, match_errors
 from loadbay.operators.joins import lookup
 from loadbay.operators.metrics import metric_columns
-from loadbay.operators.run_reports import durations_by_place, latest_runs, succeeded, trend_seconds
+from loadbay.operators.run_reports import durations_by_place, latest_runs, succeeded, trend_seconds, with_age
 from loadbay.sources.store import Delivery, StoredTable
 from loadbay.sources.tables import RUN_KEY, RUN_TARGET, SNAPSHOT_KEY
 from loadbay.streaming.feeds import Feed, absorb, by_period
@@ -25,8 +25,8 @@ def run_statistics(runs: DataFrame, feed: Feed, statistics: StoredTable, as_of:
     The state is a few running moments per target, however many runs there are.
     """
     elapsed = F.when(succeeded(), F.col("elapsed_us"))
-    trend, mean = trend_seconds(elapsed, as_of), seconds(F.avg(elapsed))
-    figures = runs.groupBy(RUN_TARGET).agg(
+    trend, mean = trend_seconds(elapsed), seconds(F.avg(elapsed))
+    figures = with_age(runs, as_of).groupBy(RUN_TARGET).agg(
         F.count("*").alias("num_runs"),
         F.count_if(~succeeded()).alias("num_failed"),
         seconds(F.min(elapsed)).alias("min_sec"),
