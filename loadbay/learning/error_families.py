@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.learning.clustering import CLUSTER, FEATURES, tightest_k_means
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize
 from loadbay.sources.store import StoredTable
@@ -32,11 +33,8 @@ def _tokens(name: str) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def _tokenised(errors: DataFrame) -> DataFrame:
-    return errors.withColumns({f"_{name}_tokens": _tokens(name) for name in TEXTS})
-
-
-def _pipeline(max_families: int, seed: int) -> Pipeline:
+def _with_features(errors: DataFrame) -> DataFrame:
+    """Add the feature vector: each text's hashed tokens, scaled to the length that is its weight."""
     stages = []
     for name in TEXTS:
         tokens, hashed, unit = (f"_{name}_{step}" for step in ("tokens", "hashed", "unit"))
@@ -44,9 +42,9 @@ def _pipeline(max_families: int, seed: int) -> Pipeline:
         stages.append(Normalizer(inputCol=hashed, outputCol=unit))
     weights = Vectors.dense(np.repeat([weight for _, weight in TEXTS.values()], HASH_BUCKETS))
     stages.append(VectorAssembler(inputCols=[f"_{name}_unit" for name in TEXTS], outputCol="_joined"))
-    stages.append(ElementwiseProduct(scalingVec=weights, inputCol="_joined", outputCol="_features"))
-    clusters = KMeans(k=max_families, seed=seed, maxIter=8, featuresCol="_features", predictionCol="_cluster")
-    return Pipeline(stages=[*stages, clusters])
+    stages.append(ElementwiseProduct(scalingVec=weights, inputCol="_joined", outputCol=FEATURES))
+    tokenised = errors.withColumns({f"_{name}_tokens": _tokens(name) for name in TEXTS})
+    return PipelineModel(stages).transform(tokenised).select(*errors.columns, FEATURES)
 
 
 def _merge_alike(centres: np.ndarray, likeness: float) -> list[int]:
@@ -69,19 +67,22 @@ def _merge_alike(centres: np.ndarray, likeness: float) -> list[int]:
 class ErrorFamilies:
     """More k-means clusters than there are causes, and the family into which each was merged."""
 
-    clusters: PipelineModel
+    clusters: KMeansModel
     family_of_cluster: Sequence[int]
 
     @classmethod
-    def fit(cls, errors: DataFrame, max_families: int = 48, likeness: float = 0.5, seed: int = 0) -> Self:
+    def fit(cls, errors: DataFrame, max_families: int = 64, likeness: float = 0.5) -> Self:
         """Learn from every error. The number of families follows from how alike the clusters are."""
-        clusters = _pipeline(max_families, seed).fit(_tokenised(errors))
-        return cls(clusters, _merge_alike(np.array(clusters.stages[-1].clusterCenters()), likeness))
+        # One blank error stands for those that have no text, and lets an empty log be fitted too.
+        blank = errors.sparkSession.range(1, numPartitions=1).select()
+        texts = errors.select(*TEXTS).unionByName(blank, allowMissingColumns=True)
+        clusters = tightest_k_means(_with_features(texts), max_families, attempts=1, iterations=8)
+        return cls(clusters, _merge_alike(np.array(clusters.clusterCenters()), likeness))
 
     def assign(self, errors: DataFrame) -> DataFrame:
         """Add each error's ``family_id``."""
-        family = F.lit(list(self.family_of_cluster))[F.col("_cluster")]
-        return self.clusters.transform(_tokenised(errors)).select(*errors.columns, family.alias("family_id"))
+        family = F.lit(list(self.family_of_cluster))[F.col(CLUSTER)]
+        return self.clusters.transform(_with_features(errors)).select(*errors.columns, family.alias("family_id"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
@@ -93,7 +94,7 @@ class ErrorFamilies:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``save`` stored."""
         families = StoredTable(spark, f"{path}/families").read().first()
-        return cls(PipelineModel.load(f"{path}/clusters"), families.family_of_cluster)
+        return cls(KMeansModel.load(f"{path}/clusters"), families.family_of_cluster)
 
 
 def describe_families(assigned: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
+from loadbay.learning.clustering import FEATURES, tightest_k_means
 from loadbay.learning.linear import INTERCEPT
 from loadbay.operators.metric_pairs import metric_vocabulary, pair_sums
 from loadbay.operators.metrics import metric_values
@@ -116,7 +116,7 @@ class Regimes:
     centres: Sequence[Sequence[float]] = ()
 
     @classmethod
-    def fit(cls, snapshots: DataFrame, names: Sequence[str], count: int = 4, attempts: int = 3) -> Self:
+    def fit(cls, snapshots: DataFrame, names: Sequence[str], count: int = 4, attempts: int = 4) -> Self:
         """Cluster complete snapshots, keeping the tightest of some attempts. Regimes go from idle to busy."""
         moments = snapshots.agg(*(F.array(*map(moment, names)) for moment in (F.avg, F.stddev_samp))).first()
         means, deviations = ([value or 0.0 for value in values] for values in moments)
@@ -125,12 +125,8 @@ class Regimes:
             return cls(names, means, deviations, origin, origin)
 
         point = cls(names, means, deviations).standardised()
-        points = snapshots.select(array_to_vector(F.array(point)).alias("features")).persist()
-        try:
-            fits = [KMeans(k=count, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(attempts)]
-        finally:
-            points.unpersist()
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        points = snapshots.select(array_to_vector(F.array(point)).alias(FEATURES))
+        best = tightest_k_means(points, count, attempts, iterations=50)
         seeds = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
         regime = cls(names, means, deviations, seeds).nearest()
         members = dict(snapshots.groupBy(regime).agg(F.array(*map(F.avg, point))).collect())

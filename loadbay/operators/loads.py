@@ -61,7 +61,7 @@ def _stale_folders(target: StoredTable, base: Version, stale: Column) -> dict[st
     owners = {files.qualified(folder): folder for folder in base.folders}
     totals = dict.fromkeys(base.folders, (0, 0))
     for uri, num_rows, num_stale in counts:
-        path = unquote(uri)
+        path = files.qualified(unquote(uri))
         while path not in owners and "/" in path:
             path = path.rpartition("/")[0]
         folder = owners[path]

@@ -83,23 +83,27 @@ RETYPE_LOSS_CHECK = r"""
                            try_cast(reading AS DECIMAL(38, 18)), NULL) AS amount
         FROM target_rows
     ),
-    trials(column_name, to_type, absent, fits, changes) AS (
-        SELECT 'qty', 'smallint', qty IS NULL, qty BETWEEN -32768 AND 32767, false FROM target_rows
+    tried(column_name, absent, fits, changes) AS (
+        SELECT 'qty', qty IS NULL, qty BETWEEN -32768 AND 32767, false FROM target_rows
         UNION ALL
-        SELECT 'unit_cost', 'decimal(4,1)', unit_cost IS NULL, abs(round(unit_cost, 1)) < 1000,
+        SELECT 'unit_cost', unit_cost IS NULL, abs(round(unit_cost, 1)) < 1000,
                round(unit_cost, 1) <> unit_cost
         FROM target_rows
         UNION ALL
-        SELECT 'reading', 'decimal(8,2)', reading IS NULL, abs(round(amount, 2)) < 1000000,
-               round(amount, 2) <> amount
+        SELECT 'reading', reading IS NULL, abs(round(amount, 2)) < 1000000, round(amount, 2) <> amount
         FROM readings
         UNION ALL
-        SELECT 'note', 'varchar(100)', note IS NULL, length(note) <= 100, false FROM target_rows
+        SELECT 'note', note IS NULL, length(note) <= 100, false FROM target_rows
+    ),
+    trials(column_name, to_type) AS (
+        VALUES ('qty', 'smallint'), ('unit_cost', 'decimal(4,1)'), ('reading', 'decimal(8,2)'),
+               ('note', 'varchar(100)')
     )
     SELECT column_name, to_type, count(*) FILTER (absent) AS num_null,
            count(*) FILTER (NOT absent AND fits IS NOT TRUE) AS num_failed,
-           count(*) FILTER (fits AND changes) AS num_rounded, count(*) FILTER (fits AND NOT changes) AS num_exact
-    FROM trials GROUP BY ALL"""
+           count(*) FILTER (fits AND changes) AS num_rounded,
+           count(*) FILTER (fits AND NOT changes) AS num_exact
+    FROM trials LEFT JOIN tried USING (column_name) GROUP BY ALL"""
 
 FIND_TABLES = """
     WITH relations AS (

@@ -6,6 +6,8 @@ executor, and the plans that read them start with true sizes and no lineage.
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,11 +41,15 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch paths made by this process, once no DataFrame reads them any more."""
-    files = Files(spark)
-    while _in_use:
-        files.discard(_in_use.pop())
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders made during it. Use its results inside."""
+    earlier = len(_in_use)
+    try:
+        yield
+    finally:
+        while len(_in_use) > earlier:
+            Files(spark).discard(_in_use.pop())
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:

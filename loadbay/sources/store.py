@@ -143,6 +143,12 @@ class StoredTable:
         base = self.version()
         return self.exchange(base, base.folders, rows)
 
+    def compact(self, keep: int = 0) -> None:
+        """Merge the small folders that appends leave behind, except the ``keep`` oldest."""
+        base = self.version()
+        if len(merged := base.folders[keep:]) > 1:
+            self.exchange(base, merged, self.read(base, merged))
+
     def exchange(
         self,
         base: Version,
