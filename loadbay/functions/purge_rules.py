@@ -17,6 +17,8 @@ from loadbay.functions.times import instant
 
 COMPARISONS = {"<": operator.lt, ">": operator.gt, "<=": operator.le, ">=": operator.ge, "<>": operator.ne}
 
+_MOMENT = r"SYSDATE|TRUNC\(SYSDATE\)"
+_DAYS = r"[0-9]+(?:\.[0-9]+)?"
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -35,33 +37,45 @@ def _literal(text: str, data_type: T.DataType, as_of: datetime) -> Column:
     if isinstance(data_type, _TIME_TYPES):
         if day := re.fullmatch(r"DATE '([0-9]{4}-[0-9]{2}-[0-9]{2})'", text):
             return instant(datetime.fromisoformat(day[1]))
-        if ago := re.fullmatch(r"(SYSDATE|TRUNC\(SYSDATE\))-([0-9]+(?:\.[0-9]+)?)", text):
+        if ago := re.fullmatch(f"({_MOMENT})-({_DAYS})", text):
             start = as_of if ago[1] == "SYSDATE" else _midnight(as_of)
             return instant(start - timedelta(days=float(ago[2])))
     raise ValueError(f"the value has no form that suits {data_type.simpleString()}")
 
 
+def _expression(text: str, as_of: datetime) -> Column:
+    """Trusted text as Spark SQL, in which ``SYSDATE`` and ``TRUNC(SYSDATE)`` outside quotes mean ``as_of``."""
+    moments = {"SYSDATE": as_of, "TRUNC(SYSDATE)": _midnight(as_of)}
+
+    def spell(found: re.Match) -> str:
+        if found["moment"] is None:
+            return found[0]
+        return f"TIMESTAMP_NTZ '{moments[found['moment']] + timedelta(days=float(found['days'] or 0))}'"
+
+    return F.expr(re.sub(rf"'[^']*'|\b(?P<moment>{_MOMENT})(?P<days>-{_DAYS})?(?!\w)", spell, text))
+
+
 @dataclass(frozen=True)
 class PurgeRule:
     """Delete the rows for which ``column operator value`` is true; rows with a null there stay.
 
-    Configured text is never run as SQL. It must be a number, ``'quoted text'``,
-    ``DATE 'yyyy-mm-dd'``, ``SYSDATE-n`` or ``TRUNC(SYSDATE)-n``, and suit the column's type.
-    Code that needs anything else passes a ``Column`` as the value.
+    Configured text must be a number, ``'quoted text'``, ``DATE 'yyyy-mm-dd'``, ``SYSDATE-n`` or
+    ``TRUNC(SYSDATE)-n``, and suit the column's type. Only a caller who trusts the configuration
+    has it run as SQL, which allows ``ADD_MONTHS(SYSDATE,-6)``. Code may also pass a ``Column``.
     """
 
     column: str
     operator: str
     value: str | Column
 
-    def condition(self, schema: T.StructType, as_of: datetime) -> Column:
+    def condition(self, schema: T.StructType, as_of: datetime, trust_sql: bool = False) -> Column:
         """The rule as a condition on a table with this schema, with ``as_of`` as the present."""
         try:
             if self.operator not in COMPARISONS:
                 raise ValueError(f"the operator is none of {' '.join(COMPARISONS)}")
-            field = find_field(schema, self.column)
-            given = isinstance(self.value, Column)
-            value = self.value if given else _literal(self.value or "", field.dataType, as_of)
+            field, value = find_field(schema, self.column), self.value
+            if isinstance(value, str):
+                value = _expression(value, as_of) if trust_sql else _literal(value, field.dataType, as_of)
         except (MissingColumn, ValueError, OverflowError) as error:
             rule = f"{self.column} {self.operator} {self.value}"
             raise UnusableRule(f"the purge rule >>{rule}<< is unusable: {error}") from error

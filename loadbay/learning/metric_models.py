@@ -15,22 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
+from loadbay.functions.numbers import varies
 from loadbay.learning.clustering import FEATURES, tightest_k_means
 from loadbay.learning.linear import INTERCEPT
-from loadbay.operators.metric_pairs import metric_vocabulary, pair_sums
+from loadbay.operators.metric_pairs import pair_sums
 from loadbay.operators.metrics import metric_values
+from loadbay.sources.scratch import materialize_measured
 from loadbay.sources.store import StoredTable
 from loadbay.sources.tables import local_rows
 
 # Predictors whose correlation matrix has an eigenvalue this small determine one another.
 COLLINEARITY = 1e-12
+# The covariance matrix is decomposed on one machine, as in MLlib; at this size it takes 200 MB.
+MAX_COMPONENT_METRICS = 5_000
+
+
+def _deviation(value: Column) -> Column:
+    """The sample deviation, and exactly 0 for a constant, which merging partial results would blur."""
+    return F.when(varies(value), F.stddev_samp(value)).otherwise(0.0)
 
 
 def _solve(covariance: np.ndarray, means: np.ndarray) -> tuple[list[float], float] | None:
     """The intercept, slopes and R² for the last variable on the others; None without a unique fit."""
     deviations = np.sqrt(np.diag(covariance))
-    if not (deviations > 0).all():
-        return None
     correlation = covariance / np.outer(deviations, deviations)
     among, with_response = correlation[:-1, :-1], correlation[:-1, -1]
     if np.linalg.eigvalsh(among)[0] < COLLINEARITY:
@@ -49,14 +56,16 @@ def least_squares(snapshots: DataFrame, response: Column, predictors: Sequence[s
     pairs = list(itertools.combinations_with_replacement(range(len(variables)), 2))
     moments = snapshots.agg(
         F.count("*"),
+        F.array(*map(varies, variables)),
         F.array(*map(F.avg, variables)),
         F.array(*(F.covar_pop(variables[a], variables[b]) for a, b in pairs)),
     )
-    count, means, covariances = moments.first()
+    count, varying, means, covariances = moments.first()
     covariance = np.zeros((len(variables), len(variables)))
     for (a, b), value in zip(pairs, covariances, strict=True):
         covariance[a, b] = covariance[b, a] = value or 0.0
-    coefficients, r2 = _solve(covariance, np.array(means)) or ([None] * len(variables), None)
+    solution = _solve(covariance, np.array(means)) if all(varying) else None
+    coefficients, r2 = solution or ([None] * len(variables), None)
     terms = zip([INTERCEPT, *predictors], coefficients, strict=True)
     rows = [(term, coefficient, count, r2) for term, coefficient in terms]
     schema = "term string, coefficient double, num_snapshots bigint, r2 double"
@@ -71,20 +80,19 @@ def principal_components(metrics: DataFrame, count: int = 3) -> DataFrame:
     """
     values = metric_values(metrics)
     spread = values.groupBy("metric_name").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("deviation"),
-        F.count("*").alias("size"),
-        (F.min("value") < F.max("value")).alias("varies"),
+        F.avg("value").alias("centre"), _deviation(F.col("value")).alias("deviation"), F.count("*").alias("n")
     )
-    vocabulary = metric_vocabulary(spread.where("varies"))
-    means = {row.metric_name: row.mean for row in vocabulary}
-    sums = pair_sums(values, means).groupBy("a", "b").agg(F.sum("products").alias("products")).toArrow()
-
-    scatter = np.zeros((len(means), len(means)))
-    scatter[sums["a"].to_numpy(), sums["b"].to_numpy()] = sums["products"].to_numpy()
-    deviations = np.array([row.deviation for row in vocabulary])
-    scatter = (scatter + scatter.T) / np.outer(deviations, deviations)
-    np.fill_diagonal(scatter, [row.size - 1 for row in vocabulary])
+    varying, seen = materialize_measured(spread.where(F.col("deviation") > 0), metrics=F.count("*"))
+    if seen["metrics"] > MAX_COMPONENT_METRICS:
+        raise InvalidArgument(f"components can be found for at most {MAX_COMPONENT_METRICS} metrics at once")
+    scaling = varying.toArrow().to_pandas().set_index("metric_name").sort_index()
+    sums = pair_sums(values, varying, len(scaling)).groupBy("metric_a", "metric_b").sum("products").toArrow()
+
+    scatter = np.zeros((len(scaling), len(scaling)))
+    a, b = (scaling.index.get_indexer(sums[side].to_pandas()) for side in ("metric_a", "metric_b"))
+    scatter[a, b] = scatter[b, a] = sums["sum(products)"].to_numpy()
+    scatter /= np.outer(scaling["deviation"], scaling["deviation"])
+    np.fill_diagonal(scatter, scaling["n"] - 1)
     variances, vectors = np.linalg.eigh(scatter)
 
     rows = []
@@ -92,7 +100,7 @@ def principal_components(metrics: DataFrame, count: int = 3) -> DataFrame:
         vector = vectors[:, place]
         loadings = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
         share = float(variances[place] / np.trace(scatter))
-        rows += [(number, name, loading, share) for name, loading in zip(means, loadings.tolist(), strict=True)]
+        rows += [(number, *loading, share) for loading in zip(scaling.index, loadings.tolist(), strict=True)]
     schema = "component int, metric_name string, loading double, variance_share double"
     return local_rows(metrics.sparkSession, rows, schema)
 
@@ -118,7 +126,8 @@ class Regimes:
     @classmethod
     def fit(cls, snapshots: DataFrame, names: Sequence[str], count: int = 4, attempts: int = 4) -> Self:
         """Cluster complete snapshots, keeping the tightest of some attempts. Regimes go from idle to busy."""
-        moments = snapshots.agg(*(F.array(*map(moment, names)) for moment in (F.avg, F.stddev_samp))).first()
+        metrics = [column(name) for name in names]
+        moments = snapshots.agg(F.array(*map(F.avg, metrics)), F.array(*map(_deviation, metrics))).first()
         means, deviations = ([value or 0.0 for value in values] for values in moments)
         origin = [[0.0] * len(names)]
         if not any(deviations):

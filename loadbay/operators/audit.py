@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from loadbay.functions.change_text import actor_text, change_text, change_type, field_differences
 from loadbay.functions.names import column
@@ -23,37 +24,57 @@ class Actor:
     module: str | None = None
 
 
-def _changed(before: DataFrame, after: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The keys whose rows differ, with the whole ``_old`` and ``_new`` row. Keys must be unique."""
+def _compared(before: DataFrame, revision: str | None) -> list[StructField]:
+    return [field for field in before.schema if field.name != revision]
 
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("_key"), F.struct("*").alias(name))
 
-    pairs = keyed(before, "_old").join(keyed(align_to_target(after, before.schema), "_new"), "_key", how)
-    return pairs.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_key.*", "_old", "_new")
+def _changed(before: DataFrame, after: DataFrame, keys: Sequence[str], revision: str | None) -> DataFrame:
+    """The keys whose rows differ, with the whole ``_old`` and ``_new`` row, null where there is none.
+
+    One aggregation over both snapshots picks each side's row and pairs them, in a single shuffle.
+    """
+    row = F.struct(*(column(field.name) for field in _compared(before, revision)))
+    rank = F.struct(F.lit(0) if revision is None else column(revision))
+    is_new = F.col("_is_new")
+    old, new = before, align_to_target(after, before.schema)
+    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    pairs = both.groupBy(*keys).agg(
+        F.max_by(row, F.when(~is_new, rank)).alias("_old"), F.max_by(row, F.when(is_new, rank)).alias("_new")
+    )
+    return pairs.where(~F.col("_old").eqNullSafe(F.col("_new")))
 
 
 def change_log(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], actor: Actor, as_of: datetime
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    actor: Actor,
+    as_of: datetime,
+    revision: str | None = None,
 ) -> DataFrame:
-    """One audit row per key that was inserted, updated or deleted between two snapshots."""
+    """One audit row per key that was inserted, updated or deleted between two snapshots.
+
+    Where a snapshot has several different rows for a key, name the ``revision`` column whose
+    highest value marks the one that counts. That column is not itself compared.
+    """
     old, new = F.col("_old"), F.col("_new")
-    return _changed(before, after, keys, "full").select(
+    return _changed(before, after, keys, revision).select(
         *keys,
         instant(as_of).alias("modified_on"),
         actor_text(F.lit(actor.user), F.lit(actor.os_user)).alias("modified_by"),
         actor_text(F.lit(actor.host), F.lit(actor.module)).alias("modified_through"),
         change_type(old, new).alias("modification_type"),
-        change_text(old, new, before.schema.fields).alias("modifications"),
+        change_text(old, new, _compared(before, revision)).alias("modifications"),
     )
 
 
-def field_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per changed field of the keys in both snapshots, with its old and new value as text."""
-    compared = [field for field in before.schema if field.name not in keys]
-    differences = F.inline(field_differences(F.col("_old"), F.col("_new"), compared))
-    fields = _changed(before, after, keys, "inner").select(*keys, differences)
-    return fields.where(F.col("column_name").isNotNull())
+def field_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], revision: str | None = None) -> DataFrame:
+    """One row per changed field of the keys that ``change_log`` calls updated, with both values as text."""
+    fields = [field for field in _compared(before, revision) if field.name not in keys]
+    old, new = F.col("_old"), F.col("_new")
+    updated = _changed(before, after, keys, revision).where(old.isNotNull() & new.isNotNull())
+    differences = updated.select(*keys, F.inline(field_differences(old, new, fields)))
+    return differences.where(F.col("column_name").isNotNull())
 
 
 def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:

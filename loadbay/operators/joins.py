@@ -25,17 +25,19 @@ def blocked_join(
 
     Adaptive execution sees only input sizes, so it misses a key that is small on both sides and
     huge in the output. Here each key's left rows are dealt into blocks of about ``block_rows``,
-    and its right rows are copied once per block.
+    which go to consecutive tasks, and its right rows are copied to each of those tasks.
     """
     on = list(on)
-    blocks = left.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    dealt = F.pmod(F.xxhash64(*left.columns), F.col("_blocks"))
-    copied = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def in_blocks(side: DataFrame, block: Column) -> DataFrame:
-        # A fixed partition count keeps small inputs from being merged back into one task.
-        blocked = lookup(side, blocks, on, "inner").withColumn("_block", block).drop("_blocks")
-        return blocked.repartition(partitions, *on, "_block")
-
-    return in_blocks(left, dealt).join(in_blocks(right, copied), [*on, "_block"]).drop("_block")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = left.groupBy(on).count().where(F.col("count") > block_rows)
+    large = large.select(*on, F.least(F.ceil(F.col("count") / block_rows), F.lit(tasks)).alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+
+    def placed(side: DataFrame, block: Column) -> DataFrame:
+        task = F.pmod(F.hash(*on) + F.col("_block"), F.lit(tasks)).cast("int")
+        blocked = lookup(side, large, on).withColumn("_block", block).withColumn("_task", task)
+        return blocked.drop("_blocks", "_block").repartitionById(tasks, "_task")
+
+    dealt = placed(left, F.pmod(F.xxhash64(*left.columns), blocks))
+    copied = placed(right, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.join(copied, [*on, "_task"]).drop("_task")

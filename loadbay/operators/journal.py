@@ -170,4 +170,4 @@ class Journal:
         except Exception:
             if delivery is not None:
                 raise
-            logger.exception("this row could not be added to %s: %s", log.path, row)
+            logger.exception("%s could not be written to while logging %s", log.path, row)

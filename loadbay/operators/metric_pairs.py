@@ -1,90 +1,93 @@
 """The correlation of every pair of metrics, over exactly the snapshots that hold both.
 
-Joining the values to themselves would turn a snapshot of 90 metrics into 4,005 rows. Instead
-each task multiplies its snapshots as matrices and emits one row of sums per pair of metrics.
+Joining the values to themselves would turn a snapshot of 90 metrics into 4,005 rows. Instead a
+task multiplies each batch of snapshots as a matrix, and emits one row of sums per pair of metrics.
+Where there are too many metrics for one matrix, they are dealt into tiles, taken two at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import InvalidArgument
 from loadbay.operators.metrics import metric_values
-from loadbay.sources.tables import SNAPSHOT_KEY, local_rows
+from loadbay.sources.scratch import materialize_measured
+from loadbay.sources.tables import SNAPSHOT_KEY
 
-# A task holds a few square matrices with this many rows.
-MAX_METRICS = 2_000
+TILE_METRICS = 250
 
 _SUMS_SCHEMA = (
-    "a int, b int, n bigint, products double, sum_a double, sum_b double, squares_a double, "
-    "squares_b double, low_a double, low_b double, high_a double, high_b double"
+    "metric_a string, metric_b string, n bigint, products double, sum_a double, sum_b double, "
+    "squares_a double, squares_b double, low_a double, low_b double, high_a double, high_b double"
 )
 
 
-def metric_vocabulary(per_metric: DataFrame) -> list[Row]:
-    """Collect one row per ``metric_name``, in order, refusing more metrics than a matrix can hold."""
-    rows = per_metric.orderBy("metric_name").limit(MAX_METRICS + 1).collect()
-    if len(rows) > MAX_METRICS:
-        raise InvalidArgument(f"there are more than {MAX_METRICS} metrics; choose some with a filter first")
-    return rows
+def _sum_batches(snapshots: DataFrame) -> DataFrame:
+    """The task functions are closures, which Spark ships by value, so executors need not import this package."""
+
+    def extremes(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """Entry (a, b) is the least value of metric a in the snapshots that also hold b."""
+        ascending = np.argsort(values, axis=0).T
+        return np.array([values[order[present[order].argmax(axis=0)], a] for a, order in enumerate(ascending)])
+
+    def sum_block(cells: pa.ListArray, across_tiles: bool) -> pa.RecordBatch:
+        flat = cells.flatten()
+        coded = flat.field("metric_name").dictionary_encode()
+        names, places = np.unique(coded.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
+        places = places[coded.indices.to_numpy()]
+        tiles, values = np.zeros(len(names)), np.full((len(cells), len(names)), np.nan)
+        tiles[places] = flat.field("tile").to_numpy()
+        values[cells.value_parent_indices().to_numpy(), places] = flat.field("value").to_numpy()
+
+        present = ~np.isnan(values)
+        weights, filled = present.astype(float), np.nan_to_num(values)
+        shared = weights.T @ weights
+        a, b = np.nonzero(np.triu(shared, 1) * (np.not_equal.outer(tiles, tiles) == across_tiles))
+        sums = {"metric_a": names[a], "metric_b": names[b], "n": shared[a, b].astype("int64")}
+        sums["products"] = (filled.T @ filled)[a, b]
+        one_sided = {
+            "sum": filled.T @ weights,
+            "squares": (filled * filled).T @ weights,
+            "low": extremes(values, present),
+            "high": -extremes(-values, present),
+        }
+        for name, matrix in one_sided.items():
+            sums |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+        return pa.RecordBatch.from_pydict(sums)
+
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = np.column_stack([batch.column("first_tile"), batch.column("second_tile")])
+            for block in np.unique(blocks, axis=0):
+                sums = sum_block(batch.column("cells").filter((blocks == block).all(axis=1)), block[0] != block[1])
+                if sums.num_rows:
+                    yield sums
 
+    return snapshots.mapInArrow(sum_blocks, _SUMS_SCHEMA)
 
-def _summing_task(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's work. Entry (a, b) of each matrix sums metric a over the snapshots that also hold b."""
-    size = len(centres)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, products, sums, squares = np.zeros((4, size, size))
-        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
-        for batch in batches:
-            cells = batch.column("cells")
-            at = cells.value_parent_indices().to_numpy(), cells.flatten().field("place").to_numpy()
-            raw = np.full((len(cells), size), np.nan)
-            raw[at] = cells.flatten().field("value").to_numpy()
-            present = ~np.isnan(raw)
-            weights, centred = present.astype(float), np.where(present, raw - centres, 0.0)
-            shared = weights.T @ weights
-            n += shared
-            products += centred.T @ centred
-            sums += centred.T @ weights
-            squares += (centred * centred).T @ weights
-            for a in np.flatnonzero(present.any(axis=0)):
-                ascending = np.argsort(raw[:, a])[: int(shared[a, a])]
-                for order, extreme, pick in ((ascending, low, np.fmin), (ascending[::-1], high, np.fmax)):
-                    first_shared = raw[order[present[order].argmax(axis=0)], a]
-                    extreme[a] = pick(extreme[a], np.where(shared[a] > 0, first_shared, np.nan))
-        a, b = np.nonzero(np.triu(n, 1))
-        columns = {"a": a.astype("int32"), "b": b.astype("int32"), "n": n[a, b].astype("int64")}
-        columns["products"] = products[a, b]
-        for name, matrix in (("sum", sums), ("squares", squares), ("low", low), ("high", high)):
-            columns |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
-        yield pa.RecordBatch.from_pydict(columns)
-
-    return add_up
-
-
-def pair_sums(values: DataFrame, centres: Mapping[str, float]) -> DataFrame:
-    """Each task's sums for every pair ``a < b`` of the metrics in ``centres``, numbered in that order.
-
-    Values are taken relative to their metric's centre; only the extremes are of the raw values.
+def pair_sums(values: DataFrame, centres: DataFrame, num_metrics: int) -> DataFrame:
+    """Partial sums for every pair ``metric_a < metric_b`` of the metrics in ``centres``.
+
+    Values are taken relative to their metric's ``centre``, so that sums of squares keep their digits.
     """
-    numbered = [(name, place) for place, name in enumerate(centres)]
-    places = F.broadcast(local_rows(values.sparkSession, numbered, "metric_name string, place int"))
-    cells = F.collect_list(F.struct("place", "value")).alias("cells")
-    snapshots = values.join(places, "metric_name").groupBy(SNAPSHOT_KEY).agg(cells).select("cells")
-    return snapshots.mapInArrow(_summing_task(np.array(list(centres.values()))), _SUMS_SCHEMA)
+    tiles = max(1, math.ceil(num_metrics / TILE_METRICS))
+    tiled = values.join(centres.withColumn("tile", F.pmod(F.hash("metric_name"), F.lit(tiles))), "metric_name")
+    tiled = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    block = {"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")}
+    cell = F.struct("metric_name", "tile", (F.col("value") - F.col("centre")).alias("value"))
+    snapshots = tiled.withColumns(block).groupBy(*block, *SNAPSHOT_KEY).agg(F.collect_list(cell).alias("cells"))
+    return _sum_batches(snapshots.select(*block, "cells").sortWithinPartitions(*block))
 
 
 def metric_correlations(metrics: DataFrame) -> DataFrame:
     """One row per pair of metrics that share a snapshot; null where either is constant over them."""
-    present = metrics.where(F.col("average").isNotNull())
-    # Sums of squares lose few digits around a typical value, and spikes do not move the median.
-    medians = present.groupBy("metric_name").agg(F.percentile_approx("average", 0.5, 100).alias("median"))
-    centres = dict(metric_vocabulary(medians))
-    sums = pair_sums(metric_values(metrics), centres)
+    # The median makes a good centre, as spikes do not move it.
+    medians = metrics.groupBy("metric_name").agg(F.percentile_approx("average", 0.5, 100).alias("centre"))
+    centres, seen = materialize_measured(medians, metrics=F.count("*"))
 
     def comoment(products: str, left: str, right: str) -> Column:
         return F.sum(products) - F.sum(left) * F.sum(right) / F.sum("n")
@@ -92,14 +95,6 @@ def metric_correlations(metrics: DataFrame) -> DataFrame:
     spread = F.sqrt(comoment("squares_a", "sum_a", "sum_a")) * F.sqrt(comoment("squares_b", "sum_b", "sum_b"))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     pearson = F.nanvl(F.try_divide(comoment("products", "sum_a", "sum_b"), spread), F.lit(None))
-    pairs = sums.groupBy("a", "b").agg(
-        F.sum("n").alias("num_snapshots"), F.when(both_vary, pearson).alias("correlation")
-    )
-    named = F.lit(list(centres)).cast("array<string>")
-    clamped = F.signum("correlation") * F.least(F.abs("correlation"), F.lit(1.0))
-    return pairs.select(
-        named[F.col("a")].alias("metric_a"),
-        named[F.col("b")].alias("metric_b"),
-        "num_snapshots",
-        clamped.alias("correlation"),
-    )
+    clamped = F.signum(pearson) * F.least(F.abs(pearson), F.lit(1.0))
+    pairs = pair_sums(metric_values(metrics), centres, seen["metrics"]).groupBy("metric_a", "metric_b")
+    return pairs.agg(F.sum("n").alias("num_snapshots"), F.when(both_vary, clamped).alias("correlation"))

@@ -102,11 +102,13 @@ def run_forecast(log: DataFrame, as_of: datetime) -> DataFrame:
 def run_trend(log: DataFrame, as_of: datetime) -> DataFrame:
     """The least-squares line of seconds on a run's age in days. A negative slope means slowing down."""
     elapsed, age = F.col("elapsed_us").cast("double"), F.col("age_us")
+    # Merging partial results can leave equal durations with a tiny variance, and so with any fit at all.
+    all_equal = (F.count(elapsed) > 1) & (F.min(elapsed) == F.max(elapsed))
     return with_age(log, as_of).groupBy(RUN_GROUP).agg(
         F.count(elapsed).alias("num_timed"),
         round_half_away(seconds(F.regr_slope(elapsed, age) * MICROS_PER_DAY)).alias("slope_sec_per_day"),
         round_half_away(trend_seconds(elapsed)).alias("intercept_sec"),
-        round_half_away(F.regr_r2(elapsed, age)).alias("r2"),
+        F.when(all_equal, 1.0).otherwise(round_half_away(F.regr_r2(elapsed, age))).alias("r2"),
     )
 
 

@@ -2,7 +2,8 @@
 
 The functions work on a *catalog*: one row per ``owner``, ``table_name`` and ``column_name``, with
 its ``full_data_type`` and whether that type ``is_custom``. It may describe a database's
-dictionary (``dictionary_catalog``) or stored tables (``retyping.stored_catalog``).
+dictionary (``dictionary_catalog``), a data lake (``lake_catalog``) or stored tables
+(``retyping.stored_catalog``).
 """
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,12 @@ def dictionary_catalog(columns: DataFrame, objects: DataFrame, exclude_owners: s
     return catalog.withColumn("is_custom", F.col("_custom").isNotNull()).drop("_custom")
 
 
+def lake_catalog(inventory: DataFrame, owner: str = "LAKE") -> DataFrame:
+    """The catalog of the Parquet tables in an ``inventory.column_catalog``."""
+    digits = F.concat(F.lit("("), "data_precision", F.lit(","), "data_scale", F.lit(")"))
+    return inventory.withColumns({"owner": F.lit(owner), "full_data_type": F.concat_ws("", "data_type", digits)})
+
+
 def type_usage(catalog: DataFrame) -> DataFrame:
     """Per column name and type, the tables that use it and the number of types that the name has."""
     usage = catalog.groupBy(_NAME_AND_TYPE).agg(F.count("*").alias("num_tabs"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators import audit, validation
-from loadbay.operators.loads import latest_revisions
 from loadbay.plans import NOW
 from loadbay.plans.workspace import new_table
 from loadbay.sources.tables import MOVE_COLUMNS, read_table, read_tables
@@ -13,14 +12,13 @@ AUDITOR = audit.Actor(user="LOADER", os_user="batch", host="cluster", module="au
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Every move at its newest revision, as the targets have it and as the sources have it."""
-    tables = read_tables(spark, data_dir, "target_rows", "source_rows")
-    return [latest_revisions(rows.select(MOVE_COLUMNS), ["move_id"], "revision").drop("revision") for rows in tables]
+    """The moves as the targets have them, and as the sources have them."""
+    return [rows.select(MOVE_COLUMNS) for rows in read_tables(spark, data_dir, "target_rows", "source_rows")]
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every move that the sources add, change or lack compared with the targets; return that log."""
-    changes = audit.change_log(*_snapshots(spark, data_dir), ["move_id"], AUDITOR, NOW)
+    changes = audit.change_log(*_snapshots(spark, data_dir), ["move_id"], AUDITOR, NOW, revision="revision")
     log = new_table(spark).create(changes.schema)
     log.append(changes)
     return log.read()
@@ -28,7 +26,7 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field in which a move differs between the targets and the sources, with both values."""
-    return audit.field_changes(*_snapshots(spark, data_dir), ["move_id"])
+    return audit.field_changes(*_snapshots(spark, data_dir), ["move_id"], revision="revision")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from loadbay.errors import InvalidArgument, UnusableRule
 from loadbay.functions.purge_rules import PurgeRule
 from loadbay.functions.times import instant
 from loadbay.operators import audit, loads, quarantine
-from loadbay.operators.journal import LOG_OWNER, LOG_TIMES, Journal
+from loadbay.operators.journal import LOG_OWNER, LOG_TIMES, Journal, Run
 from loadbay.operators.loader import BatchStopped, Entry, Loader
 from loadbay.operators.validation import Lookup, max_bytes, not_null
 from loadbay.plans import NOW
@@ -114,14 +114,18 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("move_id", "revision", "copies", "verdict")
 
 
-def plant_loader(spark: SparkSession, data_dir: str) -> Loader:
-    """A loader for the batch configuration, in a warehouse that holds each of its sources and targets.
-
-    The source rows are an extract that already includes the remote views, so no link is followed.
-    """
-    conf = read_table(spark, data_dir, "batch_conf").withColumn("source_db", F.lit(None).cast("string"))
-    loader = Loader(new_journal(spark), conf, NOW)
+def _batch_loader(spark: SparkSession, data_dir: str) -> tuple[Loader, list[Entry]]:
+    """The source rows are an extract that includes the remote views, so every link leads back to it."""
+    loader = Loader(new_journal(spark), read_table(spark, data_dir, "batch_conf"), NOW)
     entries = loader.entries()
+    for link in {entry.source_db for entry in entries} - {None}:
+        loader.warehouse.define_link(link, loader.warehouse.source)
+    return loader, entries
+
+
+def plant_loader(spark: SparkSession, data_dir: str) -> Loader:
+    """A loader for the batch configuration, in a warehouse that holds each of its sources and targets."""
+    loader, entries = _batch_loader(spark, data_dir)
     for side in ("source", "target"):
         owner, name = f"{side}_own", f"{side}_obj"
         names = [(getattr(entry, owner), getattr(entry, name)) for entry in entries]
@@ -129,13 +133,15 @@ def plant_loader(spark: SparkSession, data_dir: str) -> Loader:
     return loader
 
 
-def run_until_unusable_rule(loader: Loader, **selection) -> tuple[dict, Entry | None]:
+def run_until_unusable_rule(
+    loader: Loader, category: str | None = None, resume_at: int | None = None
+) -> tuple[dict[Entry, Run], Entry | None]:
     """Run a batch; return the loads done and the entry whose unusable rule stopped it, if one did.
 
     Such a stop is a finding about the configuration, which the jobs report. Other failures are raised.
     """
     try:
-        return loader.run_batch(**selection), None
+        return loader.run_batch(category, resume_at), None
     except BatchStopped as stop:
         if not isinstance(stop.__cause__, UnusableRule):
             raise
@@ -158,7 +164,7 @@ def load_batch(
 ) -> DataFrame:
     """Run the configured batch, and tell per entry what happened and what its target now holds."""
     loader = plant_loader(spark, data_dir)
-    done, failed = run_until_unusable_rule(loader, category=category, resume_at=resume_at)
+    done, failed = run_until_unusable_rule(loader, category, resume_at)
 
     def outcome(entry: Entry) -> tuple[str, int, int]:
         if entry in done:
@@ -188,7 +194,7 @@ def load_category(spark: SparkSession, data_dir: str, category: str = "snapshot"
     """Load one category and trim the three logs; return the rows that this adds to the run log."""
     loader = plant_loader(spark, data_dir)
     copy_logs(loader.journal, data_dir)
-    run_until_unusable_rule(loader, category=category)
+    run_until_unusable_rule(loader, category)
     return _logged_steps(loader.journal)
 
 
@@ -196,15 +202,14 @@ def load_one_target(
     spark: SparkSession, data_dir: str, owner: str = "works", name: str = "grind_moves"
 ) -> DataFrame:
     """Load one target, active or not. Without a usable entry the failure is logged and nothing changes."""
-    conf = read_table(spark, data_dir, "batch_conf").withColumn("source_db", F.lit(None).cast("string"))
-    loader = Loader(new_journal(spark), conf, NOW)
+    loader, entries = _batch_loader(spark, data_dir)
+    extracts = {side: read_table(spark, data_dir, f"{side}_rows") for side in ("source", "target")}
 
     def rows_of(side: str, own: str, obj: str) -> DataFrame:
         named = (F.upper(f"{side}_own") == own.upper()) & (F.upper(f"{side}_obj") == obj.upper())
         return extracts[side].where(named)
 
-    extracts = {side: read_table(spark, data_dir, f"{side}_rows") for side in ("source", "target")}
-    for source in {(entry.source_own, entry.source_obj) for entry in loader.entries()}:
+    for source in {(entry.source_own, entry.source_obj) for entry in entries}:
         loader.warehouse.define_view(*source, rows_of("source", *source))
     target = loader.warehouse.table(owner, name).save(rows_of("target", owner, name).select(MOVE_COLUMNS))
     with suppress(InvalidArgument):

@@ -16,28 +16,31 @@ def _named(side: str) -> str:
     return f"upper(r.{side}_own) = upper(c.{side}_own) AND upper(r.{side}_obj) = upper(c.{side}_obj)"
 
 
+def _marked(side: str) -> str:
+    """The rows of each entry's source or target, marked ``stale`` where its load would delete them."""
+    return f"""
+        SELECT place, {MOVE},
+               CASE rule_column
+                   WHEN 'move_id' THEN move_id WHEN 'revision' THEN revision WHEN 'lot_id' THEN lot_id
+                   WHEN 'step_id' THEN step_id WHEN 'qty' THEN qty WHEN 'unit_cost' THEN unit_cost
+               END AS own_number,
+               CASE rule_column
+                   WHEN 'move_state' THEN move_state WHEN 'reading' THEN reading WHEN 'note' THEN note
+               END AS own_text,
+               coalesce(own_number < rule_number, own_text < rule_text, moved_at < rule_time) AS below,
+               coalesce(own_number > rule_number, own_text > rule_text, moved_at > rule_time) AS above,
+               load_method = 'REF' OR CASE archive_col_oper
+                   WHEN '<' THEN below WHEN '>' THEN above WHEN '<=' THEN NOT above
+                   WHEN '>=' THEN NOT below WHEN '<>' THEN below OR above
+               END AS stale
+        FROM entries c JOIN {side}_rows r ON {_named(side)}"""
+
+
 def _weighed(side: str) -> str:
-    """Per entry, the rows and quantity of one side, and of those among them that a load would delete."""
     return f"""
         SELECT place, count(move_id) AS n, coalesce(sum(qty), 0) AS qty,
                count(move_id) FILTER (stale) AS stale_n, coalesce(sum(qty) FILTER (stale), 0) AS stale_qty
-        FROM (
-            SELECT place, move_id, qty,
-                   CASE rule_column
-                       WHEN 'move_id' THEN move_id WHEN 'revision' THEN revision WHEN 'lot_id' THEN lot_id
-                       WHEN 'step_id' THEN step_id WHEN 'qty' THEN qty WHEN 'unit_cost' THEN unit_cost
-                   END AS own_number,
-                   CASE rule_column
-                       WHEN 'move_state' THEN move_state WHEN 'reading' THEN reading WHEN 'note' THEN note
-                   END AS own_text,
-                   coalesce(own_number < rule_number, own_text < rule_text, moved_at < rule_time) AS below,
-                   coalesce(own_number > rule_number, own_text > rule_text, moved_at > rule_time) AS above,
-                   load_method = 'REF' OR CASE archive_col_oper
-                       WHEN '<' THEN below WHEN '>' THEN above WHEN '<=' THEN NOT above
-                       WHEN '>=' THEN NOT below WHEN '<>' THEN below OR above
-                   END AS stale
-            FROM entries c LEFT JOIN {side}_rows r ON {_named(side)}
-        ) GROUP BY place"""
+        FROM entries LEFT JOIN ({_marked(side)}) USING (place) GROUP BY place"""
 
 
 BATCH_ENTRIES = rf"""
@@ -133,11 +136,13 @@ LOAD_METRICS = _logged_steps("is_active = 'Y'")
 
 LOAD_CATEGORY = _logged_steps("is_active = 'Y' AND load_category = 'SNAPSHOT'")
 
-# This states the one entry as the plant has configured it: append after deleting the last 45 days.
+_GRINDING = "upper(target_own) = 'WORKS' AND upper(target_obj) = 'GRIND_MOVES'"
+
 LOAD_ONE_TARGET = f"""
-    {TARGET_MOVES} WHERE upper(target_own) = 'WORKS' AND upper(target_obj) = 'GRIND_MOVES'
-        AND (moved_at >= TIMESTAMP '2023-12-17') IS NOT TRUE
-    UNION ALL {SOURCE_MOVES} WHERE upper(source_own) = 'PLANT' AND upper(source_obj) = 'V_GRIND_MOVES'"""
+    WITH {BATCH_ENTRIES}, chosen AS (SELECT place FROM entries WHERE usable AND {_GRINDING})
+    {TARGET_MOVES} WHERE {_GRINDING}
+    EXCEPT ALL SELECT {MOVE} FROM ({_marked("target")}) JOIN chosen USING (place) WHERE stale
+    UNION ALL SELECT {MOVE} FROM ({_marked("source")}) JOIN chosen USING (place)"""
 
 LOG_CLEANUP = f"""
     SELECT load_object, {_EXPIRED} AS num_deleted, coalesce(len(times), 0) - num_deleted AS rows_kept,

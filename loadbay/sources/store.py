@@ -7,6 +7,7 @@ table. A change rewrites only the folders it touches; an append rewrites none.
 
 import dataclasses
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -26,6 +27,8 @@ from loadbay.sources.scratch import write_parquet
 CARRIED = "_carried"
 PARTITION = "_partition"
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class RowCounts(NamedTuple):
     """What a change did to a table. A replaced row counts as deleted and inserted."""
@@ -132,7 +135,8 @@ class StoredTable:
         if not chosen:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema)
             return self.spark.range(1).select(*blanks).limit(0)
-        return self.spark.read.schema(version.schema).parquet(*chosen, recursiveFileLookup=True)
+        literal = (_GLOB_CHARACTER.sub(r"\\\g<0>", folder) for folder in chosen)
+        return self.spark.read.schema(version.schema).parquet(*literal, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> RowCounts:
         """Add rows that already have the table's columns and types."""
@@ -222,7 +226,10 @@ class StoredTable:
                 self._files.discard(parent)
 
     def unused_folders(self) -> list[str]:
-        """Superseded folders written by earlier runs. Removing them is left to their owner."""
+        """Superseded or abandoned folders of earlier runs. Removing them is left to the table's owner.
+
+        Ask only while no job writes to the table: a change in progress is not yet in use either.
+        """
         in_use = set(self.version().folders)
         writes = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
         folders = (folder for write in writes for folder in self._files.written_subfolders(write) or [write])

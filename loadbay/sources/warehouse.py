@@ -1,6 +1,7 @@
 """A warehouse: the tables, views and links that loads know by owner and object name."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -27,7 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, links: Mapping[str, Link] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._links = {name.upper(): link for name, link in (links or {}).items()}
+        self._links = {name.upper(): partial(link.read, spark) for name, link in (links or {}).items()}
         self._views: dict[tuple[str, str], DataFrame] = {}
 
     def table(self, owner: str, name: str) -> StoredTable:
@@ -43,12 +44,16 @@ class Warehouse:
         """Let loads read a DataFrame under this name."""
         self._views[owner.upper(), name.upper()] = rows
 
+    def define_link(self, name: str, read: Callable[[str, str], DataFrame]) -> None:
+        """Add a link that is not JDBC: any function of owner and object, such as a warehouse's ``source``."""
+        self._links[name.upper()] = read
+
     def source(self, owner: str, name: str, link: str | None = None) -> DataFrame:
         """A remote table, or else the first match among views, stored tables and Spark's catalog."""
         if link is not None:
             if link.upper() not in self._links:
                 raise UnknownLink(f"there is no link named >>{link}<<")
-            return self._links[link.upper()].read(self.spark, owner, name)
+            return self._links[link.upper()](owner, name)
         if (view := self._views.get((owner.upper(), name.upper()))) is not None:
             return view
         if (table := self.table(owner, name)).exists():

@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import importlib.util
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.plans import NOW
+from loadbay.sources.store import StoredTable
 from loadbay.sources.tables import SCHEMAS, local_rows
 
 
@@ -29,6 +32,24 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_for(job: Callable) -> str | None:
+    """The constant of a job's name in the SQL module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+def numbers(spark: SparkSession, *items: int | None) -> DataFrame:
+    """A table with the one column ``v``."""
+    return local_rows(spark, [(item,) for item in items], "v bigint")
+
+
+def data_files(table: StoredTable) -> set[str]:
+    """Every Parquet file under a table's path, in use or not."""
+    return {path.as_uri() for path in Path(table.path).rglob("*.parquet")}
+
+
 def plant_table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     """A table in the schema of a plant table; columns that a record leaves out are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
@@ -50,6 +71,12 @@ def run(days_ago: float, sec: float | None = 1, ok: bool = True, target: str = "
     }
 
 
+def readings(spark: SparkSession, records: list[tuple[float, str, float | None]]) -> DataFrame:
+    """One instance's metrics, from records of hours after now, name and value."""
+    long = [(1, 1, NOW + timedelta(hours=hours), name, value) for hours, name, value in records]
+    return local_rows(spark, long, SCHEMAS["sys_metrics"])
+
+
 def entry(target: str = "T", order: int = 1, **columns) -> dict:
     """A valid configuration record that refreshes ``O.<target>`` from ``O.V_<target>``."""
     return {
