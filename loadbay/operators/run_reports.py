@@ -184,6 +184,19 @@ def batch_schedule_forecast(conf: DataFrame, log: DataFrame, as_of: datetime) ->
     )
 
 
+def overdue_loads(conf: DataFrame, log: DataFrame, as_of: datetime, patience: float = 3) -> DataFrame:
+    """Active entries that never succeeded, or have been idle for over ``patience`` of their usual intervals."""
+    span = interval_micros(F.max("load_inst") - F.min("load_inst"))
+    rhythm = by_conf_key(log.where(succeeded())).groupBy(CONF_KEY)
+    rhythm = rhythm.agg(
+        F.max("load_inst").alias("last_successful_load"),
+        F.try_divide(seconds(span), F.count("*") - 1).alias("usual_interval_sec"),
+        seconds(interval_micros(instant(as_of) - F.max("load_inst"))).alias("idle_sec"),
+    )
+    entries = conf.where(F.col("is_active") == "Y").select(CONF_KEY).join(rhythm, CONF_KEY, "left")
+    return entries.where(F.col("idle_sec").isNull() | (F.col("idle_sec") > patience * F.col("usual_interval_sec")))
+
+
 def run_volume_rollup(conf: DataFrame, log: DataFrame) -> DataFrame:
     """Runs, failures, rows and seconds by category, owner and day, with subtotals at each level."""
     daily = log.groupBy(*RUN_TARGET, F.col("load_inst").cast("date").alias("run_day")).agg(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.sources.scratch import materialize
@@ -138,10 +138,10 @@ class Timeline:
     def _sliced_rows(self) -> DataFrame:
         return self.rows.where(F.col(_SLICE) != _WHOLE)
 
-    def _within_slice(self, direction: Callable[[str], Column]):
+    def _within_slice(self, direction: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(direction, self.order))
 
-    def _across_slices(self, direction: Callable[[str], Column]):
+    def _across_slices(self, direction: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
 
     def _with_carry(self, summaries: DataFrame, carried: dict[str, Column]) -> DataFrame:

@@ -49,6 +49,17 @@ def check_unique(
     return groups.select(*keys, problem, *groups.drop(*keys).columns).where(F.col("problem").isNotNull())
 
 
+def count_violations(rows: DataFrame, rules: Rules, unique: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per rule and per named unique key, the number of rows that break it: 0 if it holds."""
+
+    def tally(name: str, count: Column) -> Column:
+        return F.struct(F.lit(name).alias("rule_name"), F.coalesce(count, F.lit(0)).alias("num_broken"))
+
+    tallies = [rows.agg(F.array(*(tally(name, F.count_if(~rule)) for name, rule in rules.items())))] if rules else []
+    tallies += [check_unique(rows, keys).agg(F.array(tally(name, F.sum("num_rows")))) for name, keys in unique.items()]
+    return reduce(DataFrame.union, tallies).toDF("tallies").select(F.inline("tallies"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A demand that ``table`` has a row whose columns equal the expressions in ``on``.

@@ -1,9 +1,9 @@
-"""Audits of the plant's moves."""
+"""Audits of the plant's moves and of the loader's own tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators import audit, validation
+from loadbay.operators import audit, constraints, validation
 from loadbay.plans import NOW
 from loadbay.plans.workspace import new_table
 from loadbay.sources.tables import MOVE_COLUMNS, read_table, read_tables
@@ -34,3 +34,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = F.count_distinct("move_id").alias("num_moves")
     rows = read_table(spark, data_dir, "target_rows")
     return validation.check_unique(rows, ["lot_id", "step_id", "moved_at"], primary=True, measures=[moves])
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the configuration and the three logs break each of their rules and keys."""
+    return constraints.check_constraints({name: read_table(spark, data_dir, name) for name in constraints.UNIQUE_KEYS})

@@ -37,6 +37,11 @@ def batch_schedule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.batch_schedule_forecast(*read_tables(spark, data_dir, "load_conf", "run_log"), NOW)
 
 
+def overdue_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active targets that were never loaded, or not for over three times their usual interval."""
+    return run_reports.overdue_loads(*read_tables(spark, data_dir, "load_conf", "run_log"), NOW)
+
+
 def run_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, rows and time by category, owner and day, with subtotals."""
     return run_reports.run_volume_rollup(*read_tables(spark, data_dir, "load_conf", "run_log"))

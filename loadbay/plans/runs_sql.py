@@ -84,6 +84,15 @@ BATCH_SCHEDULE_FORECAST = f"""
            (sum(takes) OVER w - takes)::DOUBLE AS start_offset_sec, (sum(takes) OVER w)::DOUBLE AS end_offset_sec
     FROM steps WINDOW w AS (ORDER BY load_category, load_order, target_own, target_obj)"""
 
+OVERDUE_LOADS = f"""
+    WITH successes AS (
+        SELECT *, epoch(load_inst - lag(load_inst) OVER ({_IN_ORDER})) AS pause FROM run_log WHERE is_success = 'Y'
+    )
+    SELECT target_own, target_obj, max(load_inst) AS last_successful_load, avg(pause) AS usual_interval_sec,
+           epoch(TIMESTAMP '2024-01-31 15:00' - last_successful_load) AS idle_sec
+    FROM load_conf c LEFT JOIN successes ON {_SAME_TARGET} WHERE is_active = 'Y'
+    GROUP BY target_own, target_obj HAVING idle_sec IS NULL OR idle_sec > 3 * usual_interval_sec"""
+
 RUN_VOLUME_ROLLUP = f"""
     WITH runs AS (
         SELECT r.*, coalesce(c.load_category, 'UNCONFIGURED') AS load_category, load_inst::DATE AS run_day

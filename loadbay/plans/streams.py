@@ -56,7 +56,9 @@ def stream_conf_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep duration statistics and the next-load forecast per target."""
     statistics = new_table(spark)
-    monitors.run_statistics(_replay(spark, data_dir, "run_log"), _feed(spark), statistics, NOW).awaitTermination()
+    # The state is one small row per target, which needs no more partitions than there are cores.
+    feed = Feed(scratch_path(spark), partitions=spark.sparkContext.defaultParallelism)
+    monitors.run_statistics(_replay(spark, data_dir, "run_log"), feed, statistics, NOW).awaitTermination()
     return statistics.read()
 
 

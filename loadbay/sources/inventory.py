@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -31,7 +31,8 @@ def _list_files(tables: DataFrame) -> DataFrame:
             found = [system.get_file_info(root)]
             if not found[0].is_file:
                 found = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-            if files := [{**table, "path": info.path, "inner": info.path[len(root) :]} for info in found if info.is_file]:
+            paths = (info.path for info in found if info.is_file)
+            if files := [{**table, "path": path, "inner": path.removeprefix(root)} for path in paths]:
                 yield pa.RecordBatch.from_pylist(files)
 
     files = tables.mapInArrow(list_files, "table_name string, location string, path string, inner string")
@@ -88,7 +89,7 @@ def column_catalog(spark: SparkSession, locations: Iterable[str] | Mapping[str,
     )
     data_type = F.upper(F.regexp_extract("first.type", "^[a-z]+", 0))
 
-    def decimal_part(group: int):
+    def decimal_part(group: int) -> Column:
         return F.regexp_extract("first.type", r"^decimal\((\d+),(\d+)\)", group).try_cast("int")
 
     return columns.select(

@@ -8,6 +8,7 @@ import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from loadbay.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_in_use: list[str] = []
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 @functools.cache
@@ -37,19 +38,21 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     path = Files.new_path(_shared_folder(spark), prefix="loadbay-")
-    _in_use.append(path)
+    _scope.get([]).append(path)
     return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a block, the scratch folders made during it. Use its results inside."""
-    earlier = len(_in_use)
+    """Remove, at the end of a block, the scratch folders that its thread made. Use its results inside."""
+    made: list[str] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        while len(_in_use) > earlier:
-            Files(spark).discard(_in_use.pop())
+        _scope.reset(outer)
+        for path in made:
+            Files(spark).discard(path)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:

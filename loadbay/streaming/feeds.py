@@ -18,17 +18,21 @@ from loadbay.sources.files import Files
 from loadbay.sources.scratch import scratch_path, write_parquet
 from loadbay.sources.store import Delivery, RowCounts, StoredTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where a streaming job keeps its progress, and how often it looks for new rows.
 
     Without an ``interval`` such as ``"1 minute"``, the job takes what has arrived and stops.
-    Starting it again with the same ``checkpoint`` continues where it left off.
+    Starting it again with the same ``checkpoint`` continues where it left off. A job that keeps
+    state spreads it over ``partitions`` for good; by default, the session's shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self, stream: DataFrame, take: Callable[[DataFrame, Delivery], object], output_mode: str = "append"
@@ -49,12 +53,20 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(deliver).trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so the session gets its own back at once.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, str(self.partitions or usual))
+        try:
+            return writer.foreachBatch(deliver).trigger(**trigger).start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.operators import loads
 from loadbay.operators.conf_edits import ACCEPTED, screen_edits
 from loadbay.operators.journal import Journal
+from loadbay.sources.scratch import materialize, scratch_scope
 from loadbay.sources.store import Delivery, RowCounts, StoredTable
 from loadbay.streaming.feeds import Feed
 
@@ -54,12 +55,10 @@ def route_edits(
     """Check configuration edits as they arrive, and store each once, with its verdict, in one of two tables."""
 
     def route(batch: DataFrame, delivery: Delivery) -> None:
-        judged = screen_edits(batch, objects).persist()
         passed = F.col("verdict") == ACCEPTED
-        try:
+        with scratch_scope(batch.sparkSession):
+            judged = materialize(screen_edits(batch, objects))
             for table, belongs in ((accepted, passed), (refused, ~passed)):
                 loads.append_new(table.ensure(judged.schema), judged.where(belongs), ["edit_id"], delivery)
-        finally:
-            judged.unpersist()
 
     return feed.start(edits, route)

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.operators import audit, validation
+from loadbay.operators import audit, constraints, validation
 from loadbay.operators.validation import Lookup
-from loadbay.plans import NOW
+from loadbay.plans import NOW, audits
 from loadbay.sources.tables import local_rows
-from tests.support import rows, values
+from tests.support import data_dir, entry, plant_table, rows, run, values
 
 ACTOR = audit.Actor("LOADER", host="h" * 200)
 
@@ -31,12 +31,14 @@ def test_the_change_log_has_one_row_per_net_change(snapshot):
 
 
 def test_null_differs_from_empty_text_and_from_the_word_null(snapshot):
-    before, after = snapshot((1, None, 1), (2, None, 1), (3, "é", 1)), snapshot((1, "", 1), (2, "NULL", 2), (3, "é", 1))
+    composed, decomposed = "\u00e9", "e\u0301"
+    before = snapshot((1, None, 1), (2, None, 1), (3, composed, 1))
+    after = snapshot((1, "", 1), (2, "NULL", 2), (3, decomposed, 1))
     assert rows(audit.field_changes(before, after, ["k"])) == [
         (1, "A", 1, None, ""),
         (2, "A", 1, None, "NULL"),
         (2, "B", 2, "1", "2"),
-        (3, "A", 1, "é", "é"),
+        (3, "A", 1, composed, decomposed),
     ]
 
 
@@ -69,3 +71,26 @@ def test_the_first_failed_lookup_is_reported_and_prefixes_are_literal(snapshot):
     table = snapshot((1, "SITE_1", 1), (2, "S%", 9), (3, None, 1), (4, "", None), (5, "SITE_1.XY", 1))
     failed = validation.check_references(table, lookups)
     assert rows(failed, "k", "failed_check") == [(2, "prefix"), (4, "exact"), (5, "prefix")]
+
+
+def test_violations_are_counted_per_table_and_constraint(spark):
+    records = {
+        "load_conf": [entry("A", 1), entry("B", 1), entry("C", 2, is_active="?")],
+        "run_log": [run(1), run(1), run(1), run(2, num_deleted=-1), run(3, is_success=None)],
+        "conf_log": [{"modification_type": "MERGE"}],
+        "error_log": [],
+    }
+    report = constraints.check_constraints({name: plant_table(spark, name, table) for name, table in records.items()})
+    assert rows(report.where("num_broken > 0")) == [
+        ("conf_log", "required", 1),
+        ("conf_log", "type", 1),
+        ("load_conf", "active", 1),
+        ("load_conf", "order", 2),
+        ("run_log", "counts", 1),
+        ("run_log", "key", 3),
+        ("run_log", "required", 1),
+    ]
+
+
+def test_the_plant_tables_meet_their_constraints(spark):
+    assert values(audits.check_constraints(spark, data_dir("sf0.01")), "num_broken") == [0] * 18

@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line and the quick start."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -34,3 +37,9 @@ def test_a_failed_batch_says_where_to_resume(spark, journal, tmp_path, capsys):
 def test_a_refused_search_is_an_error_without_a_stack_trace(spark, capsys):
     assert main(["find-tables", '"lot_id', "--data", data_dir("sf0.001")]) == 1
     assert "unbalanced" in capsys.readouterr().err
+
+
+def test_the_quick_start_in_the_readme_runs(spark, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], {})
+    assert "ORDERS" in capsys.readouterr().out

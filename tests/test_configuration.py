@@ -69,7 +69,7 @@ def test_each_edit_is_judged_by_the_state_that_the_earlier_ones_left(spark, obje
     assert rows(edited, "target_obj", "last_edit_id", "order_clash") == [("T", 9, True), ("U", None, True)]
 
 
-def test_an_edit_is_applied_and_logged_once_despite_a_crash_and_a_redelivery(spark, objects, table, journal, monkeypatch):
+def test_an_edit_counts_once_despite_a_crash_and_a_redelivery(spark, objects, table, journal, monkeypatch):
     conf = table.save(plant_table(spark, "load_conf", [entry("T", 1)]))
     first = [edit(1, "UPDATE", order=2), edit(2, "DELETE", "U")]
 

@@ -71,7 +71,8 @@ def test_the_linear_model_is_the_least_squares_solution(spark, folder, wide):
 
 
 @pytest.mark.parametrize(
-    ("b", "y", "size"), [("a * 3 + 1", "sin(a)", 9), ("0.1d", "sin(a)", 9), ("a * a", "0.1d", 9), ("a * a", "a", 2), ("a", "a", 0)]
+    ("b", "y", "size"),
+    [("a * 3 + 1", "sin(a)", 9), ("0.1d", "sin(a)", 9), ("a * a", "0.1d", 9), ("a * a", "a", 2), ("a", "a", 0)],
 )
 def test_a_model_without_a_unique_fit_has_no_coefficients(spark, b, y, size):
     snapshots = spark.range(size).selectExpr("id / 7 AS a").withColumn("b", F.expr(b))

@@ -31,7 +31,8 @@ def later(seconds: float) -> datetime:
 
 def test_statistics_trend_and_forecast(log):
     durations = {"slowing": [10, 20, 30], "plunging": [30, 10, 2], "zero": [0, 4], "once": [5], "untimed": [None]}
-    runs = log(*(run(len(secs) - n, sec, target=name) for name, secs in durations.items() for n, sec in enumerate(secs)))
+    daily = (run(len(secs) - n, sec, target=name) for name, secs in durations.items() for n, sec in enumerate(secs))
+    runs = log(*daily)
     figures = ["avg_elapsed_time_sec", "std_elapsed_time_sec", "avg_rows_per_sec", "pred_exec_time_sec"]
     assert rows(run_reports.run_forecast(runs, NOW), "load_object", *figures) == [
         ("once", 5, 0, 12, 5),
@@ -118,7 +119,10 @@ def test_only_whole_lines_are_frames(errors):
 def test_an_incident_survives_a_pause_of_exactly_the_gap(errors):
     logged = errors(*({"created_on": later(at), "code": code} for at, code in [(0, 5), (0, 4), (300, 1), (601, 1)]))
     incidents = error_reports.error_incidents(logged)
-    assert rows(incidents.drop("created_by")) == [(None, NOW, later(300), 3, 3, 4), (None, later(601), later(601), 1, 1, 1)]
+    assert rows(incidents.drop("created_by")) == [
+        (None, NOW, later(300), 3, 3, 4),
+        (None, later(601), later(601), 1, 1, 1),
+    ]
 
 
 def test_errors_match_a_run_by_exact_name_within_inclusive_bounds(log, errors):
@@ -145,7 +149,8 @@ def test_time_arithmetic_ignores_the_session_time_zone(spark, configure):
 
 def test_an_interval_gives_its_seconds_whatever_its_fields(spark):
     intervals = ["INTERVAL '2' DAY", "INTERVAL '-1 02:03:04.5' DAY TO SECOND"]
-    assert rows(spark.range(1).select(*(times.interval_seconds(F.expr(text)) for text in intervals))) == [(172_800, -93_784.5)]
+    seconds = [times.interval_seconds(F.expr(text)) for text in intervals]
+    assert rows(spark.range(1).select(seconds)) == [(172_800, -93_784.5)]
 
 
 def test_an_exact_sum_does_not_overflow(spark):

@@ -1,7 +1,6 @@
 """The building blocks that keep a hot key out of any single task."""
 
 import random
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +35,8 @@ def test_scans_equal_a_plain_loop(spark, configure, events, keys, slice_rows):
         earlier = [v for t, v in own if t < time and v is not None]
         later = [v for t, v in own if t > time and v is not None]
         times = [t for t, _ in reversed(own) if t < time][:6]
-        expected.append((time, sum(earlier) if earlier else None, max(earlier, default=None), min(later, default=None), times))
+        running_sum = sum(earlier) if earlier else None
+        expected.append((time, running_sum, max(earlier, default=None), min(later, default=None), times))
     assert rows(scanned, "t", "sum", "max", "min", "times") == expected
 
 

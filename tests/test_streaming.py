@@ -184,5 +184,6 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, num_fil
     spark.range(100, numPartitions=num_files).write.parquet(str(tmp_path / "table"))
     batches = []
     stream = replay(spark, str(tmp_path / "table"), "id bigint")
-    Feed(str(tmp_path / "checkpoint")).start(stream, lambda batch, _: batches.append(values(batch, "id"))).awaitTermination()
+    feed = Feed(str(tmp_path / "checkpoint"))
+    feed.start(stream, lambda batch, _: batches.append(values(batch, "id"))).awaitTermination()
     assert len(batches) == 3 and sorted(itertools.chain(*batches)) == list(range(100))
