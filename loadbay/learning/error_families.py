@@ -107,7 +107,6 @@ def describe_families(assigned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("uses"), F.avg("place").alias("place"))
     )
     shared = F.when(2 * F.col("uses") > F.col("family_size"), F.struct("place", "word"))
-    labels = lookup(words, sizes, "family_id").groupBy("family_id")
+    labels = lookup(words, sizes, ["family_id"]).groupBy("family_id")
     labels = labels.agg(F.array_join(F.sort_array(F.collect_list(shared))["word"], " ").alias("family_words"))
-    described = lookup(assigned, sizes.join(labels, "family_id", "left"), "family_id")
-    return described.select(*assigned.columns, "family_size", "family_words")
+    return lookup(assigned, sizes.join(labels, "family_id", "left"), ["family_id"])

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import lookup
 from loadbay.operators.run_reports import by_run_target
 from loadbay.sources.store import StoredTable
 from loadbay.sources.tables import RUN_TARGET, local_rows
@@ -50,7 +51,7 @@ class LinearScore:
 
 def with_setting(runs: DataFrame, conf: DataFrame) -> DataFrame:
     """Runs with the columns of their configuration entry that ``setting_features`` needs."""
-    return runs.join(by_run_target(conf).select(*RUN_TARGET, "source_db", "load_method"), RUN_TARGET, "left")
+    return lookup(runs, by_run_target(conf).select(*RUN_TARGET, "source_db", "load_method"), RUN_TARGET)
 
 
 def setting_features() -> dict[str, Column]:

@@ -37,16 +37,19 @@ def conf_rules() -> Rules:
     }
 
 
+def _source_names() -> dict[str, Column]:
+    return {"owner": F.upper("source_own"), "object_name": F.upper("source_obj"), "db_link": F.upper("source_db")}
+
+
 def conf_lookups(objects: DataFrame, when: Column | None = None) -> dict[str, Lookup]:
     """The link, source and target of a new entry must be in the object dictionary."""
     when = F.lit(True) if when is None else when
     link = F.upper("source_db")
     links = local_objects(objects).where(F.col("object_type") == "DATABASE LINK")
-    source = {"owner": F.upper("source_own"), "object_name": F.upper("source_obj"), "db_link": link}
     target = {"owner": F.upper("target_own"), "object_name": F.upper("target_obj")}
     return {
         "link": Lookup(links, {"object_name": link}, when & link.isNotNull(), prefix="object_name"),
-        "source": Lookup(objects, source, when, null_matches=["db_link"]),
+        "source": Lookup(objects, _source_names(), when, null_matches=["db_link"]),
         "target": Lookup(local_objects(objects), target, when),
     }
 
@@ -58,18 +61,13 @@ def check_sources(conf: DataFrame, objects: DataFrame) -> DataFrame:
         .groupBy("owner", "object_name", "db_link")
         .agg(F.bool_or(F.col("status") == "VALID").alias("valid"))
     )
-    named = (
-        (F.upper("source_own") == F.col("owner"))
-        & (F.upper("source_obj") == F.col("object_name"))
-        & F.upper("source_db").eqNullSafe(F.col("db_link"))
-    )
     status = (
         F.when(F.col("valid").isNull(), "missing")
         .when(F.col("valid"), "valid")
         .when(F.col("source_db").isNull(), "invalid_local")
         .otherwise("invalid_remote")
     )
-    return lookup(conf, sources, named).select(
+    return lookup(conf, sources, _source_names(), null_matches=["db_link"]).select(
         *CONF_KEY,
         "source_db",
         "source_own",
@@ -84,23 +82,22 @@ def check_columns(conf: DataFrame, columns: DataFrame) -> DataFrame:
     entries = conf.where(F.col("source_db").isNull())
     typed = visible_columns(columns).select(*RELATION_KEY, "column_name", "column_id", full_type().alias("type"))
 
-    def naming(owner: str, name: str) -> dict[str, Column]:
-        return {"owner": F.upper(owner), "table_name": F.upper(name)}
+    def naming(side: str) -> dict[str, Column]:
+        return {"owner": F.upper(f"{side}_own"), "table_name": F.upper(f"{side}_obj")}
 
-    wanted = entries.withColumns(naming("target_own", "target_obj")).join(typed, RELATION_KEY, "left")
+    wanted = lookup(entries, typed, naming("target"), "inner")
     offered = typed.select(*RELATION_KEY, "column_name", F.col("type").alias("source_type"))
-    compared = wanted.withColumns(naming("source_own", "source_obj")).join(
-        offered, [*RELATION_KEY, "column_name"], "left"
-    )
+    compared = lookup(wanted, offered, naming("source") | {"column_name": F.col("column_name")})
 
     def listing(condition: Column) -> Column:
         place = F.struct(F.col("column_id").isNull(), "column_id", "column_name")
-        names = F.sort_array(F.collect_list(F.when(condition & F.col("column_name").isNotNull(), place)))
+        names = F.sort_array(F.collect_list(F.when(condition, place)))
         return F.when(F.size(names) > 0, F.array_join(names["column_name"], ","))
 
-    report = compared.groupBy(CONF_KEY).agg(
+    listings = compared.groupBy(CONF_KEY).agg(
         listing(F.lit(True)).alias("column_list"),
         listing(F.col("source_type").isNull()).alias("missing_columns"),
         listing(F.col("source_type") != F.col("type")).alias("retyped_columns"),
     )
+    report = entries.select(CONF_KEY).join(listings, CONF_KEY, "left")
     return report.withColumn("can_load", F.col("column_list").isNotNull() & F.col("missing_columns").isNull())

@@ -11,6 +11,7 @@ from loadbay.functions.times import instant, seconds
 from loadbay.operators.joins import lookup
 from loadbay.operators.run_reports import by_conf_key, by_run_target, timed_successes
 from loadbay.operators.timeline import Timeline, least, total
+from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import CONF_COLUMNS, CONF_KEY, RUN_KEY, RUN_TARGET
 
 CHANGE_ORDER = ["modified_on", "modified_by", "modified_through"]
@@ -101,7 +102,7 @@ def conf_in_force(
 
     runs = timeline.after(**{f"next_{name}": least(next_change(name)) for name in names}).to_frame()
     current = by_run_target(conf).select(*RUN_TARGET, *names)
-    runs = runs.where(F.col("load_inst").isNotNull()).join(current, RUN_TARGET)
+    runs = lookup(runs.where(F.col("load_inst").isNotNull()), current, RUN_TARGET, "inner")
     return runs.select(*RUN_KEY, "is_success", *map(value_then, names))
 
 
@@ -116,7 +117,8 @@ def method_change_impact(changes: DataFrame, log: DataFrame, count: int = 5) ->
     runs = lookup(runs, switches.select(CONF_KEY).distinct(), CONF_KEY, "left_semi")
     events = runs.select(*CONF_KEY, "modified_on", "elapsed_us").unionByName(switches, allowMissingColumns=True)
     # A switch has no duration, so it sorts before a run at the same instant.
-    timeline = Timeline.of(events, CONF_KEY, ["modified_on", "elapsed_us", "modified_by", "modified_through"])
+    order = ["modified_on", "elapsed_us", "modified_by", "modified_through"]
+    timeline = Timeline.of(materialize(events), CONF_KEY, order)
     is_run = F.col("elapsed_us").isNotNull()
     placed = timeline.before(place=total(is_run.cast("int"))).to_frame().fillna({"place": 0})
 

@@ -76,8 +76,8 @@ def _column_sets(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     relations = materialize(names.groupBy(RELATION_KEY).agg(set_id))
     examples = relations.groupBy("set_id").agg(F.min(F.struct(RELATION_KEY)).alias("example"))
     popularity = names.groupBy("column_name").agg(F.count("*").alias("popularity"))
-    members = names.join(examples.select("set_id", "example.*"), RELATION_KEY).drop(*RELATION_KEY)
-    members = materialize(lookup(members, popularity, "column_name", "inner"))
+    members = lookup(names, examples.select("set_id", "example.*"), RELATION_KEY, "inner").drop(*RELATION_KEY)
+    members = materialize(lookup(members, popularity, ["column_name"], "inner"))
     ranked = Timeline.of(members, ["set_id"], ["popularity", "column_name"]).before(rank=total(F.lit(1)))
     ranked = ranked.to_frame().fillna({"rank": 0}).select("set_id", "column_name", "rank", "popularity")
     return relations, materialize(ranked)
@@ -89,8 +89,9 @@ def _side(members: DataFrame, side: str) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``num_shared``, the exact number of common names, to distinct pairs of sets ``a`` and ``b``."""
-    names = candidates.join(_side(members, "a"), "a").join(_side(members, "b"), ["b", "column_name"])
-    return names.groupBy("a", "b").agg(F.count("*").alias("num_shared"))
+    names = lookup(candidates, _side(members, "a"), ["a"], "inner")
+    shared = lookup(names, _side(members, "b"), ["b", "column_name"], "left_semi")
+    return shared.groupBy("a", "b").agg(F.count("*").alias("num_shared"))
 
 
 def find_sources_for_targets(conf: DataFrame, columns: DataFrame) -> DataFrame:
@@ -103,11 +104,11 @@ def find_sources_for_targets(conf: DataFrame, columns: DataFrame) -> DataFrame:
     entries = conf.withColumns(target).join(relations, RELATION_KEY).withColumnRenamed("set_id", "a")
     entries = entries.select(*CONF_KEY, "source_db", "source_own", "source_obj", "a")
 
-    rarest = _side(members.where(F.col("rank") == 0), "a").join(entries, "a", "left_semi")
+    rarest = _side(members.where(F.col("rank") == 0), "a").join(entries.select("a").distinct(), "a")
     candidates = blocked_join(rarest, _side(members, "b"), ["column_name"])
     candidates = candidates.where(F.col("b.size") >= F.col("a.size")).select("a", "b")
     supersets = _count_shared(candidates, members).where(F.col("num_shared") == F.col("a.size"))
-    feeders = supersets.join(relations.withColumnRenamed("set_id", "b"), "b")
+    feeders = lookup(relations.withColumnRenamed("set_id", "b"), supersets, ["b"], "inner")
 
     def names(owner: str, name: str) -> Column:
         return (F.upper(owner) == F.col("owner")) & (F.upper(name) == F.col("table_name"))
@@ -154,7 +155,7 @@ def similar_tables(columns: DataFrame, threshold: float = 0.8) -> DataFrame:
     def holders(side: str) -> DataFrame:
         return relations.select(F.col("set_id").alias(side), F.struct(RELATION_KEY).alias(f"holder_{side}"))
 
-    pairs = blocked_join(holders("b"), similar.join(holders("a"), "a"), ["b"])
+    pairs = blocked_join(holders("b"), lookup(holders("a"), similar, ["a"], "inner"), ["b"])
     pairs = pairs.where((F.col("a") != F.col("b")) | (F.col("holder_a") < F.col("holder_b")))
     first, second = F.least("holder_a", "holder_b"), F.greatest("holder_a", "holder_b")
     return pairs.select(

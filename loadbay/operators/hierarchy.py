@@ -66,7 +66,7 @@ def find_cycles(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> Dat
     """The nodes that are their own ancestors, with the smallest id on their cycle and its length."""
     members = _cycle_members(all_walks(columns.edges(nodes), keep_circling=True))
     lengths = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_length"))
-    return lookup(members, lengths, "cycle_id").select("id", "cycle_id", "cycle_length")
+    return lookup(members, lengths, ["cycle_id"])
 
 
 def _cut_loose(nodes: DataFrame, members: DataFrame, columns: NodeColumns) -> DataFrame:
@@ -113,8 +113,8 @@ def load_lineage(conf: DataFrame) -> DataFrame:
     )
     feeders = ancestors(entries).withColumnRenamed("id", "prior_id")
     upstream = entries.select(F.col("id").alias("ancestor_id"), F.col("turn").alias("upstream"), "is_active")
-    pairs = entries.select("prior_id", "turn").join(feeders, "prior_id").join(upstream, "ancestor_id")
-    return pairs.select(
+    pairs = lookup(entries.select("prior_id", "turn"), feeders, ["prior_id"], "inner")
+    return lookup(pairs, upstream, ["ancestor_id"], "inner").select(
         "turn.target_own",
         "turn.target_obj",
         F.col("upstream.target_own").alias("upstream_own"),

@@ -1,21 +1,42 @@
 """Join shapes that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.names import column
+
 BLOCK_ROWS = 1_000
 
+_join_numbers = itertools.count()
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str] | Mapping[str, Column],
+    how: str = "left",
+    null_matches: Collection[str] = (),
+) -> DataFrame:
+    """Add the other columns of ``table``, which has few rows per key, to ``rows``, which may be skewed.
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
-    """Join possibly skewed ``rows`` to an aggregated ``table`` with few rows per key.
+    ``on`` names the shared key columns, or maps the table's key columns to expressions over the
+    rows. Null matches null only in the keys named by ``null_matches``.
 
-    Adaptive execution splits a hot key only when both sides of the join come straight from a
-    shuffle. A side that was just grouped by the join key does not, so it is rebalanced first.
-    Spark still broadcasts the table when its measured size allows.
+    Spark broadcasts the table when its measured size allows. Otherwise adaptive execution splits a
+    hot key, but not if the join shares its partitioning with a step before or after it. An extra
+    key, which is always 0 but no constant to the optimizer, gives the join shuffles of its own.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    wanted = on if isinstance(on, Mapping) else {name: column(name) for name in on}
+    hidden = {name: f"_key_{place}" for place, name in enumerate(wanted)}
+    first, join_no = next(iter(wanted)), F.lit(next(_join_numbers))
+    condition = F.hash(wanted[first], join_no) % 1 == F.hash(hidden[first], join_no) % 1
+    for name, value in wanted.items():
+        key = F.col(hidden[name])
+        condition &= value.eqNullSafe(key) if name in null_matches else value == key
+    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
 def blocked_join(

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import lookup
 from loadbay.operators.metrics import metric_values
 from loadbay.sources.scratch import materialize_measured
 from loadbay.sources.tables import SNAPSHOT_KEY
@@ -75,7 +76,8 @@ def pair_sums(values: DataFrame, centres: DataFrame, num_metrics: int) -> DataFr
     Values are taken relative to their metric's ``centre``, so that sums of squares keep their digits.
     """
     tiles = max(1, math.ceil(num_metrics / TILE_METRICS))
-    tiled = values.join(centres.withColumn("tile", F.pmod(F.hash("metric_name"), F.lit(tiles))), "metric_name")
+    centres = centres.withColumn("tile", F.pmod(F.hash("metric_name"), F.lit(tiles)))
+    tiled = lookup(values, centres, ["metric_name"], "inner")
     tiled = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     block = {"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")}
     cell = F.struct("metric_name", "tile", (F.col("value") - F.col("centre")).alias("value"))

@@ -147,7 +147,7 @@ def run_metric_correlation(log: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per metric, the correlation of its hourly level with how much slower than usual loads ran."""
     values = metrics.groupBy(*SNAPSHOT_KEY, "metric_name").agg(F.max("average").alias("value"))
     levels = values.groupBy("metric_name", hour_number(F.col("begin_time")).alias("hour"))
-    hours = lookup(levels.agg(F.avg("value").alias("level")), _hourly_slowdown(log), "hour")
+    hours = lookup(levels.agg(F.avg("value").alias("level")), _hourly_slowdown(log), ["hour"])
     both = F.col("level").isNotNull() & F.col("slowdown").isNotNull()
     return hours.groupBy("metric_name").agg(
         F.count_if(both).alias("num_hours"),

@@ -31,10 +31,10 @@ def dictionary_catalog(columns: DataFrame, objects: DataFrame, exclude_owners: s
     local = local_objects(objects)
     tables = local.where(F.col("object_type").startswith("TABLE"))
     tables = tables.select("owner", F.col("object_name").alias("table_name")).distinct()
-    custom = local.where(F.col("object_type") == "TYPE").select(F.col("object_name").alias("_custom")).distinct()
+    custom = local.where(F.col("object_type") == "TYPE").select("object_name", F.lit(True).alias("is_custom"))
     catalog = lookup(columns.where(~F.col("owner").rlike(exclude_owners)), tables, RELATION_KEY, "left_semi")
-    catalog = lookup(type_specs(catalog), custom, F.col("full_data_type") == F.col("_custom"))
-    return catalog.withColumn("is_custom", F.col("_custom").isNotNull()).drop("_custom")
+    catalog = lookup(type_specs(catalog), custom.distinct(), {"object_name": F.col("full_data_type")})
+    return catalog.fillna({"is_custom": False})
 
 
 def lake_catalog(inventory: DataFrame, owner: str = "LAKE") -> DataFrame:
@@ -47,7 +47,7 @@ def type_usage(catalog: DataFrame) -> DataFrame:
     """Per column name and type, the tables that use it and the number of types that the name has."""
     usage = catalog.groupBy(_NAME_AND_TYPE).agg(F.count("*").alias("num_tabs"))
     variety = usage.groupBy("column_name").agg(F.count_if(F.col("num_tabs") > 0).alias("num_types"))
-    return lookup(usage, variety, "column_name")
+    return lookup(usage, variety, ["column_name"])
 
 
 def type_conflicts(catalog: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def type_fix_plan(catalog: DataFrame) -> DataFrame:
     )
     action = F.when(F.col("to_type").isNull(), "tie").when(F.col("is_custom") | F.col("to_custom"), "custom")
     deviating = ~F.col("full_data_type").eqNullSafe(F.col("to_type"))
-    plan = lookup(catalog, disputed, "column_name", "inner").where(deviating)
+    plan = lookup(catalog, disputed, ["column_name"], "inner").where(deviating)
     return plan.select(
         *RELATION_KEY,
         "column_name",

@@ -80,13 +80,7 @@ class Lookup:
         if self.prefix is not None:
             lengths = F.explode(F.sequence(F.lit(0), F.length(self.prefix)))
             known = known.withColumn("_length", lengths).withColumn(self.prefix, F.left(self.prefix, "_length"))
-        return known.select(*(column(name).alias(f"_known_{name}") for name in self.on)).distinct()
-
-    def matches(self) -> Column:
-        """The join condition between a checked row and ``known_values``."""
-        pairs = ((name, value, column(f"_known_{name}")) for name, value in self.on.items())
-        tests = (a.eqNullSafe(b) if name in self.null_matches else a == b for name, a, b in pairs)
-        return reduce(operator.and_, tests)
+        return known.select(*self.on).distinct()
 
 
 def with_failed_lookup(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
@@ -97,7 +91,7 @@ def with_failed_lookup(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFr
         known = demand.known_values().withColumn("_found", F.lit(True))
         missing = F.col("_found").isNull() & (F.lit(True) if demand.when is None else demand.when)
         failed = F.coalesce("failed_check", F.when(missing, name)).alias("failed_check")
-        checked = lookup(checked, known, demand.matches()).select(*kept, failed)
+        checked = lookup(checked, known, demand.on, null_matches=demand.null_matches).select(*kept, failed)
     return checked
 
 

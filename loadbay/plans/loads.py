@@ -12,6 +12,7 @@ from loadbay.errors import InvalidArgument, UnusableRule
 from loadbay.functions.purge_rules import PurgeRule
 from loadbay.functions.times import instant
 from loadbay.operators import audit, loads, quarantine
+from loadbay.operators.joins import lookup
 from loadbay.operators.journal import LOG_OWNER, LOG_TIMES, Journal, Run
 from loadbay.operators.loader import BatchStopped, Entry, Loader
 from loadbay.operators.validation import Lookup, max_bytes, not_null
@@ -242,9 +243,9 @@ def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     conf = read_table(spark, data_dir, "batch_conf")
 
     def configured(side: str) -> DataFrame:
-        name = F.struct(F.upper(f"{side}_own").alias("own"), F.upper(f"{side}_obj").alias("obj")).alias("name")
-        rows = read_table(spark, data_dir, f"{side}_rows").select(name, *MOVE_COLUMNS)
-        return rows.join(conf.select(name, *CONF_KEY), "name").drop("name")
+        names = {part: F.upper(f"{side}_{part}") for part in ("own", "obj")}
+        rows = read_table(spark, data_dir, f"{side}_rows").withColumns(names).select(*names, *MOVE_COLUMNS)
+        return lookup(rows, conf.withColumns(names).select(*names, *CONF_KEY), list(names), "inner").drop(*names)
 
     figures = audit.reconcile(configured("source"), configured("target"), CONF_KEY, ["move_id"])
     report = conf.select(CONF_KEY).join(figures, CONF_KEY, "left").fillna(0)

@@ -47,16 +47,17 @@ def test_no_slice_holds_much_of_a_hot_key_even_if_all_its_times_are_equal(spark,
     assert pieces.agg(F.max("count")).first()[0] < 1_000
 
 
-def test_a_lookup_on_a_hot_key_is_split(spark, configure):
+def test_a_lookup_on_a_hot_key_is_split_even_between_groupings_by_that_key(spark, configure):
     small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     configure(NO_BROADCAST | small_limits)
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS k", "md5(string(id)) v")
-    joined = lookup(facts, facts.groupBy("k").count(), "k")
-    assert joined.toArrow().num_rows == 60_000
+    joined = lookup(facts, facts.groupBy("k").count(), ["k"]).groupBy("k").agg(F.max("v"), F.max("count").alias("n"))
+    assert sum(row.n for row in joined.collect()) == 60_000
     assert "skew=true" in physical_plan(joined)
 
 
