@@ -46,17 +46,13 @@ def error_signatures(errors: DataFrame) -> DataFrame:
 
 def error_origins(errors: DataFrame) -> DataFrame:
     """Per code line in the traces: the errors that arose there, passed through it, and how often."""
-    frames = F.regexp_extract_all("error_trace", F.lit(_FRAME), 1)
-    frames = F.transform(frames, lambda frame: F.regexp_replace(frame, " line 0*(?=[0-9])", " "))
-    traces = errors.select("created_on", frames.alias("frames")).withColumn("once", F.array_distinct("frames"))
-    # One pass over each trace's distinct frames, followed by all its frames, feeds all three counts.
-    seen = traces.select(
-        "created_on",
-        F.size("once").alias("num_once"),
-        F.concat("once", "frames").alias("frames"),
-    ).select("created_on", "num_once", F.posexplode_outer("frames").alias("place", "frame"))
-    totals = seen.where(F.col("frame").isNotNull()).groupBy("frame")
-    totals = totals.agg(
+    found = F.regexp_extract_all("error_trace", F.lit(_FRAME), 1)
+    frames = F.transform(found, lambda frame: F.regexp_replace(frame, " line 0*(?=[0-9])", " "))
+    traces = errors.withColumn("frames", frames).withColumn("once", F.array_distinct("frames"))
+    # Listing a trace's distinct frames ahead of all its frames lets one pass feed all three counts.
+    listed = F.posexplode(F.concat("once", "frames")).alias("place", "frame")
+    seen = traces.withColumn("num_once", F.size("once")).select("created_on", "num_once", listed)
+    totals = seen.groupBy("frame").agg(
         F.count_if(F.col("place") == 0).alias("num_origins"),
         F.count_if(F.col("place") < F.col("num_once")).alias("num_errors"),
         F.count_if(F.col("place") >= F.col("num_once")).alias("num_frames"),

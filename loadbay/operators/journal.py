@@ -26,8 +26,8 @@ LOG_OWNER = "LOADER"
 # Each log's time column, in the order in which the logs are trimmed.
 LOG_TIMES = {"error_log": "created_on", "conf_log": "modified_on", "run_log": "load_inst"}
 RETENTION_DAYS = 100
-# Every log row is written as a folder of its own; beyond this many they are merged.
-MAX_LOG_FOLDERS = 32
+# Every log row is written as a folder of its own; these are merged after this many changes.
+COMPACT_EVERY = 32
 
 logger = logging.getLogger(__name__)
 
@@ -165,8 +165,8 @@ class Journal:
         """
         try:
             log.append(local_rows(log.spark, [tuple(row)], schema), delivery)
-            if len(log.version().folders) > MAX_LOG_FOLDERS:
-                log.compact(keep=1)
+            if log.version().number % COMPACT_EVERY == 0:
+                log.compact()
         except Exception:
             if delivery is not None:
                 raise

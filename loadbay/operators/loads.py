@@ -1,6 +1,7 @@
 """The ways to load one stored table. Each takes effect whole or leaves the table as it was."""
 
 import operator
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
@@ -57,16 +58,15 @@ def _stale_folders(target: StoredTable, base: Version, stale: Column) -> dict[st
         return {}
     directory = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
     counts = target.read(base).groupBy(directory).agg(F.count("*"), F.count_if(stale)).collect()
-    files = Files(target.spark)
-    owners = {files.qualified(folder): folder for folder in base.folders}
-    totals = dict.fromkeys(base.folders, (0, 0))
+    files, sizes, stale_counts = Files(target.spark), dict.fromkeys(base.folders, 0), Counter()
     for uri, num_rows, num_stale in counts:
-        path = files.qualified(unquote(uri))
-        while path not in owners and "/" in path:
-            path = path.rpartition("/")[0]
-        folder = owners[path]
-        totals[folder] = (totals[folder][0] + num_rows, totals[folder][1] + num_stale)
-    return {folder: numbers for folder, numbers in totals.items() if numbers[1]}
+        folder = files.qualified(unquote(uri))
+        # A folder that the table took over may have subfolders.
+        while folder and folder not in sizes:
+            folder = folder.rpartition("/")[0]
+        sizes[folder] += num_rows
+        stale_counts[folder] += num_stale
+    return {folder: (size, stale_counts[folder]) for folder, size in sizes.items() if stale_counts[folder]}
 
 
 def purge_append(target: StoredTable, source: Source | None, stale: Column) -> RowCounts:

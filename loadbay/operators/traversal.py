@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.errors import InvalidArgument
 from loadbay.sources.scratch import materialize_measured
 
 ROOTED = "rooted"
@@ -28,6 +29,10 @@ SMALL_TABLE_SETTING = "spark.loadbay.smallHierarchyRows"
 DEFAULT_SMALL_TABLE = 250_000
 LONG_STRIDE = 8
 SHORT_STRIDE = 3
+# Spark compiles consecutive broadcast joins into one method, which the JVM will not optimize once
+# it is long. A coalesce that merges nothing starts a new method.
+_JOINS_PER_METHOD = 4
+_ANY_NUMBER = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -77,11 +82,21 @@ def _hop(rows: DataFrame, stops: DataFrame, columns: list[Column], times: int) -
     """
     above = stops.toDF(*(f"up_{name}" for name in stops.columns))
     points_at = (F.coalesce("next", "id") == _up("id")) & _is_open()
-    for _ in range(times):
+    for done in range(times):
+        if done and done % _JOINS_PER_METHOD == 0:
+            rows = rows.coalesce(_ANY_NUMBER)
         rows = rows.join(above, points_at, "left").select(columns)
     return rows
 
 
+def _count_nodes(edges: DataFrame) -> int:
+    """Repeated ids are refused here, as every join would multiply them."""
+    size, distinct = edges.agg(F.count("*"), F.count_distinct("id")).first()
+    if distinct < size:
+        raise InvalidArgument(f"the ids of a hierarchy must be unique, but {size - distinct} are repeats or null")
+    return size
+
+
 def _one_node_walks(edges: DataFrame, folds: Mapping[str, PathFold]) -> DataFrame:
     columns = {
         "id": F.col("id"),
@@ -129,7 +144,7 @@ def _climb(
         tidied["next"] = F.when(~is_cyclic, F.col("next"))
 
     latest = candidates = _one_node_walks(edges, folds)
-    size, reach, finished = edges.count(), 1, []
+    size, reach, finished = _count_nodes(edges), 1, []
     while True:
         finished.append(latest.where(~_is_open()))
         stops, size, stride = _stops(candidates, size, latest.where(_is_open()))

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
+from loadbay.functions.names import column
 from loadbay.functions.numbers import round_half_away
 from loadbay.operators.hierarchy import DEFAULT_COLUMNS, NodeColumns
+from loadbay.operators.joins import lookup
 from loadbay.operators.loads import overwrite_keys
 from loadbay.operators.traversal import PathFold, own_value, roll_up, rooted_paths
 from loadbay.sources.scratch import materialize
@@ -26,6 +28,8 @@ METHODS = ("eval", "with", "mult", "cte")
 MIDPOINT_TOLERANCE = 1e-12
 # Wide enough for any weight, and narrow enough that Spark multiplies two of them exactly.
 _EXACT = "decimal(18,8)"
+# A list of weights this short is not worth pruning.
+_SHORT_LIST = 16
 
 
 def _product(weight: Column) -> PathFold:
@@ -66,7 +70,7 @@ def _weight_list(edges: DataFrame, scale: int) -> PathFold:
         # The first weight may be a root's unrounded value, and the second is the first to round it.
         head = F.struct(F.lit(1).cast(_EXACT).alias("ceiling"), F.slice(weights, 1, 2).alias("weights"))
         pruned = F.aggregate(F.slice(weights, 3, F.size(weights)), head, keep_if_felt)["weights"]
-        return F.when(F.size(weights) > 10**scale + 3, pruned).otherwise(weights)
+        return F.when(F.size(weights) > _SHORT_LIST, pruned).otherwise(weights)
 
     all_shares = edges.where(~F.col("weight").between(0, 1)).isEmpty()
     return PathFold(F.array(F.col("weight").cast(_EXACT)), F.concat, shrink if all_shares else None)
@@ -193,21 +197,20 @@ def update_path_products(
 ) -> DataFrame:
     """Bring stored ``path_product`` rows in line with corrected weights, and report each node affected.
 
-    ``corrections`` holds the id and the new weight of each corrected node, once. The products below
-    are multiplied out anew, since scaling by a ratio would fail wherever an old weight was 0 or null.
+    ``corrections`` holds the id and the new weight of each corrected node, once. The trees that have
+    one are multiplied out anew, since scaling by a ratio would fail wherever an old weight was 0 or null.
     """
-    new_weights = corrections.select(F.col(columns.id).alias("id"), F.struct(columns.weight).alias("new"))
+    new_weights = corrections.select(column(columns.id).alias("id"), F.struct(column(columns.weight)).alias("new"))
+    stored = products.read().select("id", "root_id", F.col("yield_to_step").alias("old_product"))
+    trees = stored.join(new_weights, "id", "left_semi").select("root_id").distinct()
+    edges = columns.weighted_edges(nodes).join(lookup(stored, trees, ["root_id"], "left_semi"), "id")
     corrected = F.col("new").isNotNull()
-    weight = F.when(corrected, F.col("new")[columns.weight]).otherwise(F.col("weight"))
-    edges = columns.weighted_edges(nodes).join(new_weights, "id", "left")
-    edges = edges.select("id", "parent", weight.alias("weight"), corrected.cast("long").alias("corrected"))
-    affected = rooted_paths(
-        materialize(edges),
-        yield_to_step=_product(F.col("weight")),
-        num_corrected=PathFold(F.col("corrected"), operator.add),
-    ).where(F.col("num_corrected") > 0)
-    before = products.read().select("id", F.col("yield_to_step").alias("old_product"))
-    report = affected.join(before, "id", "left").withColumnRenamed("yield_to_step", "new_product")
-    report = materialize(report.select("id", "num_corrected", "old_product", "new_product"))
+    paths = rooted_paths(
+        materialize(edges.join(new_weights, "id", "left")),
+        yield_to_step=_product(F.when(corrected, F.col("new")[columns.weight]).otherwise(F.col("weight"))),
+        num_corrected=PathFold(corrected.cast("long"), operator.add),
+        old_product=own_value(F.col("old_product")),
+    )
+    affected = paths.where(F.col("num_corrected") > 0)
     overwrite_keys(products, affected, ["id"])
-    return report
+    return affected.select("id", "num_corrected", "old_product", F.col("yield_to_step").alias("new_product"))

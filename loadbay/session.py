@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Streaming batches and loops run the same generated code again and again; compile it once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods longer than this; Spark then does better without fusing operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Folder and small-file handling on whatever file system Spark is configured to reach."""
 
+import re
 import threading
 import uuid
 
@@ -11,6 +12,11 @@ _made_here: set[str] = set()
 _naming = threading.Lock()
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, for readers that would expand them."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """Hadoop's file system calls with the session's configuration and credentials."""
 
@@ -22,11 +28,6 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
-    def exists(self, path: str) -> bool:
-        """Whether a file or folder is there."""
-        system, location = self._open(path)
-        return system.exists(location)
-
     def qualified(self, path: str) -> str:
         """A path in full, with its scheme, as Spark reports the files that it reads."""
         system, location = self._open(path)
@@ -39,6 +40,17 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The alphabetically last name in a folder that matches a wildcard pattern."""
+        system, location = self._open(f"{literal_path(folder)}/{pattern}")
+        matches = system.globStatus(location)
+        return matches[-1].getPath().getName() if matches else None
+
+    def size(self, folder: str) -> int:
+        """The bytes of everything inside a folder."""
+        system, location = self._open(folder)
+        return system.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._open(path)

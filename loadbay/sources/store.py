@@ -7,7 +7,6 @@ table. A change rewrites only the folders it touches; an append rewrites none.
 
 import dataclasses
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -20,14 +19,13 @@ from pyspark.sql.types import StructType
 from loadbay.errors import ConcurrentChange, InvalidArgument, MissingTable
 from loadbay.functions.conversions import reporting_bad_values, with_declared_lengths
 from loadbay.functions.names import column
-from loadbay.sources.files import Files
+from loadbay.sources.files import Files, literal_path
 from loadbay.sources.scratch import write_parquet
 
 # Rows handed to ``exchange`` set this boolean column where they only carry an old row over.
 CARRIED = "_carried"
 PARTITION = "_partition"
-
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+SMALL_FOLDER_BYTES = 64 * 2**20
 
 
 class RowCounts(NamedTuple):
@@ -86,8 +84,8 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._files = Files(spark)
+        self.path = self._files.qualified(str(path))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -104,7 +102,7 @@ class StoredTable:
         if folders and partition_by:
             raise InvalidArgument("existing folders can only be taken over by an unpartitioned table")
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        first = Version(0, with_declared_lengths(struct), partition_by, tuple(folders), {})
+        first = Version(0, with_declared_lengths(struct), partition_by, tuple(map(self._files.qualified, folders)), {})
         if self.exists() or not self._write_version(first):
             raise InvalidArgument(f"a table already exists at >>{self.path}<<")
         return self
@@ -135,8 +133,7 @@ class StoredTable:
         if not chosen:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema)
             return self.spark.range(1).select(*blanks).limit(0)
-        literal = (_GLOB_CHARACTER.sub(r"\\\g<0>", folder) for folder in chosen)
-        return self.spark.read.schema(version.schema).parquet(*literal, recursiveFileLookup=True)
+        return self.spark.read.schema(version.schema).parquet(*map(literal_path, chosen), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> RowCounts:
         """Add rows that already have the table's columns and types."""
@@ -147,11 +144,12 @@ class StoredTable:
         base = self.version()
         return self.exchange(base, base.folders, rows)
 
-    def compact(self, keep: int = 0) -> None:
-        """Merge the small folders that appends leave behind, except the ``keep`` oldest."""
+    def compact(self, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders that appends leave behind. Large ones are not rewritten."""
         base = self.version()
-        if len(merged := base.folders[keep:]) > 1:
-            self.exchange(base, merged, self.read(base, merged))
+        small = [folder for folder in base.folders if self._files.size(folder) < below_bytes]
+        if len(small) > 1:
+            self.exchange(base, small, self.read(base, small))
 
     def exchange(
         self,
@@ -239,14 +237,8 @@ class StoredTable:
         return f"{self.path}/versions/{number:012d}.json"
 
     def _latest_number(self) -> int | None:
-        """Versions are numbered without gaps, so a few probes find the last without a listing."""
-        if not self._files.exists(self._version_path(0)):
-            return None
-        number, step = 0, 1
-        while step:
-            found = self._files.exists(self._version_path(number + step))
-            number, step = (number + step, step * 2) if found else (number, step // 2)
-        return number
+        latest = self._files.last_name(f"{self.path}/versions", "*.json")
+        return None if latest is None else int(latest.removesuffix(".json"))
 
     def _write_version(self, version: Version) -> bool:
         inside = self.path + "/"

@@ -27,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, links: Mapping[str, Link] | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Files(spark).qualified(str(root))
         self._links = {name.upper(): partial(link.read, spark) for name, link in (links or {}).items()}
         self._views: dict[tuple[str, str], DataFrame] = {}
 

@@ -47,7 +47,7 @@ def numbers(spark: SparkSession, *items: int | None) -> DataFrame:
 
 def data_files(table: StoredTable) -> set[str]:
     """Every Parquet file under a table's path, in use or not."""
-    return {path.as_uri() for path in Path(table.path).rglob("*.parquet")}
+    return {path.as_uri() for path in Path(table.path.removeprefix("file:")).rglob("*.parquet")}
 
 
 def plant_table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:

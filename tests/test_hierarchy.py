@@ -202,6 +202,12 @@ def test_any_column_names_and_id_type_will_do(spark):
     assert values(hierarchy.walk(staff, columns, with_path=False), "lvl") == [1, 2, 3]
 
 
+def test_repeated_ids_are_refused(spark):
+    twice = local_rows(spark, [(1, None), (2, 1), (2, 2)], "id int, prior_id int")
+    with pytest.raises(InvalidArgument, match="unique"):
+        hierarchy.walk(twice)
+
+
 def test_lineage_follows_local_sources_through_circles(spark):
     entries = [
         entry("A", 1, source_obj="B"),

@@ -113,7 +113,7 @@ def test_a_log_that_cannot_be_trimmed_does_not_stop_the_others(journal):
 
 
 def test_the_logs_do_not_pile_up_small_folders(journal, monkeypatch):
-    monkeypatch.setattr(journal_module, "MAX_LOG_FOLDERS", 3)
+    monkeypatch.setattr(journal_module, "COMPACT_EVERY", 3)
     for n in range(5):
         journal.record("O", f"T{n}", RowCounts)
     assert len(journal.run_log.version().folders) <= 3

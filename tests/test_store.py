@@ -1,5 +1,6 @@
 """Stored tables, scratch space and warehouses."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from loadbay.sources import files
 from loadbay.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from loadbay.sources.store import Delivery, StoredTable
 from loadbay.sources.tables import local_rows
+from loadbay.sources.warehouse import Warehouse
 from tests.support import data_files, numbers, values
 
 
@@ -73,14 +75,13 @@ def test_partitions_are_found_whatever_their_values(spark, table):
         assert values(table.read(version, folders), "v") == ([label] if label else ["", None])
 
 
-def test_compacting_keeps_the_rows_in_fewer_folders(spark, table):
-    table.create("v bigint")
+def test_compacting_merges_only_the_small_folders(spark, table):
+    [large] = table.save(spark.range(3, 10_000).toDF("v")).version().folders
     for n in range(3):
         table.append(numbers(spark, n))
-    oldest = table.version().folders[0]
-    table.compact(keep=1)
-    assert len(table.version().folders) == 2 and oldest in table.version().folders
-    assert values(table.read(), "v") == [0, 1, 2]
+    table.compact(below_bytes=10_000)
+    assert len(table.version().folders) == 2 and large in table.version().folders
+    assert values(table.read(), "v") == list(range(10_000))
 
 
 def test_folders_that_were_taken_over_are_never_removed(spark, table, tmp_path):
@@ -115,7 +116,7 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_warehouse_names_ignore_case_and_stay_inside_the_root(spark, journal):
     warehouse = journal.warehouse
     stored = warehouse.table("..", "a/b").save(numbers(spark, 1))
-    assert Path(stored.path).resolve().is_relative_to(warehouse.root)
+    assert stored.path.startswith(warehouse.root + "/")
     assert list(warehouse.tables("..")) == ["A/B"]
     assert values(warehouse.source("..", "A/B"), "v") == [1]
 
@@ -133,3 +134,10 @@ def test_an_extract_is_split_into_the_named_tables(spark, journal):
     journal.warehouse.import_tables(local_rows(spark, extract, "own string, obj string, v int"), "own", "obj", names)
     contents = {name: values(table.read(), "v") for name, table in journal.warehouse.tables("O").items()}
     assert contents == {"A": [1, 2], "B": [3], "EMPTY": []}
+
+
+def test_a_warehouse_made_under_a_relative_path_is_the_same_under_its_uri(spark, tmp_path):
+    relative = Warehouse(spark, "./" + os.path.relpath(tmp_path))
+    extract = local_rows(spark, [("O", "A", 1)], "own string, obj string, v int")
+    relative.import_tables(extract, "own", "obj", [("O", "A")])
+    assert values(Warehouse(spark, tmp_path.as_uri()).source("O", "A"), "v") == [1]
