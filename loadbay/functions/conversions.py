@@ -20,7 +20,7 @@ PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _MISFIT = re.compile(r"a value does not fit column >>.*?<< \([^\n]*?\)\.")
 
 
-def with_declared_lengths(schema: T.StructType) -> T.StructType:
+def with_declared_lengths(schema: T.StructType | str) -> T.StructType:
     """Turn ``varchar(n)`` and ``char(n)``, which Parquet cannot hold, into text with a limit."""
 
     def declare(field: T.StructField) -> T.StructField:
@@ -29,7 +29,8 @@ def with_declared_lengths(schema: T.StructType) -> T.StructType:
             return T.StructField(field.name, T.StringType(), metadata=limited)
         return field
 
-    return T.StructType([declare(field) for field in schema]).toNullable()
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType([declare(field) for field in fields]).toNullable()
 
 
 def declared_field(name: str, type_text: str) -> T.StructField:

@@ -39,9 +39,7 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
-def blocked_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def blocked_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """An inner many-to-many join whose output is spread over tasks; ``left`` rows must be distinct.
 
     Adaptive execution sees only input sizes, so it misses a key that is small on both sides and

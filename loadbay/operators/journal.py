@@ -1,20 +1,17 @@
 """The three logs of a warehouse: runs, errors and configuration changes."""
 
-import getpass
 import logging
 import os
 import time
 import traceback
 from collections.abc import Callable, Iterable
 from datetime import datetime
-from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loadbay.errors import LoadbayError
-from loadbay.functions.purge_rules import retention_cut
+from loadbay.errors import InvalidArgument, LoadbayError
 from loadbay.functions.times import MICROS_PER_SECOND, utc_now
 from loadbay.operators.error_reports import LOAD_ERROR_PREFIX
 from loadbay.operators.loads import retention_purge
@@ -61,24 +58,22 @@ class Journal:
     def _log(self, name: str) -> StoredTable:
         return self.warehouse.table(LOG_OWNER, name).ensure(SCHEMAS[name])
 
-    @cached_property
+    @property
     def run_log(self) -> StoredTable:
         """One row per attempted load or cleanup."""
         return self._log("run_log")
 
-    @cached_property
+    @property
     def error_log(self) -> StoredTable:
         """One row per failure."""
         return self._log("error_log")
 
-    @cached_property
+    @property
     def conf_log(self) -> StoredTable:
         """One row per change to the load configuration."""
         return self._log("conf_log")
 
-    def record(
-        self, owner: str, name: str, load: Callable[[], RowCounts], delivery: Delivery | None = None
-    ) -> Run:
+    def record(self, owner: str, name: str, load: Callable[[], RowCounts], delivery: Delivery | None = None) -> Run:
         """Run a load and log its counts and duration. A failure is logged with zero counts and raised."""
         started = time.monotonic()
         try:
@@ -100,7 +95,7 @@ class Journal:
         causes = [error, error.__cause__] if error.__cause__ else [error]
         entry = {
             "created_on": (at or self.clock()).replace(microsecond=0),
-            "created_by": getpass.getuser(),
+            "created_by": os.environ.get("USER") or context.sparkUser(),
             "code": error.code if isinstance(error, LoadbayError) else LoadbayError.code,
             "message": str(error).partition("\n")[0],
             "description": description,
@@ -113,22 +108,21 @@ class Journal:
             "ip_address": context.getConf().get("spark.driver.host", None),
             "auth_method": None,
         }
-        self._append(self.error_log, entry.values(), SCHEMAS["error_log"])
+        self._append("error_log", tuple(entry.values()))
 
-    def cleanup(
-        self, owner: str, name: str, time_column: str, as_of: datetime, days: float = RETENTION_DAYS
-    ) -> Run:
+    def cleanup(self, owner: str, name: str, time_column: str, as_of: datetime, days: float = RETENTION_DAYS) -> Run:
         """Delete a stored table's expired rows, and log that as ``<TABLE>/CLEANUP``."""
         table = self.warehouse.table(owner, name)
         return self.record(owner, f"{name}/CLEANUP", lambda: retention_purge(table, time_column, days, as_of))
 
     def trim_logs(self, as_of: datetime, days: float = RETENTION_DAYS) -> None:
         """Clean up the three logs. One that cannot be trimmed is logged, and does not stop the others."""
-        retention_cut(days, as_of)
         for name, time_column in LOG_TIMES.items():
             self._log(name)
             try:
                 self.cleanup(LOG_OWNER, name, time_column, as_of, days)
+            except InvalidArgument:
+                raise
             except Exception:
                 logger.exception("%s was not trimmed", name)
 
@@ -153,21 +147,22 @@ class Journal:
         delivery: Delivery | None = None,
     ) -> Run:
         run = Run(at, owner.upper(), name.upper(), *counts, outcome, round(elapsed_sec * MICROS_PER_SECOND))
-        self._append(self.run_log, run, SCHEMAS["run_log"], delivery)
+        self._append("run_log", run, delivery)
         if delivery is None:
             self.runs.append(run)
         return run
 
-    def _append(self, log: StoredTable, row: Iterable, schema: str, delivery: Delivery | None = None) -> None:
+    def _append(self, name: str, row: tuple, delivery: Delivery | None = None) -> None:
         """A log that cannot be written must neither hide a load's error nor make it be run twice.
 
         A stream is the exception: its batch is safely delivered again, and is logged then.
         """
         try:
-            log.append(local_rows(log.spark, [tuple(row)], schema), delivery)
+            log = self._log(name)
+            log.append(local_rows(log.spark, [row], SCHEMAS[name]), delivery)
             if log.version().number % COMPACT_EVERY == 0:
                 log.compact()
         except Exception:
             if delivery is not None:
                 raise
-            logger.exception("%s could not be written to while logging %s", log.path, row)
+            logger.exception("%s could not be written to while logging %s", name, row)

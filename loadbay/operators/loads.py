@@ -1,10 +1,8 @@
 """The ways to load one stored table. Each takes effect whole or leaves the table as it was."""
 
-import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +13,7 @@ from loadbay.functions.conversions import convert, with_declared_lengths
 from loadbay.functions.names import column, find_field
 from loadbay.functions.purge_rules import retention_cut
 from loadbay.functions.times import instant
+from loadbay.operators.joins import lookup
 from loadbay.sources.files import Files
 from loadbay.sources.store import CARRIED, Delivery, RowCounts, StoredTable, Version
 
@@ -28,8 +27,7 @@ def align_to_target(source: DataFrame, schema: StructType | str) -> DataFrame:
     Extra columns are dropped. A missing one raises ``MissingColumn``. A value that does not fit
     its type or declared length fails the job that reads it; it is never cut or nulled.
     """
-    schema = with_declared_lengths(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    pairs = [(find_field(source.schema, field.name), field) for field in schema]
+    pairs = [(find_field(source.schema, field.name), field) for field in with_declared_lengths(schema)]
     return source.select(*(convert(column(old.name), old.dataType, new).alias(new.name) for old, new in pairs))
 
 
@@ -134,7 +132,8 @@ def upsert(
     """Merge new and corrected rows, so that each key is stored once, at its highest revision.
 
     Only the partitions that the source reaches are rewritten, so the partitioning must depend on
-    the keys alone. A target with a ``merge_action`` column keeps what the merge did to each row.
+    the keys alone, and the source, which is then read twice, must not change meanwhile. A target
+    with a ``merge_action`` column keeps what the merge did to each row.
     """
     base = target.version()
     incoming = align_to_target(source, StructType([f for f in base.schema if f.name != "merge_action"]))
@@ -145,8 +144,7 @@ def upsert(
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same = reduce(operator.and_, (F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys))
-    return rows.alias("own").join(others.select(*keys).alias("other"), same, "left_anti")
+    return lookup(rows, others.select(*map(column, keys)), keys, "left_anti", null_matches=keys)
 
 
 def append_new(

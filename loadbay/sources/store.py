@@ -91,9 +91,7 @@ class StoredTable:
         """Whether the table has been created."""
         return self._latest_number() is not None
 
-    def create(
-        self, schema: StructType | str, partition_by: str | None = None, folders: Sequence[str] = ()
-    ) -> Self:
+    def create(self, schema: StructType | str, partition_by: str | None = None, folders: Sequence[str] = ()) -> Self:
         """Create the table, empty or over existing Parquet ``folders``.
 
         ``partition_by`` is a SQL expression with at most some thousands of values, such as a
@@ -101,15 +99,14 @@ class StoredTable:
         """
         if folders and partition_by:
             raise InvalidArgument("existing folders can only be taken over by an unpartitioned table")
-        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        first = Version(0, with_declared_lengths(struct), partition_by, tuple(map(self._files.qualified, folders)), {})
-        if self.exists() or not self._write_version(first):
+        if not self._try_create(schema, partition_by, folders):
             raise InvalidArgument(f"a table already exists at >>{self.path}<<")
         return self
 
     def ensure(self, schema: StructType | str, partition_by: str | None = None) -> Self:
         """Create the table, empty, unless it exists."""
-        return self if self.exists() else self.create(schema, partition_by)
+        self._try_create(schema, partition_by, ())
+        return self
 
     def save(self, rows: DataFrame, partition_by: str | None = None) -> Self:
         """Make ``rows`` the table's whole content, creating the table if need be."""
@@ -233,6 +230,12 @@ class StoredTable:
         folders = (folder for write in writes for folder in self._files.written_subfolders(write) or [write])
         return [folder for folder in folders if folder not in in_use]
 
+    def _try_create(self, schema: StructType | str, partition_by: str | None, folders: Sequence[str]) -> bool:
+        if self.exists():
+            return False
+        taken_over = tuple(map(self._files.qualified, folders))
+        return self._write_version(Version(0, with_declared_lengths(schema), partition_by, taken_over, {}))
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 

@@ -1,7 +1,10 @@
 """A warehouse: the tables, views and links that loads know by owner and object name."""
 
+import copy
+import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -14,6 +17,20 @@ from loadbay.sources.links import Link
 from loadbay.sources.scratch import write_parquet
 from loadbay.sources.store import StoredTable
 
+# Finds a source by owner and object name.
+Reader = Callable[[str, str], DataFrame]
+# Builds a view's rows from other sources.
+View = Callable[[Reader], DataFrame]
+
+
+def _sql_view(spark: SparkSession, text: str) -> View:
+    pieces = re.split(r"\{([\w$#]+\.[\w$#]+)\}", text)
+    sources = {f"source{place}": name.split(".") for place, name in enumerate(pieces[1::2])}
+    if sources:
+        pieces[::2] = [piece.replace("{", "{{").replace("}", "}}") for piece in pieces[::2]]
+        pieces[1::2] = ["{" + slot + "}" for slot in sources]
+    return lambda read: spark.sql("".join(pieces), **{slot: read(*name) for slot, name in sources.items()})
+
 
 def _folder_name(name: str) -> str:
     """A name as one path segment. Escaping keeps configured names from leading out of the root."""
@@ -29,7 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = Files(spark).qualified(str(root))
         self._links = {name.upper(): partial(link.read, spark) for name, link in (links or {}).items()}
-        self._views: dict[tuple[str, str], DataFrame] = {}
+        self._views: dict[tuple[str, str], View | DataFrame] = {}
 
     def table(self, owner: str, name: str) -> StoredTable:
         """The stored table of this name, which need not exist yet."""
@@ -40,14 +57,26 @@ class Warehouse:
         names = map(unquote, Files(self.spark).names(f"{self.root}/{_folder_name(owner)}"))
         return {name: table for name in names if (table := self.table(owner, name)).exists()}
 
-    def define_view(self, owner: str, name: str, rows: DataFrame) -> None:
-        """Let loads read a DataFrame under this name."""
-        self._views[owner.upper(), name.upper()] = rows
+    def define_view(self, owner: str, name: str, view: View | DataFrame | str) -> None:
+        """Let loads read a view under this name: a fixed DataFrame, a ``View`` function or SQL text.
 
-    def define_link(self, name: str, read: Callable[[str, str], DataFrame]) -> None:
+        SQL names the warehouse's other sources as ``{OWNER.OBJECT}``. Functions and SQL are evaluated
+        at each load, so they see the tables that a batch has loaded before.
+        """
+        if isinstance(view, str):
+            view = _sql_view(self.spark, view)
+        self._views[owner.upper(), name.upper()] = view
+
+    def define_link(self, name: str, read: Reader) -> None:
         """Add a link that is not JDBC: any function of owner and object, such as a warehouse's ``source``."""
         self._links[name.upper()] = read
 
+    def showing(self, owner: str, name: str, rows: DataFrame) -> Self:
+        """This warehouse as views would see it if one of its tables held these rows."""
+        shown = copy.copy(self)
+        shown._views = self._views | {(owner.upper(), name.upper()): rows}
+        return shown
+
     def source(self, owner: str, name: str, link: str | None = None) -> DataFrame:
         """A remote table, or else the first match among views, stored tables and Spark's catalog."""
         if link is not None:
@@ -55,7 +84,7 @@ class Warehouse:
                 raise UnknownLink(f"there is no link named >>{link}<<")
             return self._links[link.upper()](owner, name)
         if (view := self._views.get((owner.upper(), name.upper()))) is not None:
-            return view
+            return view(self.source) if callable(view) else view
         if (table := self.table(owner, name)).exists():
             return table.read()
         try:

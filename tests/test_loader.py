@@ -52,6 +52,7 @@ def test_a_batch_stops_at_the_first_failure_and_can_be_resumed(journal, loader_f
     with pytest.raises(BatchStopped) as stop:
         loader_for(appended, entry("B", 2, **BAD_RULE), entry("C", 3)).run_batch()
     assert isinstance(stop.value.__cause__, UnusableRule)
+    assert [due.target for due in stop.value.pending] == ["O.B", "O.C"]
     assert contents(journal) == [[1, 2], [1], [1]]
     assert rows(journal.run_log.read(), "load_object", "is_success", "num_inserted") == [("A", "Y", 1), ("B", "N", 0)]
 
@@ -64,6 +65,7 @@ def test_nothing_is_loaded_unless_every_selected_source_is_there(journal, loader
     with pytest.raises(BatchStopped) as stop:
         loader.run_batch()
     assert isinstance(stop.value.__cause__, MissingSource)
+    assert [due.target for due in stop.value.pending] == ["O.A", "O.B"]
     assert contents(journal) == [[1], [1], [1]]
     loader.run_batch(category="master")
     assert contents(journal) == [[2], [1], [1]]
@@ -75,9 +77,20 @@ def test_nothing_is_loaded_from_an_invalid_configuration(journal, loader_for):
     assert contents(journal) == [[1], [1], [1]]
 
 
-def test_a_load_sees_what_the_same_batch_loaded_before_it(journal, loader_for):
-    loader_for(entry("A", 1), entry("B", 2, source_obj="A")).run_batch()
-    assert contents(journal) == [[2], [2], [1]]
+def test_tables_and_views_show_what_the_same_batch_loaded_before(journal, loader_for):
+    view = "SELECT a.v + b.v + length('{}') AS v FROM {o.a} a JOIN {O.B} b ON a.v = b.v"
+    journal.warehouse.define_view("O", "V_C", view)
+    loader_for(entry("A", 1), entry("B", 2, source_obj="A"), entry("C", 3)).run_batch()
+    assert contents(journal) == [[2], [2], [6]]
+
+
+def test_a_view_of_its_own_target_sees_only_the_rows_that_stay(spark, journal, loader_for):
+    for name in "ABC":
+        journal.warehouse.table("O", name).append(numbers(spark, 9))
+        journal.warehouse.define_view("O", f"V_{name}", f"SELECT max(v) + 1 AS v FROM {{O.{name}}}")
+    purge = {"archive_col_name": "v", "archive_col_oper": ">", "archive_col_value": "5"}
+    loader_for(entry("A", 1), entry("B", 2, load_method="APD"), entry("C", 3, load_method="APD", **purge)).run_batch()
+    assert contents(journal) == [[None], [1, 9, 10], [1, 2]]
 
 
 def test_one_target_is_loaded_even_if_inactive_but_not_without_an_entry(journal, loader_for):
