@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import ceil_mean, exact_sum, round_half_away, sample_deviation
-from loadbay.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, instant, interval_micros, seconds
+from loadbay.functions.times import MICROS_PER_DAY, instant, interval_micros, seconds
 from loadbay.operators.timeline import Timeline, total
 from loadbay.sources.tables import BATCH_ORDER, CONF_COLUMNS, CONF_KEY, RUN_TARGET
 
@@ -198,25 +198,32 @@ def overdue_loads(conf: DataFrame, log: DataFrame, as_of: datetime, patience: fl
 
 
 def run_volume_rollup(conf: DataFrame, log: DataFrame) -> DataFrame:
-    """Runs, failures, rows and seconds by category, owner and day, with subtotals at each level."""
-    daily = log.groupBy(*RUN_TARGET, F.col("load_inst").cast("date").alias("run_day")).agg(
-        F.count("*").alias("num_runs"),
-        F.count_if(~succeeded()).alias("num_failed"),
-        F.sum("num_inserted").alias("rows_inserted"),
-        F.sum("num_deleted").alias("rows_deleted"),
-        exact_sum(F.col("elapsed_us")).alias("total_us"),
-    )
+    """Runs, failures, rows and seconds by category, owner and day, with subtotals at each level.
+
+    Every level is summed from one row per target, so counting those rows counts distinct targets.
+    """
     categories = by_run_target(conf).select(*RUN_TARGET, "load_category")
-    daily = daily.join(categories, RUN_TARGET, "left").fillna({"load_category": UNCONFIGURED})
-    grains = F.array(*map(F.lit, ["day", "owner", "category", "all"]))
-    totals = daily.withColumn("target", F.struct(RUN_TARGET)).rollup("load_category", "load_owner", "run_day")
-    totals = totals.agg(
-        grains[F.bit_count(F.grouping_id())].alias("grain"),
+
+    def per_target(*also_by: Column) -> DataFrame:
+        sums = log.groupBy(*RUN_TARGET, *also_by).agg(
+            F.count("*").alias("num_runs"),
+            F.count_if(~succeeded()).alias("num_failed"),
+            F.sum("num_inserted").alias("rows_inserted"),
+            F.sum("num_deleted").alias("rows_deleted"),
+            F.sum(F.coalesce("elapsed_us", F.lit(0)).cast("double")).alias("total_us"),
+        )
+        return sums.join(categories, RUN_TARGET, "left").fillna({"load_category": UNCONFIGURED})
+
+    totals = [
         F.sum("num_runs").alias("num_runs"),
         F.sum("num_failed").alias("num_failed"),
-        F.count_distinct("target").alias("num_targets"),
+        F.count("*").alias("num_targets"),
         F.sum("rows_inserted").alias("rows_inserted"),
         F.sum("rows_deleted").alias("rows_deleted"),
-        F.coalesce(F.sum("total_us").cast("double") / MICROS_PER_SECOND, F.lit(0.0)).alias("total_sec"),
-    )
-    return totals.select("grain", *totals.drop("grain").columns)
+        seconds(F.sum("total_us")).alias("total_sec"),
+    ]
+    daily = per_target(F.col("load_inst").cast("date").alias("run_day"))
+    days = daily.groupBy("load_category", "load_owner", "run_day").agg(*totals)
+    grain = F.lit(["owner", "category", "all"])[F.bit_count(F.grouping_id())].alias("grain")
+    subtotals = per_target().rollup("load_category", "load_owner").agg(grain, *totals)
+    return days.select(F.lit("day").alias("grain"), "*").unionByName(subtotals, allowMissingColumns=True)

@@ -6,12 +6,13 @@ dictionary (``dictionary_catalog``), a data lake (``lake_catalog``) or stored ta
 (``retyping.stored_catalog``).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.type_specs import full_type
 from loadbay.operators.dictionary import local_objects
 from loadbay.operators.joins import blocked_join, lookup
+from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import RELATION_KEY
 
 # Owners whose names begin like this belong to the database itself.
@@ -46,8 +47,7 @@ def lake_catalog(inventory: DataFrame, owner: str = "LAKE") -> DataFrame:
 def type_usage(catalog: DataFrame) -> DataFrame:
     """Per column name and type, the tables that use it and the number of types that the name has."""
     usage = catalog.groupBy(_NAME_AND_TYPE).agg(F.count("*").alias("num_tabs"))
-    variety = usage.groupBy("column_name").agg(F.count_if(F.col("num_tabs") > 0).alias("num_types"))
-    return lookup(usage, variety, ["column_name"])
+    return usage.withColumn("num_types", F.count("*").over(Window.partitionBy("column_name")))
 
 
 def type_conflicts(catalog: DataFrame) -> DataFrame:
@@ -61,13 +61,13 @@ def type_conflicts(catalog: DataFrame) -> DataFrame:
         F.min(F.struct(*RELATION_KEY, *parts)).alias("first"), F.count("*").alias("num_tabs")
     )
     shown = [*RELATION_KEY, "full_data_type", *parts, "num_tabs"]
-    types = types.select(*_NAME_AND_TYPE, "first.*", "num_tabs").select("column_name", *shown)
+    types = materialize(types.select(*_NAME_AND_TYPE, "first.*", "num_tabs").select("column_name", *shown))
     others = types.withColumnsRenamed({name: f"alt_{name}" for name in shown})
-    own, other = (
-        F.struct((-F.col(f"{side}num_tabs")), F.array(f"{side}table_name", f"{side}owner"))
-        for side in ("", "alt_")
-    )
-    return blocked_join(types, others, ["column_name"]).where(own < other)
+
+    def precedence(side: str) -> Column:
+        return F.struct(-F.col(f"{side}num_tabs"), F.array(f"{side}table_name", f"{side}owner"))
+
+    return blocked_join(types, others, ["column_name"]).where(precedence("") < precedence("alt_"))
 
 
 def type_fix_plan(catalog: DataFrame) -> DataFrame:
