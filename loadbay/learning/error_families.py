@@ -72,10 +72,13 @@ class ErrorFamilies:
 
     @classmethod
     def fit(cls, errors: DataFrame, max_families: int = 64, likeness: float = 0.5) -> Self:
-        """Learn from every error. The number of families follows from how alike the clusters are."""
+        """Learn from every distinct error text, so that a flood of copies cannot crowd out rare causes.
+
+        The number of families follows from how alike the clusters are.
+        """
         # One blank error stands for those that have no text, and lets an empty log be fitted too.
         blank = errors.sparkSession.range(1, numPartitions=1).select()
-        texts = errors.select(*TEXTS).unionByName(blank, allowMissingColumns=True)
+        texts = errors.select(*TEXTS).unionByName(blank, allowMissingColumns=True).distinct()
         clusters = tightest_k_means(_with_features(texts), max_families, attempts=1, iterations=8)
         return cls(clusters, _merge_alike(np.array(clusters.clusterCenters()), likeness))
 

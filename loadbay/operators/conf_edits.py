@@ -32,6 +32,10 @@ def _is(edit_type: str) -> Column:
     return F.col("edit_type") == edit_type
 
 
+def _entry_after() -> Column:
+    return F.when(~_is("DELETE"), F.struct(CONF_COLUMNS))
+
+
 def screen_edits(edits: DataFrame, objects: DataFrame) -> DataFrame:
     """Each distinct edit with a ``verdict`` that judges it alone.
 
@@ -68,10 +72,6 @@ def replay_edits(conf: DataFrame, edits: DataFrame, objects: DataFrame) -> DataF
     return replayed.unionByName(screened.where(~accepted), allowMissingColumns=True)
 
 
-def _entry_after() -> Column:
-    return F.when(~_is("DELETE"), F.struct(CONF_COLUMNS))
-
-
 def edited_conf(conf: DataFrame, replayed: DataFrame) -> DataFrame:
     """The configuration after the applied edits, with each entry's ``last_edit_id``.
 
@@ -117,7 +117,8 @@ def apply_edits(conf: StoredTable, edits: DataFrame, objects: DataFrame, journal
 
     Verdicts go to the ledger first, as one numbered intake. An edit that is already there is
     skipped, and an intake that an earlier call did not finish is finished first. So each edit is
-    applied and logged once, however often it is delivered and wherever a call fails.
+    applied and logged once, however often it is delivered and wherever a call fails. A journal has
+    one ledger, and so serves one configuration.
     """
     ledger = edit_ledger(journal)
     intake = 0

@@ -52,9 +52,7 @@ def find_tables(
         in_scope &= F.col("table_name").startswith(fold_name(prefix))
 
     holders = columns.where(in_scope & F.col("column_name").isin(wanted)).groupBy(RELATION_KEY).count()
-    relations = local_objects(objects).withColumnsRenamed(
-        {"object_name": "table_name", "object_type": "table_type"}
-    )
+    relations = local_objects(objects).withColumnsRenamed({"object_name": "table_name", "object_type": "table_type"})
     return (
         relations.where(in_scope & F.col("table_type").isin(kinds))
         .groupBy(*RELATION_KEY, "table_type")
@@ -66,13 +64,15 @@ def find_tables(
 def _column_sets(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reduce relations to their distinct sets of visible column names, so that copies cost nothing.
 
-    Returns each relation with its ``set_id``, and each set's names with the set's ``size`` and
-    the name's ``rank`` in it, from 0 for the rarest. A set is identified by its size and 128 bits
-    of order-independent hash, so no task ever gathers the names of a relation.
+    Returns each relation with its ``set_id``, and each set's names with their ``rank`` in it, from
+    0 for the rarest. The id is a struct of aggregates, so no task ever gathers a relation's names:
+    the ``size``, 128 bits of order-independent hash, and a ``mask`` in which each name sets one bit.
+    A bit that only one of two masks has proves that its set has a name which the other lacks.
     """
     names = visible_columns(columns).select(*RELATION_KEY, "column_name")
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "column_name")).alias(f"hash{seed}") for seed in (1, 2))
-    set_id = F.struct(F.count("*").alias("size"), *hashes).alias("set_id")
+    mask = F.bit_or(F.expr("shiftleft(1L, pmod(hash(column_name), 64))")).alias("mask")
+    set_id = F.struct(F.count("*").alias("size"), *hashes, mask).alias("set_id")
     relations = materialize(names.groupBy(RELATION_KEY).agg(set_id))
     examples = relations.groupBy("set_id").agg(F.min(F.struct(RELATION_KEY)).alias("example"))
     popularity = names.groupBy("column_name").agg(F.count("*").alias("popularity"))
@@ -106,7 +106,8 @@ def find_sources_for_targets(conf: DataFrame, columns: DataFrame) -> DataFrame:
 
     rarest = _side(members.where(F.col("rank") == 0), "a").join(entries.select("a").distinct(), "a")
     candidates = blocked_join(rarest, _side(members, "b"), ["column_name"])
-    candidates = candidates.where(F.col("b.size") >= F.col("a.size")).select("a", "b")
+    covered = F.col("a.mask").bitwiseAND(F.col("b.mask")) == F.col("a.mask")
+    candidates = candidates.where(covered & (F.col("b.size") >= F.col("a.size"))).select("a", "b")
     supersets = _count_shared(candidates, members).where(F.col("num_shared") == F.col("a.size"))
     feeders = lookup(relations.withColumnRenamed("set_id", "b"), supersets, ["b"], "inner")
 
@@ -131,7 +132,7 @@ def similar_tables(columns: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
     misses no pair: two similar sets must share one of their few rarest names, so the very common
-    names never bring sets together.
+    names seldom bring sets together.
     """
     if not 0 < threshold <= 1:
         raise InvalidArgument(f"the threshold must be above 0 and at most 1, not >>{threshold}<<")
@@ -145,7 +146,8 @@ def similar_tables(columns: DataFrame, threshold: float = 0.8) -> DataFrame:
     larger = _side(shareable.where(_at_least(remaining, share, size)), "a")
     smaller = _side(shareable.where(_at_least(remaining, 2 * overlap, size)), "b")
     sizes = F.col("a.size") + F.col("b.size")
-    possible = F.least(F.col("a.size") - F.col("rank_a"), F.col("b.size") - F.col("rank_b"))
+    unshared = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))
+    possible = F.least(F.col("a.size") - F.col("rank_a"), F.col("b.size") - F.col("rank_b"), (sizes - unshared) / 2)
     candidates = blocked_join(larger, smaller, ["column_name"])
     candidates = candidates.where((F.col("a") > F.col("b")) & _at_least(possible, overlap, sizes))
     near = _count_shared(candidates.select("a", "b").distinct(), members)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.joins import lookup
-from loadbay.operators.traversal import CYCLIC, PathFold, all_walks, own_value, rooted_paths
+from loadbay.operators.traversal import CYCLIC, PathFold, all_walks, ancestor_pairs, own_value, rooted_paths
 from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import BATCH_ORDER, CONF_KEY
 
@@ -41,21 +41,13 @@ def walk(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, with_path: bo
 
     Paths grow with the depth; leave them out where only levels and roots are needed.
     """
-    path = PathFold(F.concat(F.lit("/"), F.col("id").cast("string")), F.concat)
+    path = PathFold(F.concat(F.lit("/"), F.col("id").cast("string")), F.concat, grows=True)
     return rooted_paths(columns.edges(nodes), **({"path": path} if with_path else {}))
 
 
-def ancestors(
-    nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, start: DataFrame | None = None
-) -> DataFrame:
+def ancestors(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, start: DataFrame | None = None) -> DataFrame:
     """Each node, or each ``id`` of ``start``, paired once with itself and with every ancestor."""
-    walks = all_walks(columns.edges(nodes), path=PathFold(F.array("id"), F.concat))
-    if start is not None:
-        walks = walks.join(start, "id", "left_semi")
-    upwards = F.reverse("path")
-    visited = F.when(F.col("status") == CYCLIC, F.array_distinct(upwards)).otherwise(upwards)
-    pairs = walks.select("id", F.posexplode(visited).alias("distance", "ancestor_id"))
-    return pairs.select("id", "ancestor_id", "distance")
+    return ancestor_pairs(columns.edges(nodes), start)
 
 
 def _cycle_members(walks: DataFrame) -> DataFrame:

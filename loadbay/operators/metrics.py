@@ -21,8 +21,6 @@ from loadbay.operators.run_reports import succeeded
 from loadbay.sources.tables import RUN_TARGET, SNAPSHOT_KEY
 
 SERIES_KEY = ["db_id", "instance_number", "metric_name"]
-# A series is scanned in blocks of this many baselines; one baseline's worth of rows is read twice.
-BASELINES_PER_BLOCK = 4
 
 
 def metric_values(metrics: DataFrame) -> DataFrame:
@@ -76,21 +74,30 @@ def rates_per_second(metrics: DataFrame, suffix: str = "_per_txn", pace: str = "
 def metric_spikes(metrics: DataFrame, hours: int = 24, ratio: float = 2, deviations: float = 4) -> DataFrame:
     """Values above both ``ratio`` times and ``deviations`` deviations over their recent mean.
 
-    The baseline is the same series' previous ``hours``. Series are cut into blocks of time, and
-    the end of each block is repeated in the next, so that no task holds a whole series.
+    The baseline is the same series' previous ``hours``. With time cut into periods of that length,
+    it is the start of the value's own period plus the rest of the one before. Both are running sums
+    within one period, so no task holds a whole series, and dense series cost no more per value.
     """
     span = hours * MICROS_PER_HOUR
+    at, value, size, is_echo = F.col("at"), F.col("value"), F.col("size"), F.col("is_echo")
     values = metric_values(metrics).withColumn("at", epoch_micros(F.col("begin_time")))
-    own, reached = (period_number(F.col("at") + ahead, span * BASELINES_PER_BLOCK) for ahead in (0, span))
-    baseline = Window.partitionBy(*SERIES_KEY, "block").orderBy("at").rangeBetween(-span, -1)
-    value, size = F.col("value"), F.col("size")
-    blocked = values.withColumn("block", F.explode(F.sequence(own, reached)))
-    sums = {"size": F.count("*"), "total": F.sum(value), "squares": F.sum(value * value)}
-    summed = blocked.withColumns({name: aggregate.over(baseline) for name, aggregate in sums.items()})
+    # Every value is repeated as an echo one period later.
+    echoed = values.withColumn("is_echo", F.explode(F.lit([False, True])))
+    placed = echoed.withColumns({"period": period_number(at, span) + is_echo.cast("int"), "offset": F.pmod(at, span)})
+    period = Window.partitionBy(*SERIES_KEY, "period")
+    earlier = period.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    from_here = period.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def over_baseline(term: Column) -> Column:
+        own, echo = (F.when(side, term).otherwise(0) for side in (~is_echo, is_echo))
+        return F.coalesce(F.sum(own).over(earlier), F.lit(0)) + F.sum(echo).over(from_here)
+
+    terms = {"size": F.lit(1), "total": value, "squares": value * value}
+    summed = placed.withColumns({name: over_baseline(term) for name, term in terms.items()})
     # Plain sums lose digits only of a deviation far below the mean, and then the ratio sets the limit.
     mean = F.try_divide("total", size)
     variance = F.greatest(F.try_divide(F.col("squares") - F.col("total") * mean, size - 1), F.lit(0.0))
-    judged = summed.where(F.col("block") == own).select(
+    judged = summed.where(~is_echo).select(
         *SERIES_KEY,
         "begin_time",
         value.alias("metric_value"),

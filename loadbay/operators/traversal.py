@@ -12,12 +12,14 @@ All functions take ``edges`` with a unique ``id`` and a ``parent`` that is null
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
-from loadbay.sources.scratch import materialize_measured
+from loadbay.operators.joins import lookup
+from loadbay.sources.scratch import materialize, materialize_measured
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
@@ -29,6 +31,8 @@ SMALL_TABLE_SETTING = "spark.loadbay.smallHierarchyRows"
 DEFAULT_SMALL_TABLE = 250_000
 LONG_STRIDE = 8
 SHORT_STRIDE = 3
+# Undecided walks may hold this many steps per node of the table before it pays to settle them first.
+GROWTH_LIMIT = 16
 # Spark compiles consecutive broadcast joins into one method, which the JVM will not optimize once
 # it is long. A coalesce that merges nothing starts a new method.
 _JOINS_PER_METHOD = 4
@@ -40,12 +44,21 @@ class PathFold:
     """An associative aggregate over a path.
 
     ``start`` is its value for one node and ``join(upper, lower)`` that of two adjoining paths.
-    ``shrink`` may replace a value by a smaller equivalent; it is applied once per pass.
+    ``shrink`` may replace a value by a smaller equivalent; it is applied once per pass. A fold that
+    ``grows`` with the length of its path is not carried far along walks that reach no root.
     """
 
     start: Column
     join: Callable[[Column, Column], Column]
     shrink: Callable[[Column], Column] | None = None
+    grows: bool = False
+
+
+class _Pass(NamedTuple):
+    """The walks that a pass extended, and how long they were before."""
+
+    walks: DataFrame
+    step: int
 
 
 def own_value(value: Column) -> PathFold:
@@ -112,58 +125,79 @@ def _one_node_walks(edges: DataFrame, folds: Mapping[str, PathFold]) -> DataFram
     return edges.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _continued_walk(folds: Mapping[str, PathFold]) -> list[Column]:
+def _continued_walk(folds: Mapping[str, PathFold], keep_circling: bool) -> list[Column]:
     """The columns of a walk continued by the walk above it, if there is one."""
     found = _up("id").isNotNull()
     # Two stretches of a walk with the same smallest id both hold that node. The walk has then been
     # all the way around a cycle, and the id is the smallest on it.
     repeated = F.when((_up("low") == F.col("low")) | (_up("low") == F.col("last_low")), _up("low"))
+    cycle_id = F.coalesce("cycle_id", _up("cycle_id"), repeated)
     columns = {
         "id": F.col("id"),
-        "next": _up("next"),
+        "next": _up("next") if keep_circling else F.when(cycle_id.isNull(), _up("next")),
         "top": F.coalesce(_up("top"), "top"),
         "lvl": F.col("lvl") + F.coalesce(_up("lvl"), F.lit(0)),
         "status": F.when(found, _up("status")).otherwise(F.coalesce("status", F.lit(ORPHANED))),
         "low": F.least("low", _up("low")),
         "last_low": _up("low"),
-        "cycle_id": F.coalesce("cycle_id", _up("cycle_id"), repeated),
+        "cycle_id": cycle_id,
     }
     for name, fold in folds.items():
         columns[name] = F.when(found, fold.join(_up(name), F.col(name))).otherwise(F.col(name))
     return [value.alias(name) for name, value in columns.items()]
 
 
+def _only_rooted(walks: DataFrame, stops: DataFrame) -> DataFrame:
+    """The walks that will reach a root, found by finishing the climb without any fold."""
+    hopeful = stops.union(walks).where(_is_open() | (F.col("status") == ROOTED))
+    rooted = rooted_paths(hopeful.select("id", F.col("next").alias("parent")))
+    return materialize(walks.join(rooted, "id", "left_semi"))
+
+
 def _climb(
-    edges: DataFrame, folds: Mapping[str, PathFold], rooted_only: bool = False, keep_circling: bool = False
-) -> DataFrame:
-    continued = _continued_walk(folds)
-    is_cyclic = F.col("cycle_id").isNotNull()
+    edges: DataFrame,
+    folds: Mapping[str, PathFold],
+    rooted_only: bool = False,
+    keep_circling: bool = False,
+    restart_folds: bool = False,
+) -> list[_Pass]:
+    """The one-node walks, and then every pass. With ``restart_folds`` a fold sees only its pass's stops."""
+    continued = _continued_walk(folds, keep_circling)
+    restarted = {name: fold.start for name, fold in folds.items() if restart_folds}
     tidied = {name: fold.shrink(F.col(name)) for name, fold in folds.items() if fold.shrink}
-    tidied["status"] = F.when(is_cyclic, CYCLIC).otherwise(F.col("status"))
-    if not keep_circling:
-        tidied["next"] = F.when(~is_cyclic, F.col("next"))
+    tidied["status"] = F.when(F.col("cycle_id").isNotNull(), CYCLIC).otherwise(F.col("status"))
+    may_waste = rooted_only and any(fold.grows for fold in folds.values())
 
     latest = candidates = _one_node_walks(edges, folds)
-    size, reach, finished = _count_nodes(edges), 1, []
+    size = num_nodes = _count_nodes(edges)
+    passes, reach = [_Pass(latest, 0)], 1
     while True:
-        finished.append(latest.where(~_is_open()))
         stops, size, stride = _stops(candidates, size, latest.where(_is_open()))
-        reach *= stride
         latest, seen = materialize_measured(
             _hop(latest.where(_is_open()), stops, continued, stride - 1).withColumns(tidied),
             size=F.count("*"),
             undecided=F.count_if(F.col("status").isNull()),
             longest_rooted=F.max(F.when(F.col("status") == ROOTED, F.col("lvl"))),
         )
+        passes.append(_Pass(latest, reach))
+        reach *= stride
         # Levels have no gaps: unless a rooted walk is as long as walks now get, none is longer.
         if not seen["undecided"] or (rooted_only and seen["longest_rooted"] != reach):
-            return reduce(DataFrame.union, finished, latest).drop("low", "last_low")
-        candidates, size = stops.where(~_is_open()).union(latest), size + seen["size"]
+            return passes
+        ended = stops.where(~_is_open())
+        if may_waste and seen["undecided"] * reach > GROWTH_LIMIT * num_nodes:
+            latest, may_waste = _only_rooted(latest, ended), False
+        latest = latest.withColumns(restarted)
+        candidates, size = ended.union(latest), size + seen["size"]
+
+
+def _final_walks(passes: list[_Pass]) -> DataFrame:
+    return reduce(DataFrame.union, (done.walks.where(~_is_open()) for done in passes[:-1]), passes[-1].walks)
 
 
 def rooted_paths(edges: DataFrame, **folds: PathFold) -> DataFrame:
     """``id``, ``lvl`` (1 for a root), ``root_id`` and each fold, for the nodes that a root reaches."""
-    rooted = _climb(edges, folds, rooted_only=True).where(F.col("status") == ROOTED)
+    rooted = _final_walks(_climb(edges, folds, rooted_only=True)).where(F.col("status") == ROOTED)
     return rooted.select("id", F.col("lvl").cast("int"), F.col("top").alias("root_id"), *folds)
 
 
@@ -175,7 +209,34 @@ def all_walks(edges: DataFrame, keep_circling: bool = False, **folds: PathFold)
     ``keep_circling`` all cyclic walks take equally many steps, so that their ``next`` nodes are
     exactly the nodes on cycles.
     """
-    return _climb(edges, folds, keep_circling=keep_circling)
+    return _final_walks(_climb(edges, folds, keep_circling=keep_circling)).drop("low", "last_low")
+
+
+def ancestor_pairs(edges: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Each ``id``, or each of those in ``start``, with every ``ancestor_id`` on its walk and the ``distance``.
+
+    No row ever holds a whole walk. Each pass notes just the few stops by which it extended a walk,
+    and going back through the passes replaces every stop by the stops that it stood for.
+    """
+    route = PathFold(F.array("id"), lambda upper, lower: F.concat(lower, upper))
+    passes = _climb(edges, {"route": route}, restart_folds=True)
+    walks = _final_walks(passes) if start is None else _final_walks(passes).join(start, "id", "left_semi")
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def unfolded(chosen: Column) -> DataFrame:
+        # The longest walks all end in the last pass, so they are dealt out before they are unfolded.
+        pairs = walks.where(chosen).select("id").repartition(tasks, "id")
+        pairs = pairs.withColumns({"ancestor_id": F.col("id"), "distance": F.lit(0).cast("long")})
+        for extended, step in reversed(passes[1:]):
+            routed = lookup(pairs, extended.select("id", "route"), {"id": F.col("ancestor_id")})
+            stops = F.posexplode(F.coalesce("route", F.array("ancestor_id"))).alias("hop", "stop")
+            pairs = routed.select("id", "distance", stops).select(
+                "id", F.col("stop").alias("ancestor_id"), (F.col("distance") + F.col("hop") * step).alias("distance")
+            )
+        return pairs
+
+    circling = unfolded(F.col("status") == CYCLIC).groupBy("id", "ancestor_id").min("distance")
+    return unfolded(F.col("status") != CYCLIC).union(circling).withColumn("distance", F.col("distance").cast("int"))
 
 
 def roll_up(forest: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:

@@ -73,7 +73,7 @@ def _weight_list(edges: DataFrame, scale: int) -> PathFold:
         return F.when(F.size(weights) > _SHORT_LIST, pruned).otherwise(weights)
 
     all_shares = edges.where(~F.col("weight").between(0, 1)).isEmpty()
-    return PathFold(F.array(F.col("weight").cast(_EXACT)), F.concat, shrink if all_shares else None)
+    return PathFold(F.array(F.col("weight").cast(_EXACT)), F.concat, shrink if all_shares else None, grows=True)
 
 
 def _rounded_stepwise(scale: int) -> Column:
@@ -115,7 +115,8 @@ def path_product_stepwise(
 
 def path_formulas(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Each node's product spelled out as text, such as ``0.95*0.40``, to show how it came about."""
-    formula = PathFold(F.col("weight").cast("string"), lambda upper, lower: F.concat(upper, F.lit("*"), lower))
+    factor = F.col("weight").cast("string")
+    formula = PathFold(factor, lambda upper, lower: F.concat(upper, F.lit("*"), lower), grows=True)
     return rooted_paths(columns.weighted_edges(nodes), formula=formula).select("id", "lvl", "formula")
 
 

@@ -18,7 +18,7 @@ _CONNECTION_STATES = ("08", "28")
 
 
 def _holds_whole_numbers(data_type: T.DataType) -> bool:
-    return isinstance(data_type, T.IntegralType) or isinstance(data_type, T.DecimalType) and not data_type.scale
+    return isinstance(data_type, T.IntegralType) or (isinstance(data_type, T.DecimalType) and not data_type.scale)
 
 
 def _is_connection_failure(error: Exception) -> bool:

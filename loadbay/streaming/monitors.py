@@ -46,7 +46,7 @@ def run_statistics(runs: DataFrame, feed: Feed, statistics: StoredTable, as_of:
 def _still_relevant(runs: DataFrame, count: int) -> DataFrame:
     """Each target's latest successes, with their ``place``, and the failures since the very latest."""
     successes = latest_runs(runs.where(succeeded()), count)
-    newest = successes.where(F.col("place") == 1).select(*RUN_TARGET, F.col("load_inst").alias("last_success"))
+    newest = runs.where(succeeded()).groupBy(RUN_TARGET).agg(F.max("load_inst").alias("last_success"))
     unrecovered = F.col("last_success").isNull() | (F.col("load_inst") > F.col("last_success"))
     failures = lookup(runs.where(~succeeded()), newest, RUN_TARGET).where(unrecovered).drop("last_success")
     return successes.unionByName(failures, allowMissingColumns=True)

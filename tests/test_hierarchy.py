@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import InvalidArgument
 from loadbay.operators import hierarchy, yields
 from loadbay.operators.traversal import SMALL_TABLE_SETTING
+from loadbay.sources.scratch import CHECKPOINT_SETTING
 from loadbay.sources.tables import SCHEMAS, local_rows
 from tests.support import entry, plant_table, rows, values
 
@@ -97,7 +99,7 @@ def test_walk(nodes, tangle, any_size):
     assert rows(hierarchy.walk(nodes)) == expected
 
 
-def test_ancestors(nodes, tangle):
+def test_ancestors(nodes, tangle, any_size):
     expected = [(node, above, steps) for node, walk in tangle.walks.items() for steps, above in enumerate(walk)]
     assert rows(hierarchy.ancestors(nodes)) == sorted(expected)
 
@@ -202,6 +204,16 @@ def test_any_column_names_and_id_type_will_do(spark):
     assert values(hierarchy.walk(staff, columns, with_path=False), "lvl") == [1, 2, 3]
 
 
+def test_no_long_paths_are_built_around_a_cycle(spark):
+    def scratch_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
+
+    before = scratch_bytes()
+    parent = "CASE WHEN id < 600 THEN nullif(id - 1, -1) WHEN id < 9999 THEN id + 1 ELSE 600 END AS prior_id"
+    assert hierarchy.walk(spark.range(10_000).selectExpr("id", parent)).count() == 600
+    assert scratch_bytes() - before < 5_000_000
+
+
 def test_repeated_ids_are_refused(spark):
     twice = local_rows(spark, [(1, None), (2, 1), (2, 2)], "id int, prior_id int")
     with pytest.raises(InvalidArgument, match="unique"):
