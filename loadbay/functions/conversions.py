@@ -75,6 +75,16 @@ def convert(value: Column, from_type: T.DataType, to: T.StructField) -> Column:
     return _fail_where(value.isNotNull() & converted.isNull(), converted, to)
 
 
+def _drops_detail(text: Column, converted: Column, data_type: T.DataType) -> Column:
+    """Whether text says more than the float, date or timestamp made from it. When in doubt, it does."""
+    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
+        return text.rlike(r"\.[0-9]{6}0*[1-9]")
+    if not isinstance(data_type, T.FloatType | T.DoubleType | T.DateType):
+        return F.lit(False)
+    finer = "timestamp_ntz" if isinstance(data_type, T.DateType) else "decimal(38,18)"
+    return F.coalesce(converted.cast("string").try_cast(finer) != text.try_cast(finer), F.lit(True))
+
+
 def conversion_outcome(value: Column, from_type: T.DataType, to: T.StructField) -> Column:
     """What converting would do to a value: ``null``, ``failed``, ``rounded`` or ``exact``.
 
@@ -85,7 +95,9 @@ def conversion_outcome(value: Column, from_type: T.DataType, to: T.StructField)
     if isinstance(from_type, T.StringType) and (scale := _scale(to.dataType)) is not None:
         failed |= ~F.trim(value).rlike(PLAIN_DECIMAL)
         rounded = value.rlike(rf"\.[0-9]{{{scale}}}0*[1-9]")
-    elif isinstance(from_type, T.StringType) or isinstance(to.dataType, T.StringType):
+    elif isinstance(from_type, T.StringType):
+        rounded = _drops_detail(value, converted, to.dataType)
+    elif isinstance(to.dataType, T.StringType):
         rounded = F.lit(False)
     else:
         rounded = ~converted.try_cast(from_type).eqNullSafe(value)

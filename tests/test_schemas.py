@@ -129,6 +129,20 @@ def test_the_loss_check_sorts_values_into_four_classes(spark):
     assert rows(counts) == [("v", "decimal(8,2)", 1, len(failed), len(rounded), len(exact))]
 
 
+@pytest.mark.parametrize(
+    ("to_type", "exact", "rounded"),
+    [
+        ("date", "2024-01-31", "2024-01-31 15:00"),
+        ("timestamp_ntz", "2024-01-31 15:00:00.123456000", "2024-01-31 15:00:00.1234567"),
+        ("float", "0.10", "16777217"),
+        ("double", "1e3", "9" * 30),
+    ],
+)
+def test_text_that_would_lose_detail_counts_as_rounded(spark, to_type, exact, rounded):
+    table = local_rows(spark, [(exact,), (exact,), (rounded,)], "v string")
+    assert rows(retyping.loss_check(table, {"v": to_type}), "num_exact", "num_rounded") == [(2, 1)]
+
+
 def test_a_conversion_catches_up_appends_and_keeps_order_and_partitions(spark, table):
     table.save(local_rows(spark, [(1, "a"), (12, "b"), (None, "c")], "v int, w string"), partition_by="v div 10")
     with retyping.Conversion(table, {"V": "decimal(5,0)"}) as conversion:
