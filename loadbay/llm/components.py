@@ -1,0 +1,43 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.operators.joins import lookup
+from loadbay.sources.scratch import materialize
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours to its lowest one."""
+    found = lookup(edges, _lowest_neighbours(edges), {"node": F.col("low")})
+    return found.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's lower neighbours to its lowest one."""
+    found = lookup(edges, _lowest_neighbours(edges), {"node": F.col("high")})
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return found.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a lower neighbour has no other neighbour."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the lowest node that it can reach, for every node that is not a root.
+
+    ``edges`` has the columns ``high`` and ``low``, with ``high > low``. The number of passes is at most
+    quadratic in the logarithm of the largest component, and no step gathers a node's neighbours.
+    """
+    edges = materialize(edges.select("high", "low").distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
