@@ -185,7 +185,7 @@ class _Codec:
 
     def _query(self, sql: str, name: str, columns: dict[str, np.ndarray]) -> pa.Table:
         self._db.register(name, pa.table(columns))
-        return self._db.execute(sql).to_arrow_table()
+        return self._db.sql(sql).to_arrow_table()
 
     def _merge(self, words: pa.Array, sql: str) -> pa.Array:
         octets, lengths = _flat(words, "u1")

@@ -51,18 +51,13 @@ class ModelSettings:
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    levels: int = 2
+    levels: int = 3
     hash_bits: int = 14
     frequent_words: int = 1 << 18
     steps: int = 2
     minibatch: int = 2048
-    rate: float = 4.0
-    patience: float = 100.0
-
-    def __post_init__(self) -> None:
-        sizes = [self.levels, self.frequent_words, self.steps, self.minibatch, *map(min, self.features)]
-        if not self.features or min(sizes) < 1 or self.hash_bits < 8:
-            raise InvalidArgument("a model needs features, positive sizes and distances, and at least 8 hash bits")
+    rate: float = 6.0
+    patience: float = 60.0
 
     @property
     def rows(self) -> int:
@@ -216,6 +211,9 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text; a null or empty
     text is only its end. A model of no documents knows no token and gives every text probability one.
     """
+    sizes = [settings.levels, settings.frequent_words, settings.minibatch, *map(min, settings.features)]
+    if not settings.features or min(sizes) < 1 or settings.hash_bits < 8:
+        raise InvalidArgument("a model needs features, positive sizes and distances, and at least 8 hash bits")
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
     counts, found = materialize_measured(
