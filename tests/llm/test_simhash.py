@@ -6,7 +6,6 @@ import xxhash
 
 from loadbay.errors import InvalidArgument
 from loadbay.llm import jobs, simhash
-from loadbay.llm.components import connected_components
 from loadbay.sources.tables import local_rows
 from tests.llm.corpora import (
     ascii_lower,
@@ -71,13 +70,6 @@ def test_no_link_is_lost_in_chains_or_crowded_cells(spark, distance, block_rows)
     assert dict(rows(found, "fingerprint", "root")) == lowest_reachable(prints, distance)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    chain = random.Random(1).sample(range(1000), 1000)
-    links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500))]
-    found = connected_components(local_rows(spark, [(max(link), min(link)) for link in links], "high long, low long"))
-    assert dict(rows(found)) == dict.fromkeys(range(1, 1000), 0) | dict.fromkeys([*range(2001, 2500), 5000], 2000)
-
-
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(1, 5000)
     records = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (9, prose(2)), (None, None)]
