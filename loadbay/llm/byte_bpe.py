@@ -150,7 +150,8 @@ def read_vocabulary(path: str | Path | None = None, pattern: str = SPLIT_PATTERN
 def _packed_ids(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of ``counts`` ids, each run as one binary value."""
     offsets = 4 * np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
 def _joined(values: pa.Array, offsets: pa.Array | list[int]) -> pa.Array:
@@ -217,8 +218,8 @@ class _Codec:
         decoded = []
         for some in slices(encoded, _DECODED_AT_ONCE_BYTES):
             ids, counts = _flat(some, "<i4")
-            text_nos = np.arange(len(some), dtype=np.int32)
-            tokens = {"text_no": np.repeat(text_nos, counts), "place": places_within(counts).astype(np.int32), "id": ids}
+            text_nos, places = np.arange(len(some), dtype=np.int32), places_within(counts).astype(np.int32)
+            tokens = {"text_no": np.repeat(text_nos, counts), "place": places, "id": ids}
             found = self._query(DECODE_TEXTS, "text_tokens", tokens)
             texts = found["bytes"].combine_chunks().cast(pa.binary()).take(pc.index_in(text_nos, found["text_no"]))
             decoded.append(pc.if_else(counts == 0, b"", texts))

@@ -47,15 +47,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
     model = language_model.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = language_model.score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = language_model.score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, with cutoffs certified per language on the labels."""
     judged = quality.judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"), stratum="lang")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,16 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held.to_batches()
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
+    """The ``wanted`` highest counts. A histogram first rules out the long tail, which then meets in no task."""
+    octave = F.floor(F.log2("count"))
+    lowest = reached = 0
+    for lowest, tokens in sorted(counts.groupBy(octave).count().collect(), reverse=True):
+        if (reached := reached + tokens) >= wanted:
+            break
+    return counts.where(octave >= lowest).orderBy(F.desc("count"), "token").limit(wanted).toArrow()
+
+
 def _untrained(frequent: pa.Table, total_mass: int, settings: ModelSettings) -> Network:
     """Give three quarters of the subclasses to single words, and the rest to bands of equal mass."""
     counts, last = frequent["count"].to_numpy(), CHOICES**settings.levels - 1
@@ -219,7 +229,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     counts, found = materialize_measured(
         counts.agg(F.sum("count").alias("count")), tokens=F.coalesce(F.sum("count"), F.lit(0)), distinct=F.count("*")
     )
-    frequent = counts.orderBy(F.desc("count"), "token").limit(settings.frequent_words).toArrow()
+    frequent = _most_frequent(counts, settings.frequent_words)
     network = _untrained(frequent, found["tokens"] + found["distinct"] + 1, settings)
     for step in range(settings.steps):
         network = _trained_on(texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step), network)

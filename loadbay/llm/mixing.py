@@ -48,19 +48,27 @@ def pfair_period(weights: Sequence[int]) -> list[tuple[int, int, int]]:
 
 
 def temperature_weights(
-    docs: DataFrame, exponent: float = 0.5, source: str = "source", named: int = 1_000, resolution: int = 10_000
+    docs: DataFrame,
+    exponent: float = 0.5,
+    source: str = "source",
+    min_share: float = 0.001,
+    max_boost: float = 3,
+    resolution: int = 10_000,
 ) -> dict[str | None, int]:
-    """Weights in proportion to ``documents ** exponent`` that sum to about ``resolution``.
+    """Weights in proportion to ``documents ** exponent``, in parts of ``resolution``.
 
-    The ``named`` largest sources get a weight each. All others and the null source are pooled under None.
+    Sources with less than ``min_share`` of the documents, and the null source, are pooled under None, so at most
+    ``1 / min_share`` are named. No source gets more than ``max_boost`` times its share of the documents: a mix ends
+    when one runs out, and a few stray documents should not end it early.
     """
+    size = docs.count()
     sizes = docs.groupBy(column(source).cast("string").alias("source")).count()
-    largest = sizes.where(F.col("source").isNotNull()).orderBy(F.desc("count"), "source").limit(named)
-    counts: dict[str | None, int] = dict(largest.collect())
-    if pooled := docs.count() - sum(counts.values()):
+    named = sizes.where(F.col("source").isNotNull() & (F.col("count") >= min_share * size))
+    counts: dict[str | None, int] = dict(named.collect())
+    if pooled := size - sum(counts.values()):
         counts[None] = pooled
-    whole = sum(count**exponent for count in counts.values())
-    return {name: max(round(resolution * count**exponent / whole), 1) for name, count in counts.items()}
+    whole = math.fsum(count**exponent for count in counts.values())
+    return {name: round(resolution * min(n**exponent / whole, max_boost * n / size)) for name, n in counts.items()}
 
 
 def _lanes(weights: Weights) -> dict[str | None, int]:
@@ -126,7 +134,7 @@ def _schedule(docs: DataFrame, weights: Weights, source: str, block_rows: int, s
 def mixing_schedule(
     docs: DataFrame, weights: Weights, source: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
-    """Report each document's ``target_share``, ``block``, ``release``, ``deadline``, ``selected``, ``slot``, ``position``.
+    """Report each document's ``block``, that block's ``release``, ``deadline`` and ``slot``, and its ``position``.
 
     ``weights`` are whole numbers by source. The key None stands for the null source and all that are not
     named, together; without it they have no share. The mix ends at the first slot whose source has run out, so

@@ -168,7 +168,8 @@ def find_secrets(
         raise InvalidArgument("false_discovery must be in (0, 1), and tokens need at least four characters")
     kinds = [*patterns, Pattern(RANDOM_KIND, rf"[A-Za-z0-9+/_-]{{{min_token_chars},}}")]
     matches = F.concat(*(_matches(whole_text(), kind_no, pattern) for kind_no, pattern in enumerate(kinds)))
-    scanned = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), matches.alias("found")))
+    scanned = docs.select("doc_id", matches.alias("found"))
+    scanned = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()))
 
     step = F.least(F.greatest(F.floor(F.col("test.evidence") * _STEPS_PER_SIGMA), F.lit(0)), F.lit(_MAX_STEP))
     found = scanned.select("row_no", F.inline("found")).withColumns(

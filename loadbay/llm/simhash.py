@@ -112,8 +112,8 @@ def _count_filter(rows: np.ndarray, shared_bytes: int) -> tuple[np.ndarray, np.n
 
     following = np.arange(1, len(terms) + 1)
     partners = np.searchsorted(terms, terms, side="right") - following
-    hits = np.repeat(postings, partners) * len(rows) + postings[np.repeat(following, partners) + places_within(partners)]
-    pairs, tally = np.unique(hits, return_counts=True)
+    left, right = np.repeat(postings, partners), postings[np.repeat(following, partners) + places_within(partners)]
+    pairs, tally = np.unique(left * len(rows) + right, return_counts=True)
     return np.divmod(pairs[known + tally >= shared_bytes], len(rows))
 
 

@@ -40,10 +40,10 @@ def expected_ids():
 
 
 def test_the_job_matches_the_tokenizer_library(spark, expected_ids):
-    expected = [
-        (doc_id, len(ids := expected_ids(text)) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
-        for doc_id, text in stored_records("documents", "doc_id", "text", scale="sf0.01")
-    ]
+    expected = []
+    for doc_id, text in stored_records("documents", "doc_id", "text", scale="sf0.01"):
+        ids = expected_ids(text)
+        expected.append((doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))))
     assert rows(jobs.token_round_trip(spark, data_dir("sf0.01"))) == in_order(expected)
 
 

@@ -8,7 +8,15 @@ import pytest
 
 from loadbay.llm import jobs
 from loadbay.llm.language_model import ModelSettings, score_documents, train_language_model
-from tests.llm.corpora import ascii_lower, documents, in_order, odd_records, stored_records, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    documents,
+    in_order,
+    odd_records,
+    stored_records,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import data_dir, rows
 
 BASE = ["doc_id", "n_tokens", "n_known", "base_score"]

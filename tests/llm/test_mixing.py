@@ -45,7 +45,8 @@ def test_blocks_run_earliest_deadline_first_until_a_source_is_used_up(spark):
 
 def test_the_mix_is_in_schedule_order_however_the_input_is_partitioned(spark):
     docs, weights = sources(spark, a=100, b=100), {"a": 1, "b": 3}
-    expected = [doc_id for _, doc_id in rows(mixing.mixing_schedule(docs, weights).where("selected"), "position", "doc_id")]
+    selected = mixing.mixing_schedule(docs, weights).where("selected")
+    expected = [doc_id for _, doc_id in rows(selected, "position", "doc_id")]
     assert [row.doc_id for row in mixing.mix_sources(docs.repartition(7), weights).collect()] == expected
 
 
@@ -59,7 +60,12 @@ def test_odd_rows_come_through_unchanged(spark):
 
 def test_temperature_weights_pool_the_small_sources(spark):
     docs = sources(spark, a=900, b=400, c=60, d=40)
-    assert mixing.temperature_weights(docs, named=2, resolution=60) == {"a": 30, "b": 20, None: 10}
+    assert mixing.temperature_weights(docs, min_share=0.1, resolution=60) == {"a": 30, "b": 20, None: 10}
+
+
+def test_a_stray_document_does_not_end_the_mix_early(spark):
+    docs = sources(spark, a=6000, b=6000, stray=1)
+    assert mixing.mix_sources(docs, mixing.temperature_weights(docs)).count() > 11_900
 
 
 def test_a_missing_source_ends_the_mix_at_its_first_slot(spark):

@@ -39,7 +39,8 @@ def test_the_jobs_measures_match_brute_force(spark):
 
 def test_odd_rows_without_labels_get_the_base_verdict(spark):
     eight = "a b c d e f g h"
-    records = [*odd_records(), (20, "x " * 9), (21, f"{eight} {prose(1)} {eight}"), (22, "a|\n \n \na|\na| \n"), (23, "y " * 50_000)]
+    repetitive = ["x " * 9, f"{eight} {prose(1)} {eight}", "a|\n \n \na|\na| \n", "y " * 50_000]
+    records = [*odd_records(), *enumerate(repetitive, start=20)]
     docs = with_clashing_columns(documents(spark, records).withColumn("lang", F.lit(None).cast("string")))
     judged = quality.judge_quality(docs, labels_of(spark, []))
     assert rows(judged, *BASE) == in_order(plain_measures(*record) for record in records)
@@ -72,7 +73,8 @@ def test_a_cutoff_stays_within_the_risk_however_many_bad_documents_lie_below_it(
 def test_only_strata_with_enough_labels_get_cutoffs(spark):
     good = [(n, prose(n), None if n < 700 else "rare") for n in range(720)]
     bad = [(1000 + n, junk(n), None if n < 20 else "rare") for n in range(30)]
-    unlabelled = [(2000, junk(50), None), (2001, junk(51), "rare"), *[(2002, prose(2002), None)] * 2, (None, junk(52), None)]
+    unlabelled = [(2000, junk(50), None), (2001, junk(51), "rare"), (None, junk(52), None)]
+    unlabelled += [(2002, prose(2002), None)] * 2
     labels = [*((n, 1) for n, *_ in good), *((n, 0) for n, *_ in bad), (0, 0), (1, 1), (2000, None), (None, 1)]
     docs = with_clashing_columns(documents(spark, good + bad + unlabelled, ", lang string"))
     kept = quality.drop_low_quality(docs, labels_of(spark, labels))

@@ -81,7 +81,8 @@ def test_random_tokens_of_every_encoding_are_found_and_ordinary_ones_are_not(spa
 
 
 def test_the_encoding_is_the_narrowest_that_fits(spark):
-    samples = {"0123": "decimal", "01af": "hex", "face": "base62", "A2Z7": "base32", "a+Z0": "base64", "a-_0": "base64url"}
+    samples = {"0123": "decimal", "01af": "hex", "face": "base62", "A2Z7": "base32", "a+Z0": "base64"}
+    samples |= {"a-_0": "base64url", "a/_0": "mixed"}
     tokens = local_rows(spark, [(token,) for token in samples], "token string")
     assert dict(rows(tokens.select("token", secret_scan.randomness(F.col("token"))["encoding"]))) == samples
 

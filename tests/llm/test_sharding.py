@@ -20,7 +20,8 @@ def placed(spark, tree):
 
 def assert_gapless(manifest):
     slots = rows(manifest, "shard", "slot")
-    assert slots == [(shard, slot) for shard, size in Counter(shard for shard, _ in slots).items() for slot in range(size)]
+    sizes = Counter(shard for shard, _ in slots)
+    assert slots == [(shard, slot) for shard, size in sizes.items() for slot in range(size)]
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
@@ -61,7 +62,8 @@ def test_odd_rows_are_listed_and_written_to_the_same_shards(spark, tmp_path):
     docs, tree = with_clashing_columns(documents(spark, odd_records())), sharding.even_tree(3)
     manifest = sharding.shard_manifest(docs, tree)
     texts = [(doc_id, (text or "").encode()) for doc_id, text in odd_records()]
-    assert rows(manifest, "doc_id", "text_bytes", "text_crc32") == in_order((i, len(t), zlib.crc32(t)) for i, t in texts)
+    expected = in_order((doc_id, len(text), zlib.crc32(text)) for doc_id, text in texts)
+    assert rows(manifest, "doc_id", "text_bytes", "text_crc32") == expected
     assert_gapless(manifest)
     sharding.write_shards(docs, tree, str(tmp_path / "shards"))
     assert rows(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard") == rows(manifest, "doc_id", "shard")

@@ -104,4 +104,5 @@ def test_the_model_carries_the_rules_over_to_unruled_hosts(spark):
 
 def test_no_pages_and_no_rules(spark):
     assert rows(url_filter.judge_urls(pages_of(spark, []), jobs.URL_RULES)) == []
-    assert rows(url_filter.judge_urls(pages_of(spark, [(1, "http://a.test/")]), []), "rule", "verdict") == [(None, "allow")]
+    unruled = url_filter.judge_urls(pages_of(spark, [(1, "http://a.test/")]), [])
+    assert rows(unruled, "rule", "verdict") == [(None, "allow")]
