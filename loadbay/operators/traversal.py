@@ -25,12 +25,8 @@ ROOTED = "rooted"
 ORPHANED = "orphaned"
 CYCLIC = "cyclic"
 
-# A pass multiplies a walk's length by its stride, at one join for each step of the stride. Against
-# a small table, which Spark broadcasts, the joins are nearly free; against a large one each shuffles.
-SMALL_TABLE_SETTING = "spark.loadbay.smallHierarchyRows"
-DEFAULT_SMALL_TABLE = 250_000
-LONG_STRIDE = 8
-SHORT_STRIDE = 3
+# A pass multiplies a walk's length by this, at one join for each further step. The joins share their right side.
+STRIDE = 8
 # Undecided walks may hold this many steps per node of the table before it pays to settle them first.
 GROWTH_LIMIT = 16
 # Spark compiles consecutive broadcast joins into one method, which the JVM will not optimize once
@@ -55,10 +51,11 @@ class PathFold:
 
 
 class _Pass(NamedTuple):
-    """The walks that a pass extended, and how long they were before."""
+    """The walks that a pass extended, how long they were before, and whether any went around a cycle."""
 
     walks: DataFrame
     step: int
+    has_cycles: bool = False
 
 
 def own_value(value: Column) -> PathFold:
@@ -74,28 +71,14 @@ def _up(name: str) -> Column:
     return F.col(f"up_{name}")
 
 
-def _stops(table: DataFrame, size: int, pointers: DataFrame) -> tuple[DataFrame, int, int]:
-    """The table to join a pass against, its size, and the stride that suits it.
-
-    A large table is first cut down to the rows that something points at. That drops every leaf at
-    once and ever more nodes later, and a row that is dropped is never needed again.
-    """
-    small = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE)))
-    if size > small:
-        wanted = pointers.select(F.col("next").alias("id")).distinct()
-        table, seen = materialize_measured(table.join(wanted, "id", "left_semi"), size=F.count("*"))
-        size = seen["size"]
-    return table, size, LONG_STRIDE if size <= small else SHORT_STRIDE
-
-
-def _hop(rows: DataFrame, stops: DataFrame, columns: list[Column], times: int) -> DataFrame:
-    """Join rows to the stop they point at and select ``columns``, some ``times`` over.
+def _hop(rows: DataFrame, stops: DataFrame, columns: list[Column]) -> DataFrame:
+    """Join rows to the stop they point at and select ``columns``, for each step of a stride.
 
     Rows without a pointer are shuffled by their own id; as nulls they would all meet in one task.
     """
     above = stops.toDF(*(f"up_{name}" for name in stops.columns))
     points_at = (F.coalesce("next", "id") == _up("id")) & _is_open()
-    for done in range(times):
+    for done in range(STRIDE - 1):
         if done and done % _JOINS_PER_METHOD == 0:
             rows = rows.coalesce(_ANY_NUMBER)
         rows = rows.join(above, points_at, "left").select(columns)
@@ -147,15 +130,17 @@ def _continued_walk(folds: Mapping[str, PathFold], keep_circling: bool) -> list[
     return [value.alias(name) for name, value in columns.items()]
 
 
-def _only_rooted(walks: DataFrame, stops: DataFrame) -> DataFrame:
+def _only_rooted(walks: DataFrame, stops: DataFrame, num_nodes: int) -> DataFrame:
     """The walks that will reach a root, found by finishing the climb without any fold."""
     hopeful = stops.union(walks).where(_is_open() | (F.col("status") == ROOTED))
-    rooted = rooted_paths(hopeful.select("id", F.col("next").alias("parent")))
+    passes = _climb(hopeful.select("id", F.col("next").alias("parent")), num_nodes, {}, rooted_only=True)
+    rooted = _final_walks(passes).where(F.col("status") == ROOTED)
     return materialize(walks.join(rooted, "id", "left_semi"))
 
 
 def _climb(
     edges: DataFrame,
+    num_nodes: int,
     folds: Mapping[str, PathFold],
     rooted_only: bool = False,
     keep_circling: bool = False,
@@ -168,27 +153,25 @@ def _climb(
     tidied["status"] = F.when(F.col("cycle_id").isNotNull(), CYCLIC).otherwise(F.col("status"))
     may_waste = rooted_only and any(fold.grows for fold in folds.values())
 
-    latest = candidates = _one_node_walks(edges, folds)
-    size = num_nodes = _count_nodes(edges)
+    latest = stops = _one_node_walks(edges, folds)
     passes, reach = [_Pass(latest, 0)], 1
     while True:
-        stops, size, stride = _stops(candidates, size, latest.where(_is_open()))
         latest, seen = materialize_measured(
-            _hop(latest.where(_is_open()), stops, continued, stride - 1).withColumns(tidied),
-            size=F.count("*"),
+            _hop(latest.where(_is_open()), stops, continued).withColumns(tidied),
+            cyclic=F.count_if(F.col("status") == CYCLIC),
             undecided=F.count_if(F.col("status").isNull()),
             longest_rooted=F.max(F.when(F.col("status") == ROOTED, F.col("lvl"))),
         )
-        passes.append(_Pass(latest, reach))
-        reach *= stride
+        passes.append(_Pass(latest, reach, seen["cyclic"] > 0))
+        reach *= STRIDE
         # Levels have no gaps: unless a rooted walk is as long as walks now get, none is longer.
         if not seen["undecided"] or (rooted_only and seen["longest_rooted"] != reach):
             return passes
         ended = stops.where(~_is_open())
         if may_waste and seen["undecided"] * reach > GROWTH_LIMIT * num_nodes:
-            latest, may_waste = _only_rooted(latest, ended), False
+            latest, may_waste = _only_rooted(latest, ended, num_nodes), False
         latest = latest.withColumns(restarted)
-        candidates, size = ended.union(latest), size + seen["size"]
+        stops = ended.union(latest)
 
 
 def _final_walks(passes: list[_Pass]) -> DataFrame:
@@ -197,7 +180,7 @@ def _final_walks(passes: list[_Pass]) -> DataFrame:
 
 def rooted_paths(edges: DataFrame, **folds: PathFold) -> DataFrame:
     """``id``, ``lvl`` (1 for a root), ``root_id`` and each fold, for the nodes that a root reaches."""
-    rooted = _final_walks(_climb(edges, folds, rooted_only=True)).where(F.col("status") == ROOTED)
+    rooted = _final_walks(_climb(edges, _count_nodes(edges), folds, rooted_only=True)).where(F.col("status") == ROOTED)
     return rooted.select("id", F.col("lvl").cast("int"), F.col("top").alias("root_id"), *folds)
 
 
@@ -209,7 +192,8 @@ def all_walks(edges: DataFrame, keep_circling: bool = False, **folds: PathFold)
     ``keep_circling`` all cyclic walks take equally many steps, so that their ``next`` nodes are
     exactly the nodes on cycles.
     """
-    return _final_walks(_climb(edges, folds, keep_circling=keep_circling)).drop("low", "last_low")
+    passes = _climb(edges, _count_nodes(edges), folds, keep_circling=keep_circling)
+    return _final_walks(passes).drop("low", "last_low")
 
 
 def ancestor_pairs(edges: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -219,7 +203,7 @@ def ancestor_pairs(edges: DataFrame, start: DataFrame | None = None) -> DataFram
     and going back through the passes replaces every stop by the stops that it stood for.
     """
     route = PathFold(F.array("id"), lambda upper, lower: F.concat(lower, upper))
-    passes = _climb(edges, {"route": route}, restart_folds=True)
+    passes = _climb(edges, _count_nodes(edges), {"route": route}, restart_folds=True)
     walks = _final_walks(passes) if start is None else _final_walks(passes).join(start, "id", "left_semi")
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -235,8 +219,10 @@ def ancestor_pairs(edges: DataFrame, start: DataFrame | None = None) -> DataFram
             )
         return pairs
 
-    circling = unfolded(F.col("status") == CYCLIC).groupBy("id", "ancestor_id").min("distance")
-    return unfolded(F.col("status") != CYCLIC).union(circling).withColumn("distance", F.col("distance").cast("int"))
+    pairs = unfolded(F.col("status") != CYCLIC)
+    if any(done.has_cycles for done in passes):
+        pairs = pairs.union(unfolded(F.col("status") == CYCLIC).groupBy("id", "ancestor_id").min("distance"))
+    return pairs.withColumn("distance", F.col("distance").cast("int"))
 
 
 def roll_up(forest: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
@@ -258,7 +244,6 @@ def roll_up(forest: DataFrame, **aggregates: Callable[[str], Column]) -> DataFra
             return reduce(DataFrame.union, finished, latest).groupBy("id").agg(*merged)
         finished.append(latest.where(~_is_open()))
         senders = latest.where(_is_open())
-        stops, _, stride = _stops(senders.select("id", "next"), seen["senders"], senders)
-        addressed = _hop(senders.withColumn("receivers", F.array("id")), stops, handed_on, stride - 1)
+        addressed = _hop(senders.withColumn("receivers", F.array("id")), senders.select("id", "next"), handed_on)
         messages = addressed.select(F.posexplode_outer("receivers").alias("hop", "id"), "next", *aggregates)
         totals = messages.where(F.col("id").isNotNull()).groupBy("id").agg(own_pointer, *merged)

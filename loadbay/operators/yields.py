@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from loadbay.errors import InvalidArgument
 from loadbay.functions.names import column
@@ -26,8 +27,7 @@ METHODS = ("eval", "with", "mult", "cte")
 
 # A product this close to a rounding midpoint counts as on it.
 MIDPOINT_TOLERANCE = 1e-12
-# Wide enough for any weight, and narrow enough that Spark multiplies two of them exactly.
-_EXACT = "decimal(18,8)"
+MAX_PRECISION = 38
 # A list of weights this short is not worth pruning.
 _SHORT_LIST = 16
 
@@ -49,36 +49,77 @@ def _rounded_once(scale: int) -> Column:
     return round_half_away(F.exp("log_yield"), scale, MIDPOINT_TOLERANCE)
 
 
-def _step(value: Column, weight: Column, scale: int) -> Column:
-    return F.round(value * weight, scale).cast(_EXACT)
+def _fitted(value: Column, is_known: Column, data_type: DecimalType) -> Column:
+    """The value in a decimal type. One that is too large fails the job, whether or not ANSI mode is on."""
+    overflow = F.raise_error(f"a path product does not fit {data_type.simpleString()}")
+    return F.coalesce(value.try_cast(data_type), F.when(is_known, overflow))
 
 
-def _weight_list(edges: DataFrame, scale: int) -> PathFold:
-    """The weights of a path, top first. Stepwise rounding is not associative, but this list is.
+class _Ledger:
+    """Exact arithmetic that rounds to ``scale`` places after every multiplication by a weight."""
 
-    With weights from 0 to 1 the list stays short at any depth. A weight that leaves the largest
-    possible running value unchanged also leaves every smaller one unchanged, and can be dropped.
-    Each weight that is kept lowers that largest value, which can happen only ``10**scale`` times.
-    """
+    def __init__(self, edges: DataFrame, scale: int):
+        weight_type = edges.schema["weight"].dataType
+        if not isinstance(weight_type, DecimalType):
+            raise InvalidArgument(f"a stepwise product needs decimal weights, not {weight_type.simpleString()}")
+        # The widest running value that Spark still multiplies by a weight without dropping a digit.
+        digits, places = MAX_PRECISION - 1 - weight_type.precision, max(weight_type.scale, scale)
+        if digits <= places:
+            raise InvalidArgument(f"products of {weight_type.simpleString()} cannot be exact to {places} places")
+        self._scale, self._type = scale, DecimalType(digits, places)
+
+    def value(self, number: Column) -> Column:
+        return _fitted(number, number.isNotNull(), self._type)
+
+    def step(self, value: Column, weight: Column) -> Column:
+        return _fitted(F.round(value * weight, self._scale), value.isNotNull() & weight.isNotNull(), self._type)
+
+    def product(self, first: Column, weights: Column) -> Column:
+        """``first``, which stands for the first weight, multiplied by the others in turn."""
+        return F.aggregate(F.slice(weights, 2, F.size(weights)), first, self.step)
+
+    def felt_shares(self, weights: Column) -> Column:
+        """A short list with the same product, on a path whose weights all lie from 0 to 1.
 
-    def keep_if_felt(state: Column, weight: Column) -> Column:
-        lowered = _step(state["ceiling"], weight, scale)
-        kept = F.struct(lowered.alias("ceiling"), F.array_append(state["weights"], weight).alias("weights"))
-        return F.when(lowered.eqNullSafe(state["ceiling"]), state).otherwise(kept)
+        A weight that leaves the largest possible running value unchanged also leaves every smaller one unchanged,
+        and can be dropped. Each one that is kept lowers that value, which can happen only ``10**scale`` times.
+        """
+
+        def keep_if_felt(state: Column, weight: Column) -> Column:
+            lowered = self.step(state["ceiling"], weight)
+            kept = F.struct(lowered.alias("ceiling"), F.array_append(state["weights"], weight).alias("weights"))
+            return F.when(lowered.eqNullSafe(state["ceiling"]), state).otherwise(kept)
 
-    def shrink(weights: Column) -> Column:
         # The first weight may be a root's unrounded value, and the second is the first to round it.
-        head = F.struct(F.lit(1).cast(_EXACT).alias("ceiling"), F.slice(weights, 1, 2).alias("weights"))
+        head = F.struct(F.lit(1).cast(self._type).alias("ceiling"), F.slice(weights, 1, 2).alias("weights"))
         pruned = F.aggregate(F.slice(weights, 3, F.size(weights)), head, keep_if_felt)["weights"]
         return F.when(F.size(weights) > _SHORT_LIST, pruned).otherwise(weights)
 
-    all_shares = edges.where(~F.col("weight").between(0, 1)).isEmpty()
-    return PathFold(F.array(F.col("weight").cast(_EXACT)), F.concat, shrink if all_shares else None, grows=True)
 
+def _stepwise_paths(edges: DataFrame, scale: int, **folds: PathFold) -> DataFrame:
+    """``rooted_paths`` with the ``stepwise`` product. That is not associative, but the list of weights is.
 
-def _rounded_stepwise(scale: int) -> Column:
-    weights = F.col("weights")
-    return F.aggregate(F.slice(weights, 2, F.size(weights)), weights[0], lambda a, b: _step(a, b, scale))
+    Lists are pruned down to the first weight of a path that is no share. Only the subtrees from such weights
+    on are walked again, with whole lists, from the value at their top.
+    """
+    ledger, weight, weights = _Ledger(edges, scale), F.col("weight"), F.col("weights")
+    no_share = ~weight.between(0, 1)
+    shares = PathFold(F.array(F.when(~no_share, weight)), F.concat, ledger.felt_shares, grows=True)
+    paths = rooted_paths(edges, weights=shares, irregular=_any(no_share), **folds)
+    regular = paths.where(~F.col("irregular")).withColumn("stepwise", ledger.product(ledger.value(weights[0]), weights))
+    irregular = paths.where("irregular")
+    if irregular.isEmpty():
+        return regular
+
+    above = regular.select(F.col("id").alias("parent"), F.struct("stepwise").alias("above"))
+    below_regular = F.col("above").isNotNull()
+    own = F.when(below_regular, ledger.step(F.col("above.stepwise"), weight)).otherwise(ledger.value(weight))
+    subtrees = lookup(edges.join(irregular, "id", "left_semi"), above, {"parent": F.coalesce("parent", "id")})
+    subtrees = subtrees.withColumns({"parent": F.when(~below_regular, F.col("parent")), "own": own})
+    whole_lists, at_top = PathFold(F.array(weight), F.concat), PathFold(F.col("own"), lambda upper, _: upper)
+    again = rooted_paths(materialize(subtrees), weights=whole_lists, first=at_top)
+    again = again.select("id", ledger.product(F.col("first"), weights).alias("stepwise"))
+    return regular.unionByName(irregular.join(again, "id"))
 
 
 def path_product(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -88,36 +129,40 @@ def path_product(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> Da
 
 
 def path_product_log(
-    nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, scale: int = 2, precision: int = 3
+    nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, scale: int = 2, precision: int = MAX_PRECISION
 ) -> DataFrame:
     """The product as a sum of logarithms, which cannot underflow, and that product rounded once.
 
-    The status tells why a figure is missing: a weight is ``not_positive``, or is ``unknown``.
+    The status tells why a figure is missing: a weight is ``not_positive``, or is ``unknown``. A
+    product that does not fit ``precision`` digits fails the job.
     """
     status = F.when(F.col("no_log"), "not_positive").when(F.col("log_yield").isNull(), "unknown")
+    product = _fitted(_rounded_once(scale), F.col("log_yield").isNotNull(), DecimalType(precision, scale))
     return rooted_paths(columns.weighted_edges(nodes), **_log_folds()).select(
         "id",
         status.otherwise("ok").alias("status"),
         "log_yield",
-        _rounded_once(scale).cast(f"decimal({precision},{scale})").alias("yield_to_step"),
+        product.alias("yield_to_step"),
     )
 
 
 def path_product_stepwise(
-    nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, scale: int = 2, precision: int = 3
+    nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS, scale: int = 2, precision: int = MAX_PRECISION
 ) -> DataFrame:
-    """The product in exact decimals, rounded after every step as a ledger would."""
-    edges = columns.weighted_edges(nodes)
-    product = _rounded_stepwise(scale).cast(f"decimal({precision},{scale})")
-    paths = rooted_paths(edges, weights=_weight_list(edges, scale))
-    return paths.select("id", "lvl", product.alias("yield_to_step"))
+    """The product in exact decimals, rounded after every step as a ledger would.
+
+    Weights must be decimals and keep all their places. A product that does not fit ``precision`` digits fails the job.
+    """
+    product = _fitted(F.col("stepwise"), F.col("stepwise").isNotNull(), DecimalType(precision, scale))
+    return _stepwise_paths(columns.weighted_edges(nodes), scale).select("id", "lvl", product.alias("yield_to_step"))
 
 
 def path_formulas(nodes: DataFrame, columns: NodeColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Each node's product spelled out as text, such as ``0.95*0.40``, to show how it came about."""
+    """Each node's product as the ``result`` of a ``formula`` such as ``0.95*0.40``, to show how it came about."""
     factor = F.col("weight").cast("string")
     formula = PathFold(factor, lambda upper, lower: F.concat(upper, F.lit("*"), lower), grows=True)
-    return rooted_paths(columns.weighted_edges(nodes), formula=formula).select("id", "lvl", "formula")
+    paths = rooted_paths(columns.weighted_edges(nodes), formula=formula, result=_product(F.col("weight")))
+    return paths.drop("root_id")
 
 
 def check_methods(methods: Sequence[str]) -> list[str]:
@@ -134,15 +179,14 @@ def path_product_summary(
     methods = check_methods(methods)
     edges = columns.weighted_edges(nodes)
     folds = {"product": _product(F.col("weight")), **_log_folds()}
-    if "cte" in methods:
-        folds["weights"] = _weight_list(edges, scale)
+    paths = _stepwise_paths(edges, scale, **folds) if "cte" in methods else rooted_paths(edges, **folds)
     values = {
         "eval": F.col("product"),
         "with": F.col("product"),
         "mult": _rounded_once(scale),
-        "cte": _rounded_stepwise(scale).cast("double"),
+        "cte": F.col("stepwise").cast("double"),
     }
-    paths = rooted_paths(edges, **folds).select(*(values[method].alias(method) for method in methods))
+    paths = paths.select(*(values[method].alias(method) for method in methods))
     summaries = (
         F.struct(
             F.lit(method).alias("method"),

@@ -43,17 +43,17 @@ def path_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_product_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative yield as a sum of logarithms, and rounded once."""
-    return yields.path_product_log(_steps(spark, data_dir))
+    return yields.path_product_log(_steps(spark, data_dir), precision=3)
 
 
 def path_product_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative yield, rounded to two places at every step."""
-    return yields.path_product_stepwise(_steps(spark, data_dir))
+    return yields.path_product_stepwise(_steps(spark, data_dir), precision=3)
 
 
 def path_product_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each step's cumulative yield spelled out as a formula, and the value of that text."""
-    return formulas.eval_formulas(yields.path_formulas(_steps(spark, data_dir))).drop("status")
+    """Each step's cumulative yield spelled out as a formula, beside its value."""
+    return yields.path_formulas(_steps(spark, data_dir))
 
 
 def path_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
 from loadbay.operators import hierarchy, yields
-from loadbay.operators.traversal import SMALL_TABLE_SETTING
 from loadbay.sources.scratch import CHECKPOINT_SETTING
 from loadbay.sources.tables import SCHEMAS, local_rows
 from tests.support import entry, plant_table, rows, values
@@ -89,9 +88,9 @@ def nodes(spark, tangle):
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, configure):
-    """Runs a test once as it is, and once by the method meant for tables too large to broadcast."""
+    """Runs a test once as it is, and once with the joins of tables too large to broadcast."""
     if request.param == "large":
-        configure({SMALL_TABLE_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def test_walk(nodes, tangle, any_size):
@@ -234,3 +233,42 @@ def test_lineage_follows_local_sources_through_circles(spark):
         ("B", "A", 1, "Y", False),
         ("B", "B", 2, "N", False),
     ]
+
+
+def fine_chain(spark, weight_type: str, *weights: str):
+    records = [(node, node - 1 if node else None, Decimal(weight)) for node, weight in enumerate(weights)]
+    return local_rows(spark, records, f"id bigint, prior_id bigint, yield {weight_type}")
+
+
+@pytest.mark.parametrize(("scale", "expected"), [(2, "0.00"), (12, "0.004999999999")])
+def test_a_stepwise_product_uses_every_place_of_its_weights(spark, scale, expected):
+    products = yields.path_product_stepwise(fine_chain(spark, "decimal(13,12)", "1", "0.004999999999"), scale=scale)
+    assert values(products, "yield_to_step") == [Decimal(expected), 1]
+
+
+def test_weights_too_wide_to_multiply_exactly_are_refused(spark):
+    with pytest.raises(InvalidArgument, match="cannot be exact"):
+        yields.path_product_stepwise(fine_chain(spark, "decimal(38,18)", "1"))
+
+
+@pytest.mark.parametrize("product", [yields.path_product_stepwise, yields.path_product_log])
+def test_a_product_that_does_not_fit_fails_without_ansi_mode_too(spark, configure, product):
+    configure({"spark.sql.ansi.enabled": "false"})
+    assert values(product(chain(spark, ["4", "3"])), "yield_to_step") == [4, 12]
+    with pytest.raises(Exception, match="does not fit"):
+        product(chain(spark, ["4", "3"]), precision=3).collect()
+
+
+def test_a_weight_that_is_no_share_leaves_other_paths_pruned(spark):
+    weights = ["0.99"] * 400 + ["1.50", "0.33"]
+    paths = yields._stepwise_paths(hierarchy.DEFAULT_COLUMNS.weighted_edges(chain(spark, weights)), 2)
+    assert rows(paths, "id", "stepwise")[-1] == (401, stepwise(list(map(Decimal, weights))))
+    assert paths.agg(F.max(F.size("weights"))).first()[0] < 110
+
+
+def test_formulas_spell_out_their_results(spark):
+    assert rows(yields.path_formulas(chain(spark, ["0.50", "0.25", "0.00"]))) == [
+        (0, 1, "0.50", 0.5),
+        (1, 2, "0.50*0.25", 0.125),
+        (2, 3, "0.50*0.25*0.00", 0),
+    ]
