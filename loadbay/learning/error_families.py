@@ -1,103 +1,86 @@
 """Families of errors with a likely common cause, learned from their texts.
 
-Nothing here knows what a name or a number looks like. Words that a family's errors share add up
-in its centre, while the words that vary from error to error average out.
+Nothing here knows what a name or a number looks like, or how many causes there are. Errors that share most
+of their tokens are linked, and a family is whatever links connect. MinHash finds the links: each distinct text
+is compared only with one example per bucket, so the work grows in proportion to the log.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.learning.clustering import CLUSTER, FEATURES, tightest_k_means
+from loadbay.operators.components import connected_components
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize
-from loadbay.sources.store import StoredTable
-from loadbay.sources.tables import local_rows
-
-# Per text column: what separates its tokens, and its weight. The message says what went wrong;
-# the description and trace say where, and mostly decide when there is no message.
-TEXTS = {"message": (r"\s+", 1.0), "description": (r"\s+", 0.3), "error_trace": (r"\n", 0.3)}
-HASH_BUCKETS = 1_024
-
-
-def _tokens(name: str) -> Column:
-    pieces = F.split(F.lower(F.coalesce(name, F.lit(""))), TEXTS[name][0])
-    return F.array_distinct(F.array_remove(pieces, ""))
-
-
-def _with_features(errors: DataFrame) -> DataFrame:
-    """Add the feature vector: each text's hashed tokens, scaled to the length that is its weight."""
-    stages = []
-    for name in TEXTS:
-        tokens, hashed, unit = (f"_{name}_{step}" for step in ("tokens", "hashed", "unit"))
-        stages.append(HashingTF(inputCol=tokens, outputCol=hashed, numFeatures=HASH_BUCKETS, binary=True))
-        stages.append(Normalizer(inputCol=hashed, outputCol=unit))
-    weights = Vectors.dense(np.repeat([weight for _, weight in TEXTS.values()], HASH_BUCKETS))
-    stages.append(VectorAssembler(inputCols=[f"_{name}_unit" for name in TEXTS], outputCol="_joined"))
-    stages.append(ElementwiseProduct(scalingVec=weights, inputCol="_joined", outputCol=FEATURES))
-    tokenised = errors.withColumns({f"_{name}_tokens": _tokens(name) for name in TEXTS})
-    return PipelineModel(stages).transform(tokenised).select(*errors.columns, FEATURES)
-
-
-def _merge_alike(centres: np.ndarray, likeness: float) -> list[int]:
-    """A family number per centre, by average-linkage merging down to a cosine of ``likeness``."""
-    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    directions = centres / np.where(lengths > 0, lengths, 1)
-    cosines = directions @ directions.T
-    family = np.arange(len(centres))
-    while True:
-        members = np.eye(family.max() + 1)[family]
-        members /= members.sum(axis=0)
-        between = np.triu(members.T @ cosines @ members, 1)
-        keep, drop = np.unravel_index(between.argmax(), between.shape)
-        if keep == drop or between[keep, drop] < likeness:
-            return (family + 1).tolist()
-        family = np.unique(np.where(family == drop, keep, family), return_inverse=True)[1]
+
+BANDS = 16
+HASHES_PER_BAND = 2
+
+
+def _pieces(name: str, separator: str = r"\s+") -> Column:
+    return F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce(name, F.lit(""))), separator), ""))
+
+
+def _tokens() -> Column:
+    """The words of the message, which says what went wrong; without one, the words and frames that say where."""
+    message, place = _pieces("message"), F.array_union(_pieces("description"), _pieces("error_trace", r"\n"))
+    return F.when(F.size(message) > 0, message).otherwise(place)
+
+
+def _bucketed_texts(errors: DataFrame) -> DataFrame:
+    """Each distinct list of ``tokens`` with its ``text_id``, once per MinHash ``bucket``."""
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(F.lit(seed), token)))
+
+    seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
+    buckets = F.array(*(F.xxhash64(*map(least_hash, band)) for band in seeds))
+    texts = errors.select(F.xxhash64(_tokens()).alias("text_id"), _tokens().alias("tokens")).distinct()
+    return texts.withColumn("bucket", F.explode(buckets))
+
+
+def _likeness() -> Column:
+    """The Jaccard similarity of a text and its bucket's example."""
+    return F.try_divide(F.size(F.array_intersect("tokens", "example")), F.size(F.array_union("tokens", "example")))
 
 
 @dataclass(frozen=True)
 class ErrorFamilies:
-    """More k-means clusters than there are causes, and the family into which each was merged."""
+    """A table with one ``example`` per bucket, its ``family_id``, and the ``min_likeness`` for joining it."""
 
-    clusters: KMeansModel
-    family_of_cluster: Sequence[int]
+    examples: DataFrame
 
     @classmethod
-    def fit(cls, errors: DataFrame, max_families: int = 64, likeness: float = 0.5) -> Self:
-        """Learn from every distinct error text, so that a flood of copies cannot crowd out rare causes.
-
-        The number of families follows from how alike the clusters are.
-        """
-        # One blank error stands for those that have no text, and lets an empty log be fitted too.
-        blank = errors.sparkSession.range(1, numPartitions=1).select()
-        texts = errors.select(*TEXTS).unionByName(blank, allowMissingColumns=True).distinct()
-        clusters = tightest_k_means(_with_features(texts), max_families, attempts=1, iterations=8)
-        return cls(clusters, _merge_alike(np.array(clusters.clusterCenters()), likeness))
+    def fit(cls, errors: DataFrame, likeness: float = 0.5) -> Self:
+        """Learn from every distinct error text, so that a flood of copies cannot crowd out rare causes."""
+        texts = materialize(_bucketed_texts(errors))
+        first = F.min(F.struct(F.col("text_id").alias("example_id"), F.col("tokens").alias("example")))
+        examples = materialize(texts.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"))
+        alike = lookup(texts, examples, ["bucket"]).where(F.col("text_id") > F.col("example_id"))
+        links = alike.where(_likeness() >= likeness).select("text_id", "example_id").toDF("high", "low")
+        rooted = lookup(examples, connected_components(links), {"node": F.col("example_id")})
+        family = F.coalesce("root", "example_id").alias("family_id")
+        return cls(rooted.select("bucket", "example", family, F.lit(float(likeness)).alias("min_likeness")))
 
     def assign(self, errors: DataFrame) -> DataFrame:
-        """Add each error's ``family_id``."""
-        family = F.lit(list(self.family_of_cluster))[F.col(CLUSTER)]
-        return self.clusters.transform(_with_features(errors)).select(*errors.columns, family.alias("family_id"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
+        """Add each error's ``family_id``: that of the most alike example, or a new one for its text."""
+        matches = lookup(_bucketed_texts(errors), self.examples, ["bucket"], "inner")
+        matches = matches.where(_likeness() >= F.col("min_likeness")).groupBy("text_id")
+        best = matches.agg(F.max(F.struct(_likeness(), "family_id"))["family_id"].alias("family_id"))
+        text_id = F.xxhash64(_tokens())
+        assigned = lookup(errors.drop("family_id"), best, {"text_id": text_id})
+        return assigned.withColumn("family_id", F.coalesce("family_id", text_id))
+
+    def save(self, path: str) -> None:
         """Store the model in a new folder."""
-        self.clusters.save(f"{path}/clusters")
-        families = local_rows(spark, [(self.family_of_cluster,)], "family_of_cluster array<int>")
-        StoredTable(spark, f"{path}/families").save(families)
+        self.examples.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``save`` stored."""
-        families = StoredTable(spark, f"{path}/families").read().first()
-        return cls(KMeansModel.load(f"{path}/clusters"), families.family_of_cluster)
+        return cls(spark.read.parquet(path))
 
 
 def describe_families(assigned: DataFrame) -> DataFrame:
@@ -105,7 +88,7 @@ def describe_families(assigned: DataFrame) -> DataFrame:
     assigned = materialize(assigned)
     sizes = assigned.groupBy("family_id").agg(F.count("*").alias("family_size"))
     words = (
-        assigned.select("family_id", F.posexplode(_tokens("message")).alias("place", "word"))
+        assigned.select("family_id", F.posexplode(_pieces("message")).alias("place", "word"))
         .groupBy("family_id", "word")
         .agg(F.count("*").alias("uses"), F.avg("place").alias("place"))
     )

@@ -14,21 +14,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import InvalidArgument
 from loadbay.functions.names import column
 from loadbay.functions.numbers import varies
 from loadbay.learning.clustering import FEATURES, tightest_k_means
 from loadbay.learning.linear import INTERCEPT
-from loadbay.operators.metric_pairs import pair_sums
+from loadbay.learning.spectrum import leading_directions
+from loadbay.operators.joins import lookup
 from loadbay.operators.metrics import metric_values
-from loadbay.sources.scratch import materialize_measured
+from loadbay.sources.scratch import materialize
 from loadbay.sources.store import StoredTable
-from loadbay.sources.tables import local_rows
+from loadbay.sources.tables import SNAPSHOT_KEY, local_rows
 
 # Predictors whose correlation matrix has an eigenvalue this small determine one another.
 COLLINEARITY = 1e-12
-# The covariance matrix is decomposed on one machine, as in MLlib; at this size it takes 200 MB.
-MAX_COMPONENT_METRICS = 5_000
 
 
 def _deviation(value: Column) -> Column:
@@ -83,25 +81,18 @@ def principal_components(metrics: DataFrame, count: int = 3) -> DataFrame:
     spread = values.groupBy("metric_name").agg(
         F.avg("value").alias("centre"), _deviation(F.col("value")).alias("deviation"), F.count("*").alias("n")
     )
-    varying, seen = materialize_measured(spread.where(F.col("deviation") > 0), metrics=F.count("*"))
-    if seen["metrics"] > MAX_COMPONENT_METRICS:
-        raise InvalidArgument(f"components can be found for at most {MAX_COMPONENT_METRICS} metrics at once")
-    scaling = varying.toArrow().to_pandas().set_index("metric_name").sort_index()
-    sums = pair_sums(values, varying, len(scaling)).groupBy("metric_a", "metric_b").sum("products").toArrow()
-
-    scatter = np.zeros((len(scaling), len(scaling)))
-    a, b = (scaling.index.get_indexer(sums[side].to_pandas()) for side in ("metric_a", "metric_b"))
-    scatter[a, b] = scatter[b, a] = sums["sum(products)"].to_numpy()
-    scatter /= np.outer(scaling["deviation"], scaling["deviation"])
-    np.fill_diagonal(scatter, scaling["n"] - 1)
-    variances, vectors = np.linalg.eigh(scatter)
+    scaling = spread.where(F.col("deviation") > 0).toArrow().sort_by("metric_name")
+    names = scaling["metric_name"].to_pylist()
+    numbered = metrics.sparkSession.createDataFrame(scaling.append_column("place", [np.arange(len(names))]))
+    entry = F.struct("place", ((F.col("value") - F.col("centre")) / F.col("deviation")).alias("value"))
+    snapshots = lookup(values, numbered, ["metric_name"], "inner").groupBy(SNAPSHOT_KEY)
+    matrix = materialize(snapshots.agg(F.collect_list(entry).alias("entries")).select("entries"))
 
     rows = []
-    for number, place in enumerate(np.argsort(-variances)[:count], start=1):
-        vector = vectors[:, place]
-        loadings = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
-        share = float(variances[place] / np.trace(scatter))
-        rows += [(number, *loading, share) for loading in zip(scaling.index, loadings.tolist(), strict=True)]
+    for number, (scatter, vector) in enumerate(leading_directions(matrix, len(names), count), start=1):
+        loadings = vector * np.sign(vector[np.abs(vector).round(10).argmax()])
+        share = float(scatter / (scaling["n"].to_numpy() - 1).sum())
+        rows += [(number, *loading, share) for loading in zip(names, loadings.tolist(), strict=True)]
     schema = "component int, metric_name string, loading double, variance_share double"
     return local_rows(metrics.sparkSession, rows, schema)
 

@@ -13,13 +13,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadbay.sources.scratch import materialize
+from loadbay.operators.joins import lookup
+from loadbay.sources.scratch import materialize, materialize_measured
 
 # A key with more rows than this session setting allows is cut into slices.
 SLICE_ROWS_SETTING = "spark.loadbay.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-# Beyond this many large keys, each further one holds too small a share of the rows to matter.
-MAX_SLICED_KEYS = 10_000
 SLICES_PER_SHUFFLE_PARTITION = 8
 
 _SLICE = "_slice"
@@ -75,16 +74,14 @@ class Timeline:
 
         key_hash = F.xxhash64(*keys)
         sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > slice_rows)
-        large = dict(sizes.orderBy(F.desc("count")).limit(MAX_SLICED_KEYS).collect())
-        whole = rows.withColumn(_SLICE, F.lit(_WHOLE))
-        if not large:
-            return cls(whole, keys, order, False)
+        large, seen = materialize_measured(sizes, size=F.sum("count"))
+        if not seen["size"]:
+            return cls(rows.withColumn(_SLICE, F.lit(_WHOLE)), keys, order, False)
 
-        is_large = key_hash.isin(list(large))
-        wanted = math.ceil(sum(large.values()) / slice_rows)
-        num_slices = min(wanted, SLICES_PER_SHUFFLE_PARTITION * partitions)
-        sliced = _cut(rows.where(is_large), [*keys, *order], num_slices)
-        return cls(whole.where(~is_large).unionByName(sliced), keys, order, True)
+        of_large, of_small = (lookup(rows, large, {"key_hash": key_hash}, how) for how in ("left_semi", "left_anti"))
+        num_slices = min(math.ceil(seen["size"] / slice_rows), SLICES_PER_SHUFFLE_PARTITION * partitions)
+        sliced = _cut(of_large, [*keys, *order], num_slices)
+        return cls(of_small.withColumn(_SLICE, F.lit(_WHOLE)).unionByName(sliced), keys, order, True)
 
     def before(self, **folds: Fold) -> Self:
         """Add one column per fold, over the key's strictly earlier rows."""
@@ -145,8 +142,8 @@ class Timeline:
         return Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
 
     def _with_carry(self, summaries: DataFrame, carried: dict[str, Column]) -> DataFrame:
-        """Attach what each slice inherits. There are at most slices + ``MAX_SLICED_KEYS`` summaries."""
+        """Attach what each slice inherits. Spark broadcasts that if its written size allows."""
         piece = F.struct(*self.keys, _SLICE)
         carry = F.struct(*(value.alias(name) for name, value in carried.items()))
         inherited = summaries.select(piece.alias("_piece"), carry.alias("_carry"))
-        return self.rows.join(F.broadcast(inherited), piece == F.col("_piece"), "left").drop("_piece")
+        return self.rows.join(materialize(inherited), piece == F.col("_piece"), "left").drop("_piece")

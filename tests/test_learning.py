@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.learning.error_families import ErrorFamilies
-from loadbay.learning.metric_models import Regimes, least_squares
+from loadbay.learning.metric_models import Regimes, least_squares, principal_components
 from loadbay.learning.run_models import DurationModel, FailureModel, with_track_record
 from loadbay.plans import models
 from loadbay.sources.tables import SNAPSHOT_KEY, local_rows, read_table, table_path
-from tests.support import data_dir, plant_table, rows, run, values
+from tests.support import data_dir, plant_table, readings, rows, run, values
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +121,7 @@ def test_families_recover_the_hidden_codes_of_later_errors(spark, folder, tmp_pa
     without_code = F.regexp_replace("message", r"(?i)^\s*E[0-9]+:", "")
     errors = read_table(spark, folder, "error_log").withColumn("message", without_code)
     earlier = F.col("created_on") < "2024-01-01"
-    ErrorFamilies.fit(errors.where(earlier).drop("code")).save(spark, str(tmp_path / "model"))
+    ErrorFamilies.fit(errors.where(earlier).drop("code")).save(str(tmp_path / "model"))
     assigned = ErrorFamilies.load(spark, str(tmp_path / "model")).assign(errors.where(~earlier))
     assert min(agreement_with_codes(assigned)) > 0.9
 
@@ -132,3 +132,19 @@ def test_the_job_puts_every_error_in_a_described_family(spark, folder):
     assert sum(size for size, *_ in described) == families.count() == read_table(spark, folder, "error_log").count()
     assert "key already present" in described[-1][1]
     assert min(agreement_with_codes(families)) > 0.9
+
+
+def test_the_number_of_families_follows_the_number_of_causes(spark):
+    messages = [(cause, f"a{cause} b{cause} c{cause} in >>T{table}<<") for cause in range(200) for table in range(6)]
+    errors = plant_table(spark, "error_log", [{"code": code, "message": text} for code, text in [*messages, (-1, None)]])
+    families = rows(ErrorFamilies.fit(errors).assign(errors).select("code", "family_id").distinct())
+    assert len(families) == len({family for _, family in families}) == 201
+
+
+def test_components_of_very_many_metrics(spark):
+    table = np.random.default_rng(1).standard_normal((8, 6_000))
+    long = readings(spark, [(hour, f"m{n:04d}", value) for (hour, n), value in np.ndenumerate(table)])
+    vectors = np.linalg.svd((table - table.mean(axis=0)) / table.std(axis=0, ddof=1), full_matrices=False).Vh[:3]
+    loadings = np.array([row[2] for row in rows(principal_components(long))]).reshape(3, -1)
+    np.testing.assert_allclose(np.abs(loadings @ vectors.T), np.eye(3), atol=1e-8)
+    assert rows(principal_components(long.limit(0))) == []
