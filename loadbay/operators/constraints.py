@@ -1,9 +1,10 @@
 """The constraints of the loader's own tables, which other tools may write to as well."""
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.conf_checks import NAME_BYTES, conf_rules
@@ -21,6 +22,35 @@ UNIQUE_KEYS = {
 }
 
 
+# The most bytes that each text column of the logs may hold, and the highest count of rows.
+MAX_BYTES = {
+    "run_log": {"load_owner": NAME_BYTES, "load_object": NAME_BYTES},
+    "conf_log": {
+        "target_own": NAME_BYTES,
+        "target_obj": NAME_BYTES,
+        "modified_by": 100,
+        "modified_through": 100,
+        "modifications": 4000,
+    },
+    "error_log": {
+        "created_by": 100,
+        "message": 500,
+        "description": 2000,
+        "call_stack": 4000,
+        "error_stack": 4000,
+        "session_usr": 100,
+        "application": 100,
+        "ip_address": 100,
+        "auth_method": 100,
+    },
+}
+MAX_COUNT = 9_999_999_999
+
+
+def _short_enough(log: str) -> Column:
+    return reduce(operator.and_, (max_bytes(limit, name) for name, limit in MAX_BYTES[log].items()))
+
+
 def row_rules() -> dict[str, Rules]:
     """The rules of the configuration and of each log."""
     return {
@@ -28,14 +58,15 @@ def row_rules() -> dict[str, Rules]:
         "run_log": {
             "required": not_null(*RUN_KEY, "num_inserted", "num_deleted", "is_success"),
             "outcome": F.col("is_success").isin("Y", "N"),
-            "counts": (F.col("num_inserted") >= 0) & (F.col("num_deleted") >= 0),
+            "length": _short_enough("run_log"),
+            "counts": F.col("num_inserted").between(0, MAX_COUNT) & F.col("num_deleted").between(0, MAX_COUNT),
         },
         "conf_log": {
             "required": not_null(*_CHANGE_KEY),
-            "length": max_bytes(NAME_BYTES, *CONF_KEY),
+            "length": _short_enough("conf_log"),
             "type": F.col("modification_type").isin("INSERT", "UPDATE", "DELETE"),
         },
-        "error_log": {"required": not_null("created_on", "created_by", "code")},
+        "error_log": {"required": not_null("created_on", "created_by", "code"), "length": _short_enough("error_log")},
     }
 
 

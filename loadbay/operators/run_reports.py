@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import ceil_mean, exact_sum, round_half_away, sample_deviation
 from loadbay.functions.times import MICROS_PER_DAY, instant, interval_micros, seconds
+from loadbay.operators.joins import lookup
 from loadbay.operators.timeline import Timeline, total
 from loadbay.sources.tables import BATCH_ORDER, CONF_COLUMNS, CONF_KEY, RUN_TARGET
 
@@ -185,16 +186,29 @@ def batch_schedule_forecast(conf: DataFrame, log: DataFrame, as_of: datetime) ->
 
 
 def overdue_loads(conf: DataFrame, log: DataFrame, as_of: datetime, patience: float = 3) -> DataFrame:
-    """Active entries that never succeeded, or have been idle for over ``patience`` of their usual intervals."""
+    """Active entries that never succeeded, or have been idle for over ``patience`` of their usual intervals.
+
+    An entry with a single success has no interval of its own, and is held to the mean of its category's. The
+    ``reason`` is ``never_loaded``, ``own_interval``, ``category_interval``, or ``no_interval`` if there is neither.
+    """
     span = interval_micros(F.max("load_inst") - F.min("load_inst"))
     rhythm = by_conf_key(log.where(succeeded())).groupBy(CONF_KEY)
     rhythm = rhythm.agg(
         F.max("load_inst").alias("last_successful_load"),
-        F.try_divide(seconds(span), F.count("*") - 1).alias("usual_interval_sec"),
+        F.try_divide(seconds(span), F.count("*") - 1).alias("own_interval"),
         seconds(interval_micros(instant(as_of) - F.max("load_inst"))).alias("idle_sec"),
     )
-    entries = conf.where(F.col("is_active") == "Y").select(CONF_KEY).join(rhythm, CONF_KEY, "left")
-    return entries.where(F.col("idle_sec").isNull() | (F.col("idle_sec") > patience * F.col("usual_interval_sec")))
+    entries = conf.where(F.col("is_active") == "Y").select(*CONF_KEY, "load_category").join(rhythm, CONF_KEY, "left")
+    categories = entries.groupBy("load_category").agg(F.avg("own_interval").alias("category_interval"))
+    yardsticks = ["own_interval", "category_interval"]
+    usual = F.coalesce(*yardsticks)
+    reasons = [F.when(F.col(name).isNotNull(), name) for name in yardsticks]
+    reason = F.when(F.col("idle_sec").isNull(), "never_loaded").otherwise(F.coalesce(*reasons, F.lit("no_interval")))
+    on_time = F.coalesce(F.col("idle_sec") <= patience * usual, F.lit(False))
+    overdue = lookup(entries, categories, ["load_category"]).where(~on_time)
+    return overdue.select(
+        *CONF_KEY, "last_successful_load", usual.alias("usual_interval_sec"), "idle_sec", reason.alias("reason")
+    )
 
 
 def run_volume_rollup(conf: DataFrame, log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import metric_pairs, metrics
 from loadbay.plans import NOW
-from loadbay.sources.tables import read_table, read_tables
+from loadbay.sources.tables import SNAPSHOT_KEY, read_table, read_tables
 
 # The columns of the wide metrics report, alphabetically.
 REPORT_COLUMNS = """
@@ -36,10 +36,10 @@ DERIVED_COLUMNS = {
 
 
 def metrics_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 365 days of metrics with one row per time and one column per metric."""
+    """The last 365 days of metrics with one row per snapshot and one column per metric."""
     long = read_table(spark, data_dir, "sys_metrics")
-    wide = metrics.metrics_pivot(long, [*REPORT_COLUMNS, *DOWNGRADE_METRICS], NOW, DERIVED_COLUMNS)
-    return wide.select("begin_time", *REPORT_COLUMNS)
+    wide = metrics.metrics_pivot(long, [*REPORT_COLUMNS, *DOWNGRADE_METRICS], NOW, DERIVED_COLUMNS, by=SNAPSHOT_KEY)
+    return wide.select(*SNAPSHOT_KEY, *REPORT_COLUMNS)
 
 
 def metric_rates_per_second(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ _SHOWN = (f"{DERIVED_COLUMNS.get(name, name)} AS {name}" for name in REPORT_COLU
 
 METRICS_PIVOT = f"""
     WITH wide AS (
-        SELECT begin_time, {", ".join(_CELLS)}
-        FROM sys_metrics WHERE begin_time > TIMESTAMP '2023-01-31 15:00' GROUP BY begin_time
+        SELECT db_id, instance_number, begin_time, {", ".join(_CELLS)}
+        FROM sys_metrics WHERE begin_time > TIMESTAMP '2023-01-31 15:00' GROUP BY db_id, instance_number, begin_time
     )
-    SELECT begin_time, {", ".join(_SHOWN)} FROM wide"""
+    SELECT db_id, instance_number, begin_time, {", ".join(_SHOWN)} FROM wide"""
 
 METRIC_RATES_PER_SECOND = f"""
     WITH readings AS ({METRIC_VALUES})

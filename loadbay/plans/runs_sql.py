@@ -87,11 +87,17 @@ BATCH_SCHEDULE_FORECAST = f"""
 OVERDUE_LOADS = f"""
     WITH successes AS (
         SELECT *, epoch(load_inst - lag(load_inst) OVER ({_IN_ORDER})) AS pause FROM run_log WHERE is_success = 'Y'
+    ), entries AS (
+        SELECT target_own, target_obj, max(load_inst) AS last_successful_load, avg(pause) AS own,
+               avg(avg(pause)) OVER (PARTITION BY load_category) AS shared
+        FROM load_conf c LEFT JOIN successes ON {_SAME_TARGET} WHERE is_active = 'Y'
+        GROUP BY target_own, target_obj, load_category
     )
-    SELECT target_own, target_obj, max(load_inst) AS last_successful_load, avg(pause) AS usual_interval_sec,
-           epoch(TIMESTAMP '2024-01-31 15:00' - last_successful_load) AS idle_sec
-    FROM load_conf c LEFT JOIN successes ON {_SAME_TARGET} WHERE is_active = 'Y'
-    GROUP BY target_own, target_obj HAVING idle_sec IS NULL OR idle_sec > 3 * usual_interval_sec"""
+    SELECT target_own, target_obj, last_successful_load, coalesce(own, shared) AS usual_interval_sec,
+           epoch(TIMESTAMP '2024-01-31 15:00' - last_successful_load) AS idle_sec,
+           CASE WHEN idle_sec IS NULL THEN 'never_loaded' WHEN own IS NOT NULL THEN 'own_interval'
+                WHEN shared IS NOT NULL THEN 'category_interval' ELSE 'no_interval' END AS reason
+    FROM entries WHERE coalesce(idle_sec > 3 * usual_interval_sec, true)"""
 
 RUN_VOLUME_ROLLUP = f"""
     WITH runs AS (

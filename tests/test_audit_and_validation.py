@@ -93,4 +93,14 @@ def test_violations_are_counted_per_table_and_constraint(spark):
 
 
 def test_the_plant_tables_meet_their_constraints(spark):
-    assert values(audits.check_constraints(spark, data_dir("sf0.01")), "num_broken") == [0] * 18
+    assert values(audits.check_constraints(spark, data_dir("sf0.01")), "num_broken") == [0] * 20
+
+
+def test_the_texts_of_each_log_are_limited_in_bytes(spark):
+    records = {
+        "run_log": [{"load_object": "ä" * size} for size in (15, 16)],
+        "conf_log": [{"modifications": "x" * size} for size in (4000, 4001)],
+        "error_log": [{"message": "x" * size} for size in (500, 501)],
+    }
+    report = constraints.check_constraints({name: plant_table(spark, name, log) for name, log in records.items()})
+    assert {name: count for name, rule, count in rows(report) if rule == "length"} == dict.fromkeys(records, 1)
