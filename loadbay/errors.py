@@ -62,6 +62,13 @@ class ConcurrentChange(LoadbayError):
     reason = "concurrent_change"
 
 
+class LoadedButNotLogged(LoadbayError):
+    """A load took effect, and must not be repeated, but its row is missing from the run log."""
+
+    code = -20992
+    reason = "loaded_but_not_logged"
+
+
 class BadValue(LoadbayError):
     """A value does not fit the type or the declared length of its target column."""
 

@@ -1,5 +1,6 @@
 """Type conversions that fail loudly, and a forecast of what a conversion would do to a value."""
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -55,6 +56,9 @@ def try_convert(value: Column, from_type: T.DataType, to: T.StructField) -> Colu
         value = value.try_cast("decimal(38,0)")
     # ``try_cast`` would turn a bad element into a null inside an array; ``cast`` raises instead.
     converted = value.cast(to.dataType) if _is_nested(to.dataType) else value.try_cast(to.dataType)
+    if isinstance(to.dataType, T.FloatType | T.DoubleType):
+        # A cast turns a number that is too large into infinity.
+        converted = F.when((F.abs(converted) != math.inf) | value.cast("string").ilike("%inf%"), converted)
     for limit, measure in ((MAX_BYTES, F.octet_length), (MAX_CHARS, F.length)):
         if limit in to.metadata:
             converted = F.when(measure(converted) <= to.metadata[limit], converted)

@@ -7,9 +7,14 @@ from pyspark.sql.types import StructField, StructType
 from loadbay.errors import InvalidArgument, MissingColumn
 
 
+def quoted(name: str) -> str:
+    """A name as one SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def find_field(schema: StructType, name: str) -> StructField:

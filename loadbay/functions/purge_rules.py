@@ -68,6 +68,12 @@ class PurgeRule:
     operator: str
     value: str | Column
 
+    @property
+    def threshold_on(self) -> str | None:
+        """The column, if the rule deletes everything on one side of a fixed moment."""
+        is_moment = isinstance(self.value, str) and re.fullmatch(f"DATE '[^']*'|({_MOMENT})-{_DAYS}", self.value)
+        return self.column if is_moment and self.operator != "<>" else None
+
     def condition(self, schema: T.StructType, as_of: datetime, trust_sql: bool = False) -> Column:
         """The rule as a condition on a table with this schema, with ``as_of`` as the present."""
         try:

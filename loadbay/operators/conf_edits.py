@@ -5,6 +5,8 @@ not the insert was refused as a duplicate, and after a delete it does not. So th
 tells each later one whether its entry exists, and the latest applied edit tells it the old row.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loadbay.operators.conf_checks import conf_lookups, conf_rules
 from loadbay.operators.joins import lookup
 from loadbay.operators.journal import LOG_OWNER, Journal
 from loadbay.operators.timeline import Timeline, greatest
-from loadbay.operators.validation import check_unique, first_broken, not_null, with_verdict
+from loadbay.operators.validation import Lookup, check_unique, first_broken, not_null, with_verdict
 from loadbay.sources.scratch import materialize
 from loadbay.sources.store import Delivery, StoredTable
 from loadbay.sources.tables import CONF_COLUMNS, CONF_KEY
@@ -36,14 +38,19 @@ def _entry_after() -> Column:
     return F.when(~_is("DELETE"), F.struct(CONF_COLUMNS))
 
 
-def screen_edits(edits: DataFrame, objects: DataFrame) -> DataFrame:
+def insert_lookups(objects: DataFrame) -> dict[str, Lookup]:
+    """What an inserted entry must find in the object dictionary."""
+    return conf_lookups(objects, when=_is("INSERT"))
+
+
+def screen_edits(edits: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     """Each distinct edit with a ``verdict`` that judges it alone.
 
     That is ``no_key``, ``rule``, the failed lookup of an insert (``link``, ``source`` or ``target``),
     or ``accepted``.
     """
     rules = {"no_key": not_null(*CONF_KEY), "rule": _is("DELETE") | first_broken(conf_rules()).isNull()}
-    return with_verdict(edits.distinct(), rules, conf_lookups(objects, when=_is("INSERT")), ACCEPTED)
+    return with_verdict(edits.distinct(), rules, lookups, ACCEPTED)
 
 
 def replay_edits(conf: DataFrame, edits: DataFrame, objects: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def replay_edits(conf: DataFrame, edits: DataFrame, objects: DataFrame) -> DataF
     Beyond those of ``screen_edits``, the verdicts are ``applied``, ``exists`` for an insert of a
     present entry, and ``absent`` for an update or delete of a missing one.
     """
-    screened = materialize(screen_edits(edits, objects))
+    screened = materialize(screen_edits(edits, insert_lookups(objects)))
     accepted = F.col("verdict") == ACCEPTED
     existing = conf.select(*CONF_COLUMNS, F.lit("INSERT").alias("edit_type"))
     sequence = screened.where(accepted).unionByName(existing, allowMissingColumns=True)

@@ -4,17 +4,19 @@ import logging
 import os
 import time
 import traceback
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loadbay.errors import InvalidArgument, LoadbayError
+from loadbay.errors import InvalidArgument, LoadbayError, LoadedButNotLogged
 from loadbay.functions.times import MICROS_PER_SECOND, utc_now
 from loadbay.operators.error_reports import LOAD_ERROR_PREFIX
-from loadbay.operators.loads import retention_purge
+from loadbay.operators.loads import COMPACT_EVERY, retention_purge
+from loadbay.sources.layouts import by_period
 from loadbay.sources.store import Delivery, RowCounts, StoredTable
 from loadbay.sources.tables import RUN_KEY, SCHEMAS, local_rows
 from loadbay.sources.warehouse import Warehouse
@@ -23,8 +25,7 @@ LOG_OWNER = "LOADER"
 # Each log's time column, in the order in which the logs are trimmed.
 LOG_TIMES = {"error_log": "created_on", "conf_log": "modified_on", "run_log": "load_inst"}
 RETENTION_DAYS = 100
-# Every log row is written as a folder of its own; these are merged after this many changes.
-COMPACT_EVERY = 32
+LOG_PERIOD = "week"
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,15 @@ def _trace(frames: Iterable[traceback.FrameSummary]) -> str:
     return "\n".join(f"at {unit} line {line}" for unit, line in reversed(units))
 
 
+@contextmanager
+def _only_warning(message: str) -> Iterator[None]:
+    """For bookkeeping whose own failure must not hide the outcome that the caller is about to get."""
+    try:
+        yield
+    except Exception:
+        logger.exception(message)
+
+
 class Journal:
     """Accounts for every attempt. The logs are tables of their own, so a failed load still leaves its row."""
 
@@ -55,38 +65,47 @@ class Journal:
         self.clock = clock
         self.runs: list[Run] = []
 
-    def _log(self, name: str) -> StoredTable:
-        return self.warehouse.table(LOG_OWNER, name).ensure(SCHEMAS[name])
+    def log(self, name: str) -> StoredTable:
+        """One of the logs named in ``LOG_TIMES``. They are partitioned by time, so that trimming them is cheap."""
+        return self.warehouse.table(LOG_OWNER, name).ensure(SCHEMAS[name], by_period(LOG_TIMES[name], LOG_PERIOD))
 
     @property
     def run_log(self) -> StoredTable:
         """One row per attempted load or cleanup."""
-        return self._log("run_log")
+        return self.log("run_log")
 
     @property
     def error_log(self) -> StoredTable:
         """One row per failure."""
-        return self._log("error_log")
+        return self.log("error_log")
 
     @property
     def conf_log(self) -> StoredTable:
         """One row per change to the load configuration."""
-        return self._log("conf_log")
+        return self.log("conf_log")
 
     def record(self, owner: str, name: str, load: Callable[[], RowCounts], delivery: Delivery | None = None) -> Run:
-        """Run a load and log its counts and duration. A failure is logged with zero counts and raised."""
+        """Run a load and log its counts and duration. A failure is logged with zero counts and raised.
+
+        If the load succeeds but cannot be logged, ``LoadedButNotLogged`` is raised; ``runs`` still has its row.
+        """
         started = time.monotonic()
         try:
             counts = load()
         except Exception as error:
             self.record_failure(owner, name, error, time.monotonic() - started)
             raise
-        return self._add_run(self.clock(), owner, name, counts, "Y", time.monotonic() - started, delivery)
+        try:
+            return self._add_run(self.clock(), owner, name, counts, "Y", time.monotonic() - started, delivery)
+        except Exception as error:
+            change = f"{counts.inserted} rows inserted, {counts.deleted} deleted"
+            raise LoadedButNotLogged(f">>{owner}.{name}<< was loaded ({change}) but not logged: {error}") from error
 
     def record_failure(self, owner: str, name: str, error: Exception, elapsed_sec: float = 0) -> None:
         """Log a failed load in both logs, under one time so that reports can match the two rows."""
         now = self.clock()
-        self._add_run(now, owner, name, RowCounts(), "N", elapsed_sec)
+        with _only_warning(f"the failed load of {owner}.{name} was not logged"):
+            self._add_run(now, owner, name, RowCounts(), "N", elapsed_sec)
         self.record_error(error, f"{LOAD_ERROR_PREFIX}{owner.upper()}.{name.upper()} was rolled back", now)
 
     def record_error(self, error: Exception, description: str, at: datetime | None = None) -> None:
@@ -108,20 +127,21 @@ class Journal:
             "ip_address": context.getConf().get("spark.driver.host", None),
             "auth_method": None,
         }
-        self._append("error_log", tuple(entry.values()))
+        with _only_warning(f"an error was not logged: {description}"):
+            self._append("error_log", tuple(entry.values()))
 
     def cleanup(self, owner: str, name: str, time_column: str, as_of: datetime, days: float = RETENTION_DAYS) -> Run:
-        """Delete a stored table's expired rows, and log that as ``<TABLE>/CLEANUP``."""
-        table = self.warehouse.table(owner, name)
+        """Delete a table's expired rows, and log that as ``<TABLE>/CLEANUP``."""
+        table = self.warehouse.target(owner, name)
         return self.record(owner, f"{name}/CLEANUP", lambda: retention_purge(table, time_column, days, as_of))
 
     def trim_logs(self, as_of: datetime, days: float = RETENTION_DAYS) -> None:
         """Clean up the three logs. One that cannot be trimmed is logged, and does not stop the others."""
         for name, time_column in LOG_TIMES.items():
-            self._log(name)
+            self.log(name)
             try:
                 self.cleanup(LOG_OWNER, name, time_column, as_of, days)
-            except InvalidArgument:
+            except (InvalidArgument, LoadedButNotLogged):
                 raise
             except Exception:
                 logger.exception("%s was not trimmed", name)
@@ -136,6 +156,11 @@ class Journal:
         """Those runs as the stored run log has them."""
         return self.own_keys().join(self.run_log.read(), RUN_KEY).select("step_no", *Run._fields)
 
+    def folders_left_behind(self) -> list[str]:
+        """The superseded folders of the tables changed through this object, for their owner to remove."""
+        names = {(run.load_owner, run.load_object.removesuffix("/CLEANUP")) for run in self.runs if run.num_deleted}
+        return [folder for name in sorted(names) for folder in self.warehouse.target(*name).unused_folders()]
+
     def _add_run(
         self,
         at: datetime,
@@ -147,22 +172,15 @@ class Journal:
         delivery: Delivery | None = None,
     ) -> Run:
         run = Run(at, owner.upper(), name.upper(), *counts, outcome, round(elapsed_sec * MICROS_PER_SECOND))
-        self._append("run_log", run, delivery)
         if delivery is None:
             self.runs.append(run)
+        self._append("run_log", run, delivery)
         return run
 
     def _append(self, name: str, row: tuple, delivery: Delivery | None = None) -> None:
-        """A log that cannot be written must neither hide a load's error nor make it be run twice.
-
-        A stream is the exception: its batch is safely delivered again, and is logged then.
-        """
-        try:
-            log = self._log(name)
-            log.append(local_rows(log.spark, [row], SCHEMAS[name]), delivery)
-            if log.version().number % COMPACT_EVERY == 0:
+        log = self.log(name)
+        base = log.version()
+        log.exchange(base, (), local_rows(log.spark, [row], SCHEMAS[name]), delivery)
+        if (base.number + 1) % COMPACT_EVERY == 0:
+            with _only_warning(f"{name} was not compacted"):
                 log.compact()
-        except Exception:
-            if delivery is not None:
-                raise
-            logger.exception("%s could not be written to while logging %s", name, row)

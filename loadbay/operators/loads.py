@@ -1,21 +1,33 @@
-"""The ways to load one stored table. Each takes effect whole or leaves the table as it was."""
+"""The ways to load one table. Each takes effect whole or leaves the table as it was.
 
-from collections import Counter
+Purges and merges first find the folders that hold a row to delete, reading as little as the layout allows,
+and rewrite only those. They are right on any layout; a fitting one from ``sources.layouts`` makes them cheap.
+"""
+
+import operator
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampNTZType
 
-from loadbay.functions.conversions import convert, with_declared_lengths
+from loadbay.functions.conversions import convert, reporting_bad_values, with_declared_lengths
 from loadbay.functions.names import column, find_field
 from loadbay.functions.purge_rules import retention_cut
 from loadbay.functions.times import instant
 from loadbay.operators.joins import lookup
 from loadbay.sources.files import Files
-from loadbay.sources.store import CARRIED, Delivery, RowCounts, StoredTable, Version
+from loadbay.sources.layouts import period_span
+from loadbay.sources.scratch import materialize_measured, scratch_scope
+from loadbay.sources.store import CARRIED, Delivery, RowCounts, StoredTable, Version, folder_label
+from loadbay.sources.tables import local_rows
+from loadbay.sources.warehouse import Target
+
+# Each change adds a folder to the partitions that it reaches; the small ones are merged after this many changes.
+COMPACT_EVERY = 32
 
 # Rows to load, or a function that derives them from the target rows that survive the purge.
 Source = DataFrame | Callable[[DataFrame], DataFrame]
@@ -35,62 +47,73 @@ def _together(carried: DataFrame, incoming: DataFrame) -> DataFrame:
     return carried.withColumn(CARRIED, F.lit(True)).unionByName(incoming.withColumn(CARRIED, F.lit(False)))
 
 
-def refresh(target: StoredTable, source: DataFrame, delivery: Delivery | None = None) -> RowCounts:
+def refresh(target: Target, source: DataFrame, delivery: Delivery | None = None) -> RowCounts:
     """Replace every row of the target by the rows of the source."""
     base = target.version()
     return target.exchange(base, base.folders, align_to_target(source, base.schema), delivery)
 
 
-def append(target: StoredTable, source: DataFrame, delivery: Delivery | None = None) -> RowCounts:
+def append(target: Target, source: DataFrame, delivery: Delivery | None = None) -> RowCounts:
     """Add every source row, repeats included, without reading the target."""
     base = target.version()
     return target.exchange(base, (), align_to_target(source, base.schema), delivery)
 
 
-def _stale_folders(target: StoredTable, base: Version, stale: Column) -> dict[str, tuple[int, int]]:
-    """The folders that hold stale rows, each with its numbers of rows and of stale rows.
-
-    This reads only the columns of the condition, and spares every other folder a rewrite.
-    """
-    if not base.folders:
-        return {}
-    directory = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    counts = target.read(base).groupBy(directory).agg(F.count("*"), F.count_if(stale)).collect()
-    files, sizes, stale_counts = Files(target.spark), dict.fromkeys(base.folders, 0), Counter()
-    for uri, num_rows, num_stale in counts:
+def _folders_holding(
+    target: Target, base: Version, folders: Sequence[str], wanted: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Those of ``folders`` that hold a row which ``wanted`` lets through. Only the columns it needs are read."""
+    if not folders:
+        return []
+    rows = wanted(target.read(base, folders).withColumn("_file", F.col("_metadata.file_path")))
+    directories = rows.select(F.regexp_replace("_file", "/[^/]*$", "")).distinct().collect()
+    files, known, found = Files(target.spark), set(folders), set()
+    for (uri,) in directories:
         folder = files.qualified(unquote(uri))
         # A folder that the table took over may have subfolders.
-        while folder and folder not in sizes:
-            folder = folder.rpartition("/")[0]
-        sizes[folder] += num_rows
-        stale_counts[folder] += num_stale
-    return {folder: (size, stale_counts[folder]) for folder, size in sizes.items() if stale_counts[folder]}
+        while folder not in known:
+            folder = folder[: folder.rindex("/")]
+        found.add(folder)
+    return sorted(found)
+
+
+def _verdicts_by_period(target: Target, base: Version, stale: Column, time_column: str | None) -> dict[str, bool]:
+    """Whether a folder is stale, for the folders whose period lies wholly on one side of a threshold."""
+    if time_column is None or not isinstance(find_field(base.schema, time_column).dataType, TimestampNTZType):
+        return {}
+    spans = {folder: period_span(base.partition_by, time_column, folder_label(folder)) for folder in base.folders}
+    ends = [(folder, end) for folder, span in spans.items() for end in span or ()]
+    schema = StructType().add("_folder", "string").add(time_column, TimestampNTZType())
+    verdicts = {tuple(row) for row in local_rows(target.spark, ends, schema).select("_folder", stale).collect()}
+    return {folder: verdict for folder, verdict in verdicts if (folder, not verdict) not in verdicts}
 
 
-def purge_append(target: StoredTable, source: Source | None, stale: Column) -> RowCounts:
+def purge_append(target: Target, source: Source | None, stale: Column, threshold_on: str | None = None) -> RowCounts:
     """Delete the target rows for which ``stale`` is true and add the source, as one change.
 
-    Incoming rows are not filtered. Folders without stale rows stay as they are, and folders with
-    nothing else are dropped without being copied.
+    Incoming rows are not filtered, and folders without stale rows stay as they are. If ``stale`` is a
+    threshold on one column, name that in ``threshold_on``: of a table partitioned by its periods, only the
+    period that holds the threshold is then read.
     """
     base = target.version()
-    survives = ~F.coalesce(stale, F.lit(False))
+    is_stale = F.coalesce(stale, F.lit(False))
     if callable(source):
-        source = source(target.read(base).where(survives))
+        source = source(target.read(base).where(~is_stale))
     incoming = target.read(base, ()) if source is None else align_to_target(source, base.schema)
-    touched = _stale_folders(target, base, stale)
+    verdicts = _verdicts_by_period(target, base, is_stale, threshold_on)
+    undecided = [folder for folder in base.folders if folder not in verdicts]
+    mixed = _folders_holding(target, base, undecided, lambda rows: rows.where(stale))
+    touched = mixed + [folder for folder, expired in verdicts.items() if expired]
     if source is None and not touched:
         return RowCounts()
-    mixed = [folder for folder, (num_rows, num_stale) in touched.items() if num_stale < num_rows]
-    rows = _together(target.read(base, mixed).where(survives), incoming)
-    return target.exchange(base, list(touched), rows, num_old=sum(size for size, _ in touched.values()))
+    return target.exchange(base, touched, _together(target.read(base, mixed).where(~is_stale), incoming))
 
 
-def retention_purge(target: StoredTable, time_column: str, days: float, as_of: datetime) -> RowCounts:
+def retention_purge(target: Target, time_column: str, days: float, as_of: datetime) -> RowCounts:
     """Delete the rows from before midnight ``days`` ago, rounded up. Rows without a time stay."""
     cut = retention_cut(days, as_of)
-    time = column(find_field(target.version().schema, time_column).name)
-    return purge_append(target, None, time < instant(cut))
+    time_column = find_field(target.version().schema, time_column).name
+    return purge_append(target, None, column(time_column) < instant(cut), time_column)
 
 
 def above_high_water(source: DataFrame, name: str) -> Source:
@@ -113,57 +136,102 @@ def latest_revisions(rows: DataFrame, keys: Sequence[str], revision: str) -> Dat
     return newest.select(*keys, "_row.*").select(*map(column, rows.columns))
 
 
-def merge_revisions(old: DataFrame, new: DataFrame, keys: Sequence[str], revision: str) -> DataFrame:
-    """One row per key at its highest revision, the old row winning a tie, with a ``merge_action``."""
-    values = [column(name) for name in old.columns if name not in keys]
-    winners = _together(old, new).groupBy(*keys)
-    winners = winners.agg(
-        F.max_by(F.struct(*values, CARRIED), F.struct(revision, CARRIED)).alias("_row"),
-        F.max(CARRIED).alias("_known"),
-    )
-    action = F.when(F.col(CARRIED), "kept").when(F.col("_known"), "updated").otherwise("inserted")
-    flat = winners.select(*keys, "_row.*", "_known")
-    return flat.select(*map(column, old.columns), action.alias("merge_action"))
+def _fixed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The rows computed once, and a condition on the range of their keys by which Parquet can skip data."""
+    ranged = [key for key in keys if isinstance(find_field(rows.schema, key).dataType, IntegralType | StringType)]
+    extents = {
+        f"key_{place}": F.struct(F.min(column(key)), F.max(column(key)), F.count_if(column(key).isNull()))
+        for place, key in enumerate(ranged)
+    }
+    with reporting_bad_values():
+        rows, seen = materialize_measured(rows, count=F.count("*"), **extents)
+    found = zip(ranged, map(seen.get, extents), strict=True)
+    bounds = [column(key).between(low, high) for key, (low, high, nulls) in found if not nulls]
+    return rows, reduce(operator.and_, bounds, F.lit(True))
+
+
+def _exchange_and_tidy(
+    target: StoredTable, base: Version, folders: Sequence[str], rows: DataFrame, delivery: Delivery | None
+) -> RowCounts:
+    counts = target.exchange(base, folders, rows, delivery)
+    if (base.number + 1) % COMPACT_EVERY == 0:
+        target.compact()
+    return counts
+
+
+def _supersede(
+    target: StoredTable,
+    base: Version,
+    in_range: Column,
+    marked: Callable[[DataFrame], DataFrame],
+    incoming: DataFrame,
+    delivery: Delivery | None,
+) -> RowCounts:
+    """Add ``incoming``, and delete the stored rows that ``marked`` flags as ``_outdated``."""
+    folders = _folders_holding(target, base, base.folders, lambda rows: marked(rows.where(in_range)).where("_outdated"))
+    carried = marked(target.read(base, folders)).where(~F.col("_outdated").eqNullSafe(True))
+    names = list(map(column, base.schema.names))
+    return _exchange_and_tidy(target, base, folders, _together(carried.select(names), incoming.select(names)), delivery)
 
 
 def upsert(
     target: StoredTable, source: DataFrame, keys: Sequence[str], revision: str, delivery: Delivery | None = None
 ) -> RowCounts:
-    """Merge new and corrected rows, so that each key is stored once, at its highest revision.
+    """Merge new and corrected rows, so that each of their keys is stored at its highest revision only.
 
-    Only the partitions that the source reaches are rewritten, so the partitioning must depend on
-    the keys alone, and the source, which is then read twice, must not change meanwhile. A target
-    with a ``merge_action`` column keeps what the merge did to each row.
+    The stored row wins a tie. Only folders that hold an outdated row are rewritten, and a correction may move
+    a row to another partition. A target with a ``merge_action`` column keeps whether a merge last ``inserted``
+    or ``updated`` each row.
     """
     base = target.version()
+    if earlier := base.taken(delivery):
+        return earlier
     incoming = align_to_target(source, StructType([f for f in base.schema if f.name != "merge_action"]))
-    folders = base.folders_for(incoming)
-    merged = merge_revisions(target.read(base, folders).drop("merge_action"), incoming, keys, revision)
-    rows = merged.withColumn(CARRIED, F.col("merge_action") == "kept")
-    return target.exchange(base, folders, rows, delivery)
+    # Inside a struct, a null revision compares as the lowest.
+    rank, key_columns = F.struct(column(revision).alias("revision")), list(map(column, keys))
+    with scratch_scope(target.spark):
+        newest, in_range = _fixed(latest_revisions(incoming, keys, revision), keys)
+        offers = newest.select(*key_columns, rank.alias("_offered"))
 
+        def marked(rows: DataFrame) -> DataFrame:
+            return lookup(rows, offers, keys, null_matches=keys).withColumn("_outdated", F.col("_offered") > rank)
 
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, others.select(*map(column, keys)), keys, "left_anti", null_matches=keys)
+        rivals = marked(target.read(base).where(in_range)).where(F.col("_offered").isNotNull())
+        rivals = rivals.groupBy(key_columns).agg(F.bool_and("_outdated").alias("_beaten"))
+        action = F.when(F.col("_beaten").isNull(), "inserted").when(F.col("_beaten"), "updated")
+        winners = lookup(newest, rivals, keys, null_matches=keys).withColumn("merge_action", action)
+        return _supersede(target, base, in_range, marked, winners.where(action.isNotNull()), delivery)
 
 
 def append_new(
     target: StoredTable, source: DataFrame, keys: Sequence[str], delivery: Delivery | None = None
 ) -> RowCounts:
-    """Add one row for each key that the target lacks. Rows with one key must be copies."""
+    """Add one row for each key that the target lacks. Rows with one key must be copies.
+
+    Only the stored keys in the source's partitions and range of keys are read.
+    """
     base = target.version()
-    incoming = align_to_target(source, base.schema)
-    stored = target.read(base, base.folders_for(incoming))
-    rows = _without_keys(incoming.dropDuplicates(list(keys)), stored, keys)
-    return target.exchange(base, (), rows, delivery)
+    if earlier := base.taken(delivery):
+        return earlier
+    with scratch_scope(target.spark):
+        incoming, in_range = _fixed(align_to_target(source, base.schema).dropDuplicates(list(keys)), keys)
+        stored = target.read(base, base.folders_for(incoming)).where(in_range).select(*map(column, keys))
+        rows = lookup(incoming, stored, keys, "left_anti", null_matches=keys)
+        return _exchange_and_tidy(target, base, (), rows, delivery)
 
 
 def overwrite_keys(
     target: StoredTable, source: DataFrame, keys: Sequence[str], delivery: Delivery | None = None
 ) -> RowCounts:
-    """Put the source's rows in the place of those with the same keys, in the partitions it reaches."""
+    """Put the source's rows in the place of those with the same keys, rewriting only the folders that hold one."""
     base = target.version()
-    incoming = align_to_target(source, base.schema)
-    folders = base.folders_for(incoming)
-    rows = _together(_without_keys(target.read(base, folders), incoming, keys), incoming)
-    return target.exchange(base, folders, rows, delivery)
+    if earlier := base.taken(delivery):
+        return earlier
+    with scratch_scope(target.spark):
+        incoming, in_range = _fixed(align_to_target(source, base.schema), keys)
+        replaced = incoming.select(*map(column, keys)).distinct().withColumn("_outdated", F.lit(True))
+
+        def marked(rows: DataFrame) -> DataFrame:
+            return lookup(rows, replaced, keys, null_matches=keys)
+
+        return _supersede(target, base, in_range, marked, incoming, delivery)

@@ -2,14 +2,16 @@
 
 import operator
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.joins import lookup
+from loadbay.sources.scratch import materialize
 
 # Named conditions that rows must meet. As in SQL, a row breaks a rule only if it is false, not null.
 Rules = Mapping[str, Column]
@@ -73,9 +75,16 @@ class Lookup:
     when: Column | None = None
     null_matches: Collection[str] = ()
     prefix: str | None = None
+    is_prepared: bool = False
+
+    def prepared(self) -> Self:
+        """The same demand with its values computed once, for a job that checks many batches."""
+        return replace(self, table=materialize(self.known_values()), is_prepared=True)
 
     def known_values(self) -> DataFrame:
         """The distinct matching values. Listing every prefix turns that match into an equality."""
+        if self.is_prepared:
+            return self.table
         known = self.table.select(*self.on)
         if self.prefix is not None:
             lengths = F.explode(F.sequence(F.lit(0), F.length(self.prefix)))

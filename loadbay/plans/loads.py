@@ -1,5 +1,6 @@
 """Loads of the plant's moves. Each runs in a scratch warehouse and reads its result back from storage."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -17,7 +18,9 @@ from loadbay.operators.journal import LOG_OWNER, LOG_TIMES, Journal, Run
 from loadbay.operators.loader import BatchStopped, Entry, Loader
 from loadbay.operators.validation import Lookup, max_bytes, not_null
 from loadbay.plans import NOW
-from loadbay.plans.workspace import MOVES, copy_logs, new_journal
+from loadbay.plans.workspace import MOVES, copy_logs, current_moves, new_journal
+from loadbay.sources.layouts import by_period
+from loadbay.sources.scratch import scratch_path
 from loadbay.sources.store import RowCounts, StoredTable
 from loadbay.sources.tables import CONF_KEY, MOVE_COLUMNS, MOVE_SCHEMA, RUN_KEY, local_rows, read_table
 
@@ -28,6 +31,7 @@ MOVE_DIGEST_SCHEMA = (
 )
 MOVE_STATES = ("DONE", "OPEN", "HELD", "SCRAP")
 NOTE_BYTES = 500
+MOVE_PERIOD = "month"
 
 
 def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_moves(spark: SparkSession, data_dir: str) -> tuple[Journal, StoredTable]:
     journal = new_journal(spark)
     moves = read_table(spark, data_dir, "target_rows").select(MOVE_COLUMNS)
-    return journal, journal.warehouse.table(*MOVES).save(moves)
+    return journal, journal.warehouse.table(*MOVES).save(moves, by_period("moved_at", MOVE_PERIOD))
 
 
 def _load_moves(
@@ -65,7 +69,8 @@ def load_purge_append(
     """Delete the stored moves that a rule calls stale, by default those over 90 days old, and append."""
 
     def load(target: StoredTable, source: DataFrame) -> RowCounts:
-        return loads.purge_append(target, source, rule.condition(target.version().schema, NOW))
+        stale = rule.condition(target.version().schema, NOW)
+        return loads.purge_append(target, source, stale, rule.threshold_on)
 
     return _load_moves(spark, data_dir, load)
 
@@ -75,7 +80,7 @@ def load_high_water(spark: SparkSession, data_dir: str, reload_from: datetime =
 
     def load(target: StoredTable, source: DataFrame) -> RowCounts:
         recent = F.col("moved_at") >= instant(reload_from)
-        return loads.purge_append(target, loads.above_high_water(source, "moved_at"), recent)
+        return loads.purge_append(target, loads.above_high_water(source, "moved_at"), recent, "moved_at")
 
     return _load_moves(spark, data_dir, load)
 
@@ -83,9 +88,8 @@ def load_high_water(spark: SparkSession, data_dir: str, reload_from: datetime =
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the source rows, leaving each move once, at its newest revision, with what the merge did."""
     journal = new_journal(spark)
-    unmerged = F.lit(None).cast("string").alias("merge_action")
-    moves = read_table(spark, data_dir, "target_rows").select(*MOVE_COLUMNS, unmerged)
-    target, source = journal.warehouse.table(*MOVES).save(moves), read_table(spark, data_dir, "source_rows")
+    target = current_moves(journal, data_dir, merge_action=F.lit("kept"))
+    source = read_table(spark, data_dir, "source_rows")
     journal.record(*MOVES, lambda: loads.upsert(target, source, ["move_id"], "revision"))
     return target.read()
 
@@ -97,6 +101,17 @@ def retention_purge(spark: SparkSession, data_dir: str, days: float = 44.2) -> D
     return target.read()
 
 
+def load_catalog_table(spark: SparkSession, data_dir: str, days: float = 30) -> DataFrame:
+    """Refresh a table of Spark's catalog from the source rows, purge it, and read it back by its name."""
+    journal, database, name = new_journal(spark), spark.catalog.currentDatabase(), f"moves_{uuid.uuid4().hex}"
+    moves = read_table(spark, data_dir, "target_rows").select(MOVE_COLUMNS)
+    moves.write.saveAsTable(name, format="parquet", path=f"{scratch_path(spark)}/moves")
+    target = journal.warehouse.target(database, name)
+    journal.record(database, name, lambda: loads.refresh(target, read_table(spark, data_dir, "source_rows")))
+    journal.cleanup(database, name, "moved_at", NOW, days)
+    return spark.table(name)
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound source rows, set the others aside, and give the verdict on each."""
     rules = {

@@ -165,3 +165,5 @@ LOAD_RECONCILE = f"""
            source_count - "matched" AS only_source, target_count - "matched" AS only_target,
            count(*) FILTER (mark = 'missing') AS moves_missing
     FROM entries LEFT JOIN marks USING (place) GROUP BY target_own, target_obj"""
+
+LOAD_CATALOG_TABLE = f"{SOURCE_MOVES} WHERE moved_at IS NULL OR moved_at >= TIMESTAMP '2024-01-01'"

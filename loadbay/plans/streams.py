@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.loads import latest_revisions
 from loadbay.plans import NOW
 from loadbay.plans.metrics import CENTISECOND_METRICS, DERIVED_COLUMNS, DOWNGRADE_METRICS
-from loadbay.plans.workspace import MOVES, new_journal, new_table
+from loadbay.plans.workspace import MOVES, current_moves, new_journal, new_table
+from loadbay.sources.layouts import by_key_range
 from loadbay.sources.scratch import scratch_path
-from loadbay.sources.tables import MOVE_COLUMNS, MOVE_SCHEMA, SCHEMAS, read_table, table_path
+from loadbay.sources.tables import MOVE_SCHEMA, SCHEMAS, read_table, table_path
 from loadbay.streaming import loads, monitors
 from loadbay.streaming.feeds import Feed, replay
 
-# Move ids rise with time, so a batch reaches few of these ranges. Wrapping bounds their number.
-MOVE_RANGES = "pmod(move_id div 10000000, 1024)"
 # A backfill's batches span the whole history, for which daily partitions would be too fine.
 BACKFILL_PERIOD = "month"
 HEADLINE_METRICS = ("host_cpu_util", "io_mb_per_sec", "usr_txn_per_sec")
@@ -29,7 +27,8 @@ def _feed(spark: SparkSession) -> Feed:
 def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the source rows to an empty target, storing each revision of a move exactly once."""
     journal = new_journal(spark)
-    target = journal.warehouse.table(*MOVES).create(MOVE_SCHEMA, MOVE_RANGES)
+    layout = by_key_range(read_table(spark, data_dir, "source_rows"), "move_id")
+    target = journal.warehouse.table(*MOVES).create(MOVE_SCHEMA, layout)
     moves = _replay(spark, data_dir, "source_rows")
     loads.append_stream(moves, _feed(spark), journal, *MOVES, ["move_id", "revision"]).awaitTermination()
     return target.read()
@@ -38,8 +37,7 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the source rows into the stored moves, keeping each move at its newest revision."""
     journal = new_journal(spark)
-    stored = read_table(spark, data_dir, "target_rows").select(MOVE_COLUMNS)
-    target = journal.warehouse.table(*MOVES).save(latest_revisions(stored, ["move_id"], "revision"), MOVE_RANGES)
+    target = current_moves(journal, data_dir)
     moves = _replay(spark, data_dir, "source_rows")
     loads.upsert_stream(moves, _feed(spark), journal, *MOVES, ["move_id"], "revision").awaitTermination()
     return target.read()
@@ -57,15 +55,17 @@ def stream_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep duration statistics and the next-load forecast per target."""
     statistics = new_table(spark)
     # The state is one small row per target, which needs no more partitions than there are cores.
-    feed = Feed(scratch_path(spark), partitions=spark.sparkContext.defaultParallelism)
-    monitors.run_statistics(_replay(spark, data_dir, "run_log"), feed, statistics, NOW).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    feed = Feed(scratch_path(spark), partitions=cores)
+    monitors.run_statistics(_replay(spark, data_dir, "run_log"), feed, statistics, NOW, cores).awaitTermination()
     return statistics.read()
 
 
 def stream_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each target's last five durations and its failures since the last success."""
     board, runs = new_table(spark), _replay(spark, data_dir, "run_log")
-    monitors.run_board(runs, _feed(spark), board, memory=new_table(spark)).awaitTermination()
+    buckets = spark.sparkContext.defaultParallelism
+    monitors.run_board(runs, _feed(spark), board, memory=new_table(spark), buckets=buckets).awaitTermination()
     return board.read()
 
 

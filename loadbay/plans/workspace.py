@@ -1,11 +1,13 @@
 """Scratch warehouses in which jobs change copies of the read-only plant tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
-from loadbay.operators.journal import LOG_OWNER, LOG_TIMES, Journal
+from loadbay.operators.journal import LOG_TIMES, Journal
+from loadbay.operators.loads import latest_revisions
+from loadbay.sources.layouts import by_key_range
 from loadbay.sources.scratch import scratch_path
 from loadbay.sources.store import StoredTable
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import MOVE_COLUMNS, read_table
 from loadbay.sources.warehouse import Warehouse
 
 # The owner and name under which jobs keep all moves as one target.
@@ -22,7 +24,14 @@ def new_table(spark: SparkSession) -> StoredTable:
     return StoredTable(spark, scratch_path(spark))
 
 
+def current_moves(journal: Journal, data_dir: str, **more_columns: Column) -> StoredTable:
+    """Store each of the plant's moves at its newest revision, in ranges of ids, ready for merges."""
+    moves = read_table(journal.warehouse.spark, data_dir, "target_rows").select(MOVE_COLUMNS)
+    newest = latest_revisions(moves, ["move_id"], "revision").withColumns(more_columns)
+    return journal.warehouse.table(*MOVES).save(newest, by_key_range(moves, "move_id"))
+
+
 def copy_logs(journal: Journal, data_dir: str) -> None:
     """Start a journal's three logs as copies of the plant's."""
     for name in LOG_TIMES:
-        journal.warehouse.table(LOG_OWNER, name).save(read_table(journal.warehouse.spark, data_dir, name))
+        journal.log(name).replace(read_table(journal.warehouse.spark, data_dir, name))

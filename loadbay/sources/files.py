@@ -33,6 +33,11 @@ class Files:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        system, location = self._open(path)
+        return system.exists(location)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if the folder does not exist."""
         system, location = self._open(folder)

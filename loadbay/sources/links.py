@@ -3,10 +3,13 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal, localcontext
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay.errors import InvalidArgument, MissingSource, UnreachableLink
@@ -15,10 +18,26 @@ from loadbay.functions.names import find_field
 _PLAIN_NAME = re.compile(r"[^\W\d][\w$#]*")
 # SQL states that mean "no connection" and "not authorised".
 _CONNECTION_STATES = ("08", "28")
+_MAX_DIGITS = 38
+_SPLITTABLE = T.IntegralType | T.DecimalType | T.DateType | T.TimestampType | T.TimestampNTZType
 
 
-def _holds_whole_numbers(data_type: T.DataType) -> bool:
-    return isinstance(data_type, T.IntegralType) or (isinstance(data_type, T.DecimalType) and not data_type.scale)
+def _literal(value: Decimal | date) -> str:
+    """A bound in the JDBC escape syntax, which every database's client translates."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else f"{value:f}"
+
+
+def _ranges(name: str, low: Decimal | date, high: Decimal | date, count: int) -> list[str]:
+    """Conditions that cut a column into ``count`` ranges, and that every row meets exactly one of."""
+    if not isinstance(low, date):
+        low, high = Decimal(low), Decimal(high)
+    with localcontext(prec=2 * _MAX_DIGITS):
+        points = [low + (high - low) * place / count for place in range(1, count)]
+        cuts = [_literal(point.quantize(low) if isinstance(point, Decimal) else point) for point in points]
+    inner = [f"{name} >= {lower} AND {name} < {upper}" for lower, upper in pairwise(cuts) if lower != upper]
+    return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
 
 
 def _is_connection_failure(error: Exception) -> bool:
@@ -32,8 +51,9 @@ class Link:
     """How to reach another database. The link is only ever read from.
 
     A table is read over ``connections`` parallel range queries on its ``split_columns`` entry,
-    keyed ``OWNER.OBJECT``, or else on its first whole-number column. ``options`` go to Spark's
-    JDBC source, and are where the user name and password belong.
+    keyed ``OWNER.OBJECT``, a whole-number, decimal, date or timestamp column. Without an entry the
+    database is asked which such column has the most different values. A table that has none can only be read
+    with one connection. ``options`` go to Spark's JDBC source, and are where the user name and password belong.
     """
 
     url: str = field(repr=False)
@@ -42,9 +62,9 @@ class Link:
     connections: int = 8
     quote: str = '"'
 
-    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+    def _query(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         settings = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(**settings).options(url=self.url, dbtable=table)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=settings)
 
     def read(self, spark: SparkSession, owner: str, name: str) -> DataFrame:
         """A remote table or view. Filters and column selections on it are pushed to the database."""
@@ -52,24 +72,23 @@ class Link:
             raise InvalidArgument(f">>{owner}.{name}<< is not a plain table name")
         table = f"{owner}.{name}".upper()
         try:
-            whole = self._reader(spark, table).load()
+            whole = self._query(spark, table)
         except (Py4JJavaError, PySparkException) as error:
             if _is_connection_failure(error):
                 raise UnreachableLink(f"the database that holds >>{table}<< cannot be reached") from error
             raise MissingSource(f"the remote source >>{table}<< cannot be read") from error
 
-        if table in self.split_columns:
-            split = find_field(whole.schema, self.split_columns[table])
-        else:
-            split = next((column for column in whole.schema if _holds_whole_numbers(column.dataType)), None)
-        if split is None:
-            return whole
-        quoted = self.quote + split.name.replace(self.quote, self.quote * 2) + self.quote
-        extremes = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) extremes"
-        low, high = self._reader(spark, extremes).load().first()
-        if low is None:
+        if self.connections == 1:
             return whole
-        if isinstance(split.dataType, T.NumericType):
-            low, high = int(low), int(high)
-        ranges = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": self.connections}
-        return self._reader(spark, table).options(partitionColumn=split.name, **ranges).load()
+
+        fields = [find_field(whole.schema, self.split_columns[table])] if table in self.split_columns else whole.schema
+        names = [self._quoted(column.name) for column in fields if isinstance(column.dataType, _SPLITTABLE)]
+        if not names:
+            raise InvalidArgument(f">>{table}<< has no number or time to split on; use a link with one connection")
+        profile = "(SELECT COUNT(DISTINCT {0}) AS different, MIN({0}) AS low, MAX({0}) AS high FROM {1}) profile"
+        profiles = {name: self._query(spark, profile.format(name, table)).first() for name in names}
+        split, (different, low, high) = max(profiles.items(), key=lambda candidate: candidate[1][0])
+        return self._query(spark, table, _ranges(split, low, high, self.connections)) if different else whole
+
+    def _quoted(self, name: str) -> str:
+        return self.quote + name.replace(self.quote, self.quote * 2) + self.quote

@@ -7,6 +7,7 @@ table. A change rewrites only the folders it touches; an append rewrites none.
 
 import dataclasses
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -27,6 +28,10 @@ CARRIED = "_carried"
 PARTITION = "_partition"
 SMALL_FOLDER_BYTES = 64 * 2**20
 
+# By table: the latest version that this process has seen, and superseded folders that readers may still use.
+_last_seen: dict[str, int] = {}
+_lingering: dict[str, list[str]] = {}
+
 
 class RowCounts(NamedTuple):
     """What a change did to a table. A replaced row counts as deleted and inserted."""
@@ -76,7 +81,18 @@ class Version:
         if not self.partition_by or not self.folders:
             return list(self.folders)
         labels = {label for (label,) in rows.select(self.partition_label()).distinct().collect()}
-        return [folder for folder in self.folders if unquote(folder.rpartition("=")[2]) in labels]
+        return [folder for folder in self.folders if folder_label(folder) in labels]
+
+
+def folder_label(folder: str) -> str:
+    """The name of the partition that a folder holds; empty in an unpartitioned table."""
+    return unquote(folder.rpartition("/")[2].partition(f"{PARTITION}=")[2])
+
+
+def counting_rows(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """Count ``rows`` and ``carried`` ones in the stage that writes them, which stays exact under retries."""
+    observation, carried = Observation(), F.col(CARRIED) if CARRIED in rows.columns else F.lit(False)
+    return rows.observe(observation, F.count("*").alias("rows"), F.count_if(carried).alias("carried")), observation
 
 
 class StoredTable:
@@ -142,10 +158,11 @@ class StoredTable:
         return self.exchange(base, base.folders, rows)
 
     def compact(self, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
-        """Merge the small folders that appends leave behind. Large ones are not rewritten."""
+        """Merge the small folders that appends leave in a partition. No other folder is rewritten."""
         base = self.version()
         small = [folder for folder in base.folders if self._files.size(folder) < below_bytes]
-        if len(small) > 1:
+        per_partition = Counter(map(folder_label, small))
+        if small := [folder for folder in small if per_partition[folder_label(folder)] > 1]:
             self.exchange(base, small, self.read(base, small))
 
     def exchange(
@@ -184,11 +201,9 @@ class StoredTable:
         partition = [PARTITION] if layout.partition_by else []
         if partition:
             # Rebalancing gives small partitions one file each and splits hot ones over many tasks.
-            rows = rows.withColumn(PARTITION, layout.partition_label()).hint("rebalance", PARTITION)
-        # Counting in the writing stage itself stays exact when tasks are retried.
-        observation = Observation()
-        carried = F.col(CARRIED) if CARRIED in rows.columns else F.lit(False)
-        rows = rows.observe(observation, F.count("*").alias("rows"), F.count_if(carried).alias("carried"))
+            labelled = rows.withColumn(PARTITION, layout.partition_label())
+            rows = labelled if rows.isLocal() else labelled.hint("rebalance", PARTITION)
+        rows, observation = counting_rows(rows)
         folder = self._files.new_path(f"{self.path}/data")
         try:
             with reporting_bad_values():
@@ -204,13 +219,19 @@ class StoredTable:
         return Staged(tuple(folders), seen["rows"], seen["carried"])
 
     def publish(self, change: Callable[[Version], Version]) -> None:
-        """Make ``change(current version)`` current, asking again if another writer got in first."""
+        """Make ``change(current version)`` current, asking again if another writer got in first.
+
+        A table that streams feed stays readable in its previous version until the next change.
+        """
         while True:
             current = self.version()
             following = dataclasses.replace(change(current), number=current.number + 1)
             if self._write_version(following):
-                self.discard(sorted(set(current.folders) - set(following.folders)))
-                return
+                break
+        self.discard(_lingering.pop(self.path, ()))
+        _lingering[self.path] = sorted(set(current.folders) - set(following.folders))
+        if not following.feeds:
+            self.discard(_lingering.pop(self.path, ()))
 
     def discard(self, folders: Sequence[str]) -> None:
         """Remove folders that the table does not use, as far as this process wrote them."""
@@ -240,8 +261,16 @@ class StoredTable:
         return f"{self.path}/versions/{number:012d}.json"
 
     def _latest_number(self) -> int | None:
-        latest = self._files.last_name(f"{self.path}/versions", "*.json")
-        return None if latest is None else int(latest.removesuffix(".json"))
+        """Only the first call of a process lists the versions; later ones probe forward from the last."""
+        number = _last_seen.get(self.path)
+        if number is None or not self._files.exists(self._version_path(number)):
+            if (latest := self._files.last_name(f"{self.path}/versions", "*.json")) is None:
+                return None
+            number = int(latest.removesuffix(".json"))
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
+        _last_seen[self.path] = number
+        return number
 
     def _write_version(self, version: Version) -> bool:
         inside = self.path + "/"

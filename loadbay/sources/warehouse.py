@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument, MissingSource, UnknownLink
+from loadbay.sources.catalog import CatalogTable
 from loadbay.sources.files import Files
 from loadbay.sources.links import Link
 from loadbay.sources.scratch import write_parquet
 from loadbay.sources.store import StoredTable
 
+# A table that can be refreshed, appended to and purged.
+Target = StoredTable | CatalogTable
 # Finds a source by owner and object name.
 Reader = Callable[[str, str], DataFrame]
 # Builds a view's rows from other sources.
@@ -52,6 +55,11 @@ class Warehouse:
         """The stored table of this name, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root}/{_folder_name(owner)}/{_folder_name(name)}")
 
+    def target(self, owner: str, name: str) -> Target:
+        """The stored table of this name or, if only that exists, the table of Spark's catalog."""
+        stored, listed = self.table(owner, name), CatalogTable(self.spark, owner, name)
+        return listed if not stored.exists() and listed.exists() else stored
+
     def tables(self, owner: str) -> dict[str, StoredTable]:
         """An owner's stored tables, by upper-case name."""
         names = map(unquote, Files(self.spark).names(f"{self.root}/{_folder_name(owner)}"))
@@ -88,7 +96,7 @@ class Warehouse:
         if (table := self.table(owner, name)).exists():
             return table.read()
         try:
-            return self.spark.table(".".join("`" + part.replace("`", "``") + "`" for part in (owner, name)))
+            return CatalogTable(self.spark, owner, name).read()
         except AnalysisException as error:
             raise MissingSource(f"the source >>{owner}.{name}<< cannot be read") from error
 

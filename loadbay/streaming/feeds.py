@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.errors import InvalidArgument
 from loadbay.sources.files import Files
 from loadbay.sources.scratch import scratch_path, write_parquet
 from loadbay.sources.store import Delivery, RowCounts, StoredTable
@@ -82,14 +81,6 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     return file_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
-def by_period(time_column: str, period: str) -> str:
-    """A partitioning by the ``day``, ``week`` or ``month`` of a time column."""
-    if period not in ("day", "week", "month"):
-        raise InvalidArgument(f"the period is day, week or month, not >>{period}<<")
-    day = f"CAST({time_column} AS DATE)"
-    return day if period == "day" else f"trunc({day}, '{period}')"
-
-
 def absorb(
     table: StoredTable, news: DataFrame, reduce: Callable[[DataFrame], DataFrame], delivery: Delivery
 ) -> RowCounts:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators import loads
-from loadbay.operators.conf_edits import ACCEPTED, screen_edits
+from loadbay.operators.conf_edits import ACCEPTED, insert_lookups, screen_edits
 from loadbay.operators.journal import Journal
+from loadbay.sources.layouts import by_period
 from loadbay.sources.scratch import materialize, scratch_scope
 from loadbay.sources.store import Delivery, RowCounts, StoredTable
 from loadbay.streaming.feeds import Feed
@@ -50,15 +51,20 @@ def upsert_stream(
 
 
 def route_edits(
-    edits: DataFrame, feed: Feed, objects: DataFrame, accepted: StoredTable, refused: StoredTable
+    edits: DataFrame, feed: Feed, objects: DataFrame, accepted: StoredTable, refused: StoredTable, period: str = "day"
 ) -> StreamingQuery:
-    """Check configuration edits as they arrive, and store each once, with its verdict, in one of two tables."""
+    """Check configuration edits as they arrive, and store each once, with its verdict, in one of two tables.
+
+    The dictionary is read once, when the job starts. A batch looks for repeats only in the periods of its edits.
+    """
+    lookups = {name: demand.prepared() for name, demand in insert_lookups(objects).items()}
 
     def route(batch: DataFrame, delivery: Delivery) -> None:
         passed = F.col("verdict") == ACCEPTED
         with scratch_scope(batch.sparkSession):
-            judged = materialize(screen_edits(batch, objects))
+            judged = materialize(screen_edits(batch, lookups))
             for table, belongs in ((accepted, passed), (refused, ~passed)):
-                loads.append_new(table.ensure(judged.schema), judged.where(belongs), ["edit_id"], delivery)
+                table.ensure(judged.schema, by_period("edited_at", period))
+                loads.append_new(table, judged.where(belongs), ["edit_id"], delivery)
 
     return feed.start(edits, route)

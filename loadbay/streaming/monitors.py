@@ -14,12 +14,18 @@ from loadbay.operators.error_reports import ERROR_LAG, ERROR_LEAD, LOAD_ERROR_PR
 from loadbay.operators.joins import lookup
 from loadbay.operators.metrics import metric_columns
 from loadbay.operators.run_reports import durations_by_place, latest_runs, succeeded, trend_seconds, with_age
+from loadbay.sources.layouts import by_hash, by_period
 from loadbay.sources.store import Delivery, StoredTable
 from loadbay.sources.tables import RUN_KEY, RUN_TARGET, SNAPSHOT_KEY
-from loadbay.streaming.feeds import Feed, absorb, by_period
+from loadbay.streaming.feeds import Feed, absorb
 
+# Tables with a few rows per target are cut into this many parts, of which a batch rewrites those it changes.
+TARGET_BUCKETS = 64
 
-def run_statistics(runs: DataFrame, feed: Feed, statistics: StoredTable, as_of: datetime) -> StreamingQuery:
+
+def run_statistics(
+    runs: DataFrame, feed: Feed, statistics: StoredTable, as_of: datetime, buckets: int = TARGET_BUCKETS
+) -> StreamingQuery:
     """Keep each target's run counts, duration statistics and forecast for ``as_of``.
 
     The state is a few running moments per target, however many runs there are.
@@ -35,7 +41,7 @@ def run_statistics(runs: DataFrame, feed: Feed, statistics: StoredTable, as_of:
         seconds(sample_deviation(elapsed)).alias("std_sec"),
         F.when(trend > 0, trend).otherwise(mean).alias("pred_sec"),
     )
-    statistics.ensure(figures.schema)
+    statistics.ensure(figures.schema, by_hash(RUN_TARGET, buckets))
 
     def store(changed: DataFrame, delivery: Delivery) -> None:
         loads.overwrite_keys(statistics, changed, RUN_TARGET, delivery)
@@ -53,25 +59,32 @@ def _still_relevant(runs: DataFrame, count: int) -> DataFrame:
 
 
 def run_board(
-    runs: DataFrame, feed: Feed, board: StoredTable, memory: StoredTable, count: int = 5
+    runs: DataFrame, feed: Feed, board: StoredTable, memory: StoredTable, count: int = 5, buckets: int = TARGET_BUCKETS
 ) -> StreamingQuery:
     """Keep each target's last run, last success, failures since then and latest durations.
 
     A late success can split a series of failures at any point, so ``memory`` holds those failures
-    as rows, beside the ``count`` latest successes. Everything older is forgotten.
+    as rows, beside the ``count`` latest successes. Everything older is forgotten. A batch
+    recomputes only the targets that it names.
     """
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        memory.ensure(batch.withColumn("place", F.lit(0)).schema)
-        absorb(memory, batch, lambda known: _still_relevant(known, count), delivery)
-        status = memory.read().groupBy(RUN_TARGET)
-        status = status.agg(
+        layout, targets = by_hash(RUN_TARGET, buckets), batch.select(RUN_TARGET).distinct()
+
+        def remembered() -> DataFrame:
+            known = memory.version()
+            return lookup(memory.read(known, known.folders_for(batch)), targets, RUN_TARGET, "left_semi", RUN_TARGET)
+
+        memory.ensure(batch.withColumn("place", F.lit(0)).schema, layout)
+        relevant = _still_relevant(remembered().drop("place").unionByName(batch), count)
+        loads.overwrite_keys(memory, relevant, RUN_TARGET, delivery)
+        status = remembered().groupBy(RUN_TARGET).agg(
             F.max("load_inst").alias("last_run"),
             F.max(F.when(succeeded(), F.col("load_inst"))).alias("last_success"),
             F.count_if(~succeeded()).alias("failures_since"),
             *durations_by_place(count),
         )
-        board.save(status)
+        loads.overwrite_keys(board.ensure(status.schema, layout), status, RUN_TARGET, delivery)
 
     return feed.start(runs.select(*RUN_KEY, "is_success", "elapsed_us"), update)
 

@@ -5,8 +5,16 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-
-from loadbay.errors import InvalidArgument, MissingSource, UnknownLink, UnreachableLink, UnusableRule
+from pyspark.sql import functions as F
+
+from loadbay.errors import (
+    InvalidArgument,
+    LoadedButNotLogged,
+    MissingSource,
+    UnknownLink,
+    UnreachableLink,
+    UnusableRule,
+)
 from loadbay.operators import error_reports
 from loadbay.operators import journal as journal_module
 from loadbay.operators.journal import Journal
@@ -173,3 +181,30 @@ def test_each_problem_with_a_link_has_its_own_error(spark, tmp_path, database, l
     warehouse = Warehouse(spark, tmp_path, {"far": Link(database), "broken": Link("jdbc:unheard-of:x")})
     with pytest.raises(error):
         warehouse.source("APP", name, link)
+
+
+@pytest.mark.parametrize(
+    "value", ["TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id)", "DATE '2024-01-01' + int(id)", "id * 0.01"]
+)
+def test_a_remote_table_is_split_on_its_most_varied_time_or_number(spark, database, value):
+    name, remote = f"T{uuid.uuid4().hex}", spark.range(40, numPartitions=1).selectExpr("1 AS FLAG", f"{value} AS V")
+    remote.write.jdbc(database, f"APP.{name}")
+    read = Link(database, connections=4).read(spark, "APP", name)
+    assert rows(read) == rows(remote)
+    assert all(9 <= size <= 11 for size in values(read.groupBy(F.spark_partition_id()).count(), "count"))
+
+
+def test_a_remote_table_that_cannot_be_split_needs_a_link_with_one_connection(spark, database):
+    local_rows(spark, [("a",)], "NOTE string").write.jdbc(database, "APP.NOTES")
+    with pytest.raises(InvalidArgument, match="to split on"):
+        Link(database).read(spark, "APP", "NOTES")
+    assert rows(Link(database, connections=1).read(spark, "APP", "NOTES")) == [("a",)]
+
+
+def test_a_load_that_cannot_be_logged_stops_the_batch_but_counts_as_done(journal, loader_for):
+    journal.warehouse.table("LOADER", "RUN_LOG").create("unusable int")
+    with pytest.raises(BatchStopped) as stop:
+        loader_for(entry("A", 1), entry("B", 2)).run_batch()
+    assert isinstance(stop.value.__cause__, LoadedButNotLogged)
+    assert [[entry.target for entry in part] for part in (stop.value.done, stop.value.pending)] == [["O.A"], ["O.B"]]
+    assert contents(journal) == [[2], [1], [1]]

@@ -1,5 +1,6 @@
 """Loads of a single table, and the rules that choose what they delete."""
 
+import math
 from datetime import datetime
 from decimal import Decimal
 
@@ -13,7 +14,8 @@ from loadbay.functions.purge_rules import PurgeRule
 from loadbay.operators import loads, quarantine
 from loadbay.operators.validation import Lookup
 from loadbay.plans import NOW
-from loadbay.sources.store import StoredTable
+from loadbay.sources.layouts import by_key_range, by_period
+from loadbay.sources.store import StoredTable, folder_label
 from loadbay.sources.tables import local_rows
 from tests.support import data_files, numbers, rows, values
 
@@ -64,7 +66,10 @@ def test_columns_are_matched_by_name_in_any_case_and_order(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize(("declared", "value"), [("v int", "seven"), ("v tinyint", "300"), ("v varchar(2)", "abc")])
+@pytest.mark.parametrize(
+    ("declared", "value"),
+    [("v int", "seven"), ("v tinyint", "300"), ("v varchar(2)", "abc"), ("v float", "1e300"), ("v double", "-1e400")],
+)
 def test_a_value_that_does_not_fit_fails_the_load(spark, table, configure, ansi, declared, value):
     configure({"spark.sql.ansi.enabled": ansi})
     with pytest.raises(BadValue, match=">>v<<"):
@@ -187,3 +192,36 @@ def test_only_trusted_rules_are_run_as_sql(spark, rule, deletes):
     assert row.select(rule.condition(row.schema, NOW, trust_sql=True)).first()[0] is deletes
     with pytest.raises(UnusableRule):
         rule.condition(row.schema, NOW)
+
+
+def test_a_number_that_is_infinite_already_fits_a_float(spark):
+    source = local_rows(spark, [(math.inf, "-Infinity")], "a double, b string")
+    assert rows(loads.align_to_target(source, "a float, b double")) == [(math.inf, -math.inf)]
+
+
+def test_a_key_that_changes_partition_is_stored_once(spark, table):
+    schema = "k int, revision int, state string"
+    table.save(local_rows(spark, [(1, 1, "OPEN"), (2, 1, "OPEN"), (None, None, "HELD")], schema), partition_by="state")
+    finished = local_rows(spark, [(1, 2, "DONE"), (None, 0, "DONE")], schema)
+    assert loads.upsert(table, finished, ["k"], "revision") == (2, 2)
+    assert loads.overwrite_keys(table, local_rows(spark, [(2, 0, "HELD")], schema), ["k"]) == (1, 1)
+    assert rows(table.read()) == [(1, 2, "DONE"), (2, 0, "HELD"), (None, 0, "DONE")]
+
+
+def test_a_merge_rewrites_only_the_folder_of_an_outdated_row(spark, table):
+    stored = spark.range(10_000).selectExpr("id AS k", "1 AS revision")
+    before = set(table.save(stored, by_key_range(stored, "k")).read().inputFiles())
+    batch = local_rows(spark, [(5, 1), (5_000, 2), (9_000, 0), (10_000, 1)], "k bigint, revision int")
+    assert loads.upsert(table, batch, ["k"], "revision") == (2, 1)
+    assert len(before) > 5 and len(before - set(table.read().inputFiles())) == 1
+    assert loads.upsert(table, batch.limit(0), ["k"], "revision") == (0, 0)
+
+
+def test_retention_reads_only_the_period_that_holds_the_cut(spark, table, monkeypatch):
+    days = [datetime(2023, 11, 30), datetime(2023, 12, 1), datetime(2023, 12, 31), datetime(2024, 1, 1)]
+    table.save(local_rows(spark, [(day,) for day in days], "at timestamp_ntz"), by_period("at", "month"))
+    january, searched, search = table.version().folders[-1], [], loads._folders_holding
+    monkeypatch.setattr(loads, "_folders_holding", lambda *args: searched.extend(args[2]) or search(*args))
+    assert loads.retention_purge(table, "AT", 45, NOW) == (0, 2)
+    assert list(map(folder_label, searched)) == ["2023-12-01"]
+    assert january in table.version().folders and values(table.read(), "at") == days[2:]

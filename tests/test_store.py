@@ -141,3 +141,31 @@ def test_a_warehouse_made_under_a_relative_path_is_the_same_under_its_uri(spark,
     extract = local_rows(spark, [("O", "A", 1)], "own string, obj string, v int")
     relative.import_tables(extract, "own", "obj", [("O", "A")])
     assert values(Warehouse(spark, tmp_path.as_uri()).source("O", "A"), "v") == [1]
+
+
+def test_the_latest_version_is_found_without_listing_them_again(spark, table, monkeypatch):
+    table.save(numbers(spark, 1))
+    monkeypatch.delattr(files.Files, "last_name")
+    StoredTable(spark, table.path).append(numbers(spark, 2))
+    assert table.version().number == 2
+
+
+def test_a_table_that_a_stream_feeds_can_be_read_during_the_next_batch(spark, table):
+    def deliver(number):
+        base = table.version()
+        table.exchange(base, base.folders, numbers(spark, number).coalesce(1), Delivery("feed", number))
+
+    table.create("v bigint")
+    deliver(0)
+    reading = table.read()
+    deliver(1)
+    assert values(reading, "v") == [0]
+    deliver(2)
+    assert len(data_files(table)) == 2
+
+
+def test_compacting_leaves_partitions_of_one_folder_alone(spark, table):
+    _, alone = table.save(numbers(spark, 1, 11), "v div 10").version().folders
+    table.append(numbers(spark, 2))
+    table.compact()
+    assert len(table.version().folders) == 2 and alone in table.version().folders
