@@ -1,10 +1,33 @@
 """A column's full type, such as ``NUMBER(10,2)``, spelled from the parts that a dictionary holds."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_UROWID_LENGTH = 4000
 
+# Full types of a dictionary that Spark SQL spells differently.
+_SPARK_SPELLINGS = {
+    r"NUMBER(\(.+\))": r"decimal\1",
+    r"NUMBER": "decimal(38,10)",
+    r"(?:N?VARCHAR2|N?CHAR)\((\d+)(?: CHAR| BYTE)?\)": r"varchar(\1)",
+    r"N?CLOB": "string",
+    r"RAW\(\d+\)|BLOB": "binary",
+    r"FLOAT\(\d+\)|BINARY_DOUBLE": "double",
+    r"BINARY_FLOAT": "float",
+    r"TIMESTAMP\(\d*\)": "timestamp_ntz",
+    r"TIMESTAMP\(\d*\) WITH TIME ZONE": "timestamp",
+}
+
+
+def spark_type(full_type_text: str) -> str:
+    """A dictionary's full type in Spark SQL. Any other text is returned as it is."""
+    for pattern, spelling in _SPARK_SPELLINGS.items():
+        if found := re.fullmatch(pattern, full_type_text):
+            return found.expand(spelling)
+    return full_type_text
+
 
 def _spell(*parts: str | Column) -> Column:
     """Concatenate text and numbers; a null prints as nothing."""

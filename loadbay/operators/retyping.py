@@ -1,8 +1,9 @@
 """Changing the column types of stored tables without losing a row or a digit."""
 
 import dataclasses
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,16 @@ from pyspark.sql.types import AtomicType, StructField, StructType
 from loadbay.errors import BadValue, ConcurrentChange
 from loadbay.functions.conversions import MAX_CHARS, conversion_outcome, convert_exactly, declared_field
 from loadbay.functions.names import column, find_field
+from loadbay.functions.type_specs import spark_type
 from loadbay.operators.journal import Journal
 from loadbay.operators.type_consistency import type_fix_plan
+from loadbay.sources.scratch import materialize
 from loadbay.sources.store import StoredTable, Version
-from loadbay.sources.tables import local_rows
+from loadbay.sources.tables import RELATION_KEY, local_rows
 from loadbay.sources.warehouse import Warehouse
 
 OUTCOMES = ("null", "failed", "rounded", "exact")
+TABLES_AT_ONCE = 4
 
 _COLUMN_KEY = "owner string, table_name string, column_name string"
 
@@ -106,10 +110,17 @@ def stored_catalog(warehouse: Warehouse, owners: Iterable[str]) -> DataFrame:
 
 
 def _repair_table(journal: Journal, owner: str, name: str, types: dict[str, str]) -> set[str]:
-    """Convert the columns that lose nothing by it, log the others, and return the converted ones."""
+    """Convert the columns that lose nothing by it, log the others, and return the converted ones.
+
+    The table is read a second time only if a first attempt at all columns meets a value that does not fit.
+    """
     table = journal.warehouse.table(owner, name)
     description = f"Conversion of {owner}.{name} was refused"
     try:
+        types = {column_name: spark_type(text) for column_name, text in types.items()}
+        with suppress(BadValue):
+            retype_columns(table, types)
+            return set(types)
         safe = {}
         for trial in loss_check(table.read(), types).collect():
             if lossy := trial.num_failed + trial.num_rounded:
@@ -125,23 +136,29 @@ def _repair_table(journal: Journal, owner: str, name: str, types: dict[str, str]
     return set(safe)
 
 
-def repair_types(journal: Journal, owners: Iterable[str]) -> DataFrame:
-    """Convert every column of these owners' tables to the most common type of its name.
+def stored_fix_plan(warehouse: Warehouse, owners: Iterable[str]) -> DataFrame:
+    """The ``type_fix_plan`` for these owners' stored tables."""
+    return type_fix_plan(stored_catalog(warehouse, owners))
+
 
-    Each table is rewritten at most once. A failure is logged and the job goes on. Returns the
-    disputed columns with their ``outcome``: ``retyped``, ``failed``, ``custom`` or ``tie``.
+def apply_fix_plan(journal: Journal, plan: DataFrame, tables_at_once: int = TABLES_AT_ONCE) -> DataFrame:
+    """Carry out the ``retype`` rows of a ``type_fix_plan``, which a person may have reviewed or filtered.
+
+    The plan may stem from stored tables, an inventory or a dictionary. Each table is rewritten at most once,
+    several at a time. A failure is logged and the job goes on. Returns the plan with an ``outcome`` in the place
+    of its action: ``retyped``, ``failed``, ``custom`` or ``tie``.
     """
-    plan = type_fix_plan(stored_catalog(journal.warehouse, owners)).collect()
-    work: dict[tuple[str, str], dict[str, str]] = defaultdict(dict)
-    for step in plan:
-        if step.fix_action == "retype":
-            work[step.owner, step.table_name][step.column_name] = step.to_type
-    converted = {table: _repair_table(journal, *table, types) for table, types in sorted(work.items())}
-
-    report = []
-    for owner, name, column_name, from_type, to_type, outcome in plan:
-        if outcome == "retype":
-            outcome = "retyped" if column_name in converted[owner, name] else "failed"
-        report.append((owner, name, column_name, from_type, to_type, outcome))
-    schema = f"{_COLUMN_KEY}, from_type string, to_type string, outcome string"
-    return local_rows(journal.warehouse.spark, report, schema)
+    plan, is_retype = materialize(plan), F.col("fix_action") == "retype"
+    types = F.map_from_entries(F.collect_set(F.struct("column_name", "to_type")))
+    work = plan.where(is_retype).groupBy(RELATION_KEY).agg(types).collect()
+    with ThreadPoolExecutor(tables_at_once) as pool:
+        repaired = zip(work, pool.map(lambda table: _repair_table(journal, *table), work), strict=True)
+        done = [(owner, name, converted, "retyped") for (owner, name, _), columns in repaired for converted in columns]
+    retyped = local_rows(journal.warehouse.spark, done, f"{_COLUMN_KEY}, outcome string")
+    outcome = F.coalesce("outcome", F.when(is_retype, "failed"), "fix_action")
+    return plan.join(retyped, [*RELATION_KEY, "column_name"], "left").withColumn("outcome", outcome).drop("fix_action")
+
+
+def repair_types(journal: Journal, owners: Iterable[str]) -> DataFrame:
+    """Convert every column of these owners' stored tables to the most common type of its name."""
+    return apply_fix_plan(journal, stored_fix_plan(journal.warehouse, owners))

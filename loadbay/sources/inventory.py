@@ -5,16 +5,21 @@ by one process, and no data page is read. The task functions are closures, which
 value: executors need PyArrow, but not this package.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from loadbay.errors import InvalidArgument
 from loadbay.sources.files import Files
+from loadbay.sources.store import StoredTable
 from loadbay.sources.tables import local_rows
 
 # Spark reads unsigned Parquet integers as the next wider type.
@@ -22,22 +27,35 @@ _UNSIGNED = {"uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64":
 # Hadoop's names for file systems that PyArrow knows under another.
 _SCHEMES = {"file:": "", "s3a:": "s3:"}
 _CUSTOM_TYPES = ("ARRAY", "MAP", "STRUCT")
+# Like Spark, skip names that start with a dot or an underscore, unless they name a partition.
+_HIDDEN = r"/(\.|_[^/=]*(/|\Z))"
+_FOOTER_SCHEMA = "table_name string, column_name string, column_id bigint, type string, file_rows bigint"
 
 
-def _list_files(tables: DataFrame) -> DataFrame:
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in (row for batch in batches for row in batch.to_pylist()):
-            system, root = arrow_fs.FileSystem.from_uri(table["location"])
-            found = [system.get_file_info(root)]
-            if not found[0].is_file:
-                found = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-            paths = (info.path for info in found if info.is_file)
-            if files := [{**table, "path": path, "inner": path.removeprefix(root)} for path in paths]:
-                yield pa.RecordBatch.from_pylist(files)
+def _descend(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
+    """Replace each folder by what it holds. A ``path`` of null stands for the location itself."""
 
-    files = tables.mapInArrow(list_files, "table_name string, location string, path string, inner string")
-    # Like Spark, skip names that start with a dot or an underscore, unless they name a partition.
-    return files.where(~F.col("inner").rlike(r"/(\.|_[^/=]*(/|\z))")).drop("inner")
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for entry in batch.filter(pc.invert(batch["is_file"])).to_pylist():
+                system, root = arrow_fs.FileSystem.from_uri(entry["location"])
+                found = [system.get_file_info(entry["path"] or root)]
+                if not found[0].is_file:
+                    found = system.get_file_info(arrow_fs.FileSelector(found[0].path, recursive=to_the_bottom))
+                shown = (info for info in found if not re.search(_HIDDEN, info.path.removeprefix(root)))
+                rows = [entry | {"path": info.path, "is_file": info.is_file} for info in shown]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    tasks = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.mapInArrow(list_folders, entries.schema).repartition(tasks, "path")
+
+
+def _list_files(spark: SparkSession, folders: list[tuple[str, str]]) -> DataFrame:
+    """The files under each (table name, location). A table's subfolders are listed by different tasks."""
+    roots = [(name, location, None, False) for name, location in folders]
+    entries = local_rows(spark, roots, "table_name string, location string, path string, is_file boolean")
+    return _descend(_descend(entries, to_the_bottom=False), to_the_bottom=True)
 
 
 def _read_footers(files: DataFrame) -> DataFrame:
@@ -59,8 +77,7 @@ def _read_footers(files: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(columns)
 
-    schema = "table_name string, column_name string, column_id bigint, type string, file_rows bigint"
-    return files.mapInArrow(read_footers, schema)
+    return files.mapInArrow(read_footers, _FOOTER_SCHEMA)
 
 
 def _arrow_location(files: Files, path: str) -> str:
@@ -68,21 +85,41 @@ def _arrow_location(files: Files, path: str) -> str:
     return _SCHEMES.get(scheme + colon, scheme + colon) + rest
 
 
+def _named_apart(paths: Iterable[str]) -> dict[str, str]:
+    """Name each path by its last segment, or by as many last segments as tell it from the others."""
+
+    def name(path: str, segments: int) -> str:
+        return ".".join(path.removesuffix(".parquet").split("/")[-segments:]).upper()
+
+    named, unnamed = {}, set(paths)
+    for segments in range(1, max((path.count("/") for path in unnamed), default=0) + 2):
+        uses = Counter([*named, *(name(path, segments) for path in unnamed)])
+        named |= {name(path, segments): path for path in unnamed if uses[name(path, segments)] == 1}
+        unnamed -= set(named.values())
+    if unnamed:
+        raise InvalidArgument(f"these locations would get the same name: >>{', '.join(sorted(unnamed))}<<")
+    return named
+
+
 def column_catalog(spark: SparkSession, locations: Iterable[str] | Mapping[str, str]) -> DataFrame:
     """One row per top-level column of each Parquet table, with its type and the table's row count.
 
-    A location is a file or a folder of files. Its last segment, without ``.parquet``, names the
-    table, unless ``locations`` maps names to them. Where a table's files disagree on a column,
-    the lowest position is reported.
+    A location is a file, a folder of files or a stored table, of which only the live folders count. Unless
+    ``locations`` maps names to them, the last segment names the table, without ``.parquet``; ``a/orders`` and
+    ``b/orders`` become ``A.ORDERS`` and ``B.ORDERS``. Where a table's files disagree on a column, the lowest
+    position is reported.
     """
-    if isinstance(locations, Mapping):
-        named = set(locations.items())
-    else:
-        named = {(path.rstrip("/").rpartition("/")[2].removesuffix(".parquet"), path) for path in locations}
     files = Files(spark)
-    tables = sorted((name, _arrow_location(files, path)) for name, path in named)
-    listed = _list_files(local_rows(spark, tables, "table_name string, location string"))
-    footers = _read_footers(listed.repartition(spark.sparkContext.defaultParallelism, "path"))
+    named = locations if isinstance(locations, Mapping) else _named_apart(map(files.qualified, locations))
+    if len({name.upper() for name in named}) < len(named):
+        raise InvalidArgument("table names must differ in more than their case")
+    folders, declared = [], []
+    for name, path in named.items():
+        stored = table.version() if (table := StoredTable(spark, path)).exists() else None
+        folders += [(name, _arrow_location(files, folder)) for folder in (stored.folders if stored else [path])]
+        fields = enumerate(stored.schema if stored else (), start=1)
+        declared += [(name, field.name, place, field.dataType.simpleString(), 0) for place, field in fields]
+    footers = _read_footers(_list_files(spark, folders)).union(local_rows(spark, declared, _FOOTER_SCHEMA))
 
     columns = footers.groupBy(*(F.upper(name).alias(name) for name in ("table_name", "column_name"))).agg(
         F.min(F.struct("column_id", "type")).alias("first"), F.sum("file_rows").alias("file_rows")

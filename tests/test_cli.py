@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from loadbay.cli import main, ready_made_jobs
+from loadbay.sources import files
 from tests.support import data_dir, entry, numbers, plant_table, values
 
 
@@ -43,3 +44,25 @@ def test_the_quick_start_in_the_readme_runs(spark, capsys):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], {})
     assert "ORDERS" in capsys.readouterr().out
+
+
+def test_a_load_reports_leftovers_and_a_missing_log_row(spark, journal, tmp_path, capsys, monkeypatch):
+    warehouse, conf = journal.warehouse, str(tmp_path / "conf")
+    warehouse.table("O", "V_A").save(numbers(spark, 2))
+    warehouse.table("LOADER", "RUN_LOG").create("unusable int")
+    (superseded,) = warehouse.table("O", "A").save(numbers(spark, 1)).version().folders
+    plant_table(spark, "load_conf", [entry("A")]).write.parquet(conf)
+    monkeypatch.setattr(files, "_made_here", set())
+    assert main(["load-target", "O", "A", "--warehouse", warehouse.root, "--conf", conf]) == 3
+    said = capsys.readouterr().err
+    assert f"no longer in use: {superseded}" in said and "but not logged" in said
+
+
+def test_a_repair_can_be_reviewed_before_it_is_applied(spark, journal, tmp_path):
+    kinds = {"A": "int", "B": "int", "C": "string"}
+    tables = [journal.warehouse.table("O", name).create(f"id {kind}") for name, kind in kinds.items()]
+    command, plan = ["repair-types", "o", "--warehouse", journal.warehouse.root], str(tmp_path / "plan")
+    assert main([*command, "--dry-run", "--out", plan]) == 0
+    assert tables[2].read().dtypes == [("id", "string")]
+    assert main([*command, "--plan", plan]) == 0
+    assert tables[2].read().dtypes == [("id", "int")]

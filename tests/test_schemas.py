@@ -231,3 +231,28 @@ def test_type_conflicts_are_found_in_a_lake_too(spark):
     assert values(catalog.where("column_name = 'YIELD'"), "full_data_type") == ["DECIMAL(3,2)"]
     conflicts = type_consistency.type_conflicts(catalog)
     assert rows(conflicts, "column_name", "full_data_type", "alt_full_data_type") == [("QTY", "INT", "BIGINT")]
+
+
+def test_the_inventory_keeps_tables_of_one_name_apart(spark, tmp_path):
+    spark.range(3).selectExpr("int(id) AS qty").write.parquet(str(tmp_path / "a" / "orders"))
+    spark.range(5).selectExpr("string(id) AS qty").write.parquet(str(tmp_path / "b" / "orders"))
+    catalog = column_catalog(spark, [f"{tmp_path}/{name}" for name in ("a/orders", "b/orders", "b/orders/")])
+    assert rows(catalog, "table_name", "data_type", "num_rows") == [("A.ORDERS", "INT", 3), ("B.ORDERS", "STRING", 5)]
+    with pytest.raises(InvalidArgument, match="same name"):
+        column_catalog(spark, [f"{tmp_path}/orders", f"{tmp_path}/ORDERS.parquet"])
+
+
+def test_the_inventory_counts_only_the_live_rows_of_stored_tables(spark, journal):
+    full, empty = journal.warehouse.table("O", "FULL"), journal.warehouse.table("O", "EMPTY").create("at date")
+    full.stage(full.save(numbers(spark, 1, 2, 11), "v div 10").version(), numbers(spark, 3))
+    catalog = column_catalog(spark, [full.path, empty.path])
+    assert rows(catalog, "table_name", "column_name", "num_rows") == [("EMPTY", "AT", 0), ("FULL", "V", 3)]
+
+
+def test_a_plan_made_from_a_dictionary_can_be_applied(spark, journal):
+    kinds = {"A": "NUMBER(5,1)", "B": "NUMBER(5,1)", "STORED": "VARCHAR2(9)", "ABSENT": "CLOB"}
+    catalog = local_rows(spark, [("O", name, "QTY", kind, False) for name, kind in kinds.items()], CATALOG_SCHEMA)
+    stored = journal.warehouse.table("O", "STORED").save(local_rows(spark, [("7.5",)], "qty string"))
+    report = retyping.apply_fix_plan(journal, type_consistency.type_fix_plan(catalog))
+    assert rows(report, "table_name", "outcome") == [("ABSENT", "failed"), ("STORED", "retyped")]
+    assert stored.read().dtypes == [("qty", "decimal(5,1)")] and values(stored.read(), "qty") == [Decimal("7.5")]
