@@ -211,7 +211,7 @@ def ancestor_pairs(edges: DataFrame, start: DataFrame | None = None) -> DataFram
         # The longest walks all end in the last pass, so they are dealt out before they are unfolded.
         pairs = walks.where(chosen).select("id").repartition(tasks, "id")
         pairs = pairs.withColumns({"ancestor_id": F.col("id"), "distance": F.lit(0).cast("long")})
-        for extended, step in reversed(passes[1:]):
+        for extended, step, _ in reversed(passes[1:]):
             routed = lookup(pairs, extended.select("id", "route"), {"id": F.col("ancestor_id")})
             stops = F.posexplode(F.coalesce("route", F.array("ancestor_id"))).alias("hop", "stop")
             pairs = routed.select("id", "distance", stops).select(
