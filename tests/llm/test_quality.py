@@ -70,6 +70,16 @@ def test_a_cutoff_stays_within_the_risk_however_many_bad_documents_lie_below_it(
     assert chosen.good_rejected < 0.1 * chosen.n_good
 
 
+def test_the_rules_together_exceed_the_risk_in_no_stratum(spark):
+    """Good documents score uniformly on two independent rules, so the true risk of any cutoffs is known."""
+    scores = spark.range(200_000, numPartitions=4).selectExpr(
+        "id % 100 AS stratum", "id < 50000 AS good", "rand(1) AS x", "rand(99) AS y"
+    )
+    cutoffs = quality.certify_cutoffs(scores, {"x": F.col("x"), "y": F.col("y")}, quality.RiskBudget(0.2))
+    risks = values(cutoffs.groupBy("stratum").agg((1 - F.product("cutoff")).alias("risk")), "risk")
+    assert len(risks) == 100 and 0.15 < max(risks) <= 0.2
+
+
 def test_only_strata_with_enough_labels_get_cutoffs(spark):
     good = [(n, prose(n), None if n < 700 else "rare") for n in range(720)]
     bad = [(1000 + n, junk(n), None if n < 20 else "rare") for n in range(30)]
