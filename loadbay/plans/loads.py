@@ -31,7 +31,8 @@ MOVE_DIGEST_SCHEMA = (
 )
 MOVE_STATES = ("DONE", "OPEN", "HELD", "SCRAP")
 NOTE_BYTES = 500
-MOVE_PERIOD = "month"
+# The layout of the moves in the jobs that purge them. A refresh or an append would gain nothing by it.
+MOVE_MONTHS = by_period("moved_at", "month")
 
 
 def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +40,16 @@ def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.align_to_target(read_table(spark, data_dir, "source_rows"), MOVE_DIGEST_SCHEMA)
 
 
-def _stored_moves(spark: SparkSession, data_dir: str) -> tuple[Journal, StoredTable]:
+def _stored_moves(spark: SparkSession, data_dir: str, layout: str | None) -> tuple[Journal, StoredTable]:
     journal = new_journal(spark)
     moves = read_table(spark, data_dir, "target_rows").select(MOVE_COLUMNS)
-    return journal, journal.warehouse.table(*MOVES).save(moves, by_period("moved_at", MOVE_PERIOD))
+    return journal, journal.warehouse.table(*MOVES).save(moves, layout)
 
 
 def _load_moves(
-    spark: SparkSession, data_dir: str, load: Callable[[StoredTable, DataFrame], RowCounts]
+    spark: SparkSession, data_dir: str, load: Callable[[StoredTable, DataFrame], RowCounts], layout: str | None = None
 ) -> DataFrame:
-    journal, target = _stored_moves(spark, data_dir)
+    journal, target = _stored_moves(spark, data_dir, layout)
     journal.record(*MOVES, lambda: load(target, read_table(spark, data_dir, "source_rows")))
     return target.read()
 
@@ -72,7 +73,7 @@ def load_purge_append(
         stale = rule.condition(target.version().schema, NOW)
         return loads.purge_append(target, source, stale, rule.threshold_on)
 
-    return _load_moves(spark, data_dir, load)
+    return _load_moves(spark, data_dir, load, MOVE_MONTHS)
 
 
 def load_high_water(spark: SparkSession, data_dir: str, reload_from: datetime = datetime(2024, 1, 17)) -> DataFrame:
@@ -82,7 +83,7 @@ def load_high_water(spark: SparkSession, data_dir: str, reload_from: datetime =
         recent = F.col("moved_at") >= instant(reload_from)
         return loads.purge_append(target, loads.above_high_water(source, "moved_at"), recent, "moved_at")
 
-    return _load_moves(spark, data_dir, load)
+    return _load_moves(spark, data_dir, load, MOVE_MONTHS)
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_purge(spark: SparkSession, data_dir: str, days: float = 44.2) -> DataFrame:
     """Delete the stored moves that are more than some days old, cutting at midnight."""
-    journal, target = _stored_moves(spark, data_dir)
+    journal, target = _stored_moves(spark, data_dir, MOVE_MONTHS)
     journal.cleanup(*MOVES, "moved_at", NOW, days)
     return target.read()
 

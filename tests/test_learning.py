@@ -136,7 +136,8 @@ def test_the_job_puts_every_error_in_a_described_family(spark, folder):
 
 def test_the_number_of_families_follows_the_number_of_causes(spark):
     messages = [(cause, f"a{cause} b{cause} c{cause} in >>T{table}<<") for cause in range(200) for table in range(6)]
-    errors = plant_table(spark, "error_log", [{"code": code, "message": text} for code, text in [*messages, (-1, None)]])
+    messages.append((-1, None))
+    errors = plant_table(spark, "error_log", [{"code": code, "message": text} for code, text in messages])
     families = rows(ErrorFamilies.fit(errors).assign(errors).select("code", "family_id").distinct())
     assert len(families) == len({family for _, family in families}) == 201
 
