@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
-from loadbay.llm.batches import places_within, share, slice_bounds, slices
+from loadbay.llm.batches import share, slice_bounds, slices
 from loadbay.llm.corpus import whole_text
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize, materialize_measured
@@ -37,7 +38,7 @@ CHOICES = 16
 _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 500_000
 _UPDATE_BLOCK_ROWS = 256
-_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_LOGIT = 30.0
 
 
@@ -79,42 +80,61 @@ class Network:
 
     def number(self, tokens: pa.Array) -> np.ndarray:
         """The word number of each token."""
-        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
+        numbers = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
+        # Arrow would hold on to what splitting and matching used, while NumPy allocates elsewhere.
+        pa.default_memory_pool().release_unused()
+        return numbers
 
     def examples(self, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per minibatch and level: the tokens' slice, their weight rows, their unigram odds and the right choices."""
-        settings, places, subclasses = self.settings, places_within(lengths), self.subclasses[numbers]
-        contexts = np.zeros((len(settings.features), len(numbers)), np.uint64)
-        for context, distances in zip(contexts, settings.features, strict=True):
+        """Per level and minibatch: the tokens' slice, their weight rows, their unigram odds and the right choices.
+
+        Levels share no weights, so taking them one after another changes nothing but keeps fewer in the cache.
+        """
+        settings, starts = self.settings, np.cumsum(lengths) - lengths
+        minibatches = list(pairwise([*range(0, len(numbers), settings.minibatch), len(numbers)]))
+        contexts = [self._contexts(numbers, starts, np.arange(*bounds)) for bounds in minibatches]
+        tables = np.arange(0, settings.rows, 1 << settings.hash_bits).reshape(settings.levels, -1, 1)
+        for level in range(settings.levels):
+            odds = self.masses.reshape(CHOICES**level, CHOICES, -1).sum(axis=2).astype(np.float32)
+            nodes = (self.subclasses // CHOICES ** (settings.levels - 1 - level)).astype(np.uint32)[numbers]
+            for some, context in zip(starmap(slice, minibatches), contexts, strict=True):
+                parents, choices = np.divmod(nodes[some], CHOICES)
+                hashed = (context + parents) * _HASH_MULTIPLIER >> 32 - settings.hash_bits
+                yield some, tables[level] + hashed, odds.take(parents, axis=0), choices
+
+    def _contexts(self, numbers: np.ndarray, starts: np.ndarray, some: np.ndarray) -> np.ndarray:
+        """A hash per feature of the words before some tokens. No context reaches back past a text's start."""
+        places = some - starts[np.searchsorted(starts, some, side="right") - 1]
+        contexts = np.zeros((len(self.settings.features), len(some)), np.uint32)
+        for context, distances in zip(contexts, self.settings.features, strict=True):
             for distance in distances:
-                context += np.where(places < distance, 1, np.roll(numbers, distance) + 2).astype(np.uint64)
+                earlier = numbers.take(some - distance, mode="clip")
+                context += np.where(places < distance, 1, earlier + 2).astype(np.uint32)
                 context *= _HASH_MULTIPLIER
-        odds = [self.masses.reshape(CHOICES**level, CHOICES, -1).sum(axis=2) for level in range(settings.levels)]
-        odds = [table.astype(np.float32) for table in odds]
-        tables = np.arange(0, settings.rows, 1 << settings.hash_bits).reshape(settings.levels, -1, 1)
-        for start in range(0, len(numbers), settings.minibatch):
-            some = slice(start, start + settings.minibatch)
-            for level in range(settings.levels):
-                parents, choices = np.divmod(subclasses[some] // CHOICES ** (settings.levels - 1 - level), CHOICES)
-                hashed = (contexts[:, some] + parents.astype(np.uint64)) * _HASH_MULTIPLIER >> 64 - settings.hash_bits
-                yield some, tables[level] + hashed.view(np.int64), odds[level].take(parents, axis=0), choices
+        return contexts
 
     def probabilities(self, rows: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        """The softmax over each example's choices."""
-        scores = self.weights.take(rows, axis=0).sum(axis=0)
-        scores = np.exp(scores.clip(-_MAX_LOGIT, _MAX_LOGIT, out=scores), out=scores) * odds
-        return scores / np.einsum("ij->i", scores)[:, None]
+        """The softmax over each example's choices. Working a feature at a time, in place, stays in the cache."""
+        scores = self.weights.take(rows[0], axis=0)
+        for feature_rows in rows[1:]:
+            scores += self.weights.take(feature_rows, axis=0)
+        np.exp(scores.clip(-_MAX_LOGIT, _MAX_LOGIT, out=scores), out=scores)
+        scores *= odds
+        scores /= np.einsum("ij->i", scores)[:, None]
+        return scores
 
     def descend(self, rows: np.ndarray, odds: np.ndarray, choices: np.ndarray) -> None:
         """One sparse gradient step on the log-likelihood of a minibatch."""
         errors = self.probabilities(rows, odds)
         errors[np.arange(len(choices)), choices] -= 1
-        np.add.at(self.seen, rows.ravel(), 1.0)
-        rates = (self.settings.rate / (self.settings.patience + self.seen[rows])).astype(np.float32)
         # Seen as complex numbers, two weights are updated for the price of one.
-        cells = rows[:, :, None] * (CHOICES // 2) + np.arange(CHOICES // 2)
-        steps = (rates[:, :, None] * errors).view(np.complex64)
-        np.subtract.at(self.weights.view(np.complex64).ravel(), cells.ravel(), steps.ravel())
+        pairs, columns = self.weights.view(np.complex64).ravel(), np.tile(np.arange(CHOICES // 2), len(choices))
+        for feature_rows in rows:
+            np.add.at(self.seen, feature_rows, 1.0)
+            rates = (self.settings.rate / (self.settings.patience + self.seen[feature_rows])).astype(np.float32)
+            cells = np.repeat(feature_rows * (CHOICES // 2), CHOICES // 2)
+            cells += columns
+            np.subtract.at(pairs, cells, np.einsum("i,ij->ij", rates, errors).view(np.complex64).ravel())
 
 
 @dataclass(frozen=True)
@@ -222,8 +242,8 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     text is only its end. A model of no documents knows no token and gives every text probability one.
     """
     sizes = [settings.levels, settings.frequent_words, settings.minibatch, *map(min, settings.features)]
-    if not settings.features or min(sizes) < 1 or settings.hash_bits < 8:
-        raise InvalidArgument("a model needs features, positive sizes and distances, and at least 8 hash bits")
+    if not settings.features or min(sizes) < 1 or not 8 <= settings.hash_bits <= 32:
+        raise InvalidArgument("a model needs features, positive sizes and distances, and 8 to 32 hash bits")
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
     counts, found = materialize_measured(
