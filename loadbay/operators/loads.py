@@ -65,6 +65,8 @@ def _folders_holding(
     """Those of ``folders`` that hold a row which ``wanted`` lets through. Only the columns it needs are read."""
     if not folders:
         return []
+    if len(folders) == 1:
+        return [] if wanted(target.read(base, folders)).isEmpty() else list(folders)
     rows = wanted(target.read(base, folders).withColumn("_file", F.col("_metadata.file_path")))
     directories = rows.select(F.regexp_replace("_file", "/[^/]*$", "")).distinct().collect()
     files, known, found = Files(target.spark), set(folders), set()

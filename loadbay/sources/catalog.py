@@ -1,11 +1,14 @@
 """Tables of Spark's own catalog as the targets of loads.
 
-``INSERT OVERWRITE`` empties a file table before it writes, so a failed load would lose it. A rewrite goes to
-a new folder beside the table instead, and ``ALTER TABLE ... SET LOCATION`` then switches readers over. An append
-is Spark's own insert. Keep to one writer per table.
+``INSERT OVERWRITE`` empties a file table before it writes, so a failed load would lose it. A rewrite fills an
+interim table of the same definition in a new folder instead, and ``ALTER TABLE ... SET LOCATION`` then switches
+readers over. Partitions have locations of their own, which cannot be set together, so the interim table of a
+partitioned one takes over its name. An append is Spark's own insert. Keep to one writer per table.
 """
 
+import logging
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,16 @@ from loadbay.sources.store import Delivery, RowCounts, Version, counting_rows
 # Formats whose files can be read back without any option.
 _FORMATS = ("parquet", "orc")
 _SUFFIX = ".load-"
+_RETIRED = "_retired_"
 # The field metadata in which Spark keeps ``varchar(n)`` and ``char(n)``, which its schemas show as plain text.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
+logger = logging.getLogger(__name__)
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
 
 def _as_declared(field: StructField) -> StructField:
     declared = field.metadata.get(_DECLARED_TYPE) if isinstance(field.dataType, StringType) else None
@@ -32,12 +42,15 @@ def _as_declared(field: StructField) -> StructField:
 class CatalogTable:
     """A Parquet or ORC table that ``spark.table`` reads, with the methods of ``StoredTable`` that loads use.
 
-    Its partitions cannot be switched together, so a partitioned or bucketed table can only be appended to.
+    It keeps its name, columns, partitioning, buckets, comment and properties. A partitioned table is unknown for
+    the moment between two renames, and is external afterwards. Dropping a managed table would delete its files, so
+    its former self stays in the catalog as ``<name>_retired_<id>`` for its owner to drop.
     """
 
     def __init__(self, spark: SparkSession, database: str, name: str):
         self.spark = spark
-        self.name = f"{quoted(database)}.{quoted(name)}"
+        self._database, self._table = database, name
+        self.name = self._sibling("")
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -78,24 +91,64 @@ class CatalogTable:
         """The locations that loads have moved the table away from. Removing them is left to its owner."""
         (location,) = self.version().folders
         parent, stem = self._home(location)
-        names = (name for name in self._files.names(parent) if name == stem or name.startswith(stem + _SUFFIX))
+        former = re.compile(rf"{re.escape(stem)}(({re.escape(_SUFFIX)}|{_RETIRED})[0-9a-f]{{32}})?")
+        names = filter(former.fullmatch, self._files.names(parent))
         return [folder for name in names if (folder := f"{parent}/{name}") != location]
 
+    def _sibling(self, suffix: str) -> str:
+        return f"{quoted(self._database)}.{quoted(self._table + suffix)}"
+
     def _switch_to(self, base: Version, rows: DataFrame) -> None:
-        details = self._details()
-        if "# Partition Information" in details or "Num Buckets" in details:
-            raise InvalidArgument(f">>{self.name}<< is partitioned or bucketed, and cannot be rewritten in one step")
         parent, stem = self._home(base.folders[0])
         folder = self._files.new_path(parent, prefix=stem + _SUFFIX)
+        interim = self._sibling(f"_interim_{uuid.uuid4().hex}")
+        # Its location makes the interim table external, so dropping it removes no file.
+        self.spark.sql(f"CREATE TABLE {interim} LIKE {self.name} LOCATION {_literal(folder)}")
+        try:
+            self._fill(interim, folder, base, rows)
+            details = self._details()
+            if "# Partition Information" in details:
+                self._hand_name_to(interim, details)
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
+        finally:
+            self._forget(interim)
+
+    def _fill(self, interim: str, folder: str, base: Version, rows: DataFrame) -> None:
         try:
-            rows.write.format(details["Provider"]).save(folder)
+            rows.write.insertInto(interim)
             if self.version() != base:
                 raise ConcurrentChange(f">>{self.name}<< was rewritten by another job; nothing was changed")
         except BaseException:
             self._files.discard(folder)
             raise
-        literal = re.sub(r"['\\]", r"\\\g<0>", folder)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{literal}'")
+
+    def _hand_name_to(self, interim: str, details: dict[str, str]) -> None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if "Comment" in details:
+            properties["comment"] = details["Comment"]
+        if properties:
+            settings = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+            self.spark.sql(f"ALTER TABLE {interim} SET TBLPROPERTIES ({settings})")
+        retired = self._sibling(_RETIRED + uuid.uuid4().hex)
+        self._rename(self.name, retired)
+        try:
+            self._rename(interim, self.name)
+        except BaseException:
+            self._rename(retired, self.name)
+            raise
+        if details["Type"] == "EXTERNAL":
+            self._forget(retired)
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    def _forget(self, external_table: str) -> None:
+        """Drop a name that is no longer needed. Failing to must not hide how the load itself ended."""
+        try:
+            self.spark.sql(f"DROP TABLE IF EXISTS {external_table}")
+        except Exception:
+            logger.exception("%s was left in the catalog", external_table)
 
     def _details(self) -> dict[str, str]:
         """The lines of the table's description that follow its columns."""

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.errors import BadValue, InvalidArgument
+from loadbay.errors import BadValue
 from loadbay.operators import loads
 from loadbay.operators.loader import Loader
 from loadbay.plans import NOW
@@ -59,9 +59,50 @@ def test_declared_lengths_outlast_a_refresh_under_an_odd_path(spark, create, tmp
     assert values(spark.table(name), "v") == ["bc"] and len(target.unused_folders()) == 2
 
 
-def test_a_partitioned_table_takes_appends_but_is_not_rewritten(spark, journal, create):
-    name = create("at timestamp_ntz, part int", "(TIMESTAMP_NTZ '2000-01-01', 1)", "PARTITIONED BY (part)")
-    loads.append(journal.warehouse.target("default", name), local_rows(spark, [(2, NOW)], "part int, at timestamp_ntz"))
-    with pytest.raises(InvalidArgument, match="partitioned"):
-        journal.cleanup("default", name, "at", NOW)
-    assert rows(spark.table(name)) == [(datetime(2000, 1, 1), 1), (NOW, 2)]
+def definition(spark, name: str) -> list[str]:
+    statement = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    return [line for line in statement.splitlines() if not line.startswith("LOCATION")]
+
+
+def namesakes(spark, name: str) -> list[str]:
+    return values(spark.sql(f"SHOW TABLES LIKE '{name}*'"), "tableName")
+
+
+@pytest.mark.parametrize("managed", [True, False])
+def test_a_partitioned_table_is_purged_and_refreshed_under_its_definition(spark, journal, create, tmp_path, managed):
+    layout = "PARTITIONED BY (part) COMMENT 'it\\'s mine' TBLPROPERTIES ('team' = 'yield')"
+    place = "" if managed else f"LOCATION '{tmp_path}/moves'"
+    content = "(TIMESTAMP_NTZ '2000-01-01', 'a', 1), (NULL, 'b', NULL)"
+    name = create("at timestamp_ntz, v varchar(2), part int", content, f"{layout} {place}")
+    target, defined = journal.warehouse.target("default", name), definition(spark, name)
+    schema = "part int, v string, at timestamp_ntz"
+
+    loads.append(target, local_rows(spark, [(2, "c", NOW)], schema))
+    assert journal.cleanup("default", name, "at", NOW).num_deleted == 1
+    assert rows(spark.table(name)) == [(NOW, "c", 2), (None, "b", None)]
+    assert loads.refresh(target, local_rows(spark, [(3, "d", datetime(2001, 1, 1))], schema)) == (1, 2)
+    assert rows(spark.table(name)) == [(datetime(2001, 1, 1), "d", 3)]
+    assert rows(spark.sql(f"SHOW PARTITIONS {name}")) == [("part=3",)]
+    assert definition(spark, name) == defined
+    assert len(target.unused_folders()) == 2 and len(namesakes(spark, name)) == 1 + managed
+
+
+def test_a_partitioned_table_gets_its_name_back_if_the_switch_fails(spark, create, monkeypatch):
+    name = create("v bigint, part int", "(1, 1)", "PARTITIONED BY (part)")
+    rename = CatalogTable._rename
+
+    def refuse_interim(table: CatalogTable, old: str, new: str) -> None:
+        if "_interim_" in old:
+            raise OSError("the catalog is away")
+        rename(table, old, new)
+
+    monkeypatch.setattr(CatalogTable, "_rename", refuse_interim)
+    with pytest.raises(OSError, match="away"):
+        loads.refresh(CatalogTable(spark, "default", name), local_rows(spark, [(2, 2)], "v bigint, part int"))
+    assert rows(spark.table(name)) == [(1, 1)] and namesakes(spark, name) == [name]
+
+
+def test_a_bucketed_table_keeps_its_buckets(spark, create):
+    name = create("v bigint", "(1)", "CLUSTERED BY (v) INTO 4 BUCKETS")
+    loads.refresh(CatalogTable(spark, "default", name), numbers(spark, 5, 6, 6, 7))
+    assert rows(spark.table(name).groupBy("v").count()) == [(5, 1), (6, 2), (7, 1)]
