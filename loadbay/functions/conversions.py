@@ -35,7 +35,9 @@ def with_declared_lengths(schema: T.StructType | str) -> T.StructType:
 
 
 def declared_field(name: str, type_text: str) -> T.StructField:
-    """The field for a SQL type such as ``decimal(8,2)`` or ``varchar(100)``."""
+    """The field for a SQL type such as ``decimal(8,2)`` or ``varchar(100)``, or for ``varchar(100 byte)``."""
+    if in_bytes := re.fullmatch(r"(?i)varchar\((\d+) byte\)", type_text):
+        return T.StructField(name, T.StringType(), metadata={MAX_BYTES: int(in_bytes[1])})
     return with_declared_lengths(T.StructType([T.StructField(name, T.DataType.fromDDL(type_text))]))[0]
 
 

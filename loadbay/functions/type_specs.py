@@ -11,7 +11,9 @@ DEFAULT_UROWID_LENGTH = 4000
 _SPARK_SPELLINGS = {
     r"NUMBER(\(.+\))": r"decimal\1",
     r"NUMBER": "decimal(38,10)",
-    r"(?:N?VARCHAR2|N?CHAR)\((\d+)(?: CHAR| BYTE)?\)": r"varchar(\1)",
+    r"VARCHAR2\((\d+)(?: BYTE)?\)": r"varchar(\1 byte)",
+    r"CHAR\((\d+) BYTE\)": r"varchar(\1 byte)",
+    r"(?:N?VARCHAR2|N?CHAR)\((\d+)(?: CHAR)?\)": r"varchar(\1)",
     r"N?CLOB": "string",
     r"RAW\(\d+\)|BLOB": "binary",
     r"FLOAT\(\d+\)|BINARY_DOUBLE": "double",

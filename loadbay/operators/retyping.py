@@ -1,24 +1,26 @@
 """Changing the column types of stored tables without losing a row or a digit."""
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from typing import Self
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
 
-from loadbay.errors import BadValue, ConcurrentChange
-from loadbay.functions.conversions import MAX_CHARS, conversion_outcome, convert_exactly, declared_field
+from loadbay.errors import BadValue, ConcurrentChange, InvalidArgument, LoadbayError
+from loadbay.functions.conversions import MAX_BYTES, MAX_CHARS, conversion_outcome, convert_exactly, declared_field
 from loadbay.functions.names import column, find_field
 from loadbay.functions.type_specs import spark_type
 from loadbay.operators.journal import Journal
 from loadbay.operators.type_consistency import type_fix_plan
 from loadbay.sources.scratch import materialize
 from loadbay.sources.store import StoredTable, Version
-from loadbay.sources.tables import RELATION_KEY, local_rows
+from loadbay.sources.tables import local_rows
 from loadbay.sources.warehouse import Warehouse
 
 OUTCOMES = ("null", "failed", "rounded", "exact")
@@ -88,12 +90,16 @@ class Conversion:
 
 def retype_columns(table: StoredTable, types: Mapping[str, str]) -> None:
     """Give columns new SQL types in one rewrite, keeping rows, column order and partitioning."""
+    if not types:
+        return
     with Conversion(table, types) as conversion:
         conversion.catch_up()
         conversion.finish()
 
 
 def _type_text(field: StructField) -> str:
+    if MAX_BYTES in field.metadata:
+        return f"varchar({field.metadata[MAX_BYTES]} byte)"
     limit = field.metadata.get(MAX_CHARS)
     return field.dataType.simpleString() if limit is None else f"varchar({limit})"
 
@@ -109,31 +115,46 @@ def stored_catalog(warehouse: Warehouse, owners: Iterable[str]) -> DataFrame:
     return local_rows(warehouse.spark, columns, f"{_COLUMN_KEY}, full_data_type string, is_custom boolean")
 
 
-def _repair_table(journal: Journal, owner: str, name: str, types: dict[str, str]) -> set[str]:
-    """Convert the columns that lose nothing by it, log the others, and return the converted ones.
+def _workable_type(rows: DataFrame, name: str, planned: set[str | None]) -> str:
+    """The one type planned for a column, in Spark SQL. Raises if the column is absent or can never have it."""
+    if len(planned) > 1 or None in planned:
+        raise InvalidArgument(f"the plan does not give >>{name}<< exactly one type")
+    (type_text,), field = map(spark_type, planned), find_field(rows.schema, name)
+    # Selecting reads nothing, but Spark refuses a cast that does not exist.
+    rows.select(convert_exactly(column(field.name), field.dataType, declared_field(name, type_text)))
+    return type_text
+
+
+def _repair_table(journal: Journal, owner: str, name: str, changes: Iterable[tuple[str, str | None]]) -> set[str]:
+    """Convert the columns that lose nothing by it, log each of the others, and return the converted ones.
 
     The table is read a second time only if a first attempt at all columns meets a value that does not fit.
     """
-    table = journal.warehouse.table(owner, name)
     description = f"Conversion of {owner}.{name} was refused"
+    planned, types = defaultdict(set), {}
+    for column_name, type_text in changes:
+        planned[column_name].add(type_text)
     try:
-        types = {column_name: spark_type(text) for column_name, text in types.items()}
+        table = journal.warehouse.table(owner, name)
+        blank = table.read(folders=())
+        for column_name, wanted in sorted(planned.items()):
+            try:
+                types[column_name] = _workable_type(blank, column_name, wanted)
+            except (LoadbayError, PySparkException) as error:
+                journal.record_error(error, description)
         with suppress(BadValue):
             retype_columns(table, types)
             return set(types)
-        safe = {}
         for trial in loss_check(table.read(), types).collect():
             if lossy := trial.num_failed + trial.num_rounded:
                 misfit = BadValue(f"{lossy} values of >>{trial.column_name}<< do not fit {trial.to_type}")
                 journal.record_error(misfit, description)
-            else:
-                safe[trial.column_name] = trial.to_type
-        if safe:
-            retype_columns(table, safe)
+                del types[trial.column_name]
+        retype_columns(table, types)
     except Exception as error:
         journal.record_error(error, description)
         return set()
-    return set(safe)
+    return set(types)
 
 
 def stored_fix_plan(warehouse: Warehouse, owners: Iterable[str]) -> DataFrame:
@@ -145,18 +166,22 @@ def apply_fix_plan(journal: Journal, plan: DataFrame, tables_at_once: int = TABL
     """Carry out the ``retype`` rows of a ``type_fix_plan``, which a person may have reviewed or filtered.
 
     The plan may stem from stored tables, an inventory or a dictionary. Each table is rewritten at most once,
-    several at a time. A failure is logged and the job goes on. Returns the plan with an ``outcome`` in the place
-    of its action: ``retyped``, ``failed``, ``custom`` or ``tie``.
+    several at a time, and case does not matter in any name. A column fails if it is absent, is given no type or
+    two, or holds a value that does not fit unrounded; that is logged, and the table's other columns are still
+    converted. Returns the plan with an ``outcome`` in the place of its action: ``retyped``, ``failed``, ``custom``
+    or ``tie``.
     """
     plan, is_retype = materialize(plan), F.col("fix_action") == "retype"
-    types = F.map_from_entries(F.collect_set(F.struct("column_name", "to_type")))
-    work = plan.where(is_retype).groupBy(RELATION_KEY).agg(types).collect()
+    key = {"_owner": F.upper("owner"), "_table": F.upper("table_name"), "_column": F.lower("column_name")}
+    approved = plan.where(is_retype).withColumns(key).dropna(subset=list(key))
+    work = approved.groupBy("_owner", "_table").agg(F.collect_set(F.struct("_column", "to_type"))).collect()
     with ThreadPoolExecutor(tables_at_once) as pool:
         repaired = zip(work, pool.map(lambda table: _repair_table(journal, *table), work), strict=True)
-        done = [(owner, name, converted, "retyped") for (owner, name, _), columns in repaired for converted in columns]
-    retyped = local_rows(journal.warehouse.spark, done, f"{_COLUMN_KEY}, outcome string")
-    outcome = F.coalesce("outcome", F.when(is_retype, "failed"), "fix_action")
-    return plan.join(retyped, [*RELATION_KEY, "column_name"], "left").withColumn("outcome", outcome).drop("fix_action")
+        done = [(owner, name, converted, True) for (owner, name, _), columns in repaired for converted in columns]
+    retyped = local_rows(plan.sparkSession, done, "_owner string, _table string, _column string, _done boolean")
+    outcome = F.when(is_retype & F.col("_done"), "retyped").when(is_retype, "failed").otherwise(F.col("fix_action"))
+    report = plan.withColumns(key).join(retyped, list(key), "left").withColumn("outcome", outcome)
+    return report.drop("fix_action", *retyped.columns)
 
 
 def repair_types(journal: Journal, owners: Iterable[str]) -> DataFrame:
