@@ -1,6 +1,5 @@
 """Loads of the plant's moves. Each runs in a scratch warehouse and reads its result back from storage."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -20,9 +19,9 @@ from loadbay.operators.validation import Lookup, max_bytes, not_null
 from loadbay.plans import NOW
 from loadbay.plans.workspace import MOVES, copy_logs, current_moves, new_journal
 from loadbay.sources.layouts import by_period
-from loadbay.sources.scratch import scratch_path
 from loadbay.sources.store import RowCounts, StoredTable
-from loadbay.sources.tables import CONF_KEY, MOVE_COLUMNS, MOVE_SCHEMA, RUN_KEY, local_rows, read_table
+from loadbay.sources.tables import CONF_KEY, CONF_SCHEMA, MOVE_COLUMNS, MOVE_SCHEMA, RUN_KEY, local_rows, read_table
+from loadbay.sources.warehouse import Reader
 
 # A narrower target than the moves' own, with other types.
 MOVE_DIGEST_SCHEMA = (
@@ -34,6 +33,15 @@ NOTE_BYTES = 500
 # The layout of the moves in the jobs that purge them. A refresh or an append would gain nothing by it.
 MOVE_MONTHS = by_period("moved_at", "month")
 
+STEPS = ("WORKS", "STEPS")
+STEP_DAYS = ("WORKS", "STEP_DAYS")
+STEP_DAY_SCHEMA = "step_id bigint, move_day date, num_moves bigint, qty_sum bigint, good_qty decimal(24,2)"
+LAYERS = (
+    Entry(None, "PLANT", "V_STEPS", *STEPS, 10, "REF", "MASTER"),
+    Entry(None, "PLANT", "V_MOVES", *MOVES, 20, "REF", "SNAPSHOT"),
+    Entry(None, "WORKS", "V_STEP_DAYS", *STEP_DAYS, 30, "REF", "TRACE"),
+)
+
 
 def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows in the columns, order and types of the move digest."""
@@ -102,17 +110,6 @@ def retention_purge(spark: SparkSession, data_dir: str, days: float = 44.2) -> D
     return target.read()
 
 
-def load_catalog_table(spark: SparkSession, data_dir: str, days: float = 30) -> DataFrame:
-    """Refresh a table of Spark's catalog from the source rows, purge it, and read it back by its name."""
-    journal, database, name = new_journal(spark), spark.catalog.currentDatabase(), f"moves_{uuid.uuid4().hex}"
-    moves = read_table(spark, data_dir, "target_rows").select(MOVE_COLUMNS)
-    moves.write.saveAsTable(name, format="parquet", path=f"{scratch_path(spark)}/moves")
-    target = journal.warehouse.target(database, name)
-    journal.record(database, name, lambda: loads.refresh(target, read_table(spark, data_dir, "source_rows")))
-    journal.cleanup(database, name, "moved_at", NOW, days)
-    return spark.table(name)
-
-
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound source rows, set the others aside, and give the verdict on each."""
     rules = {
@@ -234,6 +231,36 @@ def load_one_target(
     return target.read()
 
 
+def _step_days(read: Reader) -> DataFrame:
+    """The stored moves summed per step and day. They are summed first, so a busy step joins once a day."""
+    days = read(*MOVES).groupBy("step_id", F.col("moved_at").cast("date").alias("move_day"))
+    days = days.agg(F.count("*").alias("num_moves"), F.coalesce(F.sum("qty"), F.lit(0)).alias("qty_sum"))
+    with_yield = lookup(days, read(*STEPS).select("id", "yield"), {"id": F.col("step_id")})
+    return with_yield.withColumn("good_qty", F.col("qty_sum") * F.col("yield"))
+
+
+def layered_loader(spark: SparkSession, data_dir: str) -> Loader:
+    """A loader for ``LAYERS``, in a warehouse that holds the plant's stored moves, but no steps and no totals yet."""
+    journal, _ = _stored_moves(spark, data_dir, None)
+    steps, moves = read_table(spark, data_dir, "yield_nodes"), read_table(spark, data_dir, "source_rows")
+    journal.warehouse.table(*STEPS).create(steps.schema)
+    journal.warehouse.table(*STEP_DAYS).create(STEP_DAY_SCHEMA)
+    views = (steps, loads.latest_revisions(moves.select(MOVE_COLUMNS), ["move_id"], "revision"), _step_days)
+    for entry, view in zip(LAYERS, views, strict=True):
+        journal.warehouse.define_view(entry.source_own, entry.source_obj, view)
+    return Loader(journal, local_rows(spark, LAYERS, CONF_SCHEMA), NOW)
+
+
+def load_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the steps, then the moves, then daily totals from a view over both, all in one batch.
+
+    Returns the stored totals: per step and day, the moves, their quantity, and the part of it that the step yields.
+    """
+    loader = layered_loader(spark, data_dir)
+    loader.run_batch()
+    return loader.warehouse.table(*STEP_DAYS).read()
+
+
 def log_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the three logs to 100 days, and tell what each lost and what it keeps of its earlier rows."""
     journal = new_journal(spark)

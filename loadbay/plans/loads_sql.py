@@ -166,4 +166,8 @@ LOAD_RECONCILE = f"""
            count(*) FILTER (mark = 'missing') AS moves_missing
     FROM entries LEFT JOIN marks USING (place) GROUP BY target_own, target_obj"""
 
-LOAD_CATALOG_TABLE = f"{SOURCE_MOVES} WHERE moved_at IS NULL OR moved_at >= TIMESTAMP '2024-01-01'"
+LOAD_WAREHOUSE_LAYERS = """
+    SELECT step_id, moved_at::DATE AS move_day, count(*) AS num_moves, coalesce(sum(qty), 0)::BIGINT AS qty_sum,
+           (coalesce(sum(qty), 0)::DECIMAL(20, 0) * any_value(yield))::DECIMAL(24, 2) AS good_qty
+    FROM (SELECT DISTINCT ON (move_id) * FROM source_rows ORDER BY move_id, revision DESC)
+    LEFT JOIN yield_nodes ON id = step_id GROUP BY step_id, move_day"""
