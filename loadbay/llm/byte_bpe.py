@@ -10,7 +10,9 @@ code maps them into memory. Nothing is shuffled, and DuckDB runs in memory, in t
 """
 
 import base64
+import functools
 import os
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 LONG_WORD_BYTES = 64
 
+_NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_BYTES = 24 << 20
 _MERGED_AT_ONCE_BYTES = 1 << 19
 _DECODED_AT_ONCE_BYTES = 1 << 20
@@ -117,11 +121,34 @@ GROUP BY text_no
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE vocabulary as tables: ``tokens`` (id, bytes, hex) and ``merges`` (id, next_id, merged)."""
+    """A byte-level BPE vocabulary as tables: ``tokens`` (id, bytes, hex) and ``merges`` (id, next_id, merged).
+
+    ``pattern`` splits texts into words, and takes the characters in ``unassigned`` for neither letters nor digits.
+    """
 
     tokens: pa.Table
     merges: pa.Table
     pattern: str
+    unassigned: str
+
+
+@functools.cache
+def _too_recent_characters() -> str:
+    """The characters that the Unicode tables of ``regex`` have, but those of tiktoken, which defines the format, lack.
+
+    Nothing else is asked of tiktoken: it sees no text and no ranks.
+    """
+    assigned = regex.sub(r"[\p{Cn}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    return sieve.decode(sieve.encode_ordinary(assigned))
+
+
+def _any_of(characters: str) -> str:
+    """A character class in ranges, as Arrow's regular expressions spell it."""
+    codes = np.unique(list(map(ord, characters)))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs) + "]"
 
 
 def vocabulary_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -132,7 +159,7 @@ def vocabulary_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Voca
     found = [(ranks[left], ranks[right], rank) for left, right, rank in halves if left in ranks and right in ranks]
     merges = pa.table(list(np.array(found, np.int32).reshape(-1, 3).T), names=["id", "next_id", "merged"])
     tokens = {"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks), "hex": [t.hex() for t in ranks]}
-    return Vocabulary(pa.table(tokens), merges, pattern)
+    return Vocabulary(pa.table(tokens), merges, pattern, _too_recent_characters())
 
 
 def read_ranks(path: str | Path | None = None) -> dict[bytes, int]:
@@ -172,7 +199,9 @@ class _Codec:
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
         self._db.from_arrow(vocabulary.tokens.select(["id", "hex"])).create("vocabulary")
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._stand_ins = str.maketrans(dict.fromkeys(vocabulary.unassigned, _NEVER_ASSIGNED))
+        self._unassigned = _any_of(vocabulary.unassigned + _NEVER_ASSIGNED)
         # A word that is a token as a whole is that token, whatever merging would make of it.
         spellings, ids = vocabulary.tokens["bytes"].combine_chunks(), vocabulary.tokens["id"].to_numpy()
         self._whole_tokens = self._words, self._ids = spellings, _packed_ids(ids, np.ones(len(ids), int))
@@ -207,8 +236,15 @@ class _Codec:
                 self._ids = pa.concat_arrays([self._ids, self._merge(some, sql)])
                 self._words = pa.concat_arrays([self._words, some])
 
+    def _split(self, text: pa.Scalar, has_unassigned: bool) -> list[str]:
+        text = text.as_py()
+        if has_unassigned:
+            return [text[slice(*word.span())] for word in self._pattern.finditer(text.translate(self._stand_ins))]
+        return self._pattern.findall(text)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = pa.array((self._split(text.as_py()) for text in texts), pa.list_(pa.binary()), size=len(texts))
+        has_unassigned = pc.match_substring_regex(texts, self._unassigned).to_pylist()
+        split = pa.array(map(self._split, texts, has_unassigned), pa.list_(pa.binary()), size=len(texts))
         words = split.values.dictionary_encode()
         self._learn(words.dictionary)
         ids = self._ids.take(pc.index_in(words.dictionary, self._words).take(words.indices))
@@ -229,8 +265,8 @@ class _Codec:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``; with ``verify`` also ``decoded``, the bytes that the ids decode to.
 
-    No special tokens are added or recognised. A null or empty text has no tokens. Which characters are letters
-    and digits is decided by the Unicode tables of the installed ``regex`` package.
+    No special tokens are added or recognised. A null or empty text has no tokens. A character that is too recent
+    for the installed tiktoken is neither a letter nor a digit, so the ids are those that it would give.
     """
     shared = share(docs.sparkSession, vocabulary)
 

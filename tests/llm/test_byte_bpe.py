@@ -62,6 +62,12 @@ def test_any_text_matches_the_tokenizer_library(codec, expected_ids, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_from_all_over_unicode_are_split_as_the_tokenizer_library_splits_them(codec, expected_ids):
+    """An apostrophe joins a symbol before it, but not a letter or a digit."""
+    texts = [f"a{chr(code)}'s 1" for code in (*range(0, 0xD800, 5), *range(0xE000, 0x40000, 5))]
+    assert codec.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
+
+
 def test_very_long_words(codec, expected_ids):
     letters = "".join(random.Random(1).choices(string.ascii_lowercase, k=600))
     texts = ["b" + "a" * 100_001, " " * 20_000, "the" * 5_000, "=" * 9_999, "0123456789" * 999, "語" * 3_000, letters]
