@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents (after Angelopoulos et al., 2021).
 
 Each rule scores a text from 0 to 1 and rejects it above a cutoff. The rules are fixed beforehand, so the labels
-are a holdout. An exact binomial bound, Bonferroni-corrected over the strata, tells how many of a stratum's good
-labelled documents may be rejected. The rules divide that allowance, and each pays one more for choosing a cutoff,
-which corrects exactly for testing several rules and many cutoffs (Wald's tolerance limits, 1943). Of the cutoffs
-that stay within a rule's part, the one that errs least on the labelled documents is used.
+are a holdout. An exact binomial bound tells how many of a stratum's good labelled documents may be rejected. It is
+Bonferroni-corrected over the strata that have enough labels to certify anything (Tarone, 1990). The rules divide
+that allowance, earlier ones first, and each pays one more for choosing a cutoff, which corrects exactly for testing
+several rules and many cutoffs (Wald's tolerance limits, 1943). Of the cutoffs that stay within a rule's part, the
+one that errs least on the labelled documents is used.
 
 So with probability ``confidence``, in every stratum at once, the rules together reject at most
 ``false_rejection`` of the good documents that pass the base rules, provided that the labelled documents
@@ -141,15 +142,17 @@ def certify_cutoffs(labelled: DataFrame, rules: Mapping[str, Column], budget: Ri
     histograms = bins.groupBy("stratum", "rule").agg(
         F.collect_list(F.struct("step", "good", "bad")).alias("bins"), F.sum("good").alias("n_good")
     )
-    histograms, found = materialize_measured(histograms.where(F.col("n_good") > 0), strata=F.count("*") / len(rules))
+    testable = F.pow(1 - budget.false_rejection, "n_good") <= 1 - budget.confidence
+    histograms, found = materialize_measured(histograms.where(testable), strata=F.count("*") / len(rules))
     level = (1 - budget.confidence) / max(found["strata"], 1)
     allowance = allowed_errors(F.col("n_good"), budget.false_rejection, level)
+    later_rules = len(rules) - F.array_position(F.lit(list(rules)), F.col("rule"))
 
     def rejected(kind: str) -> Column:
         return total(F.filter("bins", lambda found: found["step"] > F.col("step"))[kind]).cast("long")
 
     certified = (
-        histograms.withColumn("allowed", F.floor((allowance + 1) / len(rules)) - 1)
+        histograms.withColumn("allowed", F.floor((allowance + 1 + later_rules) / len(rules)) - 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(budget.grid_steps))))
         .withColumns({"good_rejected": rejected("good"), "bad_rejected": rejected("bad")})
         .withColumn("gain", F.col("bad_rejected") - F.col("good_rejected"))

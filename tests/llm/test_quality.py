@@ -80,6 +80,17 @@ def test_the_rules_together_exceed_the_risk_in_no_stratum(spark):
     assert len(risks) == 100 and 0.15 < max(risks) <= 0.2
 
 
+def test_few_labels_certify_the_first_rules_whatever_the_number_of_tiny_strata(spark):
+    """At 5% risk and 95% confidence, 59 good labels pay for one cutoff and 93 for two."""
+
+    def certified(n_good):
+        good, tiny = [("main", True, 0.1)] * n_good, [(f"tiny {n}", True, 0.1) for n in range(50)]
+        scores = local_rows(spark, [*good, *tiny, ("main", False, 0.9)], "stratum string, good boolean, x double")
+        return values(quality.certify_cutoffs(scores, dict.fromkeys("zya", F.col("x")), quality.RiskBudget()), "rule")
+
+    assert [certified(n_good) for n_good in (58, 59, 92, 93)] == [[], ["z"], ["z"], ["y", "z"]]
+
+
 def test_only_strata_with_enough_labels_get_cutoffs(spark):
     good = [(n, prose(n), None if n < 700 else "rare") for n in range(720)]
     bad = [(1000 + n, junk(n), None if n < 20 else "rare") for n in range(30)]
