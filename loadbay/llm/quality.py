@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
 from loadbay.functions.names import column
-from loadbay.llm.corpus import NOT_SPACE, bind, total, unpacked, whole_text
+from loadbay.llm.corpus import NOT_SPACE, bind, packed, row_digest, total, unpacked, whole_text
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize, materialize_measured
 
@@ -165,22 +165,26 @@ def certify_cutoffs(labelled: DataFrame, rules: Mapping[str, Column], budget: Ri
     return chosen.withColumn("cutoff", F.col("step") / budget.grid_steps)
 
 
-def _stratum(name: str | None) -> Column:
-    return (F.lit("") if name is None else column(name)).alias("stratum")
-
+def _judged(
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str | None,
+    rules: Mapping[str, Column] | None,
+    budget: RiskBudget,
+    *carried: Column,
+) -> DataFrame:
+    rules = rules or default_rules()
+    group = F.lit("") if stratum is None else column(stratum)
+    measured = materialize(measure_quality(docs, "doc_id", group.alias("stratum"), *carried))
 
-def _cutoffs(measured: DataFrame, labels: DataFrame, rules: Mapping[str, Column], budget: RiskBudget) -> DataFrame:
-    """One row per ``stratum`` that has cutoffs, with their ``steps`` by rule."""
     opinions = labels.groupBy("doc_id").agg((F.max(F.col("quality").cast("int")) > 0).alias("good"))
     candidates = measured.where(~F.col("base_failed")).select("doc_id", "stratum", *MEASURES).distinct()
     labelled = lookup(candidates, opinions.where(F.col("good").isNotNull()), ["doc_id"], "inner")
     cutoffs = certify_cutoffs(labelled, rules, budget).groupBy("stratum")
-    return materialize(cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps")))
+    cutoffs = cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps"))
 
-
-def _verdicts(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, Column], budget: RiskBudget) -> DataFrame:
     broken = [F.when(_grid_step(score, budget) > F.col("steps")[name], name) for name, score in rules.items()]
-    judged = lookup(measured, cutoffs, ["stratum"], null_matches=["stratum"])
+    judged = lookup(measured, materialize(cutoffs), ["stratum"], null_matches=["stratum"])
     judged = judged.withColumn("broken_rules", F.array_compact(F.array(*broken))).drop("steps")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
@@ -198,8 +202,7 @@ def judge_quality(
     conflicting labels counts as good, and repeated rows count once. Null is a stratum like any other.
     Where a stratum has too few good labels to certify a cutoff, only the base rules apply.
     """
-    rules, measured = rules or default_rules(), materialize(measure_quality(docs, "doc_id", _stratum(stratum)))
-    return _verdicts(measured, _cutoffs(measured, labels, rules, budget), rules, budget)
+    return _judged(docs, labels, stratum, rules, budget)
 
 
 def drop_low_quality(
@@ -209,13 +212,7 @@ def drop_low_quality(
     rules: Mapping[str, Column] | None = None,
     budget: RiskBudget = RiskBudget(),
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps; repeated rows stay repeated.
-
-    The cutoffs are settled first, on all labelled documents. Each row is then judged where it is read, so no text is
-    shuffled as long as Spark finds the labels' ids small enough to broadcast.
-    """
-    rules, texts = rules or default_rules(), docs.select("doc_id", "text", _stratum(stratum))
-    labelled = lookup(texts, labels.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    cutoffs = _cutoffs(materialize(measure_quality(labelled, "doc_id", "stratum")), labels, rules, budget)
-    measured = measure_quality(docs, F.struct("*").alias("row"), _stratum(stratum))
-    return unpacked(_verdicts(measured, cutoffs, rules, budget).where("kept"))
+    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps; repeated rows stay repeated."""
+    digest = row_digest(docs).alias("digest")
+    rejected = _judged(docs, labels, stratum, rules, budget, digest).where(~F.col("kept")).select("digest").distinct()
+    return unpacked(lookup(packed(docs, digest), rejected, ["digest"], "left_anti"))
