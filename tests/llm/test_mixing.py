@@ -58,6 +58,12 @@ def test_odd_rows_come_through_unchanged(spark):
     assert rows(mixed, "doc_id", "text", "source") == in_order(records)
 
 
+def test_a_repeated_row_is_taken_only_as_often_as_it_is_scheduled(spark):
+    docs = documents(spark, [(1, "same", "a")] * 9 + [(2, "x", "b"), (3, "y", "b")], ", source string")
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 1}, block_rows=1)
+    assert "".join(row.source for row in mixed.collect()) == "ababa"
+
+
 def test_temperature_weights_pool_the_small_sources(spark):
     docs = sources(spark, a=900, b=400, c=60, d=40)
     assert mixing.temperature_weights(docs, min_share=0.1, resolution=60) == {"a": 30, "b": 20, None: 10}
