@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
 from loadbay.functions.names import column
-from loadbay.llm.corpus import distinct_rows, row_digest, unpacked
+from loadbay.llm.corpus import distinct_rows, packed, row_digest, unpacked
 from loadbay.llm.numbering import number_within
 from loadbay.operators.joins import lookup
 from loadbay.sources.tables import local_rows
@@ -148,6 +148,13 @@ def mixing_schedule(
 def mix_sources(
     docs: DataFrame, weights: Weights, source: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs`` that ``mixing_schedule`` selects, unchanged and sorted into its order."""
-    chosen = _schedule(docs, weights, source, block_rows, seed).where("selected").select("digest", "position")
-    return unpacked(lookup(chosen, distinct_rows(docs), ["digest"], "inner").orderBy("position"))
+    """The rows of ``docs`` that ``mixing_schedule`` selects, unchanged and sorted into its order.
+
+    Texts are shuffled twice: to meet their positions, and into order. Only a table with repeated rows pays a third
+    shuffle, which collapses them so that each position meets one row.
+    """
+    schedule = _schedule(docs, weights, source, block_rows, seed)
+    repeats = schedule.groupBy("digest").count().where(F.col("count") > 1).count()
+    rows = distinct_rows(docs) if repeats else packed(docs, row_digest(docs).alias("digest"))
+    chosen = schedule.where("selected").select("digest", "position")
+    return unpacked(lookup(chosen, rows, ["digest"], "inner").orderBy("position"))
