@@ -12,8 +12,9 @@ So with probability ``confidence``, in every stratum at once, the rules together
 are an independent sample of them. Everything is computed by Spark's own functions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,35 +57,61 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def _covered_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting makes equal windows neighbours."""
+def _window_keys(words: Column) -> Column:
+    """A 32-bit key per window, equal for equal windows. Each word is hashed once; each step doubles the width."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def doubled(keys: Column, width: int) -> Column:
+        count = F.greatest(F.size(keys) - width, F.lit(0))
+        halves = F.slice(keys, 1, count), F.slice(keys, width + 1, count)
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+    keys, width = F.transform(words, lambda word: F.hash(word)), 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        keys, width = bind(keys, partial(doubled, width=step)), width + step
+    return keys
+
+
+def _twins(entries: Column, value: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``value``, by which they sort, with another."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+            return value(entry).isin(value(F.get(ordered, place - 1)), value(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), with_equal_neighbour)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+def _covered_words(words: Column, keys: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    Only windows that share their key are spelled out and compared, so a collision costs time but changes no count.
+    """
+
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**32 - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def cover(starts: Column) -> Column:
         return total(F.transform(starts, lambda at, no: F.least(F.get(starts, no + 1) - at, F.lit(WINDOW_WORDS))))
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(numbered), repeated_starts), cover))
+    tags = F.transform(keys, lambda key, start: F.shiftleft(key.cast("long"), 32).bitwiseOR(start))
+    suspects = F.transform(_twins(tags, lambda tag: F.shiftright(tag, 32)), spelled)
+    starts = F.sort_array(_twins(suspects, lambda suspect: suspect["window"])["start"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(bind(starts, cover))
 
 
 def _measures(text: Column, words: Column) -> Column:
-    def window(first: Column, start: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[start + step] for step in range(1, WINDOW_WORDS)))
-
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     counts = [
         F.size(words),
         F.length(F.concat_ws("", words)),
         F.regexp_count(text, F.lit(SYMBOLS)),
         bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        bind(F.transform(firsts, window), _covered_words),
+        bind(_window_keys(words), partial(_covered_words, words)),
         F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
     ]
     return F.struct(*(count.cast("long").alias(name) for name, count in zip(MEASURES, counts, strict=True)))

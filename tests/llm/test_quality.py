@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,15 @@ def test_odd_rows_without_labels_get_the_base_verdict(spark):
     assert judged.where("kept = base_failed").count() == 0
 
 
+@pytest.mark.parametrize("kept_bits", [-1, 3])
+def test_repeated_words_are_counted_exactly_even_if_window_keys_collide(spark, monkeypatch, kept_bits):
+    keys = quality._window_keys
+    monkeypatch.setattr(quality, "_window_keys", lambda w: F.transform(keys(w), lambda key: key.bitwiseAND(kept_bits)))
+    records = [(count, " ".join(random.Random(count).choices(["a", "aa"], k=count))) for count in range(80)]
+    measured = quality.measure_quality(documents(spark, records), "doc_id")
+    assert rows(measured, *BASE) == [plain_measures(*record) for record in records]
+
+
 @pytest.mark.parametrize(("rate", "level"), [(0.01, 0.0025), (0.2, 0.05)])
 def test_allowed_errors_are_the_exact_binomial_bound(spark, rate, level):
     def plain(trials):
