@@ -12,6 +12,7 @@ out from the weights alone, and every document finds its slot by arithmetic and
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from loadbay.sources.tables import local_rows
 
 BLOCK_ROWS = 8
 MAX_PERIOD = 1_000_000
+TINY_SHARE = 0.05
 
 Weights = Mapping[str | None, int]
 
@@ -47,6 +49,19 @@ def pfair_period(weights: Sequence[int]) -> list[tuple[int, int, int]]:
     return layout
 
 
+def _without_tiny(counts: Mapping[str | None, int]) -> dict[str | None, int]:
+    """The sizes of the sources that are large enough to end a mix, smallest first.
+
+    The yardstick is the source at which, counting from the smallest, ``TINY_SHARE`` of the documents is reached.
+    Sources of less than half its size are tiny, so together they hold less than that share.
+    """
+    ranked = sorted(counts.items(), key=lambda item: (item[1], item[0] is None, item[0]))
+    sizes = [n for _, n in ranked]
+    wanted = TINY_SHARE * sum(sizes)
+    yardstick = next((n for n, held in zip(sizes, accumulate(sizes), strict=True) if held >= wanted), 0)
+    return {name: n for name, n in ranked if 2 * n >= yardstick}
+
+
 def temperature_weights(
     docs: DataFrame,
     exponent: float = 0.5,
@@ -58,8 +73,11 @@ def temperature_weights(
     """Weights in proportion to ``documents ** exponent``, in parts of ``resolution``.
 
     Sources with less than ``min_share`` of the documents, and the null source, are pooled under None, so at most
-    ``1 / min_share`` are named. No source gets more than ``max_boost`` times its share of the documents: a mix ends
-    when one runs out, and a few stray documents should not end it early.
+    ``1 / min_share`` are named. No source gets more than ``max_boost`` times its share of the documents.
+
+    A mix ends when a source runs out, so a tiny source or a tiny pool gets no weight of its own. The others are weighed
+    as if it were not there. Its documents go to the pool, whose weight grows in proportion to make room for them.
+    A pool that was empty or tiny takes in the smallest of the other sources first.
     """
     size = docs.count()
     sizes = docs.groupBy(column(source).cast("string").alias("source")).count()
@@ -67,8 +85,13 @@ def temperature_weights(
     counts: dict[str | None, int] = dict(named.collect())
     if pooled := size - sum(counts.values()):
         counts[None] = pooled
-    whole = math.fsum(count**exponent for count in counts.values())
-    return {name: round(resolution * min(n**exponent / whole, max_boost * n / size)) for name, n in counts.items()}
+    counts = _without_tiny(counts)
+    weighed, whole = sum(counts.values()), math.fsum(count**exponent for count in counts.values())
+    shares = {name: min(n**exponent / whole, max_boost * n / weighed) for name, n in counts.items()}
+    if tiny := size - weighed:
+        host = None if None in counts else next(iter(counts))
+        shares[None] = shares.pop(host) * (1 + tiny / counts[host])
+    return {name: max(1, round(resolution * share)) for name, share in shares.items()}
 
 
 def _lanes(weights: Weights) -> dict[str | None, int]:

@@ -74,6 +74,22 @@ def test_a_stray_document_does_not_end_the_mix_early(spark):
     assert mixing.mix_sources(docs, mixing.temperature_weights(docs)).count() > 11_900
 
 
+@pytest.mark.parametrize(("name", "size"), [(None, 2), (None, 100), ("rare", 100), ("rare", 600), ("rare", 5000)])
+def test_a_tiny_source_neither_shortens_a_mix_of_several_periods_nor_is_left_out(spark, name, size):
+    source = F.when(F.col("id") < size, F.lit(name)).otherwise((F.col("id") % 20).cast("string"))
+    docs = spark.range(size + 300_000).select("id", F.lit("text"), source).toDF("doc_id", "text", "source")
+    mixed = mixing.mixing_schedule(docs, mixing.temperature_weights(docs)).where("selected")
+    kept = dict(rows(mixed.groupBy(F.col("doc_id") < size).count()))
+    assert kept == {False: pytest.approx(300_000, rel=0.002), True: pytest.approx(size, rel=0.002)}
+
+
+def test_tiny_sources_leave_the_weights_of_the_others_alone(spark):
+    docs = sources(spark, a=3600, b=900, tiny=16, stray=2)
+    assert mixing.temperature_weights(docs, resolution=300) == {"a": 200, None: 102}
+    unnamed = docs.withColumn("source", F.nullif("source", F.lit("a")))
+    assert mixing.temperature_weights(unnamed, resolution=300) == {"b": 100, None: 201}
+
+
 def test_a_missing_source_ends_the_mix_at_its_first_slot(spark):
     schedule = mixing.mixing_schedule(sources(spark, a=50, b=5), {"a": 2, "b": 0, "c": 1}, block_rows=1)
     assert rows(schedule.where("selected"), "slot", "source") == [(0, "a"), (1, "a")]
