@@ -1,18 +1,19 @@
 """Families of errors with a likely common cause, learned from their texts.
 
 Nothing here knows what a name or a number looks like, or how many causes there are. Errors that share most
-of their tokens are linked, and a family is whatever links connect. MinHash finds the links: each distinct text
-is compared only with one example per bucket, so the work grows in proportion to the log.
+of their tokens are linked, and a family is whatever links connect. MinHash finds most links cheaply, by comparing
+each distinct text with one example per bucket. Prefix filtering (Xiao et al., 2008) then finds every link between
+the parts that this leaves, without comparing texts that are already connected.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.components import connected_components
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import blocked_join, lookup
 from loadbay.sources.scratch import materialize
 
 BANDS = 16
@@ -29,48 +30,93 @@ def _tokens() -> Column:
     return F.when(F.size(message) > 0, message).otherwise(place)
 
 
-def _bucketed_texts(errors: DataFrame) -> DataFrame:
-    """Each distinct list of ``tokens`` with its ``text_id``, once per MinHash ``bucket``."""
+def _texts(errors: DataFrame) -> DataFrame:
+    """Each distinct list of ``tokens`` with its ``text_id``."""
+    return errors.select(F.xxhash64(_tokens()).alias("text_id"), _tokens().alias("tokens")).distinct()
+
+
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """Each text once per MinHash ``bucket``."""
 
     def least_hash(seed: int) -> Column:
         return F.array_min(F.transform("tokens", lambda token: F.xxhash64(F.lit(seed), token)))
 
     seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
     buckets = F.array(*(F.xxhash64(*map(least_hash, band)) for band in seeds))
-    texts = errors.select(F.xxhash64(_tokens()).alias("text_id"), _tokens().alias("tokens")).distinct()
     return texts.withColumn("bucket", F.explode(buckets))
 
 
 def _likeness() -> Column:
-    """The Jaccard similarity of a text and its bucket's example."""
+    """The Jaccard similarity of a text and an example."""
     return F.try_divide(F.size(F.array_intersect("tokens", "example")), F.size(F.array_union("tokens", "example")))
 
 
+def _links_to_examples(texts: DataFrame, likeness: float) -> DataFrame:
+    """Links from texts to the first text of each of their buckets, where the two are alike."""
+    bucketed = materialize(_bucketed(texts))
+    first = F.min(F.struct(F.col("text_id").alias("example_id"), F.col("tokens").alias("example")))
+    examples = materialize(bucketed.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"))
+    alike = lookup(bucketed, examples, ["bucket"]).where(F.col("text_id") > F.col("example_id"))
+    return alike.where(_likeness() >= likeness).select("text_id", "example_id").toDF("high", "low")
+
+
+def _links_between_families(texts: DataFrame, likeness: float) -> DataFrame:
+    """Links between all families that hold alike texts.
+
+    With tokens ordered rarest first, two texts share no more than the ``rest`` of either, from their first common token
+    on. That rules out pairs of whole groups of texts before any two texts meet.
+    """
+    tokens = texts.withColumns({"size": F.size("tokens"), "token": F.explode("tokens")})
+    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("count"), "token")
+    ranked = lookup(tokens, tokens.groupBy("token").count(), ["token"])
+    ranked = ranked.withColumn("rest", F.row_number().over(commonest_first))
+    group = ["token", "family_id", "size", "rest"]
+    other = ["token", "other_family_id", "other_size", "other_rest"]
+    members = materialize(ranked.where(F.col("rest") / F.col("size") >= likeness).select(*group, "tokens"))
+    groups = materialize(members.select(group).distinct())
+
+    shared = F.least("rest", "other_rest")
+    pairs = blocked_join(groups, groups.toDF(*other), ["token"]).where(F.col("family_id") > F.col("other_family_id"))
+    pairs = materialize(pairs.where(shared / (F.col("size") + F.col("other_size") - shared) >= likeness))
+    met = blocked_join(members.toDF(*other, "example"), materialize(blocked_join(members, pairs, group)), other)
+    return met.where(_likeness() >= likeness).select("family_id", "other_family_id").toDF("high", "low")
+
+
+def _merged(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts, each with the lowest ``family_id`` that links connect to its own."""
+    rooted = lookup(texts, connected_components(links), {"node": F.col("family_id")})
+    return materialize(rooted.select("text_id", "tokens", F.coalesce("root", "family_id").alias("family_id")))
+
+
 @dataclass(frozen=True)
 class ErrorFamilies:
-    """A table with one ``example`` per bucket, its ``family_id``, and the ``min_likeness`` for joining it."""
+    """A table with one ``example`` per ``bucket`` and ``family_id``, and the ``min_likeness`` for joining it.
+
+    Every text that was learned from is also in it once without a bucket.
+    """
 
     examples: DataFrame
 
     @classmethod
     def fit(cls, errors: DataFrame, likeness: float = 0.5) -> Self:
         """Learn from every distinct error text, so that a flood of copies cannot crowd out rare causes."""
-        texts = materialize(_bucketed_texts(errors))
-        first = F.min(F.struct(F.col("text_id").alias("example_id"), F.col("tokens").alias("example")))
-        examples = materialize(texts.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"))
-        alike = lookup(texts, examples, ["bucket"]).where(F.col("text_id") > F.col("example_id"))
-        links = alike.where(_likeness() >= likeness).select("text_id", "example_id").toDF("high", "low")
-        rooted = lookup(examples, connected_components(links), {"node": F.col("example_id")})
-        family = F.coalesce("root", "example_id").alias("family_id")
-        return cls(rooted.select("bucket", "example", family, F.lit(float(likeness)).alias("min_likeness")))
+        texts = materialize(_texts(errors).withColumn("family_id", F.col("text_id")))
+        texts = _merged(texts, _links_to_examples(texts, likeness))
+        texts = _merged(texts, _links_between_families(texts, likeness))
+        examples = _bucketed(texts).groupBy("bucket", "family_id").agg(F.min_by("tokens", "text_id").alias("example"))
+        learned = texts.select("family_id", F.col("tokens").alias("example"))
+        examples = examples.unionByName(learned, allowMissingColumns=True)
+        return cls(materialize(examples.withColumn("min_likeness", F.lit(float(likeness)))))
 
     def assign(self, errors: DataFrame) -> DataFrame:
-        """Add each error's ``family_id``: that of the most alike example, or a new one for its text."""
-        matches = lookup(_bucketed_texts(errors), self.examples, ["bucket"], "inner")
+        """Add each error's ``family_id``: that learned for its text, that of the most alike example, or a new one."""
+        learned = self.examples.where(F.isnull("bucket")).select(F.xxhash64("example").alias("text_id"), "family_id")
+        unseen = _texts(errors).join(learned, "text_id", "left_anti")
+        matches = lookup(_bucketed(unseen), self.examples, ["bucket"], "inner")
         matches = matches.where(_likeness() >= F.col("min_likeness")).groupBy("text_id")
         best = matches.agg(F.max(F.struct(_likeness(), "family_id"))["family_id"].alias("family_id"))
         text_id = F.xxhash64(_tokens())
-        assigned = lookup(errors.drop("family_id"), best, {"text_id": text_id})
+        assigned = lookup(errors.drop("family_id"), learned.unionByName(best), {"text_id": text_id})
         return assigned.withColumn("family_id", F.coalesce("family_id", text_id))
 
     def save(self, path: str) -> None:

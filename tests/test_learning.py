@@ -142,6 +142,21 @@ def test_the_number_of_families_follows_the_number_of_causes(spark):
     assert len(families) == len({family for _, family in families}) == 201
 
 
+def test_families_are_exactly_what_all_alike_pairs_connect(spark):
+    # Made-up messages from so few words that unlike ones often share a bucket.
+    random = np.random.default_rng(0)
+    texts = [{f"w{word}" for word in random.choice(40, random.integers(3, 9))} for _ in range(400)]
+    expected = []
+    for number, words in enumerate(texts):
+        alike = {other for other in range(number) if 2 * len(words & texts[other]) >= len(words | texts[other])}
+        joined = {number}.union(*(family for family in expected if family & alike))
+        expected = [*(family for family in expected if not family & alike), joined]
+    records = [{"code": number, "message": " ".join(sorted(words))} for number, words in enumerate(texts)]
+    errors = plant_table(spark, "error_log", records)
+    found = ErrorFamilies.fit(errors).assign(errors).groupBy("family_id").agg(F.collect_list("code"))
+    assert sorted(sorted(codes) for _, codes in found.collect()) == sorted(map(sorted, expected))
+
+
 def test_components_of_very_many_metrics(spark):
     table = np.random.default_rng(1).standard_normal((8, 6_000))
     long = readings(spark, [(hour, f"m{n:04d}", value) for (hour, n), value in np.ndenumerate(table)])
