@@ -8,7 +8,7 @@ untrained model is exactly the add-one unigram model and probabilities always su
 
 Training makes one pass over all documents in a few steps. In each, every task runs minibatch gradient descent on
 its own rows, and Spark averages the updates by the number of examples behind them (McDonald et al., 2010). The
-weights and the most frequent words, both of a fixed size, are broadcast. Counts of all other words stay in a
+weights and the most frequent words, both of a bounded size, are broadcast. Counts of all other words stay in a
 table, to which scoring joins.
 """
 
@@ -21,12 +21,12 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
-from loadbay.llm.batches import share, slice_bounds, slices
+from loadbay.llm.batches import slice_bounds, slices
 from loadbay.llm.corpus import whole_text
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize, materialize_measured
@@ -34,10 +34,14 @@ from loadbay.sources.scratch import materialize, materialize_measured
 # The end of a text is the empty token, which no word can be.
 END = ""
 CHOICES = 16
+MIN_HASH_BITS, MAX_HASH_BITS = 8, 32
 
 _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 500_000
-_UPDATE_BLOCK_ROWS = 256
+_UPDATE_BLOCK_ROWS = 2048
+_ROWS_PER_TOKEN = 4
+_TASK_TOKENS_PER_ROW = 64
+_ROW_BYTES = 4 * CHOICES + 8
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_LOGIT = 30.0
 
@@ -49,22 +53,34 @@ class ModelSettings:
     ``features`` lists, per feature, how far back its context words lie: by default a bigram, a trigram and two
     skip-grams. Each has ``2 ** hash_bits`` rows of weights on each of the ``levels`` of classes, and each level
     chooses among ``CHOICES``. A row's learning rate is ``rate / (patience + examples seen)``.
+
+    Unless ``hash_bits`` is given, the tables grow with the corpus, as far as they fit ``max_table_bytes`` together.
+    A training task holds them twice.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     levels: int = 3
-    hash_bits: int = 14
+    hash_bits: int | None = None
     frequent_words: int = 1 << 18
     steps: int = 2
     minibatch: int = 2048
     rate: float = 6.0
     patience: float = 60.0
+    max_table_bytes: int = 128 << 20
 
     @property
     def rows(self) -> int:
         """How many rows of ``CHOICES`` weights the model has."""
         return self.levels * len(self.features) << self.hash_bits
 
+    def sized_for(self, tokens: int) -> "ModelSettings":
+        """With ``hash_bits`` settled: several rows per training token, as each may bring a new context."""
+        if self.hash_bits is not None:
+            return self
+        affordable = self.max_table_bytes // (self.levels * len(self.features) * _ROW_BYTES)
+        wanted = max((_ROWS_PER_TOKEN * tokens).bit_length(), MIN_HASH_BITS)
+        return replace(self, hash_bits=min(wanted, affordable.bit_length() - 1, MAX_HASH_BITS))
+
 
 @dataclass(frozen=True)
 class Network:
@@ -147,6 +163,31 @@ class LanguageModel:
     network: Network
 
 
+def _share_network(spark: SparkSession, network: Network, for_training: bool) -> Broadcast:
+    """Broadcast only the rows that were trained, in the half precision in which their updates arrive.
+
+    They travel block by block as plain arrays, which are written out without a further copy.
+    """
+    blocks = []
+    for first in range(0, len(network.seen), _UPDATE_BLOCK_ROWS):
+        some = slice(first, first + _UPDATE_BLOCK_ROWS)
+        trained = network.seen[some] > 0
+        seen = network.seen[some][trained].astype(np.float32) if for_training else 0
+        blocks.append((first, np.packbits(trained), network.weights[some][trained].astype(np.float16), seen))
+    return spark.sparkContext.broadcast((cloudpickle.dumps(replace(network, weights=None, seen=None)), blocks))
+
+
+def _own_network(shared: Broadcast) -> Network:
+    """A task's own, full-size copy of a broadcast network."""
+    outline, blocks = shared.value
+    network = cloudpickle.loads(outline)
+    weights, seen = np.zeros((network.settings.rows, CHOICES), np.float32), np.zeros(network.settings.rows)
+    for first, trained, *values in blocks:
+        rows = first + np.flatnonzero(np.unpackbits(trained))
+        weights[rows], seen[rows] = values
+    return replace(network, weights=weights, seen=seen)
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens, end to end, and how many each text has. A trailing space splits off ``END``."""
     words = pc.ascii_rtrim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
@@ -190,23 +231,30 @@ def _untrained(frequent: pa.Table, total_mass: int, settings: ModelSettings) ->
     return Network(settings, words, np.append(counts, 0), subclasses, masses, weights, seen)
 
 
-_UPDATE = np.dtype([("examples", np.float32), ("change", np.float16, CHOICES)])
+_UPDATE = np.dtype([("place", np.uint16), ("examples", np.float32), ("change", np.float16, CHOICES)])
 _UPDATE_SCHEMA = "block long, updates binary"
 
 
+def _packed_block(block: int, places: np.ndarray, examples: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    updates = np.empty(len(places), _UPDATE)
+    updates["place"], updates["examples"], updates["change"] = places, examples, change
+    return pa.record_batch({"block": [block], "updates": [updates.tobytes()]})
+
+
 def _train_task(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Descend from the shared weights over one task's texts, and return the blocks of rows that changed."""
-    start: Network = shared.value
-    own = replace(start, weights=start.weights.copy(), seen=start.seen.copy())
+    """Descend from the shared weights over one task's texts, and return the rows that changed, block by block."""
+    own = _own_network(shared)
     for texts in (texts for batch in batches for texts in slices(batch.column(0), _SLICE_BYTES)):
         tokens, lengths = _tokenize(texts)
         for _, rows, odds, choices in own.examples(own.number(tokens), lengths):
             own.descend(rows, odds, choices)
-    updates = np.empty(len(own.seen), _UPDATE)
-    updates["examples"], updates["change"] = own.seen - start.seen, own.weights - start.weights
-    blocks = updates.reshape(-1, _UPDATE_BLOCK_ROWS)
-    changed = np.flatnonzero(blocks["examples"].any(axis=1))
-    yield pa.record_batch({"block": changed, "updates": pa.array([blocks[b].tobytes() for b in changed], pa.binary())})
+    start = _own_network(shared)
+    for block, first in enumerate(range(0, len(own.seen), _UPDATE_BLOCK_ROWS)):
+        some = slice(first, first + _UPDATE_BLOCK_ROWS)
+        if (examples := own.seen[some] - start.seen[some]).any():
+            places = np.flatnonzero(examples)
+            change = own.weights[some][places] - start.weights[some][places]
+            yield _packed_block(block, places, examples[places], change)
 
 
 def _average_block(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,24 +263,24 @@ def _average_block(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
     change = np.zeros((_UPDATE_BLOCK_ROWS, CHOICES))
     for packed in (packed for batch in batches for packed in batch["updates"]):
         update = np.frombuffer(packed.as_buffer(), _UPDATE)
-        weight = update["examples"].astype(np.float64)
-        examples += weight
-        seen += weight * weight
-        change += weight[:, None] * update["change"]
-    mean, examples = np.empty(_UPDATE_BLOCK_ROWS, _UPDATE), np.maximum(examples, 1)
-    mean["examples"], mean["change"] = seen / examples, change / examples[:, None]
-    yield pa.record_batch({"block": [block[0].as_py()], "updates": [mean.tobytes()]})
+        places, weight = update["place"], update["examples"].astype(np.float64)
+        examples[places] += weight
+        seen[places] += weight * weight
+        change[places] += weight[:, None] * update["change"]
+    places = np.flatnonzero(examples)
+    total = examples[places]
+    yield _packed_block(block[0].as_py(), places, seen[places] / total, change[places] / total[:, None])
 
 
-def _trained_on(texts: DataFrame, network: Network) -> Network:
-    shared = share(texts.sparkSession, network)
+def _train_step(texts: DataFrame, network: Network) -> None:
+    shared = _share_network(texts.sparkSession, network, for_training=True)
     by_task = texts.mapInArrow(partial(_train_task, shared=shared), _UPDATE_SCHEMA)
-    blocks = np.zeros((len(network.seen) // _UPDATE_BLOCK_ROWS, _UPDATE_BLOCK_ROWS), _UPDATE)
     for block, packed in by_task.groupBy("block").applyInArrow(_average_block, _UPDATE_SCHEMA).collect():
-        blocks[block] = np.frombuffer(packed, _UPDATE)
+        mean = np.frombuffer(packed, _UPDATE)
+        rows = block * _UPDATE_BLOCK_ROWS + mean["place"].astype(np.int64)
+        network.weights[rows] += mean["change"]
+        network.seen[rows] += mean["examples"]
     shared.destroy()
-    mean = blocks.ravel()
-    return replace(network, weights=network.weights + mean["change"], seen=network.seen + mean["examples"])
 
 
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -242,17 +290,19 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     text is only its end. A model of no documents knows no token and gives every text probability one.
     """
     sizes = [settings.levels, settings.frequent_words, settings.minibatch, *map(min, settings.features)]
-    if not settings.features or min(sizes) < 1 or not 8 <= settings.hash_bits <= 32:
-        raise InvalidArgument("a model needs features, positive sizes and distances, and 8 to 32 hash bits")
+    if not settings.features or min(sizes) < 1 or not MIN_HASH_BITS <= settings.sized_for(0).hash_bits <= MAX_HASH_BITS:
+        raise InvalidArgument("a model needs features, positive sizes and distances, and room for 8 to 32 hash bits")
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
     counts, found = materialize_measured(
         counts.agg(F.sum("count").alias("count")), tokens=F.coalesce(F.sum("count"), F.lit(0)), distinct=F.count("*")
     )
     frequent = _most_frequent(counts, settings.frequent_words)
-    network = _untrained(frequent, found["tokens"] + found["distinct"] + 1, settings)
+    network = _untrained(frequent, found["tokens"] + found["distinct"] + 1, settings.sized_for(found["tokens"]))
     for step in range(settings.steps):
-        network = _trained_on(texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step), network)
+        # A task's updates can be as large as the tables, so it gets enough text to outweigh them.
+        tasks = 1 + found["tokens"] // (settings.steps * _TASK_TOKENS_PER_ROW << network.settings.hash_bits)
+        _train_step(texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step).coalesce(tasks), network)
     return LanguageModel(counts, found["tokens"], found["distinct"], network)
 
 
@@ -275,9 +325,10 @@ def _score_slice(doc_ids: pa.Array, texts: pa.Array, network: Network) -> pa.Rec
 
 
 def _score_task(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    network = _own_network(shared)
     for batch in batches:
         for start, stop in slice_bounds(batch["text"], _SLICE_BYTES):
-            yield _score_slice(batch["doc_id"][start:stop], batch["text"][start:stop], shared.value)
+            yield _score_slice(batch["doc_id"][start:stop], batch["text"][start:stop], network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -286,7 +337,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Both scores are log10 probabilities of the whole text: under the add-one unigram model, and under the
     maximum-entropy model. All unknown words count as one token. A null or empty text is scored as its end alone.
     """
-    shared = share(docs.sparkSession, model.network)
+    shared = _share_network(docs.sparkSession, model.network, for_training=False)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     scored = texts.mapInArrow(partial(_score_task, shared=shared), _PARTIAL_SCORES)
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))

@@ -91,6 +91,21 @@ def test_probabilities_of_the_next_token_sum_to_one(counting_model):
     assert network.masses.sum() == counting_model.train_tokens + counting_model.distinct_tokens + 1
 
 
+def test_tables_grow_with_the_corpus_and_predict_better_for_it(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    training, held_out = docs.where("doc_id % 7 != 0"), docs.where("doc_id % 7 = 0")
+    sized, cramped = train_language_model(training), train_language_model(training, ModelSettings(hash_bits=14))
+    better, worse = (score_documents(held_out, model).toPandas().score.sum() for model in (sized, cramped))
+    assert better > 0.995 * worse
+    assert sized.network.weights.nbytes + sized.network.seen.nbytes <= ModelSettings().max_table_bytes
+
+
+def test_table_size_follows_the_tokens_up_to_the_bound():
+    assert [ModelSettings().sized_for(tokens).hash_bits for tokens in (0, 1_000, 10_000, 10**12)] == [8, 12, 16, 17]
+    assert ModelSettings(max_table_bytes=1 << 30).sized_for(10**12).hash_bits == 20
+    assert ModelSettings(hash_bits=10).sized_for(10**12).hash_bits == 10
+
+
 def test_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert rows(score_documents(documents(spark, []), model)) == []
