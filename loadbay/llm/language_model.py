@@ -275,7 +275,7 @@ def _average_block(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
 def _train_step(texts: DataFrame, network: Network) -> None:
     shared = _share_network(texts.sparkSession, network, for_training=True)
     by_task = texts.mapInArrow(partial(_train_task, shared=shared), _UPDATE_SCHEMA)
-    for block, packed in by_task.groupBy("block").applyInArrow(_average_block, _UPDATE_SCHEMA).collect():
+    for block, packed in by_task.groupBy("block").applyInArrow(_average_block, _UPDATE_SCHEMA).toLocalIterator():
         mean = np.frombuffer(packed, _UPDATE)
         rows = block * _UPDATE_BLOCK_ROWS + mean["place"].astype(np.int64)
         network.weights[rows] += mean["change"]
