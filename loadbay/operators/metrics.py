@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.names import column
 from loadbay.functions.numbers import correlation
 from loadbay.functions.times import (
     MICROS_PER_HOUR,
@@ -52,11 +51,18 @@ def metrics_pivot(
 
     ``names`` lists the metrics, or maps them to column names. A cell holds the greatest value,
     or null. ``derived`` adds or replaces columns by SQL expressions over the pivoted ones.
+
+    Readings are dealt out by ``by`` and time before they are grouped. So in whatever order they
+    are stored, a task holds only its share of the wide rows, and nothing per reading.
     """
     aliases = dict(names) if isinstance(names, Mapping) else {name: name for name in names}
     recent = metrics.where(F.col("begin_time") > instant(as_of - timedelta(days=days)))
-    wide = recent.groupBy(*by).pivot("metric_name", list(aliases)).agg(F.max("average"))
-    wide = wide.select(*by, *(column(name).alias(alias) for name, alias in aliases.items()))
+    keys = dict.fromkeys([*by, "begin_time"])
+    place = F.array_position(F.lit(list(aliases)), F.col("metric_name"))
+    dealt = recent.select(*keys, place.alias("_place"), F.col("average").alias("_value")).repartition(*keys)
+    cells = [F.max(F.when(F.col("_place") == n + 1, F.col("_value"))) for n in range(len(aliases))]
+    wide = dealt.groupBy(*by).agg(F.array(*cells).alias("_cells"))
+    wide = wide.select(*by, *(F.col("_cells")[n].alias(alias) for n, alias in enumerate(aliases.values())))
     return wide.withColumns({name: F.expr(formula) for name, formula in (derived or {}).items()})
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from loadbay.operators import metric_pairs, metrics
 from loadbay.plans import NOW
-from tests.support import readings, rows
+from tests.support import physical_plan, readings, rows
 
 
 def test_the_pivot_takes_maxima_pads_with_nulls_and_excludes_the_bound(spark):
@@ -19,6 +20,22 @@ def test_the_pivot_takes_maxima_pads_with_nulls_and_excludes_the_bound(spark):
     assert rows(wide) == [(NOW, 3, 40, 7), (NOW + timedelta(hours=1), None, 50, None)]
 
 
+def test_the_pivot_holds_each_wide_row_in_one_task_and_nothing_per_reading(spark):
+    long = readings(spark, [(0, "a", 1), (1, "a", None), (0, "b", 2), (0, "b", 2), (1, "b", 3), (2, "other", 4)])
+    wide = metrics.metrics_pivot(long, ["a", "b"], NOW)
+    plan = physical_plan(wide)
+    assert set(re.findall(r"Aggregate\(keys=\[(.*?)#\d+\]", plan)) == {"begin_time"}
+    assert "Aggregate" not in plan.partition("Exchange ")[2]
+    assert rows(wide, "a", "b") == [(1, 2), (None, 3), (None, None)]
+
+
+def test_the_pivot_takes_coarse_keys_no_keys_and_no_metrics(spark):
+    long = readings(spark, [(0, "a", 1), (1, "a", 5), (2, "b", 3)])
+    assert rows(metrics.metrics_pivot(long, ["a", "b"], NOW, by=["db_id"])) == [(1, 5, 3)]
+    assert rows(metrics.metrics_pivot(long, ["a", "b"], NOW, by=[])) == [(5, 3)]
+    assert rows(metrics.metrics_pivot(long, [], NOW, by=["db_id"])) == [(1,)]
+
+
 def test_a_spike_is_judged_by_the_same_baseline_at_any_place_in_its_series(spark):
     series = [(hour, f"m{spike}", 9 if hour == spike else 1) for spike in range(30, 130, 7) for hour in range(130)]
     spikes = metrics.metric_spikes(readings(spark, series))
