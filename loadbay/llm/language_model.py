@@ -14,8 +14,8 @@ table, to which scoring joins.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidArgument
-from loadbay.llm.batches import slice_bounds, slices
+from loadbay.llm.batches import bounded_batches, slice_bounds, slices, slices_across
 from loadbay.llm.corpus import whole_text
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize, materialize_measured
@@ -44,6 +44,8 @@ _TASK_TOKENS_PER_ROW = 64
 _ROW_BYTES = 4 * CHOICES + 8
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_LOGIT = 30.0
+_UPDATE = np.dtype([("place", np.uint16), ("examples", np.float32), ("change", np.float16, CHOICES)])
+_UPDATE_SCHEMA = "block long, updates binary"
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class ModelSettings:
     chooses among ``CHOICES``. A row's learning rate is ``rate / (patience + examples seen)``.
 
     Unless ``hash_bits`` is given, the tables grow with the corpus, as far as they fit ``max_table_bytes`` together.
-    A training task holds them twice.
+    A task holds them once, beside the trained rows in half precision.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
@@ -91,8 +93,8 @@ class Network:
     counts: np.ndarray
     subclasses: np.ndarray
     masses: np.ndarray
-    weights: np.ndarray
-    seen: np.ndarray
+    weights: np.ndarray | None = None
+    seen: np.ndarray | None = None
 
     def number(self, tokens: pa.Array) -> np.ndarray:
         """The word number of each token."""
@@ -155,37 +157,56 @@ class Network:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the ``count`` of every training ``token``, their totals, and the network."""
+    """A trained model: the ``count`` of every training ``token``, their totals, and the network.
+
+    The network is kept as an ``outline`` without tables, and per block of rows the sum of their updates. So outside
+    tasks only the rows that were ``trained`` take up memory, in the half precision in which their updates arrive.
+    """
 
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    network: Network
+    outline: Network
+    trained: dict[int, bytes] = field(repr=False)
 
+    @cached_property
+    def network(self) -> Network:
+        """The network with its full-size tables."""
+        return _with_tables(self.outline, self.trained)
 
-def _share_network(spark: SparkSession, network: Network, for_training: bool) -> Broadcast:
-    """Broadcast only the rows that were trained, in the half precision in which their updates arrive.
 
-    They travel block by block as plain arrays, which are written out without a further copy.
-    """
-    blocks = []
-    for first in range(0, len(network.seen), _UPDATE_BLOCK_ROWS):
-        some = slice(first, first + _UPDATE_BLOCK_ROWS)
-        trained = network.seen[some] > 0
-        seen = network.seen[some][trained].astype(np.float32) if for_training else 0
-        blocks.append((first, np.packbits(trained), network.weights[some][trained].astype(np.float16), seen))
-    return spark.sparkContext.broadcast((cloudpickle.dumps(replace(network, weights=None, seen=None)), blocks))
+def _pack(places: np.ndarray, examples: np.ndarray, change: np.ndarray) -> bytes:
+    updates = np.empty(len(places), _UPDATE)
+    updates["place"], updates["examples"], updates["change"] = places, examples, change
+    return updates.tobytes()
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The change and the examples of every row of a block, zero where it has no update."""
+    updates = np.frombuffer(packed, _UPDATE)
+    change, examples = np.zeros((_UPDATE_BLOCK_ROWS, CHOICES), np.float32), np.zeros(_UPDATE_BLOCK_ROWS)
+    change[updates["place"]], examples[updates["place"]] = updates["change"], updates["examples"]
+    return change, examples
+
+
+def _with_tables(outline: Network, trained: dict[int, bytes]) -> Network:
+    weights, seen = np.zeros((outline.settings.rows, CHOICES), np.float32), np.zeros(outline.settings.rows)
+    for block, packed in trained.items():
+        updates = np.frombuffer(packed, _UPDATE)
+        rows = block * _UPDATE_BLOCK_ROWS + updates["place"].astype(np.int64)
+        weights[rows], seen[rows] = updates["change"], updates["examples"]
+    return replace(outline, weights=weights, seen=seen)
+
+
+def _share_network(spark: SparkSession, model: LanguageModel) -> Broadcast:
+    """Broadcast the outline and the trained blocks, which are written out without a further copy."""
+    return spark.sparkContext.broadcast((cloudpickle.dumps(model.outline), model.trained))
 
 
 def _own_network(shared: Broadcast) -> Network:
     """A task's own, full-size copy of a broadcast network."""
-    outline, blocks = shared.value
-    network = cloudpickle.loads(outline)
-    weights, seen = np.zeros((network.settings.rows, CHOICES), np.float32), np.zeros(network.settings.rows)
-    for first, trained, *values in blocks:
-        rows = first + np.flatnonzero(np.unpackbits(trained))
-        weights[rows], seen[rows] = values
-    return replace(network, weights=weights, seen=seen)
+    outline, trained = shared.value
+    return _with_tables(cloudpickle.loads(outline), trained)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -218,7 +239,7 @@ def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
     return counts.where(octave >= lowest).orderBy(F.desc("count"), "token").limit(wanted).toArrow()
 
 
-def _untrained(frequent: pa.Table, total_mass: int, settings: ModelSettings) -> Network:
+def _outline(frequent: pa.Table, total_mass: int, settings: ModelSettings) -> Network:
     """Give three quarters of the subclasses to single words, and the rest to bands of equal mass."""
     counts, last = frequent["count"].to_numpy(), CHOICES**settings.levels - 1
     single = min(3 * (last + 1) // 4, len(counts))
@@ -226,35 +247,28 @@ def _untrained(frequent: pa.Table, total_mass: int, settings: ModelSettings) ->
     bands = single + ((np.cumsum(shared) - shared) / max(shared.sum(), 1) * (last - single)).astype(np.int64)
     subclasses = np.concatenate([np.arange(single), bands, [last]])
     masses = np.bincount(subclasses, np.append(counts + 1, total_mass - (counts + 1).sum()))
-    weights, seen = np.zeros((settings.rows, CHOICES), np.float32), np.zeros(settings.rows)
     words = frequent["token"].combine_chunks().cast(pa.string())
-    return Network(settings, words, np.append(counts, 0), subclasses, masses, weights, seen)
-
-
-_UPDATE = np.dtype([("place", np.uint16), ("examples", np.float32), ("change", np.float16, CHOICES)])
-_UPDATE_SCHEMA = "block long, updates binary"
+    return Network(settings, words, np.append(counts, 0), subclasses, masses)
 
 
 def _packed_block(block: int, places: np.ndarray, examples: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    updates = np.empty(len(places), _UPDATE)
-    updates["place"], updates["examples"], updates["change"] = places, examples, change
-    return pa.record_batch({"block": [block], "updates": [updates.tobytes()]})
+    return pa.record_batch({"block": [block], "updates": [_pack(places, examples, change)]})
 
 
 def _train_task(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Descend from the shared weights over one task's texts, and return the rows that changed, block by block."""
     own = _own_network(shared)
-    for texts in (texts for batch in batches for texts in slices(batch.column(0), _SLICE_BYTES)):
+    for texts in slices_across((batch.column(0) for batch in batches), _SLICE_BYTES):
         tokens, lengths = _tokenize(texts)
         for _, rows, odds, choices in own.examples(own.number(tokens), lengths):
             own.descend(rows, odds, choices)
-    start = _own_network(shared)
+    _, trained = shared.value
     for block, first in enumerate(range(0, len(own.seen), _UPDATE_BLOCK_ROWS)):
-        some = slice(first, first + _UPDATE_BLOCK_ROWS)
-        if (examples := own.seen[some] - start.seen[some]).any():
+        weights, seen = (table[first : first + _UPDATE_BLOCK_ROWS] for table in (own.weights, own.seen))
+        weights_before, seen_before = _unpack(trained.get(block, b""))
+        if (examples := seen - seen_before[: len(seen)]).any():
             places = np.flatnonzero(examples)
-            change = own.weights[some][places] - start.weights[some][places]
-            yield _packed_block(block, places, examples[places], change)
+            yield _packed_block(block, places, examples[places], weights[places] - weights_before[places])
 
 
 def _average_block(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,14 +286,14 @@ def _average_block(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatc
     yield _packed_block(block[0].as_py(), places, seen[places] / total, change[places] / total[:, None])
 
 
-def _train_step(texts: DataFrame, network: Network) -> None:
-    shared = _share_network(texts.sparkSession, network, for_training=True)
+def _train_step(texts: DataFrame, model: LanguageModel) -> None:
+    shared = _share_network(texts.sparkSession, model)
     by_task = texts.mapInArrow(partial(_train_task, shared=shared), _UPDATE_SCHEMA)
-    for block, packed in by_task.groupBy("block").applyInArrow(_average_block, _UPDATE_SCHEMA).toLocalIterator():
-        mean = np.frombuffer(packed, _UPDATE)
-        rows = block * _UPDATE_BLOCK_ROWS + mean["place"].astype(np.int64)
-        network.weights[rows] += mean["change"]
-        network.seen[rows] += mean["examples"]
+    with bounded_batches(texts.sparkSession, _SLICE_BYTES):
+        for block, mean in by_task.groupBy("block").applyInArrow(_average_block, _UPDATE_SCHEMA).toLocalIterator():
+            weights, seen = map(np.add, _unpack(model.trained.get(block, b"")), _unpack(mean))
+            places = np.flatnonzero(seen)
+            model.trained[block] = _pack(places, seen[places], weights[places])
     shared.destroy()
 
 
@@ -294,16 +308,17 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
         raise InvalidArgument("a model needs features, positive sizes and distances, and room for 8 to 32 hash bits")
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
-    counts, found = materialize_measured(
-        counts.agg(F.sum("count").alias("count")), tokens=F.coalesce(F.sum("count"), F.lit(0)), distinct=F.count("*")
-    )
+    totals = {"tokens": F.coalesce(F.sum("count"), F.lit(0)), "distinct": F.count("*")}
+    with bounded_batches(docs.sparkSession, _SLICE_BYTES):
+        counts, found = materialize_measured(counts.agg(F.sum("count").alias("count")), **totals)
     frequent = _most_frequent(counts, settings.frequent_words)
-    network = _untrained(frequent, found["tokens"] + found["distinct"] + 1, settings.sized_for(found["tokens"]))
+    outline = _outline(frequent, found["tokens"] + found["distinct"] + 1, settings.sized_for(found["tokens"]))
+    model = LanguageModel(counts, found["tokens"], found["distinct"], outline, {})
     for step in range(settings.steps):
         # A task's updates can be as large as the tables, so it gets enough text to outweigh them.
-        tasks = 1 + found["tokens"] // (settings.steps * _TASK_TOKENS_PER_ROW << network.settings.hash_bits)
-        _train_step(texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step).coalesce(tasks), network)
-    return LanguageModel(counts, found["tokens"], found["distinct"], network)
+        tasks = 1 + found["tokens"] // (settings.steps * _TASK_TOKENS_PER_ROW << outline.settings.hash_bits)
+        _train_step(texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step).coalesce(tasks), model)
+    return model
 
 
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
@@ -337,10 +352,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Both scores are log10 probabilities of the whole text: under the add-one unigram model, and under the
     maximum-entropy model. All unknown words count as one token. A null or empty text is scored as its end alone.
     """
-    shared = _share_network(docs.sparkSession, model.network, for_training=False)
+    shared = _share_network(docs.sparkSession, model)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     scored = texts.mapInArrow(partial(_score_task, shared=shared), _PARTIAL_SCORES)
-    scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
+    with bounded_batches(docs.sparkSession, _SLICE_BYTES):
+        scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
 
     rare = lookup(scored.select("row_no", F.explode("rare").alias("token")), model.counts, ["token"], "inner")
     rare = rare.groupBy("row_no").agg(

@@ -1,12 +1,14 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loadbay.llm import jobs
+from loadbay.llm import batches, jobs, language_model
 from loadbay.llm.language_model import ModelSettings, score_documents, train_language_model
 from tests.llm.corpora import (
     ascii_lower,
@@ -43,6 +45,15 @@ def counting(seed, words=80):
     return " ".join(f"w{number}" for number in numbers)
 
 
+def with_peak_bytes(work):
+    """What ``work`` returns, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def counting_model(spark):
     docs = documents(spark, [(n, counting(n)) for n in range(3_000)]).repartition(3)
@@ -106,6 +117,38 @@ def test_table_size_follows_the_tokens_up_to_the_bound():
     assert ModelSettings(hash_bits=10).sized_for(10**12).hash_bits == 10
 
 
+def test_only_tasks_hold_the_full_tables_and_only_once(spark):
+    settings = ModelSettings(hash_bits=17, steps=1)
+    model, peak = with_peak_bytes(lambda: train_language_model(documents(spark, [(1, counting(1))]), settings))
+    table_bytes = model.network.weights.nbytes + model.network.seen.nbytes
+    assert peak < 0.5 * table_bytes
+
+    shared, batch = language_model._share_network(spark, model), pa.record_batch({"text": [counting(2)]})
+    updates, peak = with_peak_bytes(lambda: list(language_model._train_task(iter([batch]), shared)))
+    assert updates
+    assert peak < 1.1 * table_bytes
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.execution.arrow.maxBytesPerBatch": "32m"}])
+def test_batches_are_bounded_without_cutting_texts_and_the_session_is_left_as_it_was(spark, configure, settings):
+    configure(settings)
+    texts, before = spark.range(100, numPartitions=1).selectExpr("repeat('a', 1000) AS text"), spark.conf.getAll
+    sizes = texts.mapInArrow(
+        lambda given: (pa.record_batch({"size": [len("".join(batch["text"].to_pylist()))]}) for batch in given),
+        "size long",
+    )
+    with batches.bounded_batches(spark, 10_000):
+        assert rows(sizes) == [(10_000,)] * 10
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 200])
+def test_training_texts_are_sliced_alike_in_batches_of_any_size(batch_rows):
+    texts = pa.array(["a" * size for size in random.Random(3).choices([0, 1, 5, 10, 20, 33], k=200)])
+    given = (texts[first : first + batch_rows] for first in range(0, len(texts), batch_rows))
+    assert list(batches.slices_across(given, 10)) == list(batches.slices(texts, 10))
+
+
 def test_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert rows(score_documents(documents(spark, []), model)) == []
